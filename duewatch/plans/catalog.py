@@ -1,0 +1,14 @@
+"""The batch jobs by name."""
+
+import pkgutil
+from importlib import import_module
+from types import ModuleType
+
+from duewatch import plans
+
+
+def batch_jobs() -> dict[str, ModuleType]:
+    """Every module under `plans` that can `run` on a warehouse folder."""
+    found = pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")
+    modules = (import_module(module.name) for module in found)
+    return {job.__name__.rpartition(".")[2]: job for job in modules if hasattr(job, "run")}
