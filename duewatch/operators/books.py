@@ -27,6 +27,11 @@ def posted_by(feed: DataFrame, moment: datetime) -> DataFrame:
     return feed.where(F.col("posted_at") <= local_time(moment))
 
 
+def dated_by(ledger: DataFrame, settlements: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
+    """Both books without the entries that take effect after `day`."""
+    return ledger.where(F.col("invoice_date") <= day), settlements.where(F.col("value_date") <= day)
+
+
 def is_receipt() -> Column:
     """Whether a settlement is money coming in, as opposed to a bounce or a book entry."""
     return (F.col("kind") == "payment") & (F.col("amount") > 0)
@@ -141,6 +146,12 @@ def invoice_payments(ledger: DataFrame, settlements: DataFrame) -> DataFrame:
     return payments.withColumn("delay", F.datediff("value_date", "due_date"))
 
 
+def delay_histogram(ledger: DataFrame, settlements: DataFrame) -> DataFrame:
+    """The `count` and `amount` of each customer's payments by `delay`; the calendar bounds it."""
+    by_delay = invoice_payments(ledger, settlements).groupBy("customer_id", "delay")
+    return by_delay.agg(F.count("*").alias("count"), F.sum("amount").alias("amount"))
+
+
 def with_segment(rows: DataFrame, debtors: DataFrame) -> DataFrame:
     """Add the customer's `segment`, or 'unknown'. Sum `rows` by customer first."""
     joined = rows.join(debtors.select("customer_id", "segment"), "customer_id", "left")

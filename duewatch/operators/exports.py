@@ -66,7 +66,7 @@ def parse_invoice_lines(lines: DataFrame, layout: ExportLayout = ExportLayout())
 
 def parse_limit_lines(lines: DataFrame) -> DataFrame:
     """Add `customer_id`, `credit_limit` and `defect`."""
-    parts = F.split(F.rtrim("line", F.lit(" \t")), fields.SEPARATOR, 3)
+    parts = F.split(F.expr("trim(TRAILING ' \t' FROM line)"), fields.SEPARATOR, 3)
     parsed = _with_checked_fields(
         lines.withColumn("_parts", parts),
         long_enough=F.size("_parts") >= 2,

@@ -5,18 +5,14 @@ from pyspark.sql import functions as F
 
 from duewatch.config import DEFAULTS, Settings
 from duewatch.functions.money import ratio, total
-from duewatch.operators.books import invoice_payments
+from duewatch.operators.books import delay_histogram
 from duewatch.plans.inputs import Inputs
 
 
 def payment_behavior(ledger: DataFrame, settlements: DataFrame) -> DataFrame:
     """Count and sum of each customer's payments, and their weighted, median and worst delay."""
     # Payments are counted by delay first, so the exact median sorts days instead of payments.
-    by_delay = (
-        invoice_payments(ledger, settlements)
-        .groupBy("customer_id", "delay")
-        .agg(F.count("*").alias("count"), F.sum("amount").alias("amount"))
-    )
+    by_delay = delay_histogram(ledger, settlements)
     customer = Window.partitionBy("customer_id")
     ranked = by_delay.withColumns(
         {

@@ -10,6 +10,10 @@ from types import ModuleType
 
 def sql_of(job: ModuleType) -> str:
     """The self-contained statement for a job module."""
+    return load_sql(Path(job.__file__).with_suffix(".sql"))
+
+
+def load_sql(path: Path) -> str:
+    """The statement in a file, with the shared views put before it."""
     views = Path(__file__).with_name("shared_views.sql").read_text(encoding="utf-8")
-    statement = Path(job.__file__).with_suffix(".sql").read_text(encoding="utf-8")
-    return f"{views}SELECT * FROM (\n{statement})"
+    return f"{views}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"

@@ -1,6 +1,7 @@
-"""A Spark session for the command line. The library itself works with any session."""
+"""Spark sessions and their settings. The library works with any session, not only its own."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,3 +19,19 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     """Start or join a session. Without `master`, the one given to `spark-submit` applies."""
     builder = SparkSession.builder.appName("duewatch").config(map={**_CONF, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of a `with` block."""
+    before = {name: spark.conf.get(name, None) for name in conf}
+    try:
+        for name, value in conf.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -16,6 +16,9 @@ class Folder:
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def create(self) -> None:
+        self.file_system.mkdirs(self.hadoop_path(self.path))
+
     def has(self, name: str) -> bool:
         return self.file_system.exists(self._entry(name))
 
