@@ -128,7 +128,7 @@ def _parser() -> ArgumentParser:
     run.add_argument("--encoding", default="utf-8", help="of both exports (default: utf-8)")
     run.add_argument("--quarantine", required=True, help="folder for bad lines")
     run.add_argument("--strict", action="store_true", help="write nothing if any line is bad")
-    run.add_argument("--resume", action="store_true", help="append only what a stopped run left out")
+    run.add_argument("--resume", action="store_true", help="complete a run that was stopped")
     target = run.add_mutually_exclusive_group(required=True)
     target.add_argument("--parquet", help="append the report to this folder")
     target.add_argument("--jdbc-url", help="append the report to this database")
@@ -162,6 +162,7 @@ def _common_options() -> ArgumentParser:
         group = options.add_argument_group(title)
         for field in fields(settings):
             flag = f"--{field.name.replace('_', '-')}{suffix}"
-            shown = f"(default: {field.default})"
-            group.add_argument(flag, type=field.type, default=field.default, metavar="N", help=shown)
+            group.add_argument(
+                flag, type=field.type, default=field.default, metavar="N", help="(%(default)s)"
+            )
     return options

@@ -7,21 +7,17 @@ each id once, after filtering and narrowing, so that no memo or bank text is eve
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duewatch.functions.aging import aging_bucket
 from duewatch.functions.dates import date_array, local_time
 from duewatch.functions.debtors import or_unknown
-from duewatch.functions.money import TOTAL, total
+from duewatch.functions.money import TOTAL
+from duewatch.operators.feeds import once
 from duewatch.operators.joins import lookup
 
 
-def once(feed: DataFrame, key: str, *columns: Column | str) -> DataFrame:
-    """One row per `key` with the given columns. Copies are merged before the shuffle."""
-    return feed.select(key, *columns).dropDuplicates([key])
-
-
 def posted_by(feed: DataFrame, moment: datetime) -> DataFrame:
     """The rows that had arrived in the books at `moment`."""
     return feed.where(F.col("posted_at") <= local_time(moment))
@@ -66,49 +62,72 @@ def invoice_remainders(ledger: DataFrame, settlements: DataFrame) -> DataFrame:
 
 def open_items(ledger: DataFrame, settlements: DataFrame, customers: DataFrame) -> DataFrame:
     """The invoices and credit notes with a `remainder`, of the customers who occur in a table."""
-    narrow = ledger.select("invoice_id", "customer_id", "invoice_date", "due_date", "amount")
-    theirs = lookup(narrow, customers.select("customer_id").distinct(), ["customer_id"], "left_semi")
-    return invoice_remainders(theirs, settlements).where(F.col("remainder") != 0)
+    items = invoice_remainders(ledger, settlements).where(F.col("remainder") != 0)
+    wanted = customers.select("customer_id").distinct()
+    return lookup(items, wanted, ["customer_id"], "left_semi", keys_like=ledger)
 
 
 def invoices_on_days(ledger: DataFrame, settlements: DataFrame, days: Sequence[date]) -> DataFrame:
     """Each invoice on each `day` from its issue on, with its `remainder` at the end of that day.
 
-    The books are joined once, however many days there are: an invoice carries its settlements,
-    summed by value date, in the array `settled`.
+    `next_remainder` and `next_written_off` look ahead to the following one of the sorted `days`.
+    The books are joined once, however many days there are.
     """
-    written_off = F.when(F.col("kind") == "write_off", F.col("amount")).alias("written_off")
-    settled = (
-        applied_settlements(settlements, "value_date", "amount", written_off)
-        .groupBy("invoice_id", "value_date")
-        .agg(total("amount").alias("amount"), total("written_off").alias("written_off"))
-        .groupBy("invoice_id")
-        .agg(F.collect_list(F.struct("value_date", "amount", "written_off")).alias("settled"))
+    # A settlement takes effect at the first of the days that isn't before its value date.
+    step = F.coalesce(*(F.when(F.col("value_date") <= day, n) for n, day in enumerate(days)))
+    written_off = F.when(F.col("kind") == "write_off", F.col("amount")).alias("lost")
+    ledger, settlements = dated_by(ledger, settlements, days[-1])
+    steps = (
+        applied_settlements(settlements, step.alias("step"), "amount", written_off)
+        .groupBy("invoice_id", "step")
+        .agg(F.sum("amount").alias("settled"), F.sum("lost").alias("lost"))
     )
+    # An invoice has at most one row per day here. Each row stands for the days before its step,
+    # and the last one also for all days after it.
+    history = Window.partitionBy("invoice_id").orderBy("step")
+    so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spells = ledger_invoices(ledger).join(steps, "invoice_id", "left")
+    spells = spells.withColumns(
+        {
+            "since": F.lag("step", default=0).over(history),
+            "is_last": F.lead("step").over(history).isNull(),
+            "after": F.col("amount") - F.zeroifnull(F.sum("settled").over(so_far)),
+            "lost_after": F.zeroifnull(F.sum("lost").over(so_far)),
+        }
+    )
+
+    def at(number: Column, after: Column, change: Column) -> Column:
+        return F.when(number < F.col("step"), after - change).otherwise(after).cast(TOTAL)
+
+    number, remainder = F.col("number"), (F.col("after"), -F.col("settled"))
     return (
-        ledger_invoices(ledger.where(F.col("invoice_date") <= max(days)))
-        .join(settled, "invoice_id", "left")
-        .withColumn("day", F.explode(date_array(days)))
+        spells.select("*", F.posexplode(date_array(days)).alias("number", "day"))
         .where(F.col("invoice_date") <= F.col("day"))
-        .withColumn("remainder", (F.col("amount") - _settled_by(F.col("day"))).cast(TOTAL))
+        .where((number >= F.col("since")) & (F.col("is_last") | (number < F.col("step"))))
+        .select(
+            *("invoice_id", "customer_id", "due_date", "amount", "day"),
+            at(number, *remainder).alias("remainder"),
+            at(number + 1, *remainder).alias("next_remainder"),
+            at(number + 1, F.col("lost_after"), F.zeroifnull("lost")).alias("next_written_off"),
+        )
     )
 
 
 def monthly_moves(ledger: DataFrame, settlements: DataFrame, ends: Sequence[date]) -> DataFrame:
-    """Each invoice that is open at a `month_end`, with its bucket then and a month later.
+    """Each invoice that is open at a `month_end` but the last, with its bucket then and next.
 
     `to_bucket` is null once nothing remains. `mostly_written_off` tells whether write-offs then
     make up more than half of the invoice.
     """
-    due, next_end = F.col("due_date"), F.last_day(F.date_add("day", 1))
-    stays_open = F.col("amount") > _settled_by(next_end)
+    due, day = F.col("due_date"), F.col("day")
+    next_bucket = aging_bucket(due, F.last_day(F.date_add(day, 1)))
     invoices = invoices_on_days(ledger, settlements, ends)
-    return invoices.where(F.col("remainder") > 0).select(
-        F.col("day").alias("month_end"),
+    return invoices.where((day < ends[-1]) & (F.col("remainder") > 0)).select(
+        day.alias("month_end"),
         "remainder",
-        aging_bucket(due, F.col("day")).alias("from_bucket"),
-        F.when(stays_open, aging_bucket(due, next_end)).alias("to_bucket"),
-        (2 * _settled_by(next_end, "written_off") > F.col("amount")).alias("mostly_written_off"),
+        aging_bucket(due, day).alias("from_bucket"),
+        F.when(F.col("next_remainder") > 0, next_bucket).alias("to_bucket"),
+        (2 * F.col("next_written_off") > F.col("amount")).alias("mostly_written_off"),
     )
 
 
@@ -156,10 +175,3 @@ def with_segment(rows: DataFrame, debtors: DataFrame) -> DataFrame:
     """Add the customer's `segment`, or 'unknown'. Sum `rows` by customer first."""
     joined = rows.join(debtors.select("customer_id", "segment"), "customer_id", "left")
     return joined.withColumn("segment", or_unknown(F.col("segment")))
-
-
-def _settled_by(day: Column, field: str = "amount") -> Column:
-    zero = F.lit(0).cast(TOTAL)
-    so_far = F.filter("settled", lambda entry: entry["value_date"] <= day)
-    summed = F.aggregate(so_far, zero, lambda subtotal, entry: (subtotal + entry[field]).cast(TOTAL))
-    return F.coalesce(summed, zero)

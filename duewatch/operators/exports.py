@@ -17,7 +17,14 @@ from duewatch.sources.text_files import number_lines
 from duewatch.sources.workspace import materialize
 
 FILE_ORDER = ("file_name", "line_no")
-INVOICE_COLUMNS = (*FILE_ORDER, "customer_id", "customer_name", "invoice_date", "due_date", "amount")
+INVOICE_COLUMNS = (
+    *FILE_ORDER,
+    "customer_id",
+    "customer_name",
+    "invoice_date",
+    "due_date",
+    "amount",
+)
 LIMIT_COLUMNS = (*FILE_ORDER, "customer_id", "credit_limit")
 
 # The columns that hold an invoice's fields as text, by the fields' names in the layout.

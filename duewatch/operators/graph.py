@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.operators.joins import lookup
+from duewatch.operators.skew import is_small
 from duewatch.sources.workspace import materialize, materialize_measured
 
+_JUMPS_IF_SMALL = 5
+
 
 def follow_links(links: DataFrame) -> DataFrame:
     """For each `node` with a `parent`: the `root` its links lead to, its `depth` and `cyclic`.
@@ -57,7 +60,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _jump_ahead(links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Double every node's jump until it has arrived at a root or is seen to go in circles."""
+    """Lengthen every node's jump until it has arrived at a root or is seen to go in circles."""
     moving = materialize(
         links.select(
             "node",
@@ -70,33 +73,37 @@ def _jump_ahead(links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     )
     arrived: list[DataFrame] = []
     while True:
+        known = reduce(DataFrame.unionByName, arrived, moving)
+        jumped = moving.withColumn("smallest_before", F.col("smallest"))
+        # A jump through a broadcast table needs no shuffle, so several fit into one pass.
+        for _ in range(_JUMPS_IF_SMALL if is_small(known) else 1):
+            jumped = _jump(jumped, known)
         jumped, measured = materialize_measured(
-            _jump(moving, reduce(DataFrame.unionByName, arrived, moving)),
+            jumped,
             moving=F.count_if(~F.col("arrived")),
-            progressed=F.count_if("progressed"),
+            progress=F.count_if(F.col("arrived") | (F.col("smallest") < F.col("smallest_before"))),
         )
-        jumped = jumped.drop("progressed")
+        jumped = jumped.drop("smallest_before")
         arrived.append(jumped.where("arrived"))
         moving = jumped.where(~F.col("arrived"))
-        if not (measured["moving"] and measured["progressed"]):
+        if not (measured["moving"] and measured["progress"]):
             ends = reduce(DataFrame.unionByName, arrived)
             rooted = ends.select("node", F.col("target").alias("root"), "depth")
             return rooted, moving if measured["moving"] else None
 
 
 def _jump(moving: DataFrame, known: DataFrame) -> DataFrame:
+    """Extend each node's jump by that of its target. A target that isn't `known` is a root."""
     onward = F.struct("target", "depth", "smallest", "arrived").alias("onward")
     joined = lookup(moving, known.select(F.col("node").alias("target"), onward), ["target"])
-    arrived = F.coalesce("onward.arrived", F.lit(True))
-    return joined.select(
-        "node",
-        "parent",
-        F.coalesce("onward.target", "target").alias("target"),
-        (F.col("depth") + F.coalesce("onward.depth", F.lit(0))).alias("depth"),
-        F.least("smallest", "onward.smallest").alias("smallest"),
-        arrived.alias("arrived"),
-        (arrived | (F.col("onward.smallest") < F.col("smallest"))).alias("progressed"),
-    )
+    extended = {
+        "target": F.coalesce("onward.target", "target"),
+        # Only a node that goes in circles can overflow, and its depth is never used.
+        "depth": F.try_add("depth", F.zeroifnull("onward.depth")),
+        "smallest": F.least("smallest", "onward.smallest"),
+        "arrived": F.coalesce("onward.arrived", F.lit(True)),
+    }
+    return joined.withColumns(extended).drop("onward")
 
 
 def _simple(edges: DataFrame) -> DataFrame:

@@ -1,23 +1,16 @@
 """Equi-joins that stay balanced when one key, or the null key, holds much of a table.
 
 Adaptive execution splits a skewed join only if both sides come straight out of a shuffle, which
-is not so when one side has just been aggregated by the join key. These joins therefore find the
-hot keys in a sample and salt them, and only them. The sample decides how the work is spread,
-never what the result is.
+is not so when one side has just been aggregated by the join key. These joins therefore salt the
+hot keys, and only them.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SAMPLE_FRACTION = 0.02
-# A key with fewer rows in the sample is no load for a task, whatever its share.
-_MIN_SAMPLED_ROWS = 20
-# Any key beyond this many has less than a thousandth of the rows.
-_MAX_HOT_KEYS = 1000
-_PIECES_PER_PARTITION = 4
+from duewatch.operators.skew import HotKeys, find_hot_keys, is_small
 
 
 def lookup(
@@ -36,53 +29,30 @@ def lookup(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup can't be a {how} join")
-    sampled = facts if keys_like is None else keys_like
-    hot = {} if _fits_broadcast(dimension) else hot_keys(sampled, keys)
-    facts, dimension, salt = _salt(facts, dimension, keys, hot, "_salt")
+    if is_small(dimension):
+        return facts.join(dimension, list(keys), how)
+    hot = find_hot_keys(facts if keys_like is None else keys_like, keys)
+    facts, dimension, salt = _salt(facts, dimension, hot, "_salt")
     return facts.join(dimension, [*keys, *salt], how).drop(*salt)
 
 
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join in which either side may have hot keys. Both are read twice."""
-    if _fits_broadcast(left) and _fits_broadcast(right):
-        return left.join(right, list(keys))
-    hot_left, hot_right = hot_keys(left, keys), hot_keys(right, keys)
-    left, right, left_salt = _salt(left, right, keys, hot_left, "_left_salt")
-    right, left, right_salt = _salt(right, left, keys, hot_right, "_right_salt")
+    """An inner join in which either side may have hot keys. Both may be read twice."""
+    hot_left, hot_right = find_hot_keys(left, keys), find_hot_keys(right, keys)
+    left, right, left_salt = _salt(left, right, hot_left, "_left_salt")
+    right, left, right_salt = _salt(right, left, hot_right, "_right_salt")
     return left.join(right, [*keys, *left_salt, *right_salt]).drop(*left_salt, *right_salt)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hashes of the keys that would overfill a partition, with the pieces that each needs."""
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLE_FRACTION, seed=0)
-    counts = sample.rollup("key").count().where(F.col("count") >= _MIN_SAMPLED_ROWS)
-    largest = dict(counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1).collect())
-    sampled_rows = largest.pop(None, 0)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece = sampled_rows / (partitions * _PIECES_PER_PARTITION)
-    return {key: math.ceil(count / piece) for key, count in largest.items() if count > piece}
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
-
-
 def _salt(
-    split: DataFrame, copied: DataFrame, keys: Sequence[str], hot: dict[int, int], name: str
+    split: DataFrame, copied: DataFrame, hot: HotKeys, name: str
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Deal one side's hot rows out to pieces, and give each piece the other side's rows."""
     if not hot:
         return split, copied, []
-    pieces = _pieces(keys, hot)
+    pieces = hot.pieces()
     # The partition number spreads exact copies. Unlike a random number, it is the same when a
     # lost task is run again.
     salt = F.pmod(F.xxhash64(*split.columns, F.spark_partition_id()), pieces).cast("int")
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
     return split.withColumn(name, salt), copied.withColumn(name, every_salt), [name]
-
-
-def _pieces(keys: Sequence[str], hot: dict[int, int]) -> Column:
-    key = F.xxhash64(*keys)
-    by_key = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
-    return F.when(key.isin(list(hot)), by_key[key]).otherwise(1)

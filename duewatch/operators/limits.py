@@ -39,7 +39,8 @@ def deciding_changes(changes: DataFrame, *within: Column) -> DataFrame:
     of arrival don't matter. Works on streams too.
     """
     latest = F.max(F.struct("effective_at", "change_id", "credit_limit")).alias("latest")
-    return changes.groupBy("customer_id", *within).agg(latest).select("*", "latest.*").drop("latest")
+    deciding = changes.groupBy("customer_id", *within).agg(latest)
+    return deciding.select("*", "latest.*").drop("latest")
 
 
 def daily_limits(changes: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
-"""Running totals and neighbouring values over groups of any size.
+"""Running totals, neighbouring values and medians over groups of any size.
 
-A window function sorts each group in one task. `scan_in_order` cuts the sorted table into ranges
-of even size instead, applies the window inside each range, and corrects the few groups that
-cross a border with a summary of their other ranges.
+A window function sorts each group in one task, which suits all but the hot groups. These are cut
+into sorted ranges of even size instead. The window is applied inside each range, and corrected
+with a summary of the group's other ranges.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -13,7 +13,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from duewatch.sources.workspace import materialize_measured
+from duewatch.operators.skew import find_hot_keys
+from duewatch.sources.workspace import materialize, materialize_measured
 
 _RANGE = "_range"
 
@@ -24,12 +25,15 @@ class _Windows:
     order: Sequence[str]
 
     def whole(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys)
+        # Sorted like the running frames, so that one pass over the group serves both.
+        ordered = Window.partitionBy(*self.keys).orderBy(*self.order)
+        return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def so_far(self, with_current: bool, backwards: bool = False) -> WindowSpec:
         order = [F.desc(name) if backwards else F.asc(name) for name in self.order]
         end = Window.currentRow if with_current else -1
-        return self.whole().orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+        ordered = Window.partitionBy(*self.keys).orderBy(*order)
+        return ordered.rowsBetween(Window.unboundedPreceding, end)
 
 
 @dataclass(frozen=True)
@@ -106,60 +110,93 @@ def following(value: Column | str, with_current: bool = False) -> Measure:
 
 
 def scan_in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    keys_like: DataFrame | None = None,
+    **measures: Measure,
 ) -> DataFrame:
     """Add one column per measure, taken over each group of `keys` in ascending `order`.
 
-    `order` must tell the rows of a group apart. With no keys, the table is one group. The ranges
-    are stored before they are used, so that their borders can't move when a task is run again.
+    `order` must tell the rows of a group apart. With no keys, the table is one group.
+
+    The rows are stored in order to look for hot groups. `keys_like` saves this where it can: it is
+    a table with a similar spread of keys that is cheap to read, or `rows` itself if that is.
+    """
+    if not keys:
+        return _scan_ranges(rows, keys, order, measures)
+    usual, hot = _split_off_hot_groups(rows, keys, keys_like)
+    scanned = _scan_windows(usual, _Windows(keys, order), measures)
+    return scanned if hot is None else scanned.union(_scan_ranges(hot, keys, order, measures))
+
+
+def with_median(
+    rows: DataFrame,
+    key: str,
+    value: str,
+    tiebreak: str,
+    name: str,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """Add the `size` of each row's group and, as `name`, the exact median of its decimal `value`.
+
+    Neither `key` nor `value` may be null. For `keys_like`, see `scan_in_order`.
     """
+    ranking = {"rank": row_number(), "size": group_size()}
+    is_middle = (2 * F.col("rank") - F.col("size")).between(0, 2)
+    middle = F.when(is_middle, F.col(value))
+    half = F.lit(0.5).cast("decimal(1,1)")
+    groups = _Windows([key], [value, tiebreak])
+
+    usual, hot = _split_off_hot_groups(rows, groups.keys, keys_like)
+    median = (F.min(middle).over(groups.whole()) + F.max(middle).over(groups.whole())) * half
+    result = _scan_windows(usual, groups, ranking).withColumn(name, median).drop("rank")
+    if hot is None:
+        return result
+    middles = _scan_ranges(hot.select(key, *groups.order), groups.keys, groups.order, ranking)
+    median = (F.min(value) + F.max(value)) * half
+    medians = middles.where(is_middle).groupBy(key, "size").agg(median.alias(name))
+    # One row per hot group, of which there is a bounded number.
+    return result.unionByName(hot.join(F.broadcast(medians), key))
+
+
+def _split_off_hot_groups(
+    rows: DataFrame, keys: Sequence[str], keys_like: DataFrame | None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the usual groups, and those of the hot groups if there are any."""
+    if keys_like is None:
+        rows = keys_like = materialize(rows)
+    hot = find_hot_keys(keys_like, keys)
+    if not hot:
+        return rows, None
+    stored = rows if rows is keys_like else materialize(rows)
+    return stored.where(~hot.is_hot()), stored.where(hot.is_hot())
+
+
+def _scan_windows(rows: DataFrame, windows: _Windows, measures: Mapping[str, Measure]) -> DataFrame:
+    return rows.withColumns({name: measure.within(windows) for name, measure in measures.items()})
+
+
+def _scan_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """Scan a bounded number of groups, each of any size."""
+    # The ranges are stored, so that both readers below see the same borders.
     ranges = rows.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id())
     ranges, measured = materialize_measured(ranges, borders=F.max(_RANGE) - F.min(_RANGE))
-    inside = _Windows([*keys, _RANGE], order)
-    scanned = ranges.withColumns({name: m.within(inside) for name, m in measures.items()})
+    inside, across = _Windows([*keys, _RANGE], order), _Windows(keys, [_RANGE])
+    scanned = _scan_windows(ranges, inside, measures)
     if not measured["borders"]:
         return scanned.drop(_RANGE)
 
-    summaries = (
-        _crossing_groups(ranges, keys)
-        .groupBy(*inside.keys)
-        .agg(*(m.summary(F.struct(*order)).alias(name) for name, m in measures.items()))
-    )
-    across = _Windows(keys, [_RANGE])
-    carries = summaries.select(
-        F.struct(*inside.keys).alias("_at"),
-        *(m.carried(F.col(name), across).alias(f"_{name}") for name, m in measures.items()),
-    )
+    summaries = [m.summary(F.struct(*order)).alias(name) for name, m in measures.items()]
+    carried = [m.carried(F.col(name), across).alias(f"_{name}") for name, m in measures.items()]
+    carries = ranges.groupBy(*inside.keys).agg(*summaries)
+    carries = carries.select(F.struct(*inside.keys).alias("_at"), *carried)
+    belongs = reduce(and_, (F.col(name).eqNullSafe(F.col("_at")[name]) for name in inside.keys))
     corrected = [
         m.combine(F.col(name), F.col(f"_{name}")).cast(scanned.schema[name].dataType).alias(name)
         for name, m in measures.items()
     ]
-    # At most two carries per range: those of its first and of its last group.
-    joined = scanned.join(F.broadcast(carries), _matches("_at", inside.keys), "left")
-    return joined.select(*rows.columns, *corrected)
-
-
-def exact_medians(rows: DataFrame, key: str, value: str, tiebreak: str) -> DataFrame:
-    """`key`, `size` and `median` of each group of decimals: the mean of its middle values."""
-    ranked = scan_in_order(
-        rows.select(key, value, tiebreak),
-        [key],
-        [value, tiebreak],
-        rank=row_number(),
-        size=group_size(),
-    )
-    middle = ranked.where((2 * F.col("rank") - F.col("size")).between(0, 2))
-    median = (F.min(value) + F.max(value)) * F.lit(0.5).cast("decimal(1,1)")
-    return middle.groupBy(key, "size").agg(median.alias("median"))
-
-
-def _crossing_groups(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of the groups that open a range; no other group can cross a border."""
-    if not keys:
-        return ranges
-    openers = ranges.groupBy(_RANGE).agg(F.min(F.struct(*keys)).alias("_opener")).drop(_RANGE)
-    return ranges.join(F.broadcast(openers), _matches("_opener", keys), "left_semi")
-
-
-def _matches(struct: str, names: Sequence[str]) -> Column:
-    return reduce(and_, (F.col(name).eqNullSafe(F.col(struct)[name]) for name in names))
+    # There are no more carries than groups and ranges together.
+    return scanned.join(F.broadcast(carries), belongs, "left").select(*rows.columns, *corrected)

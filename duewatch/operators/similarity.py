@@ -61,7 +61,8 @@ def names_within_edits(names: DataFrame, max_edits: int) -> DataFrame:
     roles = [(True, 0), *((False, excess) for excess in range(pieces))]
     role = [F.struct(F.lit(left).alias("is_left"), F.lit(by).alias("excess")) for left, by in roles]
     entries = materialize(names.select("name").distinct()).select("name", F.inline(F.array(*role)))
-    entries = entries.withColumns({"rest": F.col("name"), "bucket": F.length("name") - F.col("excess")})
+    shorter_length = F.length("name") - F.col("excess")
+    entries = entries.withColumns({"rest": F.col("name"), "bucket": shorter_length})
     pairs = _candidates(entries, refile, ["name", "excess"])
     a, b = F.col("left.name"), F.col("right.name")
     return (

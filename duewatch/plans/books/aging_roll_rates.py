@@ -16,7 +16,7 @@ def aging_roll_rates(ledger: DataFrame, settlements: DataFrame, today: date) ->
     """For the last year, the share of each bucket's amount that went to each bucket or closed."""
     start = Window.partitionBy("month_end", "from_bucket")
     return (
-        monthly_moves(ledger, settlements, month_ends(today)[:-1])
+        monthly_moves(ledger, settlements, month_ends(today))
         .fillna({"to_bucket": "closed"})
         .groupBy("month_end", "from_bucket", "to_bucket")
         .agg(F.count("*").alias("invoices"), total("remainder").alias("amount"))

@@ -8,5 +8,6 @@ WITH rolled AS (
     GROUP BY ALL
 )
 SELECT *,
-       amount::DOUBLE / (sum(amount) OVER (PARTITION BY month_end, from_bucket))::DOUBLE AS roll_rate
+       amount::DOUBLE / (sum(amount) OVER (PARTITION BY month_end, from_bucket))::DOUBLE
+           AS roll_rate
 FROM rolled

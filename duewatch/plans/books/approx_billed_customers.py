@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from duewatch.config import DEFAULTS, Settings
 from duewatch.plans.inputs import Inputs
 
-# HyperLogLog with 2**15 registers: 32 KB for a day, and a standard error of 0.6%.
-_REGISTER_BITS = 15
+# HyperLogLog with 2**14 registers: 16 KB for a day, and a standard error of 0.8%.
+_REGISTER_BITS = 14
 
 
 def billed_customers(ledger: DataFrame, spans: Sequence[int] = (30, 90)) -> DataFrame:

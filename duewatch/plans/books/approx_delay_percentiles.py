@@ -30,7 +30,9 @@ def delay_percentiles(ledger: DataFrame, settlements: DataFrame, debtors: DataFr
         reached = 100 * F.col("up_to") >= percent * F.col("payments")
         return F.min(F.when(reached, F.col("delay"))).alias(f"p{percent}")
 
-    return histogram.groupBy("segment", "month_start", "payments").agg(*map(percentile, (50, 90, 99)))
+    return histogram.groupBy("segment", "month_start", "payments").agg(
+        percentile(50), percentile(90), percentile(99)
+    )
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from duewatch.config import DEFAULTS, Settings
 from duewatch.functions.dates import date_array, month_ends
 from duewatch.functions.money import ratio, total
-from duewatch.operators.books import once, with_segment
+from duewatch.operators.books import with_segment
+from duewatch.operators.feeds import once
 from duewatch.plans.inputs import Inputs
 
 _MOVEMENTS = ("billed", "paid", "written_off", "other_settled")

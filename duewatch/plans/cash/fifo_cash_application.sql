@@ -16,7 +16,8 @@ WITH receipts AS (
 )
 SELECT settlement_id, invoice_id, customer_id, part::DECIMAL(18, 4) AS applied_amount FROM applied
 UNION ALL
-SELECT settlement_id, NULL, r.customer_id, (r.amount - coalesce(sum(part), 0))::DECIMAL(18, 4) AS rest
+SELECT settlement_id, NULL, r.customer_id,
+       (r.amount - coalesce(sum(part), 0))::DECIMAL(18, 4) AS rest
 FROM receipts r LEFT JOIN applied USING (settlement_id)
 GROUP BY settlement_id, r.customer_id, r.amount
 HAVING rest > 0

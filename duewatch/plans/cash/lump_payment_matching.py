@@ -85,8 +85,9 @@ def _bundles(items: DataFrame) -> DataFrame:
         items.select("customer_id", "remainder", "invoice_date", _proposal("item", place, place)),
         items.select("customer_id", "reach", "invoice_date", _proposal("oldest_items", one, place)),
     ]
-    for method, period in (("same_day", "invoice_date"), ("same_month", F.last_day("invoice_date"))):
-        whole = items.groupBy("customer_id", F.to_date(period).alias("period")).agg(
+    periods = {"same_day": F.col("invoice_date"), "same_month": F.last_day("invoice_date")}
+    for method, period in periods.items():
+        whole = items.groupBy("customer_id", period.alias("period")).agg(
             F.sum("remainder"), F.max("invoice_date"), _proposal(method, F.min(place), F.max(place))
         )
         kinds.append(whole.drop("period"))
@@ -119,11 +120,11 @@ def _combinations(payments: DataFrame, items: DataFrame) -> DataFrame:
         "settlement_id", (F.col("amount") - F.col("sum")).alias("sum"), F.col("mask").alias("more")
     )
     mask = F.col("mask") + F.col("more")
-    proposal = _proposal("combination", F.lit(1), F.length(F.bin(mask)), mask)
+    proposal = F.when(mask > 0, _proposal("combination", F.lit(1), F.length(F.bin(mask)), mask))
     return (
         older.join(newer, ["settlement_id", "sum"], "left")
         .groupBy("settlement_id")
-        .agg(F.min(F.when(mask > 0, proposal)).alias("proposal"), F.count(mask).alias("combinations"))
+        .agg(F.min(proposal).alias("proposal"), F.count(mask).alias("combinations"))
     )
 
 

@@ -14,12 +14,13 @@ from duewatch.sources.workspace import materialize
 def payer_name_matching(
     settlements: DataFrame, debtors: DataFrame, threshold: float = 0.7
 ) -> DataFrame:
-    """Every payment without a customer and debtor whose names are similar, ignoring case and spaces.
+    """Each payment without a customer with every debtor of a similar name, case and spaces aside.
 
     Each spelling is compared once, however many payments or debtors bear it.
     """
     unidentified = settlements.where(F.col("customer_id").isNull())
-    payers = unidentified.select("settlement_id", comparable_name(F.col("payer_name")).alias("name"))
+    payer = comparable_name(F.col("payer_name"))
+    payers = unidentified.select("settlement_id", payer.alias("name"))
     firms = debtors.select("customer_id", comparable_name(F.col("customer_name")).alias("name"))
     names = materialize(similar_names(payers, firms, threshold))
     suggested = balanced_join(names, firms.withColumnRenamed("name", "right_name"), ["right_name"])

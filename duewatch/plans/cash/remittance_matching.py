@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duewatch.config import DEFAULTS, Settings
-from duewatch.operators.books import once
+from duewatch.operators.feeds import once
 from duewatch.operators.joins import lookup
 from duewatch.plans.inputs import Inputs
 

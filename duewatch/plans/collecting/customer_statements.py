@@ -16,6 +16,7 @@ def customer_statements(ledger: DataFrame, settlements: DataFrame) -> DataFrame:
         account_entries(ledger, settlements).drop("posted_at"),
         ["customer_id"],
         ["entry_date", "entry_type", "entry_id"],
+        keys_like=ledger.unionByName(settlements, allowMissingColumns=True),
         entry_no=row_number(),
         balance=running_total("amount"),
     )

@@ -1,4 +1,4 @@
-"""Paged payment reminders that list all of a customer's overdue invoices, for the mailing system."""
+"""Paged payment reminders for the mailing system, with all of a customer's overdue invoices."""
 
 from datetime import date
 
@@ -31,6 +31,7 @@ def dunning_notices(
         overdue,
         ["customer_id"],
         ["due_date", *FILE_ORDER],
+        keys_like=overdue,
         place=row_number(),
         last_place=group_size(),
         owed=group_total("amount"),

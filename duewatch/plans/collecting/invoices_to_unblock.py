@@ -32,6 +32,7 @@ def invoices_to_unblock(
         lookup(ageable_invoices(lines), blocked, ["customer_id"], "inner"),
         ["customer_id"],
         ["due_date", *FILE_ORDER],
+        keys_like=lines,
         paid_lines=row_number(),
         paid=running_total("amount"),
         first_due=following("due_date"),

@@ -1,4 +1,4 @@
-"""Firms entered twice under nearly equal names, which splits their balance and doubles their limit."""
+"""Firms entered twice under similar names, which splits their balance and doubles their limit."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

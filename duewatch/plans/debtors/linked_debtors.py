@@ -1,4 +1,4 @@
-"""Debtors connected by shared bank accounts, through whom a blocked customer could keep ordering."""
+"""Debtors linked by shared bank accounts, through whom a blocked customer could keep ordering."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

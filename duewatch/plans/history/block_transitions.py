@@ -42,5 +42,6 @@ def run(
 ) -> DataFrame:
     inputs = Inputs(spark, data_dir, settings)
     files = SnapshotTable(spark, output or new_path(spark, "transitions"), "csv", **_CSV)
-    files.replace(block_transitions(inputs.report(), inputs.table("report_history"), settings.as_of))
+    history = inputs.table("report_history")
+    files.replace(block_transitions(inputs.report(), history, settings.as_of))
     return files.read()

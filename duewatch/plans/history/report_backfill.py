@@ -29,7 +29,7 @@ def past_reports(
 ) -> DataFrame:
     """The reports for all `days` at once, each stamped with the time of day of `settings.as_of`."""
     sums = (
-        invoices_on_days(ledger, settlements, days)
+        invoices_on_days(ledger, settlements, sorted(days))
         .where(F.col("remainder") != 0)
         .withColumn("amount", F.col("remainder"))
         .groupBy("customer_id", "day")
@@ -59,8 +59,9 @@ def backfill(
     the books once and is published on its own, so a restart goes on after the last finished one.
     """
     pending = sorted(set(days) if recompute else set(days) - target.dates())
+    changes = inputs.table("limit_changes")
     for step in batched(pending, days_per_step):
-        reports = past_reports(*inputs.books(), inputs.table("limit_changes"), step, inputs.settings)
+        reports = past_reports(*inputs.books(), changes, step, inputs.settings)
         dated = reports.withColumn(DATE_COLUMN, F.col("Import_Date").cast("date"))
         target.replace_dates(dated, step)
     return pending

@@ -18,7 +18,7 @@ def invoices_over_limit(
     changes: DataFrame,
     policy: CreditPolicy = CreditPolicy(),
 ) -> DataFrame:
-    """Each such invoice with its day's balance, limit and exhaustion. Only positive limits count."""
+    """Each such invoice with its day's balance, limit and exhaustion, if the limit was positive."""
     breaches = _days_over_limit(account_entries(ledger, settlements), changes, policy)
     billed = ledger.where(F.col("amount") > 0)
     flagged = lookup(

@@ -1,5 +1,7 @@
 """The log of limit changes as validity periods, to look up the limit in force at any moment."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,12 @@ def limit_history(changes: DataFrame) -> DataFrame:
         F.zeroifnull(F.max_by("credit_limit", "change_id")).alias("new_limit"),
         F.max("change_id").alias("change_id"),
     )
-    timeline = ["customer_id"], ["valid_from"]
-    compared = scan_in_order(effective, *timeline, old_limit=previous("new_limit"))
+    along_timeline = partial(
+        scan_in_order, keys=["customer_id"], order=["valid_from"], keys_like=changes
+    )
+    compared = along_timeline(effective, old_limit=previous("new_limit"))
     starts = compared.where(~F.col("new_limit").eqNullSafe(F.col("old_limit"))).drop("old_limit")
-    return scan_in_order(starts, *timeline, valid_to=following("valid_from")).select(
+    return along_timeline(starts, valid_to=following("valid_from")).select(
         "customer_id",
         "valid_from",
         "valid_to",

@@ -5,7 +5,8 @@ WITH effective AS (
 ), starts AS (
     SELECT * FROM effective
     WINDOW timeline AS (PARTITION BY customer_id ORDER BY effective_at)
-    QUALIFY row_number() OVER timeline = 1 OR new_limit IS DISTINCT FROM lag(new_limit) OVER timeline
+    QUALIFY row_number() OVER timeline = 1
+         OR new_limit IS DISTINCT FROM lag(new_limit) OVER timeline
 )
 SELECT customer_id, effective_at AS valid_from,
        lead(effective_at) OVER (PARTITION BY customer_id ORDER BY effective_at) AS valid_to,

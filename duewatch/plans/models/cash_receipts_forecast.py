@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from duewatch.config import DEFAULTS, Settings
 from duewatch.functions.money import TOTAL, round2, total
-from duewatch.operators.books import applied_settlements, once, with_segment
+from duewatch.operators.books import applied_settlements, with_segment
+from duewatch.operators.feeds import once
 from duewatch.operators.joins import lookup
 from duewatch.plans.inputs import Inputs
 from duewatch.sources.workspace import materialize

@@ -40,7 +40,7 @@ def debtor_behavior_clusters(
 
     point = list(map(_standardized, features, seen["means"], seen["deviations"]))
     points = payers.select(array_to_vector(F.array(*point)).alias("features"))
-    model = KMeans(k=types, seed=0, maxIter=50, tol=0.01).fit(points)
+    model = KMeans(k=types, seed=0, initSteps=4, maxIter=50, tol=0.01).fit(points)
     centres = sorted(centre.tolist() for centre in model.clusterCenters())
     distances = F.array(*(sum((x - c) ** 2 for x, c in zip(point, centre)) for centre in centres))
     nearest = F.array_position(distances, F.array_min(distances)) - 1

@@ -31,7 +31,8 @@ def default_risk_model(
     held_out = F.col("customer_id") % 5 == 0
     features = {**risk.record_features(), **_report_features()}
     scored = risk.with_default_probability(customers, features, labels.where(~held_out))
-    split = F.when(F.col("defaulted").isNull(), "unlabelled").when(held_out, "test").otherwise("train")
+    unlabelled = F.col("defaulted").isNull()
+    split = F.when(unlabelled, "unlabelled").when(held_out, "test").otherwise("train")
     return scored.join(labels, "customer_id", "left").select(
         "customer_id", split.alias("split"), "default_probability"
     )

@@ -75,8 +75,8 @@ def _habits(delays: DataFrame, customers: DataFrame, debtors: DataFrame) -> Data
     own = delays.groupBy("customer_id").agg(median.alias("own"), F.sum("count").alias("payments"))
     trades = with_segment(delays, debtors).groupBy("segment").agg(median.alias("trade"))
     known = lookup(with_segment(customers, debtors), trades, ["segment"])
-    payments = F.col("payments")
-    habit = (F.col("own") * payments + F.col("trade") * _PRIOR_PAYMENTS) / (payments + _PRIOR_PAYMENTS)
+    weight = F.col("payments") / (F.col("payments") + _PRIOR_PAYMENTS)
+    habit = weight * F.col("own") + (1 - weight) * F.col("trade")
     return (
         known.join(own, "customer_id", "left")
         .fillna(0)

@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.functions.money import ratio, total
-from duewatch.operators.books import invoice_payments, ledger_invoices, once, posted_by
+from duewatch.operators.books import is_receipt, ledger_invoices, posted_by
+from duewatch.operators.feeds import once
+from duewatch.operators.joins import lookup
 from duewatch.operators.metrics import merge_customer_metrics
 
 # What happened in this many days before the reporting time counts as recent.
@@ -23,7 +25,7 @@ def customer_records(
     """One row for every customer in the master or the books, from what was posted by `as_of`."""
     ledger, settlements = posted_by(ledger, as_of), posted_by(settlements, as_of)
     recent = as_of.date() - timedelta(days=RECENT_DAYS)
-    amount, delay, kind = F.col("amount"), F.col("delay"), F.col("kind")
+    amount, kind = F.col("amount"), F.col("kind")
 
     recent_sale = F.when((amount > 0) & (F.col("invoice_date") > recent), amount)
     # A mistyped due date can lie decades off.
@@ -36,22 +38,27 @@ def customer_records(
         F.sum(recent_sale * recent_sale).cast("double").alias("recent_sales_squared"),
         F.avg(terms).alias("mean_terms"),
     )
-    flags = {"bounced": (kind == "payment") & (amount < 0), "written_off": kind == "write_off"}
+    flags = {
+        "bounced": (kind == "payment") & (amount < 0),
+        "written_off": kind == "write_off",
+        "received_on": F.when(is_receipt(), F.col("value_date")),
+    }
     identified = settlements.where(F.col("customer_id").isNotNull()).withColumns(flags)
-    by_payer = once(identified, "settlement_id", "customer_id", amount, *flags).groupBy("customer_id")
-    incidents = by_payer.agg(
-        total(amount).alias("settled"), *(F.count_if(name).alias(name) for name in flags)
-    )
-    by_debtor = invoice_payments(ledger, settlements).groupBy("customer_id")
-    habits = by_debtor.agg(
-        F.count("*").alias("payments"),
+    settled = once(identified, "settlement_id", "customer_id", "invoice_id", amount, *flags)
+    due_dates = once(ledger, "invoice_id", "due_date")
+    matched = lookup(settled, due_dates, ["invoice_id"], keys_like=identified)
+    delay = F.datediff("received_on", "due_date")
+    paying = matched.groupBy("customer_id").agg(
+        total(amount).alias("settled"),
+        F.count_if("bounced").alias("bounced"),
+        F.count_if("written_off").alias("written_off"),
         F.avg(delay).alias("mean_delay"),
-        F.avg(F.when(F.col("value_date") > recent, delay)).alias("recent_delay"),
+        F.avg(F.when(F.col("received_on") > recent, delay)).alias("recent_delay"),
         F.avg((delay > 0).cast("int")).alias("late_share"),
     )
     days_known = F.datediff(F.lit(as_of.date()), "opened_on").alias("days_known")
     master = debtors.select("customer_id", "segment", days_known, F.lit(True).alias("is_debtor"))
-    return merge_customer_metrics(master, billing, incidents, habits)
+    return merge_customer_metrics(master, billing, paying)
 
 
 def record_features() -> dict[str, Column]:
@@ -60,7 +67,7 @@ def record_features() -> dict[str, Column]:
         "volume": damped(F.col("invoices")),
         "size": damped(ratio("billed", "invoices")),
         "unpaid_share": clamp(1 - ratio(F.zeroifnull("settled"), "billed"), 0, 1),
-        "never_paid": F.col("payments").isNull(),
+        "never_paid": F.col("mean_delay").isNull(),
         "delay": damped(F.col("mean_delay") / 10),
         "recent_delay": damped(F.coalesce("recent_delay", "mean_delay") / 10),
         "late_share": F.col("late_share"),

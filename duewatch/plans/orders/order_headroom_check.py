@@ -15,7 +15,7 @@ from duewatch.config import DEFAULTS, Settings
 from duewatch.functions.credit import tolerated_balance
 from duewatch.functions.dates import local_time
 from duewatch.functions.money import TOTAL
-from duewatch.operators.books import once
+from duewatch.operators.feeds import once
 from duewatch.operators.joins import lookup
 from duewatch.operators.limits import current_limits
 from duewatch.operators.ordered import running_total, scan_in_order
@@ -120,7 +120,8 @@ def _settle_in_stretches(orders: DataFrame) -> DataFrame:
             break
         pending = advanced.where(F.col("accepted").isNull()).drop("accepted")
     used = running_total(F.when(F.col("accepted"), F.col("amount")).otherwise(0))
-    settled = scan_in_order(reduce(DataFrame.union, decided), _CUSTOMER, _TURN, used=used)
+    stored = reduce(DataFrame.union, decided)
+    settled = scan_in_order(stored, _CUSTOMER, _TURN, keys_like=stored, used=used)
     return _result(settled, F.col("accepted"), F.col("used"))
 
 

@@ -44,10 +44,11 @@ def block_forecast(
         }
     )
     too_old_on = F.date_add("first_due", policy.max_age_days + 1)
+    last_day = F.least(F.date_sub("until", 1), F.lit(horizon))
     candidates = (
         periods.join(current_limits(limits), "customer_id", "left")
         .withColumn("day", F.explode(F.array_distinct(F.array("since", too_old_on))))
-        .where(F.col("day").between(F.col("since"), F.least(F.date_sub("until", 1), F.lit(horizon))))
+        .where(F.col("day").between(F.col("since"), last_day))
     )
     first_block = F.min(
         F.struct(

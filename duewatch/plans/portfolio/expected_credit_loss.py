@@ -22,9 +22,10 @@ def expected_credit_loss(
 ) -> DataFrame:
     """One row per bucket, from a Markov chain fitted to the last year's monthly moves."""
     closed_as = F.when(F.col("mostly_written_off"), "lost").otherwise("settled")
-    moves = monthly_moves(ledger, settlements, month_ends(today)[:-1])
+    moves = monthly_moves(ledger, settlements, month_ends(today))
     # One count for each of five buckets and seven states, whatever the size of the books.
-    counts = _matrix(moves.groupBy("from_bucket", F.coalesce("to_bucket", closed_as)).count().collect())
+    counted = moves.groupBy("from_bucket", F.coalesce("to_bucket", closed_as)).count()
+    counts = _matrix(counted.collect())
     chances = loss_probabilities(counts)
 
     bucket = aging_bucket(F.col("due_date"), F.lit(today))

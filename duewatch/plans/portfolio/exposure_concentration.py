@@ -34,8 +34,13 @@ def exposure_concentration(
         .when(ahead < overall * class_b_percent, "B")
         .otherwise("C")
     )
-    share = ratio("so_far", "overall").alias("cumulative_share")
-    return ranked.select("customer_id", "balance", "balance_rank", share, abc_class.alias("abc_class"))
+    return ranked.select(
+        "customer_id",
+        "balance",
+        "balance_rank",
+        ratio("so_far", "overall").alias("cumulative_share"),
+        abc_class.alias("abc_class"),
+    )
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

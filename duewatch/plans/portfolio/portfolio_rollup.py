@@ -23,11 +23,15 @@ def portfolio_rollup(report: DataFrame, debtors: DataFrame) -> DataFrame:
         total(F.col("Total_Due").cast(TOTAL)).alias("total_due"),
         total(balance, is_blocked).alias("blocked_open"),
     )
-    # The cube repeats its input for every level, so it gets the cells instead of the customers.
-    levels = cells.cube("country", "segment").agg(
-        *(F.sum(name).alias(name) for name in ("customers", "blocked_customers")),
+    sums = [
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("customers", "blocked_customers")),
         *(total(name).alias(name) for name in ("total_open", "total_due", "blocked_open")),
-    )
+    ]
+    # Grouping sets repeat their input for every level, so they get cells instead of customers.
+    # The grand total is taken apart, as they would leave it out when there are no customers.
+    sets = [["country", "segment"], ["country"], ["segment"]]
+    subtotals = cells.groupingSets(sets, "country", "segment").agg(*sums)
+    levels = subtotals.unionByName(cells.agg(*sums), allowMissingColumns=True)
     return levels.withColumn("due_share", ratio("total_due", "total_open"))
 
 

@@ -6,8 +6,9 @@ WITH placed AS (
     FROM report LEFT JOIN debtors ON customer_id = KdNr
 )
 SELECT country, segment, count(*) AS customers, count(*) FILTER (Blocked = 1) AS blocked_customers,
-       sum(open_amount)::DECIMAL(28, 4) AS total_open, sum(due_amount)::DECIMAL(28, 4) AS total_due,
-       sum(open_amount * Blocked)::DECIMAL(28, 4) AS blocked_open,
+       coalesce(sum(open_amount), 0)::DECIMAL(28, 4) AS total_open,
+       coalesce(sum(due_amount), 0)::DECIMAL(28, 4) AS total_due,
+       coalesce(sum(open_amount * Blocked), 0)::DECIMAL(28, 4) AS blocked_open,
        total_due::DOUBLE / nullif(total_open, 0)::DOUBLE AS due_share
 FROM placed
 GROUP BY CUBE (country, segment)

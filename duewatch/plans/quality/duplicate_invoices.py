@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.config import DEFAULTS, Settings
-from duewatch.operators.books import once
+from duewatch.operators.feeds import once
 from duewatch.operators.ordered import previous, scan_in_order
 from duewatch.plans.inputs import Inputs
 
@@ -16,6 +16,7 @@ def duplicate_invoices(ledger: DataFrame, within_days: int = 7) -> DataFrame:
         once(originals, "invoice_id", "customer_id", "amount", "invoice_date"),
         ["customer_id", "amount"],
         ["invoice_date", "invoice_id"],
+        keys_like=originals,
         previous_id=previous("invoice_id"),
         previous_date=previous("invoice_date"),
     )

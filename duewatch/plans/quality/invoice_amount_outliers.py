@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 from duewatch.config import DEFAULTS, Settings
 from duewatch.functions.money import ratio
-from duewatch.operators.books import once
-from duewatch.operators.joins import lookup
-from duewatch.operators.ordered import exact_medians
+from duewatch.operators.feeds import once
+from duewatch.operators.ordered import with_median
 from duewatch.plans.inputs import Inputs
-from duewatch.sources.workspace import materialize
 
 
 def invoice_amount_outliers(
@@ -21,23 +19,22 @@ def invoice_amount_outliers(
     exact, also for the largest customer.
     """
     positive = ledger.where(F.col("amount") > 0)
-    invoices = materialize(once(positive, "invoice_id", "customer_id", "amount"))
-    usual = exact_medians(invoices, "customer_id", "amount", "invoice_id")
-    usual = usual.where(F.col("size") >= min_invoices).select("customer_id", "median")
-    excess = F.col("amount") - F.col("median")
-    compared = lookup(invoices, usual, ["customer_id"], "inner")
-    compared = materialize(compared.withColumn("distance", F.abs(excess)))
-
-    spreads = exact_medians(compared, "customer_id", "distance", "invoice_id")
-    spreads = spreads.select("customer_id", F.col("median").alias("spread")).where("spread > 0")
-    scored = lookup(compared.where(excess > 0), spreads, ["customer_id"], "inner")
-    return scored.where(excess > max_score * F.col("spread")).select(
+    invoices = once(positive, "invoice_id", "customer_id", "amount")
+    excess, spread = F.col("amount") - F.col("median"), F.col("spread")
+    compared = (
+        with_median(invoices, "customer_id", "amount", "invoice_id", "median", positive)
+        .where(F.col("size") >= min_invoices)
+        .withColumn("distance", F.abs(excess))
+        .drop("size")
+    )
+    scored = with_median(compared, "customer_id", "distance", "invoice_id", "spread", positive)
+    return scored.where((spread > 0) & (excess > max_score * spread)).select(
         "invoice_id",
         "customer_id",
         "amount",
         F.col("median").cast("double").alias("median_amount"),
-        F.col("spread").cast("double").alias("median_deviation"),
-        ratio(excess, "spread").alias("score"),
+        spread.cast("double").alias("median_deviation"),
+        ratio(excess, spread).alias("score"),
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.config import DEFAULTS, Settings
-from duewatch.operators.books import once
+from duewatch.operators.feeds import once
 from duewatch.operators.graph import follow_links
 from duewatch.operators.joins import lookup
 from duewatch.plans.inputs import Inputs
@@ -31,8 +31,9 @@ def reissue_chain_age(ledger: DataFrame) -> DataFrame:
     chains = follow_links(reissued.select("invoice_id", "replaces_id").toDF("node", "parent"))
     chains = chains.select("node", "root", "depth").toDF("invoice_id", "original_id", "reissues")
     dated = lookup(chains, replaced.toDF("original_id", "original_due_date"), ["original_id"])
+    superseded = replaced.select(F.col("replaces_id").alias("invoice_id"))
     return (
-        reissued.join(replaced.select(F.col("replaces_id").alias("invoice_id")), "invoice_id", "anti")
+        reissued.join(superseded, "invoice_id", "anti")
         .join(dated, "invoice_id")
         .select(
             "invoice_id",

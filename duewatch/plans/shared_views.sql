@@ -14,7 +14,8 @@ WITH RECURSIVE invoice_texts AS (
            CASE WHEN regexp_full_match(fields[69], '[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}')
                  AND fields[69] NOT LIKE '%.0000'
                 THEN try_strptime(fields[69], '%d.%m.%Y')::DATE END AS due_date,
-           CASE WHEN regexp_full_match(amount_text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+           CASE WHEN regexp_full_match(amount_text,
+                                       '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
                 THEN TRY_CAST(amount_text AS DECIMAL(18, 4)) END AS amount,
            CASE WHEN regexp_full_match(customer_text, '[+-]?[0-9]+')
                 THEN TRY_CAST(customer_text AS BIGINT) END AS customer_id,
@@ -42,7 +43,8 @@ WITH RECURSIVE invoice_texts AS (
     FROM limit_texts
 ), invoices AS (
     SELECT *,
-           CASE WHEN amount > 0 AND due_date <= DATE '2021-06-30' THEN amount ELSE 0 END AS due_amount
+           CASE WHEN amount > 0 AND due_date <= DATE '2021-06-30' THEN amount ELSE 0 END
+               AS due_amount
     FROM invoice_lines
     WHERE defect IS NULL
 ), limits AS (

@@ -45,7 +45,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def watch_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+def watch_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """The rows of table `name` as a stream, from Parquet files that land in or below `folder`."""
     return (
         spark.readStream.schema(SCHEMAS[name])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from duewatch.functions.money import total
-from duewatch.operators.books import once
+from duewatch.operators.feeds import once
 from duewatch.sources.stored import KeyedTable
 from duewatch.streaming.runner import StreamRun
 

@@ -15,7 +15,8 @@ def present_limits(changes: DataFrame) -> DataFrame:
     A removed limit stays as a row with a null, so that an older change can't bring it back.
     """
     credit_limit = limit_or_none(F.col("credit_limit")).alias("credit_limit")
-    return deciding_changes(changes).select("customer_id", credit_limit, "change_id", "effective_at")
+    deciding = deciding_changes(changes)
+    return deciding.select("customer_id", credit_limit, "change_id", "effective_at")
 
 
 def start(run: StreamRun) -> list[StreamingQuery]:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from duewatch.functions.money import total
+from duewatch.operators.feeds import merge_nearby_copies
 from duewatch.sources.stored import BatchTable
 from duewatch.streaming.runner import StreamRun, held
 
@@ -58,7 +59,7 @@ def _timely_orders(orders: DataFrame, rule: BurstRule) -> DataFrame:
     # A watermark needs an instant. Read as UTC, local times have no gaps and no repeats.
     arrival = F.concat(F.col("received_at").cast("string"), F.lit("Z")).cast("timestamp")
     return (
-        orders.where(is_timely & F.col("customer_id").isNotNull())
+        merge_nearby_copies(orders.where(is_timely & F.col("customer_id").isNotNull()), "order_id")
         .withColumn("arrival", arrival)
         .withWatermark("arrival", _duration(rule.max_disorder))
         .dropDuplicates(["order_id", "arrival"])

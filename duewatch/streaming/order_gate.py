@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from duewatch.functions.credit import limit_rule
 from duewatch.functions.dates import local_time
-from duewatch.operators.books import once
+from duewatch.operators.feeds import once
 from duewatch.operators.joins import lookup
 from duewatch.operators.report import by_customer
 from duewatch.sources.stored import BatchTable

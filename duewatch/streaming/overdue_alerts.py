@@ -1,8 +1,8 @@
 """An alert for every invoice that was still unpaid when it had been overdue for too long.
 
 The job is two queries in a row, since Spark can't update an aggregate behind a join of two
-streams. The first matches settlements to invoices, whichever arrives first, and logs each
-movement once. The second sums the movements. Neither reads more than a batch has brought.
+streams. The first matches settlements to invoices, whichever arrives first, and logs the
+movements. The second sums them for each invoice. Neither reads more than a batch has brought.
 """
 
 from pyspark.sql import DataFrame
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from duewatch.config import Settings
-from duewatch.functions.money import total
-from duewatch.operators.books import applied_settlements, once
+from duewatch.functions.money import TOTAL, total
+from duewatch.operators.books import applied_settlements
+from duewatch.operators.feeds import once, sum_nearby
 from duewatch.sources.stored import KeyedTable
 from duewatch.streaming.runner import StreamRun
 
@@ -19,17 +20,27 @@ _ALERT = ("invoice_id", "customer_id", "alert_date")
 
 
 def timely_movements(ledger: DataFrame, settlements: DataFrame, settings: Settings) -> DataFrame:
-    """The invoices whose `alert_date` has come and, negated, their settlements dated before it."""
-    dated = ledger.withColumn("alert_date", F.date_add("due_date", settings.policy.max_age_days + 1))
-    watched = dated.where((F.col("amount") > 0) & (F.col("alert_date") <= settings.today))
-    invoices = once(watched, *_ALERT, "amount")
+    """What was `billed` on invoices whose `alert_date` has come, and `settled` before that date.
+
+    Each settlement counts once. An invoice gives a row whenever it is delivered.
+    """
+    alert_date = F.date_add("due_date", settings.policy.max_age_days + 1)
+    invoices = ledger.where((F.col("amount") > 0) & (alert_date <= settings.today)).select(
+        "invoice_id", "customer_id", alert_date.alias("alert_date"), F.col("amount").alias("billed")
+    )
     past = settlements.where(F.col("value_date") < settings.today)
-    credits = (
-        applied_settlements(past, "value_date", F.col("amount").alias("settled"))
-        .join(invoices, "invoice_id")
-        .where(F.col("value_date") < F.col("alert_date"))
+    credits = applied_settlements(past, "value_date", F.col("amount").alias("settled"))
+    credits = sum_nearby(credits.drop("settlement_id"), "settled")
+    # Each side ends in a renaming. Without it, its columns would count as nullable only in batches
+    # that bring nothing for it, and Spark would reject the saved state after a restart.
+    credits = credits.withColumnRenamed("invoice_id", "settles")
+    deadlines = once(invoices, *_ALERT).withColumnRenamed("alert_date", "deadline")
+    in_time = (
+        credits.join(deadlines, F.col("settles") == F.col("invoice_id"))
+        .where(F.col("value_date") < F.col("deadline"))
+        .select("invoice_id", "customer_id", F.col("deadline").alias("alert_date"), "settled")
     )
-    return invoices.union(credits.select(*_ALERT, -F.col("settled")))
+    return invoices.unionByName(in_time, allowMissingColumns=True)
 
 
 def start(run: StreamRun) -> list[StreamingQuery]:
@@ -42,7 +53,8 @@ def start(run: StreamRun) -> list[StreamingQuery]:
         _alerts(run).merge(changed, delete_where=F.col("unpaid_amount") <= 0)
 
     logged = run.spark.readStream.schema(movements.schema).parquet(log)
-    unpaid = logged.groupBy(*_ALERT).agg(total("amount").alias("unpaid_amount"))
+    unpaid_amount = (F.max("billed") - total("settled")).cast(TOTAL).alias("unpaid_amount")
+    unpaid = logged.groupBy(*_ALERT).agg(unpaid_amount)
     return [matching, run.store_batches(unpaid, "update", store)]
 
 

@@ -15,7 +15,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
@@ -49,7 +50,9 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
         doubles = [(v is None, v or 0.0) for v, is_double in zip(row, inexact) if is_double]
         return exact, doubles
 
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=exact_values_first)
+    # Both engines know dates before the year 1, which Python can only hold as text.
+    columns = [c.cast("string") if pa.types.is_date(c.type) else c for c in table.columns]
+    return sorted(zip(*(column.to_pylist() for column in columns)), key=exact_values_first)
 
 
 def _close(got, wanted) -> bool:
