@@ -104,6 +104,8 @@ def _target(args: Namespace) -> ReportTable:
 def _settings(args: Namespace) -> Settings:
     if getattr(args, "resume", False) and not args.as_of:
         raise ValueError("--resume needs the --as-of of the run that was stopped")
+    if args.command == "stream" and not args.as_of:
+        raise ValueError("a stream needs --as-of, the same on every start")
     given = vars(args)
     return Settings(
         args.as_of or datetime.now().replace(microsecond=0),

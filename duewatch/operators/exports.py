@@ -5,16 +5,14 @@ The `parse_*` functions keep every row and all its columns. They add the typed f
 can never count towards a customer.
 """
 
-from collections.abc import Callable
 from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.config import ExportLayout
 from duewatch.functions import fields
-from duewatch.sources.text_files import number_lines
-from duewatch.sources.workspace import materialize
+from duewatch.sources.text_files import read_lines
 
 FILE_ORDER = ("file_name", "line_no")
 INVOICE_COLUMNS = (
@@ -37,9 +35,14 @@ TEXT_COLUMNS = {
 }
 
 
+def is_blank() -> Column:
+    """Whether a line has nothing but spaces. A line whose text was dropped is not blank."""
+    return F.ltrim("line").eqNullSafe("")
+
+
 def is_content() -> Column:
-    """False for each file's first line, whatever it holds, and for lines of nothing but spaces."""
-    return (F.col("line_no") > 1) & ~F.ltrim("line").eqNullSafe("")
+    """False for blank lines and for each file's first line, whatever it holds."""
+    return (F.col("line_no") > 1) & ~is_blank()
 
 
 def content_lines(lines: DataFrame) -> DataFrame:
@@ -114,13 +117,20 @@ def without_valid_text(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("line", F.when(F.col("defect").isNotNull(), F.col("line")))
 
 
-def stage_files(scan: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The parsed content lines of a `scan_lines`, for the price of one pass over the text.
+def read_invoice_lines(
+    spark: SparkSession, path: str, layout: ExportLayout = ExportLayout(), encoding: str = "utf-8"
+) -> DataFrame:
+    """The parsed content lines, valid or bad, of the invoice files at `path`."""
+
+    def parse(lines: DataFrame) -> DataFrame:
+        return without_valid_text(parse_invoice_lines(lines, layout))
+
+    return content_lines(read_lines(spark, path, encoding, parse))
+
 
-    The lines are numbered after they have been narrowed and stored. Everything that is computed
-    from the result also sees the same lines, even if the files change meanwhile.
-    """
-    return content_lines(number_lines(materialize(without_valid_text(parse(scan)))))
+def read_limit_lines(spark: SparkSession, path: str, encoding: str = "utf-8") -> DataFrame:
+    """The parsed content lines, valid or bad, of the limit files at `path`."""
+    return content_lines(read_lines(spark, path, encoding, parse_limit_lines))
 
 
 def _with_checked_fields(lines: DataFrame, long_enough: Column, **typed: Column) -> DataFrame:

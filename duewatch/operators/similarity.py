@@ -83,39 +83,62 @@ def similar_names(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    exact_threshold = F.lit(Decimal(str(threshold)))
+    sides = left.select("name", F.lit(True)).union(right.select("name", F.lit(False)))
+    spelled = materialize(_with_trigrams(sides.toDF("name", "is_left").distinct()))
+    pairs = materialize(_hopeful_pairs(materialize(_rarest_first(spelled)), threshold))
+
+    compared = pairs
+    for side in ("left", "right"):
+        names = spelled.select("id", "name", "trigrams").toDF(side, f"{side}_name", f"{side}_set")
+        compared = lookup(compared, names, [side], "inner", keys_like=pairs)
+    shared = F.size(F.array_intersect("left_set", "right_set"))
+    similarity = shared / (F.size("left_set") + F.size("right_set") - shared)
+    scored = compared.select("left_name", "right_name", similarity.alias("similarity"))
+    return scored.where(F.col("similarity") >= threshold)
+
+
+def _hopeful_pairs(names: DataFrame, threshold: float) -> DataFrame:
+    """The ids `left` and `right` of all similar names, and of few others.
+
+    Entries hold a name's id instead of its trigrams, since a long name has many of both.
+    """
     size = F.size("trigrams")
-    spare = (size - F.ceil(size * exact_threshold)).cast("int")
+    spare = (size - F.ceil(size * F.lit(Decimal(str(threshold))))).cast("int")
 
     def refile(entries: DataFrame, depth: int) -> DataFrame:
+        if depth > 1:
+            by_name = F.collect_list(F.struct("bucket", "skipped", "growth")).alias("entries")
+            entries = entries.groupBy("id").agg(by_name).join(names, "id")
+            entries = entries.select("*", F.inline("entries"))
         # `skipped` counts the trigrams passed over as not shared. Past the end, `trigram` is null.
         skips = F.sequence("skipped", F.least(spare, size - depth + 1))
         trigram = F.get("trigrams", F.col("skipped") + depth - 1)
         combinations = F.col("growth") * (spare + depth + 1) / (depth + 1)
-        return entries.withColumn("skipped", F.explode(skips)).withColumns(
-            {
-                "bucket": F.xxhash64("bucket", trigram),
-                "growth": F.when(trigram.isNotNull(), combinations).otherwise(math.inf),
-            }
+        return entries.withColumn("skipped", F.explode(skips)).select(
+            "is_left",
+            "id",
+            "mask",
+            "skipped",
+            size.alias("size"),
+            F.xxhash64("bucket", trigram).alias("bucket"),
+            F.when(trigram.isNotNull(), combinations).otherwise(math.inf).alias("growth"),
         )
 
-    sides = left.select("name", F.lit(True).alias("is_left")).union(
-        right.select("name", F.lit(False))
-    )
-    entries = materialize(_rarest_trigrams_first(sides.distinct())).withColumns(
-        {"skipped": F.lit(0), "bucket": F.lit(0), "growth": spare + 1.0}
-    )
-    pairs = _candidates(entries, refile, ["name", "trigrams", "skipped"])
-    sizes = F.size("left.trigrams") + F.size("right.trigrams")
-    at_most = F.least(*(F.size(f"{s}.trigrams") - F.col(f"{s}.skipped") for s in ("left", "right")))
-    shared = F.size(F.array_intersect("left.trigrams", "right.trigrams"))
-    return (
-        pairs.where(at_most / (sizes - at_most) >= threshold)
-        .select("left.name", "right.name", shared / (sizes - shared))
-        .toDF("left_name", "right_name", "similarity")
-        .where(F.col("similarity") >= threshold)
-        .distinct()
-    )
+    unfiled = names.withColumns({"bucket": F.lit(0), "skipped": F.lit(0), "growth": spare + 1.0})
+    pairs = _candidates(unfiled, refile, ["id", "size", "skipped", "mask"])
+    hopeful = pairs.where(_similarity_bound(F.col("left"), F.col("right")) >= threshold)
+    return hopeful.select("left.id", "right.id").toDF("left", "right").distinct()
+
+
+def _similarity_bound(a: Column, b: Column) -> Column:
+    """The most that two entries' names can be alike, going by their skips and their masks.
+
+    Each bit in which the masks differ stands for a trigram that only one of the names has.
+    """
+    sizes = a["size"] + b["size"]
+    unshared = F.bit_count(a["mask"].bitwiseXOR(b["mask"]))
+    shared = F.least(a["size"] - a["skipped"], b["size"] - b["skipped"], (sizes - unshared) / 2)
+    return shared / (sizes - shared)
 
 
 def _candidates(
@@ -151,27 +174,31 @@ def _candidates(
     return balanced_join(left, right, ["bucket"])
 
 
-def _rarest_trigrams_first(names: DataFrame) -> DataFrame:
-    """Add `trigrams` to the names that have any."""
-    occurrences = (
+def _with_trigrams(names: DataFrame) -> DataFrame:
+    """Add an `id` and the different runs of three code points, each packed into one integer."""
+    letters = F.col("letters")
+
+    def packed(at: Column) -> Column:
+        return sum(F.shiftleft(letters[at + i], i * _CODE_POINT_BITS) for i in range(3))
+
+    runs = F.transform(F.sequence(F.lit(0), F.size(letters) - 3), packed)
+    return (
         names.where(F.length("name") >= 3)
         .withColumn("letters", F.transform(F.split("name", ""), lambda c: F.ascii(c).cast("long")))
-        .select("is_left", "name", F.explode(_trigrams(F.col("letters"))).alias("trigram"))
+        .withColumns({"id": F.monotonically_increasing_id(), "trigrams": F.array_distinct(runs)})
+        .drop("letters")
     )
+
+
+def _rarest_first(names: DataFrame) -> DataFrame:
+    """Each id with its `trigrams` from rare to common, and a `mask` in which each sets a bit."""
+    occurrences = names.select("id", "is_left", F.explode("trigrams").alias("trigram"))
     counts = occurrences.groupBy("trigram").count()
     commonest = counts.orderBy(F.desc("count"), "trigram").limit(_RANKED_TRIGRAMS)
     ranked = F.sort_array(F.collect_list(F.struct("count", "trigram")))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("trigram"), F.lit(64)))
     return (
         occurrences.join(F.broadcast(commonest), "trigram", "left")
-        .groupBy("is_left", "name")
-        .agg(ranked["trigram"].alias("trigrams"))
+        .groupBy("id", "is_left")
+        .agg(ranked["trigram"].alias("trigrams"), F.bit_or(bit).alias("mask"))
     )
-
-
-def _trigrams(letters: Column) -> Column:
-    """The different runs of three code points, each packed into one integer."""
-
-    def packed(at: Column) -> Column:
-        return sum(F.shiftleft(letters[at + i], i * _CODE_POINT_BITS) for i in range(3))
-
-    return F.array_distinct(F.transform(F.sequence(F.lit(0), F.size(letters) - 3), packed))

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SAMPLE_FRACTION = 0.02
-# A key with fewer rows in the sample is no load for a task, whatever its share.
-_MIN_SAMPLED_ROWS = 20
+# A key with fewer rows is no load for a task, whatever its share.
+_MIN_HOT_ROWS = 30_000
 _PIECES_PER_PARTITION = 4
 # Any key beyond this many has less than a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
@@ -39,11 +39,11 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The keys, null included, that would overfill a partition. A small table isn't even read."""
-    if is_small(rows):
+    """The keys, null included, that would overfill a partition. A tiny table isn't even read."""
+    if is_small(rows, share=0.1):
         return HotKeys(keys)
     sample = rows.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLE_FRACTION, seed=0)
-    counts = sample.rollup("key").count().where(F.col("count") >= _MIN_SAMPLED_ROWS)
+    counts = sample.rollup("key").count().where(F.col("count") >= _MIN_HOT_ROWS * _SAMPLE_FRACTION)
     largest = dict(counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1).collect())
     sampled_rows = largest.pop(None, 0)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -51,7 +51,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(keys, {key: math.ceil(n / piece) for key, n in largest.items() if n > piece})
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of a table's size is within the session's broadcast threshold."""
+def is_small(rows: DataFrame, share: float = 1.0) -> bool:
+    """Whether Spark's estimate of a table's size is within a share of the broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size <= share * threshold

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duewatch.config import DEFAULTS, Settings
 from duewatch.functions.dates import month_ends
 from duewatch.functions.money import ratio, total
-from duewatch.operators.books import monthly_moves
+from duewatch.operators.past_days import monthly_moves
 from duewatch.plans.inputs import Inputs
 
 
@@ -25,4 +25,5 @@ def aging_roll_rates(ledger: DataFrame, settlements: DataFrame, today: date) ->
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Follow the ledger through the twelve month ends up to the reporting date."""
     return aging_roll_rates(*Inputs(spark, data_dir, settings).books(), settings.today)

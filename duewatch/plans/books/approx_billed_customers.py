@@ -37,4 +37,5 @@ def billed_customers(ledger: DataFrame, spans: Sequence[int] = (30, 90)) -> Data
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Estimate the ledger's customers of the last 30 and 90 days."""
     return billed_customers(Inputs(spark, data_dir, settings).table("invoice_ledger"))

@@ -36,5 +36,6 @@ def delay_percentiles(ledger: DataFrame, settlements: DataFrame, debtors: DataFr
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Rank the delays of all payments, by the segments in `debtors`."""
     inputs = Inputs(spark, data_dir, settings)
     return delay_percentiles(*inputs.books(), inputs.table("debtors"))

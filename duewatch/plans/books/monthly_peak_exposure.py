@@ -65,4 +65,5 @@ def balance_spells(entries: DataFrame, first_day: date, last_day: date) -> DataF
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Measure the books over the twelve months up to the reporting date."""
     return monthly_peak_exposure(*Inputs(spark, data_dir, settings).books(), settings.today)

@@ -36,4 +36,5 @@ def payment_behavior(ledger: DataFrame, settlements: DataFrame) -> DataFrame:
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Profile every customer who has paid an invoice of the ledger."""
     return payment_behavior(*Inputs(spark, data_dir, settings).books())

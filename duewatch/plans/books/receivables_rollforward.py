@@ -40,6 +40,7 @@ def receivables_rollforward(
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Roll the books forward over the twelve months up to the reporting date."""
     inputs = Inputs(spark, data_dir, settings)
     return receivables_rollforward(*inputs.books(), inputs.table("debtors"), settings.today)
 

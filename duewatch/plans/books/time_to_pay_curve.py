@@ -49,5 +49,6 @@ def time_to_pay_curve(
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Estimate the curves from the books as they stand on the reporting date."""
     inputs = Inputs(spark, data_dir, settings)
     return time_to_pay_curve(*inputs.books(), inputs.table("debtors"), settings.today)

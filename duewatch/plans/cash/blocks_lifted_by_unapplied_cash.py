@@ -63,6 +63,7 @@ def blocks_lifted_by_unapplied_cash(
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Set the unapplied `settlements` off against the two export tables."""
     inputs = Inputs(spark, data_dir, settings)
     return blocks_lifted_by_unapplied_cash(
         inputs.invoices(), inputs.limits(), inputs.table("settlements"), settings

@@ -41,4 +41,5 @@ def fifo_cash_application(ledger: DataFrame, settlements: DataFrame) -> DataFram
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Apply the unapplied `settlements` to what is open in the ledger."""
     return fifo_cash_application(*Inputs(spark, data_dir, settings).books())

@@ -31,9 +31,11 @@ _PLACES_PER_ROW = 10_000
 def lump_payment_matching(ledger: DataFrame, settlements: DataFrame) -> DataFrame:
     """One row per payment and proposed item, or one with a null `invoice_id` if nothing fits.
 
-    The proposal with the fewest `items` wins, then the one that ends on the older item; `method`
-    names its kind. `combinations` is the number of all sets of items that fit, so 1 means certain
-    and 0 means that none exists. It is null where the account has too many items to tell.
+    Equal payments take equal items in turn. Otherwise the proposal with the fewest `items` wins,
+    then the one that ends on the older item; `method` names its kind. `combinations` is the number
+    of all sets of items that fit: 1 means certain, 0 that none exists, and null that the account
+    has too many items to tell. An item is `contested` if it is proposed for several payments, as
+    happens when it was paid twice.
     """
     quoting = remittance_matching(ledger, settlements).where(F.col("status") == "matched")
     payments = materialize(unapplied_receipts(settlements).join(quoting, "settlement_id", "anti"))
@@ -46,16 +48,10 @@ def lump_payment_matching(ledger: DataFrame, settlements: DataFrame) -> DataFram
             reach=running_total("remainder"),
         )
     )
-    bundled = lookup(payments, _bundles(items), ["customer_id", "amount"], "inner")
-    bundled = bundled.where(F.col("issued") <= F.col("value_date"))
-    found = (
-        bundled.select("settlement_id", "proposal")
-        .unionByName(_combinations(payments, items), allowMissingColumns=True)
-        .groupBy("settlement_id")
-        .agg(F.min("proposal").alias("proposal"), F.max("combinations").alias("combinations"))
-    )
-    proposed = materialize(payments.join(found, "settlement_id", "left")).select("*", "proposal.*")
-    return lookup(_with_places(proposed), items, ["customer_id", "place"]).select(
+    claims = materialize(_with_places(_best_proposals(payments, items)))
+    item = ["customer_id", "place"]
+    rivalry = claims.groupBy(*item).agg((F.count("*") > 1).alias("contested"))
+    return lookup(claims, items.join(rivalry, item), item).select(
         "settlement_id",
         "customer_id",
         F.col("amount").alias("payment_amount"),
@@ -64,13 +60,49 @@ def lump_payment_matching(ledger: DataFrame, settlements: DataFrame) -> DataFram
         "combinations",
         "invoice_id",
         F.col("remainder").alias("open_amount"),
+        "contested",
     )
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Propose items of the ledger for the unexplained `settlements`."""
     return lump_payment_matching(*Inputs(spark, data_dir, settings).books())
 
 
+def _best_proposals(payments: DataFrame, items: DataFrame) -> DataFrame:
+    """Each payment with the fields of its winning `_proposal`, and its `combinations`."""
+    bundled = lookup(payments, _bundles(items), ["customer_id", "amount"], "inner")
+    searched = (
+        bundled.where(F.col("issued") <= F.col("value_date"))
+        .select("settlement_id", "proposal")
+        .unionByName(_combinations(payments, items), allowMissingColumns=True)
+        .groupBy("settlement_id")
+        .agg(F.min("proposal").alias("smallest"), F.max("combinations").alias("combinations"))
+    )
+    return (
+        payments.join(_items_in_turn(payments, items), "settlement_id", "left")
+        .join(searched, "settlement_id", "left")
+        .withColumn("proposal", F.coalesce("in_turn", "smallest"))
+        .select(*payments.columns, "combinations", "proposal.*")
+    )
+
+
+def _items_in_turn(payments: DataFrame, items: DataFrame) -> DataFrame:
+    """The n-th item of an amount for the customer's n-th payment of it, as with standing orders."""
+
+    def in_turns(rows: DataFrame, *order: str) -> DataFrame:
+        return scan_in_order(rows, ["customer_id", "amount"], order, rows, turn=row_number())
+
+    owed = in_turns(items.withColumnRenamed("remainder", "amount"), "place")
+    place = F.col("place")
+    return (
+        in_turns(payments, "value_date", "settlement_id")
+        .join(owed, ["customer_id", "amount", "turn"])
+        .where(F.col("invoice_date") <= F.col("value_date"))
+        .select("settlement_id", _proposal("item", place, place).alias("in_turn"))
+    )
+
+
 def _proposal(method: str, first: Column, last: Column, mask: Column | None = None) -> Column:
     """The items at the places `first` to `last`, or those of them whose bit is set in `mask`."""
     items = last - first + 1 if mask is None else F.bit_count(mask)

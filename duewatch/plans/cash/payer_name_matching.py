@@ -30,5 +30,6 @@ def payer_name_matching(
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Match the unidentified `settlements` to the names in `debtors`."""
     inputs = Inputs(spark, data_dir, settings)
     return payer_name_matching(inputs.table("settlements"), inputs.table("debtors"))

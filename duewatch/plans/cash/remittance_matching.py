@@ -42,4 +42,5 @@ def remittance_matching(ledger: DataFrame, settlements: DataFrame) -> DataFrame:
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Look up the numbers quoted in unapplied `settlements` in the ledger."""
     return remittance_matching(*Inputs(spark, data_dir, settings).books())

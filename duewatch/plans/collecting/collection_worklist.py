@@ -44,6 +44,7 @@ def collection_worklist(
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Deal today's blocked customers out to the desks named in `debtors`."""
     inputs = Inputs(spark, data_dir, settings)
     debtors, settlements = inputs.table("debtors"), inputs.table("settlements")
     return collection_worklist(inputs.report(), debtors, settlements, settings.today)

@@ -27,4 +27,5 @@ def customer_statements(ledger: DataFrame, settlements: DataFrame) -> DataFrame:
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Draw up the statements from the whole ledger and all settlements."""
     return customer_statements(*Inputs(spark, data_dir, settings).books())

@@ -58,6 +58,7 @@ def dunning_notices(
 def run(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
+    """Write the pages for `invoice_export` to `output`, one JSON record each."""
     inputs = Inputs(spark, data_dir, settings)
     files = SnapshotTable(spark, output or new_path(spark, "notices"), "json")
     files.replace(dunning_notices(inputs.invoices(), inputs.table("debtors"), settings.today))

@@ -58,5 +58,6 @@ def invoices_to_unblock(
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Work out the payments for those whom the two export tables block."""
     inputs = Inputs(spark, data_dir, settings)
     return invoices_to_unblock(inputs.invoices(), inputs.limits(), settings.today, settings.policy)

@@ -49,4 +49,5 @@ def late_payment_interest(
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Accrue 5% a year on the whole ledger, up to the reporting date."""
     return late_payment_interest(*Inputs(spark, data_dir, settings).books(), settings.today)

@@ -25,6 +25,7 @@ def store_invoices(invoice_lines: DataFrame, target: SnapshotTable, today: date)
 def run(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
+    """Type `invoice_export`, store it in `output`, log the bad lines and read the table back."""
     target = SnapshotTable(spark, output or new_path(spark, "invoices"))
     lines = Inputs(spark, data_dir, settings).invoice_lines()
     log_bad_lines("invoice", store_invoices(lines, target, settings.today))

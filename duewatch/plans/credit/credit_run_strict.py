@@ -34,6 +34,7 @@ def credit_run_strict(
 def run(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
+    """Check both export tables, and publish the report in `output` only if they are clean."""
     inputs = Inputs(spark, data_dir, settings)
     target = SnapshotTable(spark, output or new_path(spark, "report"))
     return credit_run_strict(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from duewatch.config import ExportLayout
 from duewatch.functions.fields import field_at
-from duewatch.operators.exports import FILE_ORDER, TEXT_COLUMNS, content_lines, pick_invoice_fields
+from duewatch.operators import exports
 from duewatch.sources.text_files import read_lines
 
 
@@ -13,16 +13,20 @@ def read_invoice_export(
     spark: SparkSession, path: str, layout: ExportLayout = ExportLayout(), encoding: str = "utf-8"
 ) -> DataFrame:
     """The file name and the layout's five fields of every content line, in files of any width."""
-    picked = pick_invoice_fields(content_lines(read_lines(spark, path, encoding)), layout)
-    return picked.select(
-        "file_name", *(_or_null(F.col(name)).alias(name) for name in TEXT_COLUMNS.values())
-    )
+
+    def pick(lines: DataFrame) -> DataFrame:
+        picked = exports.pick_invoice_fields(lines, layout)
+        return picked.withColumn("line", F.when(exports.is_blank(), F.col("line")))
+
+    texts = [_or_null(F.col(name)).alias(name) for name in exports.TEXT_COLUMNS.values()]
+    lines = exports.content_lines(read_lines(spark, path, encoding, pick))
+    return lines.select("file_name", *texts)
 
 
 def read_credit_limit_export(spark: SparkSession, path: str, encoding: str = "utf-8") -> DataFrame:
     """The place and the first two fields of every content line; the place orders repeats."""
-    return content_lines(read_lines(spark, path, encoding)).select(
-        *FILE_ORDER,
+    return exports.content_lines(read_lines(spark, path, encoding)).select(
+        *exports.FILE_ORDER,
         _or_null(field_at(F.col("line"), 0)).alias("customer_text"),
         _or_null(field_at(F.col("line"), 1)).alias("limit_text"),
     )

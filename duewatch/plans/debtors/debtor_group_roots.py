@@ -37,4 +37,5 @@ def debtor_group_roots(debtors: DataFrame) -> DataFrame:
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Follow the owners in `debtors`."""
     return debtor_group_roots(Inputs(spark, data_dir, settings).table("debtors"))

@@ -34,4 +34,5 @@ def duplicate_debtors(debtors: DataFrame, max_edits: int = 2) -> DataFrame:
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Search `debtors` for names at most two edits apart."""
     return duplicate_debtors(Inputs(spark, data_dir, settings).table("debtors"))

@@ -31,7 +31,7 @@ def group_credit_report(
         F.sum("open_sum").alias("open_sum"),
         F.sum("due_sum").alias("due_sum"),
         F.min("first_due").alias("first_due"),
-        limit_or_none(F.sum("credit_limit")).alias("credit_limit"),
+        limit_or_none(F.sum(F.col("credit_limit").cast("decimal(19,0)"))).alias("credit_limit"),
     )
     return with_figures(groups.where(F.col("invoiced_members") > 0), F.lit(today)).select(
         "root_id",
@@ -41,13 +41,14 @@ def group_credit_report(
         F.col("Total_Due").alias("total_due"),
         F.col("Due_In_Percent_Of_Total").alias("due_share"),
         F.col("Oldest_Invoice").alias("oldest_invoice"),
-        F.coalesce("credit_limit", F.lit(NO_LIMIT)).alias("credit_limit"),
+        F.coalesce("credit_limit", F.lit(NO_LIMIT)).cast("bigint").alias("credit_limit"),
         F.col("Credit_Limit_Exhaustion").alias("exhaustion"),
         blocks(policy).cast("int").alias("blocked"),
     )
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Pool the two export tables by the groups in `debtors`."""
     inputs = Inputs(spark, data_dir, settings)
     return group_credit_report(
         inputs.invoices(), inputs.limits(), inputs.table("debtors"), settings.today, settings.policy

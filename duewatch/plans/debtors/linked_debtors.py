@@ -38,5 +38,6 @@ def linked_debtors(debtors: DataFrame, report: DataFrame) -> DataFrame:
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find the networks in `debtors`, with the blocks of today's report."""
     inputs = Inputs(spark, data_dir, settings)
     return linked_debtors(inputs.table("debtors"), inputs.report())

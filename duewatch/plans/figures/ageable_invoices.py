@@ -19,4 +19,5 @@ def aged_invoices(invoices: DataFrame, today: date) -> DataFrame:
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the lines of `invoice_export` that are due on the reporting date."""
     return aged_invoices(Inputs(spark, data_dir, settings).invoices(), settings.today)

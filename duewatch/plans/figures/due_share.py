@@ -8,5 +8,6 @@ from duewatch.plans.inputs import Inputs
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Divide each customer's due amount in `invoice_export` by their balance."""
     inputs = Inputs(spark, data_dir, settings)
     return due_share(inputs.invoices(), settings.today)

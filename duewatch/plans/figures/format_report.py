@@ -10,6 +10,7 @@ from duewatch.plans.inputs import Inputs
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Compute the figures from both export tables, and give them the report's names."""
     inputs = Inputs(spark, data_dir, settings)
     positions = customer_positions(inputs.invoices(), inputs.limits(), settings.today)
     return format_report(with_figures(positions, F.lit(settings.today)), local_time(settings.as_of))

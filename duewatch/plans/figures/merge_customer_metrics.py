@@ -31,6 +31,7 @@ def customer_overview(
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Merge the metrics of both export tables and of `order_requests`."""
     inputs = Inputs(spark, data_dir, settings)
     orders = inputs.table("order_requests")
     return customer_overview(inputs.invoices(), inputs.limits(), orders, settings.as_of)

@@ -8,5 +8,6 @@ from duewatch.plans.inputs import Inputs
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Age the customers who have a positive line in `invoice_export`."""
     inputs = Inputs(spark, data_dir, settings)
     return oldest_overdue_days(inputs.invoices(), settings.today)

@@ -8,5 +8,6 @@ from duewatch.plans.inputs import Inputs
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Sum the amounts in `invoice_export` that are due on the reporting date."""
     inputs = Inputs(spark, data_dir, settings)
     return total_due(inputs.invoices(), settings.today)

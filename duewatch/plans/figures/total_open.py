@@ -8,5 +8,6 @@ from duewatch.plans.inputs import Inputs
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Sum all valid lines of `invoice_export` by customer."""
     inputs = Inputs(spark, data_dir, settings)
     return total_open(inputs.invoices())

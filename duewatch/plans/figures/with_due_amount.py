@@ -8,5 +8,6 @@ from duewatch.plans.inputs import Inputs
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add to the valid lines of `invoice_export` what is due on the reporting date."""
     inputs = Inputs(spark, data_dir, settings)
     return with_due_amount(inputs.invoices(), settings.today)

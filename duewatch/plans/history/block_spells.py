@@ -31,4 +31,5 @@ def block_spells(history: DataFrame) -> DataFrame:
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find the spells in `report_history`."""
     return block_spells(Inputs(spark, data_dir, settings).table("report_history"))

@@ -40,6 +40,7 @@ def block_transitions(report: DataFrame, history: DataFrame, as_of: datetime) ->
 def run(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
+    """Compare today's report with `report_history`, and replace the files in `output`."""
     inputs = Inputs(spark, data_dir, settings)
     files = SnapshotTable(spark, output or new_path(spark, "transitions"), "csv", **_CSV)
     history = inputs.table("report_history")

@@ -47,6 +47,7 @@ def merge_report(status: SnapshotTable, report: DataFrame, as_of: datetime) -> N
 def run(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
+    """Merge today's report into the table in `output`, which starts from `report_history`."""
     inputs = Inputs(spark, data_dir, settings)
     status = SnapshotTable(spark, output or new_path(spark, "status"))
     if not status.exists():

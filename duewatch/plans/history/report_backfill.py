@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from duewatch.config import DEFAULTS, Settings
 from duewatch.functions.credit import position_sums
 from duewatch.functions.dates import month_ends
-from duewatch.operators.books import invoices_on_days
 from duewatch.operators.limits import daily_limits
+from duewatch.operators.past_days import invoices_on_days
 from duewatch.operators.report import report_positions
 from duewatch.plans.inputs import Inputs
 from duewatch.sources.stored import DatedTable
@@ -29,7 +29,7 @@ def past_reports(
 ) -> DataFrame:
     """The reports for all `days` at once, each stamped with the time of day of `settings.as_of`."""
     sums = (
-        invoices_on_days(ledger, settlements, sorted(days))
+        invoices_on_days(ledger, settlements, days)
         .where(F.col("remainder") != 0)
         .withColumn("amount", F.col("remainder"))
         .groupBy("customer_id", "day")
@@ -70,6 +70,7 @@ def backfill(
 def run(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
+    """Complete the table in `output` with the eleven month ends before the latest one."""
     target = DatedTable(spark, output or new_path(spark, "past-reports"), DATE_COLUMN)
     backfill(Inputs(spark, data_dir, settings), target, month_ends(settings.today)[:-1])
     return target.read().drop(DATE_COLUMN)

@@ -31,6 +31,7 @@ def daily_decisions(history: DataFrame) -> DataFrame:
 def run(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
+    """Store a compacted copy of `report_history` in `output`, and read it back."""
     compacted = SnapshotTable(spark, output or new_path(spark, "compacted-reports"))
     compacted.replace(daily_decisions(Inputs(spark, data_dir, settings).table("report_history")))
     return compacted.read()

@@ -44,6 +44,7 @@ def run_completeness(history: DataFrame, min_coverage: float = 0.75) -> DataFram
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Judge the runs in `report_history`."""
     return run_completeness(Inputs(spark, data_dir, settings).table("report_history"))
 
 

@@ -35,6 +35,7 @@ def invoices_over_limit(
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Audit the ledger against the settlements and `limit_changes`."""
     inputs = Inputs(spark, data_dir, settings)
     return invoices_over_limit(*inputs.books(), inputs.table("limit_changes"), settings.policy)
 

@@ -31,6 +31,7 @@ def merge_changes(stored: KeyedTable, changes: DataFrame, since: datetime) -> No
 def run(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
+    """Merge `limit_changes` into the table in `output`, which starts from `limit_export`."""
     inputs = Inputs(spark, data_dir, settings)
     stored = KeyedTable(spark, output or new_path(spark, "limits"), ["customer_id"])
     if not stored.exists():

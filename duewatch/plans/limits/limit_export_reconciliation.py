@@ -38,6 +38,7 @@ def limit_export_reconciliation(
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Hold `limit_export` against `limit_changes`, with the balances of `invoice_export`."""
     inputs = Inputs(spark, data_dir, settings)
     changes = inputs.table("limit_changes")
     return limit_export_reconciliation(inputs.invoices(), inputs.limits(), changes, settings)

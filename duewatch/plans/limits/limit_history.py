@@ -32,4 +32,5 @@ def limit_history(changes: DataFrame) -> DataFrame:
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Turn all of `limit_changes` into periods."""
     return limit_history(Inputs(spark, data_dir, settings).table("limit_changes"))

@@ -63,6 +63,7 @@ def credit_limit_recommendation(
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Propose limits where `limit_export` falls short, from the books and `default_labels`."""
     inputs = Inputs(spark, data_dir, settings)
     debtors, labels = inputs.table("debtors"), inputs.table("default_labels")
     return credit_limit_recommendation(debtors, inputs.limits(), labels, *inputs.books(), settings)

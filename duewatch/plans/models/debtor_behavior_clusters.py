@@ -48,6 +48,7 @@ def debtor_behavior_clusters(
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Sort the payers in the books into five types."""
     return debtor_behavior_clusters(*Inputs(spark, data_dir, settings).books())
 
 

@@ -39,6 +39,7 @@ def default_risk_model(
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Learn from `default_labels`, today's report and the books, and score all `debtors`."""
     inputs = Inputs(spark, data_dir, settings)
     debtors, labels = inputs.table("debtors"), inputs.table("default_labels")
     return default_risk_model(debtors, labels, inputs.report(), *inputs.books(), settings.as_of)

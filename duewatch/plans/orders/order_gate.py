@@ -44,6 +44,7 @@ def order_gate(orders: DataFrame, history: DataFrame, report: DataFrame) -> Data
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Judge `order_requests` by `report_history` and today's report."""
     inputs = Inputs(spark, data_dir, settings)
     orders, history = inputs.table("order_requests"), inputs.table("report_history")
     return order_gate(orders, history, inputs.report())

@@ -56,6 +56,7 @@ def order_headroom_check(
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Decide the `order_requests` since the reporting time, starting from both export tables."""
     inputs = Inputs(spark, data_dir, settings)
     orders = inputs.table("order_requests")
     return order_headroom_check(orders, inputs.invoices(), inputs.limits(), settings)

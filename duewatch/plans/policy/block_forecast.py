@@ -70,5 +70,6 @@ def block_forecast(
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Look 90 days ahead from the two export tables."""
     inputs = Inputs(spark, data_dir, settings)
     return block_forecast(inputs.invoices(), inputs.limits(), settings.today, settings.policy)

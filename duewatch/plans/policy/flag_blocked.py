@@ -31,4 +31,5 @@ def audit_flags(history: DataFrame, policy: CreditPolicy = CreditPolicy()) -> Da
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Judge `report_history` by the thresholds in `settings`."""
     return audit_flags(Inputs(spark, data_dir, settings).table("report_history"), settings.policy)

@@ -37,6 +37,7 @@ def policy_sweep(
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Try every row of `credit_policies` on today's report."""
     inputs = Inputs(spark, data_dir, settings)
     return policy_sweep(inputs.report(), inputs.table("credit_policies"))
 

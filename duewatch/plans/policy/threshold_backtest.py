@@ -50,5 +50,6 @@ def threshold_backtest(report: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Hold today's report against `default_labels`."""
     inputs = Inputs(spark, data_dir, settings)
     return threshold_backtest(inputs.report(), inputs.table("default_labels"))

@@ -25,4 +25,5 @@ def aging_buckets(invoices: DataFrame, today: date) -> DataFrame:
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Age `invoice_export` as of the reporting date."""
     return aging_buckets(Inputs(spark, data_dir, settings).invoices(), settings.today)

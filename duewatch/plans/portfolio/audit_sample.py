@@ -50,6 +50,7 @@ def audit_sample(
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Draw 200 monetary units from `invoice_export`."""
     return audit_sample(Inputs(spark, data_dir, settings).table("invoice_export"), settings.layout)
 
 

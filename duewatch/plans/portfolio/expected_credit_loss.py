@@ -11,7 +11,7 @@ from duewatch.config import DEFAULTS, Settings
 from duewatch.functions.aging import BUCKETS, aging_bucket
 from duewatch.functions.dates import month_ends
 from duewatch.functions.money import total
-from duewatch.operators.books import monthly_moves
+from duewatch.operators.past_days import monthly_moves
 from duewatch.plans.inputs import Inputs
 
 _STATES = (*BUCKETS, "lost", "settled")
@@ -58,6 +58,7 @@ def loss_probabilities(counts: np.ndarray) -> np.ndarray:
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Learn from the ledger and the settlements, and provide for `invoice_export`."""
     inputs = Inputs(spark, data_dir, settings)
     return expected_credit_loss(*inputs.books(), inputs.invoices(), settings.today)
 

@@ -44,4 +44,5 @@ def exposure_concentration(
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Rank the balances in `invoice_export`."""
     return exposure_concentration(Inputs(spark, data_dir, settings).invoices())

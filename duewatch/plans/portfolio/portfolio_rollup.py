@@ -27,14 +27,20 @@ def portfolio_rollup(report: DataFrame, debtors: DataFrame) -> DataFrame:
         *(F.zeroifnull(F.sum(name)).alias(name) for name in ("customers", "blocked_customers")),
         *(total(name).alias(name) for name in ("total_open", "total_due", "blocked_open")),
     ]
-    # Grouping sets repeat their input for every level, so they get cells instead of customers.
-    # The grand total is taken apart, as they would leave it out when there are no customers.
-    sets = [["country", "segment"], ["country"], ["segment"]]
-    subtotals = cells.groupingSets(sets, "country", "segment").agg(*sums)
-    levels = subtotals.unionByName(cells.agg(*sums), allowMissingColumns=True)
+    # A cube repeats its input for every level, so it gets the cells instead of the customers. It
+    # makes no grand total of no cells, so a total of zeros is added in.
+    zeros = cells.limit(0).agg(*sums)
+    levels = (
+        cells.cube("country", "segment")
+        .agg(*sums)
+        .unionByName(zeros, allowMissingColumns=True)
+        .groupBy("country", "segment")
+        .agg(*sums)
+    )
     return levels.withColumn("due_share", ratio("total_due", "total_open"))
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Total today's report by the attributes in `debtors`."""
     inputs = Inputs(spark, data_dir, settings)
     return portfolio_rollup(inputs.report(), inputs.table("debtors"))

@@ -39,5 +39,6 @@ def customer_key_reconciliation(
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Compare the customer numbers of both export tables and of `debtors`."""
     inputs = Inputs(spark, data_dir, settings)
     return customer_key_reconciliation(inputs.invoices(), inputs.limits(), inputs.table("debtors"))

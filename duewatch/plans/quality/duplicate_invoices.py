@@ -28,4 +28,5 @@ def duplicate_invoices(ledger: DataFrame, within_days: int = 7) -> DataFrame:
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Search the whole ledger for equal invoices at most a week apart."""
     return duplicate_invoices(Inputs(spark, data_dir, settings).table("invoice_ledger"))

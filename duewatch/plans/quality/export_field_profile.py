@@ -36,4 +36,5 @@ def export_field_profile(invoice_export: DataFrame) -> DataFrame:
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Profile all content lines of `invoice_export`, valid or bad."""
     return export_field_profile(Inputs(spark, data_dir, settings).table("invoice_export"))

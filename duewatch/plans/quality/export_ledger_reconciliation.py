@@ -52,5 +52,6 @@ def export_ledger_reconciliation(
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Hold `invoice_export` against what had been posted by the reporting time."""
     inputs = Inputs(spark, data_dir, settings)
     return export_ledger_reconciliation(inputs.invoice_lines(), *inputs.books(), settings.as_of)

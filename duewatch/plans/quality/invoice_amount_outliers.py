@@ -39,4 +39,5 @@ def invoice_amount_outliers(
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Search the whole ledger for amounts out of line."""
     return invoice_amount_outliers(Inputs(spark, data_dir, settings).table("invoice_ledger"))

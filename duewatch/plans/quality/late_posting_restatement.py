@@ -56,4 +56,5 @@ def late_posting_restatement(ledger: DataFrame, settlements: DataFrame, today: d
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Restate the twelve month ends up to the reporting date."""
     return late_posting_restatement(*Inputs(spark, data_dir, settings).books(), settings.today)

@@ -48,4 +48,5 @@ def reissue_chain_age(ledger: DataFrame) -> DataFrame:
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Trace every chain of reissues in the ledger."""
     return reissue_chain_age(Inputs(spark, data_dir, settings).table("invoice_ledger"))

@@ -3,15 +3,16 @@
 Spark's `overwrite` deletes the old files before the new ones exist. Here each write goes to a
 new subfolder `version=N` and counts from the moment its `_published` note is in place. Readers
 ignore unpublished folders, and a restart simply takes the next number. Nothing is ever deleted;
-expiring replaced versions is left to the retention rules of the storage. A table takes one
-writer at a time.
+`obsolete_paths` tells an operator what may go. A table takes one writer at a time.
 """
 
 import json
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,35 +31,61 @@ class _Version:
     note: dict[str, Any]
 
 
-class _Table:
+def _name(number: int) -> str:
+    return f"version={number}"
+
+
+class _Table(ABC):
     """A folder of numbered versions, in a file format that Spark knows."""
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", **options):
         self._folder = Folder(spark, path)
         self._format = file_format
         self._options = options
+        matches = (re.fullmatch(r"version=(\d+)", name) for name in self._folder.names())
+        numbers = [int(match[1]) for match in matches if match]
+        self._taken = range(min(numbers, default=1), max(numbers, default=0) + 1)
 
     def exists(self) -> bool:
+        """Whether any write has been completed."""
         return next(self._published(), None) is not None
 
-    def _numbers(self) -> list[int]:
-        matches = (re.fullmatch(r"version=(\d+)", name) for name in self._folder.names())
-        return sorted(int(match[1]) for match in matches if match)
+    def read(self) -> DataFrame:
+        """The present content. Later writes don't affect the returned DataFrame."""
+        return self._load(self._live()).drop("version")
+
+    def obsolete_paths(self) -> list[str]:
+        """The folders of replaced versions and of failed writes, which no new reader opens."""
+        newest = self._newest().name
+        older = takewhile(lambda name: name != newest, map(_name, self._versions()))
+        needed = {subfolder.partition("/")[0] for subfolder in self._live()}
+        unneeded = set(self._folder.names()) - needed
+        return [self._folder.path_of(name) for name in older if name in unneeded]
+
+    @abstractmethod
+    def _live(self) -> list[str]:
+        """The subfolders that make up the present content."""
+
+    def _versions(self) -> range:
+        """The numbers that have been taken so far, by complete writes or others."""
+        # The folder was listed once. Looking only ahead keeps long-running streams fast.
+        while self._folder.has(_name(self._taken.stop)):
+            self._taken = range(self._taken.start, self._taken.stop + 1)
+        return self._taken
 
     def _published(self) -> Iterator[_Version]:
         """The complete versions, newest first."""
-        for number in reversed(self._numbers()):
-            name = f"version={number}"
+        for name in map(_name, reversed(self._versions())):
             if self._folder.has(f"{name}/{_NOTE}"):
                 yield _Version(name, json.loads(self._folder.read_text(f"{name}/{_NOTE}")))
 
     def _newest(self) -> _Version:
-        for version in self._published():
-            return version
+        if newest := next(self._published(), None):
+            return newest
         raise FileNotFoundError(f"nothing has been stored in {self._folder.path}")
 
     def _publish(self, rows: DataFrame, partition_by: Sequence[str] = (), **note: Any) -> None:
-        name = f"version={max(self._numbers(), default=0) + 1}"
+        name = _name(self._versions().stop)
         writer = rows.write.format(self._format).options(**self._options)
         writer.partitionBy(*partition_by).save(self._folder.path_of(name))
         note["schema"] = rows.schema.jsonValue()
@@ -76,14 +103,15 @@ class SnapshotTable(_Table):
     """A result that each run replaces as a whole."""
 
     def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content."""
         self._publish(rows)
 
     def current_path(self) -> str:
         """The folder with the present files, for systems that read them directly."""
         return self._folder.path_of(self._newest().name)
 
-    def read(self) -> DataFrame:
-        return self._load([self._newest().name]).drop("version")
+    def _live(self) -> list[str]:
+        return [self._newest().name]
 
 
 class KeyedTable(_Table):
@@ -101,17 +129,19 @@ class KeyedTable(_Table):
         self._compact_after = compact_after
 
     def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content."""
         self._publish(rows.withColumn(_DELETED, F.lit(False)), whole=True)
 
     def merge(self, changes: DataFrame, delete_where: Column | None = None) -> None:
         """Insert, update or delete one row per key. Merging the same rows again is harmless."""
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
         self._publish(changes.withColumn(_DELETED, deleted), whole=False)
-        if len(self._live_versions()) > self._compact_after:
+        if len(self._live()) > self._compact_after:
             self.replace(self.read())
 
     def read(self) -> DataFrame:
-        versions = self._live_versions()
+        """The newest row of each key that hasn't been deleted."""
+        versions = self._live()
         rows = self._load(versions)
         if len(versions) > 1:
             values = [name for name in rows.columns if name not in self._keys]
@@ -119,7 +149,7 @@ class KeyedTable(_Table):
             rows = rows.groupBy(*self._keys).agg(*newest).select(rows.columns)
         return rows.where(~F.col(_DELETED)).drop(_DELETED, "version")
 
-    def _live_versions(self) -> list[str]:
+    def _live(self) -> list[str]:
         live = []
         for version in self._published():
             live.append(version.name)
@@ -136,12 +166,13 @@ class BatchTable(_Table):
         if not self.exists() or self._newest().note["batch_id"] < batch_id:
             self._publish(rows, partition_by, batch_id=batch_id)
 
-    def read(self) -> DataFrame:
-        return self._load([version.name for version in self._published()]).drop("version")
-
     def read_last_batch(self) -> DataFrame:
+        """The rows of the newest batch alone."""
         return self._load([self._newest().name]).drop("version")
 
+    def _live(self) -> list[str]:
+        return [version.name for version in self._published()]
+
 
 class DatedTable(_Table):
     """A table divided by a date column, whose dates are replaced independently."""
@@ -155,11 +186,11 @@ class DatedTable(_Table):
         self._publish(rows, [self._column], days=[day.isoformat() for day in days])
 
     def dates(self) -> set[date]:
+        """The dates that have been stored, with or without rows."""
         return {date.fromisoformat(day) for day in self._subfolders()}
 
-    def read(self) -> DataFrame:
-        filled = [name for name in self._subfolders().values() if self._folder.has(name)]
-        return self._load(filled).drop("version")
+    def _live(self) -> list[str]:
+        return [name for name in self._subfolders().values() if self._folder.has(name)]
 
     def _subfolders(self) -> dict[str, str]:
         newest: dict[str, str] = {}

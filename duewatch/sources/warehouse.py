@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duewatch.sources.landing import new_files
+
 _EXPORT_LINES = "file_name string, line_no bigint, line string"
 
 SCHEMAS = {
@@ -47,8 +49,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def watch_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """The rows of table `name` as a stream, from Parquet files that land in or below `folder`."""
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-        .parquet(folder)
-    )
+    files = new_files(spark, files_per_batch).option("recursiveFileLookup", True)
+    return files.schema(SCHEMAS[name]).parquet(folder)

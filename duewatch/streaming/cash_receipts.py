@@ -31,11 +31,13 @@ def sliding_receipts(settlements: DataFrame, days: int = 7) -> DataFrame:
 
 
 def start(run: StreamRun) -> list[StreamingQuery]:
-    windows = sliding_receipts(run.feed("settlements"))
-    return [run.store_batches(windows, "update", lambda changed, _: _windows(run).merge(changed))]
+    """Watch `settlements`, and merge the windows that each batch touches into the stored ones."""
+    windows, stored = sliding_receipts(run.feed("settlements")), _windows(run)
+    return [run.store_batches(windows, "update", lambda changed, _: stored.merge(changed))]
 
 
 def result(run: StreamRun) -> DataFrame:
+    """One row for every window that holds a payment."""
     return _windows(run).read()
 
 

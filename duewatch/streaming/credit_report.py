@@ -17,7 +17,7 @@ from duewatch.streaming.runner import StreamRun, held
 
 def start(run: StreamRun) -> list[StreamingQuery]:
     """Keep each customer's sums as state, and decide again on those whom a batch touches."""
-    settings = run.settings
+    settings, report, bad_lines = run.settings, _report(run), _bad_lines(run)
     limits = materialize(current_limits(run.inputs.limits()))
     lines = exports.content_lines(run.feed("invoice_export"))
     parsed = exports.parse_invoice_lines(lines, settings.layout)
@@ -29,10 +29,10 @@ def start(run: StreamRun) -> list[StreamingQuery]:
         # All bad lines so far are counted in the one row without a customer.
         rejected = changed.where(F.col("customer_id").isNull()).select("bad_lines")
         with held(changed):
-            _report(run).merge(decisions)
+            report.merge(decisions)
             if counted := rejected.first():
                 log_bad_lines("invoice", counted.bad_lines)
-                _bad_lines(run).replace(rejected)
+                bad_lines.replace(rejected)
 
     return [run.store_batches(sums, "update", store)]
 

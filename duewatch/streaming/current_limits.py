@@ -20,11 +20,13 @@ def present_limits(changes: DataFrame) -> DataFrame:
 
 
 def start(run: StreamRun) -> list[StreamingQuery]:
-    limits = present_limits(run.feed("limit_changes"))
-    return [run.store_batches(limits, "update", lambda changed, _: _limits(run).merge(changed))]
+    """Watch `limit_changes`, and merge each batch's customers into the stored limits."""
+    limits, stored = present_limits(run.feed("limit_changes")), _limits(run)
+    return [run.store_batches(limits, "update", lambda changed, _: stored.merge(changed))]
 
 
 def result(run: StreamRun) -> DataFrame:
+    """One row for every customer seen so far."""
     return _limits(run).read()
 
 

@@ -28,19 +28,21 @@ def running_balances(ledger: DataFrame, settlements: DataFrame) -> DataFrame:
 
 
 def start(run: StreamRun) -> list[StreamingQuery]:
-    limit = F.col("credit_limit")
+    """Watch both feeds, and merge the balances that each batch moves into the stored ones."""
+    stored, limit = _balances(run), F.col("credit_limit")
     limits = materialize(current_limits(run.inputs.limits()).where(limit > 0))
     over_limit = (F.col("balance") > tolerated_balance(limit, run.settings.policy)).eqNullSafe(True)
 
     def store(changed: DataFrame, _batch_id: int) -> None:
         compared = changed.join(limits, "customer_id", "left").withColumn("over_limit", over_limit)
-        _balances(run).merge(compared.drop("credit_limit"))
+        stored.merge(compared.drop("credit_limit"))
 
     balances = running_balances(run.feed("invoice_ledger"), run.feed("settlements"))
     return [run.store_batches(balances, "update", store)]
 
 
 def result(run: StreamRun) -> DataFrame:
+    """One row for every customer seen so far in either feed."""
     return _balances(run).read()
 
 

@@ -13,6 +13,7 @@ from duewatch.streaming.runner import StreamRun, held
 
 def start(run: StreamRun, encoding: str = "utf-8") -> list[StreamingQuery]:
     """Watch the landing folder of `invoice_export` for text files."""
+    loaded, rejected = invoices(run), quarantine(run)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         parsed = exports.parse_invoice_lines(text_files.mark_order(batch), run.settings.layout)
@@ -21,8 +22,8 @@ def start(run: StreamRun, encoding: str = "utf-8") -> list[StreamingQuery]:
         with held(scan), held(offsets) as splits:
             lines = exports.content_lines(text_files.apply_offsets(scan, offsets, splits))
             typed = exports.valid_lines(lines).select(*exports.INVOICE_COLUMNS)
-            invoices(run).append(typed, batch_id)
-            quarantine(run).append(exports.bad_lines(lines, "invoices"), batch_id)
+            loaded.append(typed, batch_id)
+            rejected.append(exports.bad_lines(lines, "invoices"), batch_id)
 
     folder = run.landing_of("invoice_export")
     arriving = text_files.watch_lines(run.spark, folder, encoding, run.files_per_batch)

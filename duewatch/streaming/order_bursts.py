@@ -34,11 +34,14 @@ class BurstRule:
 
 
 def start(run: StreamRun, rule: BurstRule = BurstRule()) -> list[StreamingQuery]:
+    """Watch `order_requests`, and store with each batch the bursts it closed or left open."""
+    bursts = _bursts(run)
+
     def store(orders: DataFrame, batch_id: int) -> None:
         with held(orders) as count:
             # An empty batch changes nothing, but the first one creates the table.
             if count or batch_id == 0:
-                _bursts(run).append(_advance(_bursts(run), orders, rule), batch_id)
+                bursts.append(_advance(bursts, orders, rule), batch_id)
 
     return [run.store_batches(_timely_orders(run.feed("order_requests"), rule), "append", store)]
 

@@ -30,10 +30,11 @@ def start(run: StreamRun) -> list[StreamingQuery]:
     reason = F.when(limit_rule(run.settings.policy), "limit").otherwise("arrears").alias("reason")
     report = by_customer(run.inputs.report())
     blocked = materialize(report.where(F.col("Blocked") == 1).select("customer_id", reason))
+    routed = _routed(run)
 
     def store(orders: DataFrame, batch_id: int) -> None:
         with held(orders):
-            _routed(run).append(route_orders(orders, blocked), batch_id, partition_by=["outcome"])
+            routed.append(route_orders(orders, blocked), batch_id, partition_by=["outcome"])
 
     new = run.feed("order_requests").where(F.col("placed_at") >= local_time(run.settings.as_of))
     distinct = once(new, "order_id", "customer_id", "amount", "placed_at")
@@ -41,6 +42,7 @@ def start(run: StreamRun) -> list[StreamingQuery]:
 
 
 def result(run: StreamRun) -> DataFrame:
+    """Every gated order once, with its outcome."""
     return _routed(run).read()
 
 

@@ -46,11 +46,11 @@ def timely_movements(ledger: DataFrame, settlements: DataFrame, settings: Settin
 def start(run: StreamRun) -> list[StreamingQuery]:
     """Raise, correct and withdraw alerts as invoices and settlements arrive, however late."""
     movements = timely_movements(run.feed("invoice_ledger"), run.feed("settlements"), run.settings)
-    log = run.path_of("movements")
+    log, alerts = run.path_of("movements"), _alerts(run)
     matching = run.start(movements.writeStream.format("parquet").option("path", log), "matching")
 
     def store(changed: DataFrame, _batch_id: int) -> None:
-        _alerts(run).merge(changed, delete_where=F.col("unpaid_amount") <= 0)
+        alerts.merge(changed, delete_where=F.col("unpaid_amount") <= 0)
 
     logged = run.spark.readStream.schema(movements.schema).parquet(log)
     unpaid_amount = (F.max("billed") - total("settled")).cast(TOTAL).alias("unpaid_amount")

@@ -48,6 +48,7 @@ def hot_keys_in_small_tables():
     """Look at every row instead of a sample, so that a few dozen rows make a hot key."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "_SAMPLE_FRACTION", 1.0)
+        patch.setattr(skew, "_MIN_HOT_ROWS", 20)
         yield
 
 

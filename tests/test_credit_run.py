@@ -3,6 +3,7 @@
 import json
 import uuid
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -114,7 +115,7 @@ def test_the_stream_command_catches_up(spark, empty_dir, tmp_path):
     changes = table(spark, "limit_changes", [(1, 5, 900, "2021-01-01", "2021-01-01")])
     changes.write.parquet(f"{tmp_path}/landing/limit_changes")
     folders = ["--data", empty_dir, "--landing", f"{tmp_path}/landing", "--output", str(tmp_path)]
-    assert main(["stream", "current_limits", *folders, "--catch-up"]) == 0
+    assert main(["stream", "current_limits", *folders, "--catch-up", "--as-of=2021-06-30"]) == 0
     stored = KeyedTable(spark, f"{tmp_path}/limits", ["customer_id"])
     assert rows_of(stored.read(), "customer_id", "credit_limit") == [(5, 900)]
 
@@ -122,3 +123,8 @@ def test_the_stream_command_catches_up(spark, empty_dir, tmp_path):
 def test_every_job_is_listed(capsys):
     assert main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(batch_jobs()) + len(streaming_jobs())
+
+
+def test_every_job_is_in_the_readme():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    assert [name for name in (*batch_jobs(), *streaming_jobs()) if f"`{name}`" not in readme] == []

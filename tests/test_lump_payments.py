@@ -50,6 +50,18 @@ def test_usual_bundles_are_found_in_a_large_account(strained):
     assert found == {payment: set(meant[payment]) for payment in (1, 2, 3, 4)}
 
 
+def test_equal_payments_take_equal_invoices_in_turn(spark):
+    ledger = [invoice(month, 5, 900, issued=f"2021-0{month}-01") for month in (1, 2, 3)]
+    paid = [settlement(month, 5, None, 900, day=f"2021-0{month}-25") for month in (1, 2, 3, 4)]
+    rows = proposals(spark, ledger, paid)
+    assert sorted((row.settlement_id, row.invoice_id, row.contested) for row in rows) == [
+        (1, 1, True),
+        (2, 2, False),
+        (3, 3, False),
+        (4, 1, True),
+    ]
+
+
 def test_small_accounts_get_the_smallest_of_all_fitting_sets(spark):
     random = Random(5)
     ledger, paid, open_amounts = [], [], defaultdict(dict)

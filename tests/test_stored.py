@@ -35,10 +35,12 @@ def test_files_that_were_never_published_are_neither_read_nor_removed(spark, tmp
     stored.replace(spark.range(0))
     assert rows_of(stored.read(), "id") == []
     assert {entry.name for entry in tmp_path.iterdir()} == {"notes.txt", "version=1", "version=2"}
+    spark.range(5).write.parquet(f"{tmp_path}/version=3")
+    assert stored.obsolete_paths() == [f"file:{tmp_path}/version=1"]
 
 
-@pytest.mark.parametrize("compact_after", [2, 50])
-def test_merges_insert_update_and_delete(spark, tmp_path, compact_after):
+@pytest.mark.parametrize(("compact_after", "obsolete"), [(2, 3), (50, 0)])
+def test_merges_insert_update_and_delete(spark, tmp_path, compact_after, obsolete):
     stored = KeyedTable(spark, str(tmp_path), ["key"], compact_after)
     is_gone = F.col("value") == "gone"
     stored.replace(pairs(spark, (1, "kept"), (2, "old"), (3, "old"), (4, "old")))
@@ -46,6 +48,14 @@ def test_merges_insert_update_and_delete(spark, tmp_path, compact_after):
         stored.merge(pairs(spark, (2, None), (3, "gone"), (4, "gone"), (5, "gone")), is_gone)
     stored.merge(pairs(spark, (4, "back"), (6, "new")), is_gone)
     assert rows_of(stored.read()) == [(1, "kept"), (2, None), (4, "back"), (6, "new")]
+    assert len(stored.obsolete_paths()) == obsolete
+
+
+def test_a_reader_sees_what_was_written_after_it_opened_the_table(spark, tmp_path):
+    reader = SnapshotTable(spark, str(tmp_path))
+    assert not reader.exists()
+    SnapshotTable(spark, str(tmp_path)).replace(spark.range(1))
+    assert rows_of(reader.read()) == [(0,)]
 
 
 def test_a_repeated_batch_is_stored_once(spark, tmp_path):
@@ -63,6 +73,7 @@ def test_dates_are_replaced_on_their_own_even_by_nothing(spark, tmp_path):
     stored.replace_dates(spark.createDataFrame([(days[1], "new")], ["day", "v"]), days[1:])
     assert rows_of(stored.read()) == [(days[0], "old"), (days[1], "new")]
     assert stored.dates() == set(days)
+    assert stored.obsolete_paths() == []
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):

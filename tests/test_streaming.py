@@ -1,5 +1,6 @@
 """The streaming jobs, stopped and resumed. Bad lines are made up for the tests."""
 
+import os
 import uuid
 from dataclasses import replace
 from datetime import date, datetime
@@ -80,6 +81,7 @@ def test_each_line_of_a_landed_file_is_stored_once(run):
     write_export(landing, [invoice_line(1, 10), "", invoice_line(1, 10), "footer"], "b.csv")
     crash_after_first_write(invoice_ingest, run)
     write_export(landing, ["footer"], "a.csv")
+    os.utime(landing / "a.csv", (0, datetime(2001, 1, 1).timestamp()))
     write_export(landing, [], "c.csv")
     assert deliver(invoice_ingest, run) == [
         ("a.csv", 0, 1, 0, 0, None),
@@ -151,6 +153,16 @@ def test_a_running_job_picks_up_files_as_they_land(run):
     assert rows_of(overdue_alerts.result(run), "unpaid_amount") == [(100,)]
 
 
+def test_a_flood_of_copies_or_of_payments_for_one_invoice_is_thinned_out_before_the_state(run):
+    paid = [settlement(number, 5, 1, "0.01") for number in range(2000)]
+    land(run, invoice_ledger=[invoice(1, 5, 100)] * 2000, settlements=paid)
+    matching, _ = overdue_alerts.start(run)
+    join, *filters = matching.lastProgress.stateOperators
+    assert join.numRowsUpdated < 10
+    assert [step.customMetrics["numDroppedDuplicateRows"] for step in filters] == [0, 0]
+    assert rows_of(overdue_alerts.result(run), "unpaid_amount") == [(80,)]
+
+
 def test_a_late_payment_corrects_past_windows(run):
     on_time = settlement(1, 5, 1, 100, "2021-03-10")
     deliver(cash_receipts, run, settlements=[on_time, settlement(2, 5, 1, 9, kind="cancel")])

@@ -28,6 +28,15 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path, spli
     assert lines == sorted((name, *line) for name in files for line in enumerate(files[name], 1))
 
 
+def test_line_numbers_hold_when_the_cluster_changes_size_after_reading(spark, tmp_path):
+    # The size of a split follows the number of cores; here a setting stands in for that.
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "64"}):
+        lines = read_lines(spark, write_export(tmp_path, map(str, range(2, 100))))
+    assert rows_of(lines, "line_no", "line")[1:] == [(n, str(n)) for n in range(2, 100)]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "50"}):
+        assert rows_of(lines, "line_no", "line")[1:] == [(n, str(n)) for n in range(2, 100)]
+
+
 @pytest.mark.parametrize(
     ("encoding", "text"),
     [
