@@ -71,9 +71,12 @@ def _jump_ahead(links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
             F.lit(False).alias("arrived"),
         )
     )
-    arrived: list[DataFrame] = []
+    known, arrived = moving, []
     while True:
-        known = reduce(DataFrame.unionByName, arrived, moving)
+        if not is_small(known):
+            # Every later target is among today's targets, so no other node is looked up again.
+            targets = moving.select(F.col("target").alias("node")).distinct()
+            known = materialize(known.join(targets, "node", "left_semi"))
         jumped = moving.withColumn("smallest_before", F.col("smallest"))
         # A jump through a broadcast table needs no shuffle, so several fit into one pass.
         for _ in range(_JUMPS_IF_SMALL if is_small(known) else 1):
@@ -84,12 +87,12 @@ def _jump_ahead(links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
             progress=F.count_if(F.col("arrived") | (F.col("smallest") < F.col("smallest_before"))),
         )
         jumped = jumped.drop("smallest_before")
-        arrived.append(jumped.where("arrived"))
+        arrived.append(jumped.where("arrived").select("node", "target", "depth"))
         moving = jumped.where(~F.col("arrived"))
         if not (measured["moving"] and measured["progress"]):
-            ends = reduce(DataFrame.unionByName, arrived)
-            rooted = ends.select("node", F.col("target").alias("root"), "depth")
+            rooted = reduce(DataFrame.union, arrived).withColumnRenamed("target", "root")
             return rooted, moving if measured["moving"] else None
+        known = jumped.unionByName(known.where("arrived"))
 
 
 def _jump(moving: DataFrame, known: DataFrame) -> DataFrame:

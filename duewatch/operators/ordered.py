@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -36,6 +37,22 @@ class _Windows:
         return ordered.rowsBetween(Window.unboundedPreceding, end)
 
 
+class Measure(Protocol):
+    """A value for each row that can be put together from the ranges of the row's group."""
+
+    def within(self, rows: _Windows) -> Column:
+        """The value as seen from inside the row's own range."""
+
+    def summary(self, place: Column) -> Column:
+        """Aggregate: what other ranges need to know of a range whose rows sort by `place`."""
+
+    def carried(self, summary: Column, ranges: _Windows) -> Column:
+        """What a range takes from the summaries of its group."""
+
+    def combine(self, within: Column, carried: Column) -> Column:
+        """The value over the whole group."""
+
+
 @dataclass(frozen=True)
 class _Sum:
     value: Column | str
@@ -76,9 +93,6 @@ class _Nearest:
         return F.coalesce(within, carried)
 
 
-Measure = _Sum | _Nearest
-
-
 def running_total(value: Column | str) -> Measure:
     """The sum over the group up to and including the row."""
     return _Sum(value, running=True)
@@ -183,10 +197,11 @@ def _scan_ranges(
     """Scan a bounded number of groups, each of any size."""
     # The ranges are stored, so that both readers below see the same borders.
     ranges = rows.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id())
-    ranges, measured = materialize_measured(ranges, borders=F.max(_RANGE) - F.min(_RANGE))
+    ranges, measured = materialize_measured(ranges, count=F.zeroifnull(F.max(_RANGE)) + 1)
     inside, across = _Windows([*keys, _RANGE], order), _Windows(keys, [_RANGE])
-    scanned = _scan_windows(ranges, inside, measures)
-    if not measured["borders"]:
+    one_range_per_task = ranges.repartitionById(measured["count"], F.col(_RANGE))
+    scanned = _scan_windows(one_range_per_task, inside, measures)
+    if measured["count"] == 1:
         return scanned.drop(_RANGE)
 
     summaries = [m.summary(F.struct(*order)).alias(name) for name, m in measures.items()]

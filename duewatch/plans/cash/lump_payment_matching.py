@@ -153,8 +153,9 @@ def _combinations(payments: DataFrame, items: DataFrame) -> DataFrame:
     )
     mask = F.col("mask") + F.col("more")
     proposal = F.when(mask > 0, _proposal("combination", F.lit(1), F.length(F.bin(mask)), mask))
+    # Spark's size estimate doesn't see the subsets, and must not lead it to broadcast them.
     return (
-        older.join(newer, ["settlement_id", "sum"], "left")
+        older.join(newer.hint("merge"), ["settlement_id", "sum"], "left")
         .groupBy("settlement_id")
         .agg(F.min(proposal).alias("proposal"), F.count(mask).alias("combinations"))
     )

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.config import DEFAULTS, Settings
-from duewatch.operators.exports import INVOICE_COLUMNS, valid_lines
+from duewatch.operators.exports import INVOICE_COLUMNS, log_bad_lines, valid_lines
 from duewatch.operators.metrics import with_due_amount
-from duewatch.plans.credit.credit_report import log_bad_lines
 from duewatch.plans.inputs import Inputs
 from duewatch.sources.stored import SnapshotTable
 from duewatch.sources.workspace import new_path

@@ -1,7 +1,7 @@
 """Credit reports for past month ends, rebuilt from the books and the log of limit changes."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,7 +70,8 @@ def backfill(
 def run(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
-    """Complete the table in `output` with the eleven month ends before the latest one."""
+    """Complete the table in `output` with the eleven month ends before the reporting date."""
     target = DatedTable(spark, output or new_path(spark, "past-reports"), DATE_COLUMN)
-    backfill(Inputs(spark, data_dir, settings), target, month_ends(settings.today)[:-1])
+    past_ends = month_ends(settings.today - timedelta(days=1), months=11)
+    backfill(Inputs(spark, data_dir, settings), target, past_ends)
     return target.read().drop(DATE_COLUMN)

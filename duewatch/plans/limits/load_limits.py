@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from duewatch.operators import exports
 from duewatch.operators.ordered import group_size, row_number, scan_in_order
-from duewatch.plans.credit.credit_report import log_bad_lines
 
 
 @dataclass(frozen=True)
@@ -22,7 +21,7 @@ def load_limits(spark: SparkSession, path: str, encoding: str = "utf-8") -> Load
     """Read, test and type the limit files at `path`."""
     lines = exports.read_limit_lines(spark, path, encoding)
     bad_lines = exports.bad_lines(lines, "limits").count()
-    log_bad_lines("limit", bad_lines)
+    exports.log_bad_lines("limit", bad_lines)
     return LoadedLimits(in_source_order(exports.valid_lines(lines)), bad_lines)
 
 

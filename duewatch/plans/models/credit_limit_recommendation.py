@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from duewatch.config import DEFAULTS, Settings
 from duewatch.functions.money import TOTAL, round2
+from duewatch.functions.scaling import clamp
 from duewatch.operators.limits import current_limits
 from duewatch.plans.inputs import Inputs
 from duewatch.plans.models import risk
@@ -37,11 +38,11 @@ def credit_limit_recommendation(
     customers = materialize(records.join(current_limits(limits), "customer_id", "left"))
     scored = risk.with_default_probability(customers, risk.record_features(), labels)
 
-    delay = risk.clamp(F.zeroifnull("mean_delay"), 0, settings.policy.max_age_days)
+    delay = clamp(F.zeroifnull("mean_delay"), 0, settings.policy.max_age_days)
     open_share = (F.zeroifnull("mean_terms") + delay) / risk.RECENT_DAYS
     usual = F.zeroifnull("recent_sales") * open_share
     need = usual + 2 * F.sqrt(F.zeroifnull("recent_sales_squared") * open_share)
-    trust = risk.clamp(1 - F.col("default_probability") / refuse_at, 0, 1)
+    trust = clamp(1 - F.col("default_probability") / refuse_at, 0, 1)
 
     limit = F.col("credit_limit")
     balance = (F.zeroifnull("billed") - F.zeroifnull("settled")).cast(TOTAL)

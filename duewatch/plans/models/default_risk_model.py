@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from duewatch.config import DEFAULTS, Settings
 from duewatch.functions.credit import NO_LIMIT
+from duewatch.functions.scaling import clamp, damped
 from duewatch.operators.report import by_customer
 from duewatch.plans.inputs import Inputs
 from duewatch.plans.models import risk
@@ -49,7 +50,7 @@ def _report_features() -> dict[str, Column]:
     return {
         "owes_nothing": F.col("Total_Open").isNull(),
         "no_limit": F.col("Credit_Limit") == NO_LIMIT,
-        "exhaustion": risk.clamp(F.col("Credit_Limit_Exhaustion"), 0, 3),
-        "due_share": risk.clamp(F.col("Due_In_Percent_Of_Total"), 0, 1),
-        "months_overdue": risk.damped(F.col("Oldest_Invoice") / 30),
+        "exhaustion": clamp(F.col("Credit_Limit_Exhaustion"), 0, 3),
+        "due_share": clamp(F.col("Due_In_Percent_Of_Total"), 0, 1),
+        "months_overdue": damped(F.col("Oldest_Invoice") / 30),
     }

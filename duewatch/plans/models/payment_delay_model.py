@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from duewatch.config import DEFAULTS, Settings
 from duewatch.functions.dates import month_ends
+from duewatch.functions.scaling import clamp
 from duewatch.operators.books import dated_by, delay_histogram, ledger_invoices, with_segment
 from duewatch.operators.joins import lookup
 from duewatch.plans.inputs import Inputs
-from duewatch.plans.models.risk import clamp
 from duewatch.sources.workspace import materialize
 
 # Deviations beyond two years are pooled, which bounds the histogram that is collected.
@@ -41,6 +41,7 @@ def payment_delay_model(
 
     deviation = clamp(F.col("delay") - F.col("habit"), -_REACH, _REACH)
     deviations = delays.join(habits, "customer_id").groupBy(deviation).agg(F.sum("count"))
+    # Handed over as one text, since a list would take a call into the JVM for each element.
     medians = F.split(F.lit(",".join(map(str, medians_from(deviations.collect())))), ",")
 
     soonest = F.datediff(F.lit(cutoff), "due_date") + 1

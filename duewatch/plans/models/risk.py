@@ -1,7 +1,7 @@
 """What the books say about a customer's risk, and the model that turns it into a probability."""
 
 from collections.abc import Mapping
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.functions.money import ratio, total
+from duewatch.functions.scaling import clamp, damped
 from duewatch.operators.books import is_receipt, ledger_invoices, posted_by
 from duewatch.operators.feeds import once
 from duewatch.operators.joins import lookup
@@ -16,6 +17,8 @@ from duewatch.operators.metrics import merge_customer_metrics
 
 # What happened in this many days before the reporting time counts as recent.
 RECENT_DAYS = 120
+# Everyone is credited with this many uneventful invoices, so that one mishap brands nobody.
+_CLEAN_INVOICES = 5
 _SEGMENT_SLOTS = 32
 
 
@@ -25,40 +28,11 @@ def customer_records(
     """One row for every customer in the master or the books, from what was posted by `as_of`."""
     ledger, settlements = posted_by(ledger, as_of), posted_by(settlements, as_of)
     recent = as_of.date() - timedelta(days=RECENT_DAYS)
-    amount, kind = F.col("amount"), F.col("kind")
-
-    recent_sale = F.when((amount > 0) & (F.col("invoice_date") > recent), amount)
-    # A mistyped due date can lie decades off.
-    terms = clamp(F.datediff("due_date", "invoice_date"), 0, 365)
-    by_invoiced = ledger_invoices(ledger).groupBy("customer_id")
-    billing = by_invoiced.agg(
-        F.count("*").alias("invoices"),
-        total(amount).alias("billed"),
-        total(recent_sale).alias("recent_sales"),
-        F.sum(recent_sale * recent_sale).cast("double").alias("recent_sales_squared"),
-        F.avg(terms).alias("mean_terms"),
-    )
-    flags = {
-        "bounced": (kind == "payment") & (amount < 0),
-        "written_off": kind == "write_off",
-        "received_on": F.when(is_receipt(), F.col("value_date")),
-    }
-    identified = settlements.where(F.col("customer_id").isNotNull()).withColumns(flags)
-    settled = once(identified, "settlement_id", "customer_id", "invoice_id", amount, *flags)
-    due_dates = once(ledger, "invoice_id", "due_date")
-    matched = lookup(settled, due_dates, ["invoice_id"], keys_like=identified)
-    delay = F.datediff("received_on", "due_date")
-    paying = matched.groupBy("customer_id").agg(
-        total(amount).alias("settled"),
-        F.count_if("bounced").alias("bounced"),
-        F.count_if("written_off").alias("written_off"),
-        F.avg(delay).alias("mean_delay"),
-        F.avg(F.when(F.col("received_on") > recent, delay)).alias("recent_delay"),
-        F.avg((delay > 0).cast("int")).alias("late_share"),
-    )
     days_known = F.datediff(F.lit(as_of.date()), "opened_on").alias("days_known")
     master = debtors.select("customer_id", "segment", days_known, F.lit(True).alias("is_debtor"))
-    return merge_customer_metrics(master, billing, paying)
+    return merge_customer_metrics(
+        master, _billing_record(ledger, recent), _payment_record(ledger, settlements, recent)
+    )
 
 
 def record_features() -> dict[str, Column]:
@@ -71,8 +45,8 @@ def record_features() -> dict[str, Column]:
         "delay": damped(F.col("mean_delay") / 10),
         "recent_delay": damped(F.coalesce("recent_delay", "mean_delay") / 10),
         "late_share": F.col("late_share"),
-        "bounces": F.sqrt(ratio("bounced", F.col("invoices") + 5)),
-        "write_offs": F.sqrt(ratio("written_off", F.col("invoices") + 5)),
+        "bounces": F.sqrt(ratio("bounced", F.col("invoices") + _CLEAN_INVOICES)),
+        "write_offs": F.sqrt(ratio("written_off", F.col("invoices") + _CLEAN_INVOICES)),
         "years_known": damped(F.col("days_known") / 365),
         "undated": F.col("days_known").isNull(),
     }
@@ -105,11 +79,37 @@ def with_default_probability(
     return customers.withColumn("default_probability", F.round(1 / (1 + F.exp(-log_odds)), 6))
 
 
-def clamp(value: Column, low: float, high: float) -> Column:
-    """The nearest value from `low` to `high`. Null stays null."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+def _billing_record(ledger: DataFrame, recent: date) -> DataFrame:
+    amount = F.col("amount")
+    recent_sale = F.when((amount > 0) & (F.col("invoice_date") > recent), amount)
+    # A mistyped due date can lie decades off.
+    terms = clamp(F.datediff("due_date", "invoice_date"), 0, 365)
+    by_customer = ledger_invoices(ledger).groupBy("customer_id")
+    return by_customer.agg(
+        F.count("*").alias("invoices"),
+        total(amount).alias("billed"),
+        total(recent_sale).alias("recent_sales"),
+        F.sum(F.pow(recent_sale, 2)).alias("recent_sales_squared"),
+        F.avg(terms).alias("mean_terms"),
+    )
 
 
-def damped(value: Column) -> Column:
-    """About the value itself near 0, and about its logarithm far from 0, with its sign."""
-    return F.asinh(value)
+def _payment_record(ledger: DataFrame, settlements: DataFrame, recent: date) -> DataFrame:
+    traits = {
+        "bounced": (F.col("kind") == "payment") & (F.col("amount") < 0),
+        "written_off": F.col("kind") == "write_off",
+        "received_on": F.when(is_receipt(), F.col("value_date")),
+    }
+    identified = settlements.where(F.col("customer_id").isNotNull()).withColumns(traits)
+    settled = once(identified, "settlement_id", "customer_id", "invoice_id", "amount", *traits)
+    due_dates = once(ledger, "invoice_id", "due_date")
+    matched = lookup(settled, due_dates, ["invoice_id"], keys_like=identified)
+    delay = F.datediff("received_on", "due_date")
+    return matched.groupBy("customer_id").agg(
+        total("amount").alias("settled"),
+        F.count_if("bounced").alias("bounced"),
+        F.count_if("written_off").alias("written_off"),
+        F.avg(delay).alias("mean_delay"),
+        F.avg(F.when(F.col("received_on") > recent, delay)).alias("recent_delay"),
+        F.avg((delay > 0).cast("int")).alias("late_share"),
+    )

@@ -88,6 +88,8 @@ def _result(orders: DataFrame, accepted: Column, used: Column) -> DataFrame:
 
 
 def _walk(orders: DataFrame) -> DataFrame:
+    """Fold each customer's short list of orders into the credit used before and after each."""
+
     def step(used: Column, order: Column) -> Column:
         before = F.element_at(used, -1)
         after = (before + order["amount"]).cast(TOTAL)
@@ -110,7 +112,7 @@ def _settle_in_stretches(orders: DataFrame) -> DataFrame:
     Taking all orders within the headroom as small usually settles everything at once. Taking those
     within half of it halves the headroom for sure, which bounds the passes by its logarithm.
     """
-    pending = orders.select(*_ORDER, "opening", "headroom")
+    pending = materialize(orders.select(*_ORDER, "opening", "headroom"))
     decided = []
     for parts in cycle((1, 2)):
         advanced, measured = materialize_measured(
@@ -131,7 +133,8 @@ def _advance(pending: DataFrame, parts: int) -> DataFrame:
     amount, turn = F.col("amount"), F.struct(*_TURN)
     guess = _fits(amount * parts)
     guessed_amount = F.when(guess, amount).otherwise(0)
-    scanned = scan_in_order(pending, _CUSTOMER, _TURN, guessed=running_total(guessed_amount))
+    guessed = running_total(guessed_amount)
+    scanned = scan_in_order(pending, _CUSTOMER, _TURN, keys_like=pending, guessed=guessed)
     scanned = materialize(scanned.withColumn("before", F.col("guessed") - guessed_amount))
     fits = _fits(F.col("before") + amount)
     left_over = F.col("headroom") - F.col("before") - F.when(fits, amount).otherwise(0)

@@ -1,5 +1,7 @@
 """The few file operations that the library needs, on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -14,12 +16,15 @@ class Folder:
         self.path = self.file_system.makeQualified(location).toString()
 
     def path_of(self, name: str) -> str:
+        """The full path of an entry. Here and below, `name` may lead through subfolders."""
         return f"{self.path}/{name}"
 
     def create(self) -> None:
+        """Make the folder and its parents, if they are missing."""
         self.file_system.mkdirs(self.hadoop_path(self.path))
 
     def has(self, name: str) -> bool:
+        """Whether an entry exists."""
         return self.file_system.exists(self._entry(name))
 
     def names(self) -> list[str]:
@@ -30,6 +35,7 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in self.file_system.listStatus(location))
 
     def read_text(self, name: str) -> str:
+        """The content of a small file."""
         stream = self.file_system.open(self._entry(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -38,7 +44,7 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file, which appears with its whole content or not at all."""
-        draft = self._entry(f"{name}.draft")
+        draft = self._entry(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self.file_system.create(draft, False)
         try:
             stream.write(text.encode())

@@ -9,7 +9,6 @@ from duewatch.operators import exports
 from duewatch.operators.limits import current_limits
 from duewatch.operators.metrics import customer_sums
 from duewatch.operators.report import report_positions
-from duewatch.plans.credit.credit_report import log_bad_lines
 from duewatch.sources.stored import KeyedTable, SnapshotTable
 from duewatch.sources.workspace import materialize
 from duewatch.streaming.runner import StreamRun, held
@@ -31,7 +30,7 @@ def start(run: StreamRun) -> list[StreamingQuery]:
         with held(changed):
             report.merge(decisions)
             if counted := rejected.first():
-                log_bad_lines("invoice", counted.bad_lines)
+                exports.log_bad_lines("invoice", counted.bad_lines)
                 bad_lines.replace(rejected)
 
     return [run.store_batches(sums, "update", store)]

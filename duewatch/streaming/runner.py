@@ -13,6 +13,7 @@ from duewatch.session import session_settings
 from duewatch.sources.folders import Folder
 from duewatch.sources.warehouse import watch_table
 
+_SETTINGS_NOTE = "_settings"
 # The state grows with the books, so it is kept off the heap unless the session says otherwise.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -62,6 +63,7 @@ class StreamRun:
 
     def start(self, writer: DataStreamWriter, step: str = "main") -> StreamingQuery:
         """Start or resume one of the job's queries."""
+        self._check_settings()
         writer = writer.option("checkpointLocation", self.path_of(f"progress/{step}"))
         conf = {name: self.spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
         with session_settings(self.spark, conf):
@@ -80,6 +82,14 @@ class StreamRun:
         """
         return self.start(rows.writeStream.outputMode(mode).foreachBatch(store))
 
+    def _check_settings(self) -> None:
+        """Refuse to mix rows that were judged by different times, thresholds or layouts."""
+        folder, settings = Folder(self.spark, self.output), repr(self.settings)
+        if not folder.has(_SETTINGS_NOTE):
+            folder.write_text(_SETTINGS_NOTE, settings)
+        elif (first := folder.read_text(_SETTINGS_NOTE)) != settings:
+            raise ValueError(f"{self.output} can only be resumed with {first}")
+
 
 @contextmanager
 def held(batch: DataFrame) -> Iterator[int]:

@@ -2,6 +2,8 @@
 
 from random import Random
 
+import pytest
+
 from duewatch.operators.graph import connected_components, follow_links
 from tests.builders import rows_of
 
@@ -15,8 +17,9 @@ def walked(parents: dict[int, int], node: int) -> tuple[int, int, int, bool]:
     return node, root, path.index(root), cyclic
 
 
-def test_links_are_followed_through_long_chains_and_cycles(spark):
-    random = Random(3)
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_links_are_followed_through_long_chains_and_cycles(request, session):
+    spark, random = request.getfixturevalue(session), Random(3)
     nodes = iter(random.sample(range(-2000, 2000), 2000))
     parents = {}
     for length in (2, 3, 4, 16, 37):

@@ -95,7 +95,7 @@ def test_a_scan_equals_the_window_functions(strained, keys):
 def test_a_scan_spreads_a_single_group(strained):
     rows = strained.range(5000).withColumn("key", F.lit(1))
     scanned = ordered.scan_in_order(rows, ["key"], ["id"], place=ordered.row_number())
-    assert fullest_partition(scanned.where("place = id + 1")) < 0.7
+    assert fullest_partition(scanned.where("place = id + 1")) < 0.3
 
 
 def test_medians_are_exact(strained):
@@ -119,3 +119,15 @@ def test_tasks_that_die_and_are_run_again_change_nothing(strained):
 
     rows = skewed(strained, 2000)
     assert numbered(rows.where(survives("id"))) == numbered(rows)
+
+
+def test_salted_rows_return_to_the_same_tasks_when_shuffle_files_are_lost(strained):
+    # Otherwise a rerun of only some tasks would lose some rows and double others.
+    copies = skewed(strained, 3000).repartition("id").select("key")
+    joined = lookup(copies, strained.range(101).toDF("key"), ["key"], "inner")
+    placed = joined.withColumn("task", F.spark_partition_id())
+    before = rows_of(placed)
+    executor = strained._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert len({task for key, task in before if key == 0}) > 1
+    assert rows_of(placed) == before

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from duewatch import Settings
 from duewatch.plans.inputs import Inputs
 from duewatch.sources.folders import Folder
 from duewatch.streaming import (
@@ -67,9 +68,10 @@ def crash_after_first_write(job, run: StreamRun, **feeds: list[tuple]) -> None:
     """Let the job die when it has published part of a batch but not yet saved its progress."""
     publish = Folder.write_text
 
-    def publish_and_die(*arguments):
-        publish(*arguments)
-        raise OSError("made to fail")
+    def publish_and_die(folder, name, text):
+        publish(folder, name, text)
+        if name.endswith("_published"):
+            raise OSError("made to fail")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Folder, "write_text", publish_and_die)
@@ -107,6 +109,13 @@ def test_an_older_change_does_not_bring_a_removed_limit_back(run):
     assert limits == [(1, None, 5, june), (2, -10, 7, june)]
 
 
+def test_a_job_is_not_resumed_under_other_settings(run):
+    current_limits.start(run)
+    next_day = replace(run.inputs, settings=Settings(datetime(2021, 7, 1)))
+    with pytest.raises(ValueError, match="can only be resumed"):
+        current_limits.start(replace(run, inputs=next_day))
+
+
 def test_redelivered_entries_do_not_move_a_balance(run):
     billed, paid = invoice(1, 1, 130), [settlement(1, 1, None, 10), settlement(2, None, None, 99)]
     first = deliver(customer_balances, run, invoice_ledger=[billed, billed])
