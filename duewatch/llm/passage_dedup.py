@@ -185,6 +185,7 @@ def _quote(_: int, docs: pa.Table, orders: pa.Table) -> pa.Table:
 
 
 def _remove(docs: pa.Table, passages: pa.Table) -> dict[str, pa.Array]:
+    """Cut out each passage wherever it lies within one document that is later than its first."""
     texts = pa.chunked_array([*docs["text"].chunks, *passages["passage"].chunks], docs["text"].type)
     words = Words.of(texts)
     offsets, passage_offsets = words.offsets[: len(docs) + 1], words.offsets[len(docs) :]
@@ -193,7 +194,8 @@ def _remove(docs: pa.Table, passages: pa.Table) -> dict[str, pa.Array]:
     ends, passage = matches.T
     starts = ends - np.diff(passage_offsets)[passage]
     is_later = _doc_ids(docs, offsets, starts) > passages["first_id"].to_numpy()[passage]
-    removed = arrays.covered(starts[is_later], ends[is_later], offsets[-1])
+    goes = is_later & (ends <= offsets[np.searchsorted(offsets, starts, "right")])
+    removed = arrays.covered(starts[goes], ends[goes], offsets[-1])
     return {
         "n_words": pa.array(np.diff(offsets)),
         "removed": arrays.spans_by_row(removed, offsets),
