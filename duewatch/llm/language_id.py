@@ -118,7 +118,7 @@ def _expect_pieces(
     for batch in batches:
         lattice = pieces.lattice(batch["word"].to_pylist())
         language = pc.index_in(batch["lang"], pa.array(languages, pa.string())).to_numpy()
-        cell = lattice.piece.astype(np.int64) * len(languages) + language[lattice.word]
+        cell = lattice.piece * len(languages) + language[lattice.word]
         uses = lattice.posteriors(current[cell]) * batch["count"].to_numpy()[lattice.word]
         np.add.at(expected, cell, uses)
     cells = np.flatnonzero(expected)

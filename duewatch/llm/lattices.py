@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import chain
+from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
@@ -11,7 +11,7 @@ from duewatch.llm import arrays
 from duewatch.llm.vocabulary import token_automaton
 
 # Stands between two words. It is no byte, so no piece can reach across it.
-_GAP = "Ā"
+_GAP = chr(256)
 
 
 class Pieces:
@@ -24,7 +24,7 @@ class Pieces:
         """The segmentations of the UTF-8 bytes of `words`, each taken with a leading space."""
         spelt = [f" {word}".encode().decode("latin-1") + _GAP for word in words]
         matches = chain.from_iterable(self._automaton.iter("".join(spelt)))
-        last, piece = np.fromiter(matches, np.int32).reshape(-1, 2).T
+        last, piece = np.fromiter(matches, np.int64).reshape(-1, 2).T
         offsets = arrays.offsets_of([len(word) for word in spelt])
         return Lattice(offsets, last + 1 - self._lengths[piece], last + 1, piece)
 
@@ -34,45 +34,51 @@ class Pieces:
 
     @cached_property
     def _lengths(self) -> np.ndarray:
-        return np.array([len(token) for token in self.tokens], np.int32)
+        return np.array([len(token) for token in self.tokens])
 
 
 class Lattice:
     """Nodes between the bytes of words, and an edge from `tail` to `head` for each `piece` found.
 
-    Arguments named `scores` hold a log probability for each edge, and may have a column per model.
+    The edges come in the order of their heads. All words are walked together, one byte at a time.
     """
 
     def __init__(self, offsets: np.ndarray, tail: np.ndarray, head: np.ndarray, piece: np.ndarray):
-        owner = arrays.owners(offsets)
-        self.piece, self.word = piece, owner[tail]
-        self._tail, self._head = tail, head
-        self._first, self._last = offsets[:-1], offsets[1:] - 1
-        self._depth = (np.arange(len(owner)) - offsets[owner]).astype(np.int16)
+        word = arrays.owners(offsets)[head]
+        depth = (head - offsets[word]).astype(np.int16)
+        order = np.argsort(depth, kind="stable")
+        self.piece, self.word = piece[order], word[order]
+        self._tail, self._head = tail[order], head[order]
+        self._nodes, self._last = offsets[-1], offsets[1:] - 1
+        levels = arrays.run_offsets(arrays.changes(depth[order]))
+        self._levels = [slice(start, end) for start, end in pairwise(levels)]
 
     def log_likelihoods(self, scores: np.ndarray) -> np.ndarray:
-        """For each word, the log of the summed probability of all its segmentations."""
+        """For each word, the log of the summed probability of all its segmentations.
+
+        `scores` holds a log probability for each edge, and may have a column per model.
+        """
         return self._forward(scores)[self._last]
 
     def posteriors(self, scores: np.ndarray) -> np.ndarray:
         """For each edge, the share of its word's probability on the segmentations that use it."""
         forward = self._forward(scores)
-        backward = self._sweep(scores, self._last, self._head, self._tail, -self._depth)
-        total = forward[self._last[self.word]]
-        return np.exp(forward[self._tail] + scores + backward[self._head] - total)
+        shares = np.exp(forward[self._tail] + scores - forward[self._head])
+        passing = np.zeros(self._nodes)
+        passing[self._last] = 1
+        for edges in reversed(self._levels):
+            shares[edges] *= passing[self._head[edges]]
+            passing[self._tail[edges]] += shares[edges]
+        return shares
 
     def _forward(self, scores: np.ndarray) -> np.ndarray:
-        return self._sweep(scores, self._first, self._tail, self._head, self._depth)
-
-    def _sweep(self, scores, origins, source, target, depth) -> np.ndarray:
-        """The log sum over all paths from a word's origin to each node. Words advance together."""
-        reached = np.full((len(depth), *scores.shape[1:]), -np.inf)
-        reached[origins] = 0
-        order = np.lexsort([target, depth[target]])
-        levels = arrays.run_offsets(arrays.changes(depth[target[order]]))
-        for start, end in zip(levels, levels[1:]):
-            edges = order[start:end]
-            into = np.flatnonzero(arrays.changes(target[edges]))
-            paths = reached[source[edges]] + scores[edges]
-            reached[target[edges[into]]] = np.logaddexp.reduceat(paths, into)
+        """The log of the summed probability of all paths from a word's start to each node."""
+        reached = np.zeros((self._nodes, *scores.shape[1:]))
+        for edges in self._levels:
+            head = self._head[edges]
+            into = arrays.run_offsets(arrays.changes(head))
+            paths = reached.take(self._tail[edges], axis=0) + scores[edges]
+            likeliest = np.maximum.reduceat(paths, into[:-1])
+            odds = np.exp(paths - likeliest.repeat(np.diff(into), axis=0), dtype=np.float32)
+            reached[head[into[:-1]]] = likeliest + np.log(np.add.reduceat(odds, into[:-1]))
         return reached
