@@ -27,12 +27,15 @@ class FactorisationMachine:
         width: int,
         rank: int = 8,
         steps: int = 250,
-        penalty: float = 1e-4,
+        caution: float = 0.4,
     ) -> Self:
-        """Minimise the logistic loss for targets from 0 to 1. Without rows, all logits are 0."""
+        """Minimise the logistic loss for targets from 0 to 1. Without rows, all logits are 0.
+
+        `caution` weighs squared parameters against the summed loss, so it fades as rows come in.
+        """
         if not len(rows):
             return cls(np.zeros((rank + 1, width)))
-        random = np.random.default_rng(0)
+        random, penalty = np.random.default_rng(0), caution / len(rows)
 
         def gradient(parameters: np.ndarray) -> np.ndarray:
             batch = random.integers(len(rows), size=_BATCH_ROWS)
