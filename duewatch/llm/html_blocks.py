@@ -29,7 +29,7 @@ _ENDED_BY = {
 }
 # Elements that structure running text, as opposed to the containers that lay out a page.
 _TEXTUAL = _HEADINGS | frozenset(
-    "blockquote caption dd dl dt figcaption figure li ol p pre section ul".split()
+    "blockquote caption dd dl dt figcaption figure li ol p pre table tbody thead tr ul".split()
 )
 
 # What authors call the parts of a page, in tags, classes, ids and ARIA roles.
@@ -118,9 +118,10 @@ class _BlockParser(HTMLParser):
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        # Text after the end of the body still belongs to it, and a stray inline end closes no block.
+        # Text after the end of the body still belongs to it.
         if not self._open_tags[tag] or tag in ("body", "html"):
             return
+        # Of the inline elements, only a link takes the blocks inside it along when it ends.
         while tag not in _INLINE or tag == "a" or self._open[-1].tag in _INLINE:
             element = self._open.pop()
             self._open_tags[element.tag] -= 1
@@ -160,7 +161,9 @@ class _BlockParser(HTMLParser):
         self._elements += 1
         if tag not in _TEXTUAL:
             containers = self._elements, parent.container
-        return Element(tag, parent.tags | {tag}, parent.parts | parts, tag, *containers, unseen)
+        # Whatever holds the page's main element is a mere wrapper, however it is named.
+        inherited = frozenset() if "main" in (tag, attributes.get("role")) else parent.parts
+        return Element(tag, parent.tags | {tag}, inherited | parts, tag, *containers, unseen)
 
 
 def _parts(tag: str, attributes: dict[str, str | None]) -> set[str]:

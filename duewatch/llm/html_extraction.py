@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -77,44 +78,60 @@ def _chains(pages: Sequence[Sequence[Block]]) -> Chains:
 
 def _features(page: Sequence[Block]) -> Iterator[list[str]]:
     """The names of the features of each block of a page."""
-    unmarked = [block for block in page if block.element.parts <= CONTENT_PARTS]
-    prose, marked = Counter(), Counter()
-    for block in unmarked:
-        size = len(block.text) - block.linked
-        prose[block.element.container] += size
-        prose[block.element.outer_container] += size * 0.55
-        marked.update(dict.fromkeys(block.element.parts, size))
-    densest, most = max(prose.items(), key=lambda item: item[1], default=(None, 0))
-    # The narrowest marking of content that the page uses.
-    marking = next((part for part in ("article", "main") if marked[part]), None)
+    ignored = CONTENT_PARTS | _wrappers(page)
+    unnamed = [block for block in page if block.element.parts <= ignored]
+    titled = {block.element.container for block in unnamed if block.element.block_tag == "h1"}
+    prose = _prose_by_container(unnamed, titled)
+    densest, most = max(prose.items(), key=itemgetter(1), default=(None, 0))
     dense = [at for at, block in enumerate(page) if densest in _containers(block)] or [0]
+    # The narrowest marking of content that the page uses for anything but links.
+    marked = [block.element.parts for block in unnamed if block.linked < len(block.text)]
+    marking = next((part for part in ("article", "main") if part in set().union(*marked)), None)
 
     for at, block in enumerate(page):
         element, text = block.element, block.text
-        others = sorted(element.parts - CONTENT_PARTS)
+        parts = sorted(element.parts - ignored)
         place = f"{marking}:{marking in element.parts}"
-        is_title = others == ["header"] and element.block_tag == "h1"
-        context = f"title {place}" if is_title else "named" if others else place
+        is_title = parts == ["header"] and element.block_tag == "h1"
+        context = f"title {place}" if is_title else "named" if parts else place
         distance = max(-3, min(at - dense[0], 0)) + min(3, max(at - dense[-1], 0))
         shape = [
             f"length {len(text).bit_length() // 2}",
-            f"links {-(-4 * block.linked // len(text))}",
+            f"links {-(-4 * block.linked // len(text))} {element.container == densest}",
             f"prose {int(4 * prose[element.container] / (most or 1))}",
             f"densest {densest in _containers(block)}",
+            f"titled {not titled.isdisjoint(_containers(block))} {bool(titled)}",
             f"distance {distance} {element.block_tag in ('h1', 'h2')}",
         ]
         yield [
             "bias",
             context,
-            f"in {context}",
             f"block {element.block_tag}",
             f"sentence {text[-1] in '.!?。'}",
             f"copyright {'©' in text}",
             *(f"under {tag}" for tag in sorted(element.tags)),
-            *(f"part {part}" for part in others),
+            *(f"part {part}" for part in parts),
             *(f"{context} {name}" for name in shape),
         ]
 
 
+def _wrappers(page: Sequence[Block]) -> frozenset[str]:
+    """The parts that hold all of a page with a headline, as a form around everything does."""
+    if not any(block.element.block_tag == "h1" for block in page):
+        return frozenset()
+    return frozenset.intersection(*(block.element.parts for block in page)) - {"header"}
+
+
+def _prose_by_container(blocks: Sequence[Block], titled: set[int]) -> Counter:
+    """Characters outside links. Nested ones count less, and those under a headline more."""
+    prose = Counter()
+    for block in blocks:
+        for container, weight in zip(_containers(block), (1, 0.55)):
+            prose[container] += weight * (len(block.text) - block.linked)
+    for container in titled:
+        prose[container] *= 4
+    return prose
+
+
 def _containers(block: Block) -> tuple[int, int]:
     return block.element.container, block.element.outer_container

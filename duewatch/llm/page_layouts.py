@@ -10,6 +10,7 @@ from random import Random
 from duewatch.llm.html_blocks import PART_NAMES
 
 _FILLER = "lorem ipsum dolor sit amet consectetur adipiscing elit sed do eiusmod tempor ut".split()
+_BOXES = ("<div>{}</div>", "<section>{}</section>", "<table><tr><td>{}</td></tr></table>")
 _LANDMARKS = {
     "article": "article",
     "main": "main",
@@ -32,42 +33,48 @@ class _Page:
         self.main_blocks: list[str] = []
         self._random = random
         self._naming = random.choices(["tags", "classes", "none"], [4, 4, 2])[0]
+        self._box = random.choices(_BOXES, [8, 1, 2])[0]
         self._texts = 0
-        self._in_article = False
+        self._in_content = False
 
     def html(self) -> str:
         before = self._some(self._notice, self._header, self._menu, self._advert, self._sidebar)
-        after = self._some(self._comments, self._sidebar, self._advert, self._form)
-        self._in_article = True
+        self._in_content = True
         middle = self._article()
-        self._in_article = False
-        if self._chance(0.4):
-            middle, after = self._part("main", middle + after), self._some(self._sidebar)
-        body = before + middle + after + self._some(self._footer, self._notice)
+        self._in_content = is_wrapped = self._chance(0.4)
+        middle += self._some(self._comments, self._sidebar, self._advert, self._form)
+        if is_wrapped:
+            middle = self._part("main", middle)
+        self._in_content = False
+        body = before + middle + self._some(self._sidebar, self._footer, self._notice)
         return f"<html><body>{f'<div>{body}</div>' if self._chance(0.3) else body}</body></html>"
 
     def _article(self) -> str:
+        level = self._random.choice([None, 1, 1, 1, 1, 1, 2])
+        title = f"<h{level}>{self._content(1, 12)}</h{level}>" if level else ""
+        if level == 1 and self._chance(0.2):
+            title = self._part("header", title)
         paragraph = self._random.choice(["p"] * 7 + ["div"])
         longest = self._random.choice([8, 40, 80, 200] if self._naming != "none" else [80, 200])
-        pieces = []
+        body = ""
         for _ in range(self._random.choice([1, 1, 2, 3, 5, 8, 12])):
-            pieces.append(f"<{paragraph}>{self._content(1, longest)}</{paragraph}>")
+            body += f"<{paragraph}>{self._content(1, longest)}</{paragraph}>"
             if self._chance(0.25):
-                pieces.append(self._article_detail())
-            if self._naming != "none" and self._chance(0.15):
-                inserts = [self._advert, self._sidebar, self._form, self._notice, self._menu]
-                pieces.append(self._random.choice(inserts)())
-        body = "".join(pieces)
+                body += self._article_detail()
+            if self._chance(0.15):
+                body += self._insert()
         if self._chance(0.3):
-            body = "<{0}>{1}</{0}>".format(self._random.choice(["div", "section"]), body)
-        if self._chance(0.85):
-            level = self._random.choice([1, 1, 1, 2])
-            title = f"<h{level}>{self._content(1, 12)}</h{level}>"
-            is_wrapped = level == 1 and self._chance(0.2)
-            body = (self._part("header", title) if is_wrapped else title) + body
+            body = self._box.format(body)
         if self._naming != "none" and self._chance(0.3):
             body += self._some(self._footer, self._comments)
-        return self._part(self._random.choice(["article", "article", "main"]), body)
+        return self._part(self._random.choice(["article", "article", "main"]), title + body)
+
+    def _insert(self) -> str:
+        if self._naming == "none" or self._chance(0.15):
+            teaser = f"<a>{self._text(2, 12)}</a>"
+            return self._box.format(self._links(1, 6) if self._chance(0.5) else teaser)
+        inserts = [self._advert, self._sidebar, self._form, self._notice, self._menu]
+        return self._random.choice(inserts)()
 
     def _article_detail(self) -> str:
         outer, inner, count, longest = self._random.choice(
@@ -115,14 +122,16 @@ class _Page:
         return f"<form>{self._paragraphs(1, 25) * self._chance(0.5)}{fields}</form>"
 
     def _comments(self) -> str:
-        comments, is_signed = "", self._naming == "none" or self._chance(0.5)
-        tag = self._random.choice(["div", "div", "li", "article"][: 3 + (self._naming == "tags")])
+        comments, is_signed = "", self._chance(0.6)
+        tag = self._random.choice(["div", "div", "li", "article"][: 3 + self._is_named_content()])
         for _ in range(self._random.randint(1, 4)):
             author = f"<div><a>{self._text(1, 2)}</a></div>" * is_signed
-            longest = 30 if self._naming == "none" else 120
-            comments += f"<{tag}>{author}{self._paragraphs(1, longest)}</{tag}>"
+            comments += f"<{tag}>{author}{self._paragraphs(1, 70)}</{tag}>"
         return self._part("comments", f"<h2>{self._text(1, 2)}</h2>" * self._chance(0.5) + comments)
 
+    def _is_named_content(self) -> bool:
+        return self._in_content and self._naming != "none"
+
     def _links(self, fewest: int, most: int) -> str:
         links = [f"<a>{self._text(fewest, most)}</a>" for _ in range(self._random.randint(2, 5))]
         if self._chance(0.3):
@@ -138,10 +147,9 @@ class _Page:
     def _part(self, part: str, inside: str) -> str:
         if self._naming == "tags" and part in _LANDMARKS:
             return f"<{_LANDMARKS[part]}>{inside}</{_LANDMARKS[part]}>"
-        # Around a marked article, some parts have names that no list knows.
-        is_unknown = part not in ("article", "main") and not self._in_article and self._chance(0.25)
-        if self._naming == "none" or is_unknown:
-            return f"<div>{inside}</div>"
+        # Around marked content, some parts have names that no list knows.
+        if self._naming == "none" or (not self._in_content and self._chance(0.25)):
+            return self._box.format(inside)
         return f'<div class="{PART_NAMES[part].split()[0]}">{inside}</div>'
 
     def _content(self, fewest: int, most: int) -> str:
