@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame
 
 from duewatch.llm.arrays import list_array, offsets_of, pack, unpack
@@ -24,6 +25,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _MEMO_ENTRIES = 200_000
 _LONGEST_MEMO_KEY = 64
+_LONG_TEXT_BYTES = 2**16
 
 
 def encode(docs: DataFrame, tokens: Sequence[bytes], pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -39,10 +41,24 @@ def encode(docs: DataFrame, tokens: Sequence[bytes], pattern: str = SPLIT_PATTER
 def count_tokens(
     docs: DataFrame, tokens: Sequence[bytes], pattern: str = SPLIT_PATTERN
 ) -> DataFrame:
-    """Like `encode`, but add only the number of ids, as `n_tokens`."""
-    encoder = Encoder(tokens, pattern)
-    count = batch_function(lambda texts: encoder.encode_all(texts).value_lengths(), "int")
-    return for_python(docs).withColumn("n_tokens", count(text_of()).cast("long"))
+    """Like `encode`, but add only the number of ids, as `n_tokens`.
+
+    tiktoken counts about twice as fast. It takes more than linear time on very long pieces and
+    gives up on some, so texts that could hold one go to the linear encoder. Both agree.
+    """
+    linear = Encoder(tokens, pattern)
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    compiled = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def count(texts: pa.Array) -> pa.Array:
+        is_long = pc.greater(pc.binary_length(texts), _LONG_TEXT_BYTES)
+        usual, long = pc.if_else(is_long, "", texts), pc.if_else(is_long, texts, "")
+        counts = pa.array([len(compiled.encode_ordinary(text)) for text in usual.to_pylist()])
+        if is_long.true_count:
+            return pc.add(counts, linear.encode_all(long).value_lengths())
+        return counts
+
+    return for_python(docs).withColumn("n_tokens", batch_function(count, "long")(text_of()))
 
 
 def decode(encoded: DataFrame, tokens: Sequence[bytes]) -> DataFrame:

@@ -59,6 +59,28 @@ def bucket_batches(
     )
 
 
+def fill_batches(plan: DataFrame, encoded: DataFrame, pad_id: int) -> DataFrame:
+    """The batches of a `bucket_batches` plan, filled with the `token_ids` of the `encoded` texts.
+
+    Each gives one row: its `batch_id`, its padded `input_ids` by slot, and their own `lengths`.
+    Documents are found by `doc_id`, so one with a null id is left out and one id must stand for
+    one text.
+    """
+    own = F.slice("token_ids", F.col("token_start") + 1, F.col("n_tokens"))
+    padding = F.array_repeat(F.lit(pad_id), F.expr("int(padded_length - n_tokens)"))
+    sequence = F.struct("slot", "n_tokens", F.concat(own, padding).alias("ids"))
+    texts = encoded.select("doc_id", "token_ids").dropDuplicates(["doc_id"])
+    # The token budget bounds what is collected for a batch.
+    return (
+        plan.where(F.isnotnull("batch_id"))
+        .join(texts, "doc_id")
+        .groupBy("batch_id")
+        .agg(F.sort_array(F.collect_list(sequence)).alias("rows"))
+        .select("batch_id", "rows.ids", "rows.n_tokens")
+        .toDF("batch_id", "input_ids", "lengths")
+    )
+
+
 def optimal_limits(histogram: Mapping[int, int], buckets: int) -> list[int]:
     """The longest length of each of at most `buckets` buckets, so that padding is least.
 

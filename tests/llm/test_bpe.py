@@ -43,6 +43,7 @@ def test_every_token_is_found_between_its_neighbours_in_rank(name):
 
 def test_odd_rows_come_back_as_they_were(spark, tokens):
     rows = [*enumerate(ODD_TEXTS), *[(None, "<|endoftext|> isn't special")] * 2]
+    rows.append((-1, "a long text " * 9000))
     docs = with_namesakes(documents(spark, rows), "token_ids", "decoded")
     coded = bpe.decode(bpe.encode(docs, tokens), tokens).collect()
     assert [(row.doc_id, row.text) for row in coded] == rows

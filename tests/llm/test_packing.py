@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from duewatch.llm.packing import bucket_batches, optimal_limits
+from duewatch.llm.packing import bucket_batches, fill_batches, optimal_limits
 from tests.llm.corpora import with_namesakes
 
 
@@ -53,6 +53,14 @@ def test_every_token_gets_one_place_in_a_batch_within_the_budget(spark, strained
     assert sorted((row.bucket, row.batch_id, row.slot) for row in placed) == expected
 
 
+def test_filled_batches_hold_all_ids_and_their_padding(spark):
+    rows = [(1, [1, 2, 3, 4, 5, 6, 7], 7), (2, [8], 1), (3, [], 0)]
+    encoded = spark.createDataFrame(rows, "doc_id long, token_ids array<int>, n_tokens long")
+    short, long = sorted(fill_batches(bucket_batches(encoded, 5, 2, 9), encoded, -1).collect())
+    assert sorted(zip(short.input_ids, short.lengths)) == [([6, 7], 2), ([8, -1], 1)]
+    assert long == (1, [[1, 2, 3, 4, 5]], [5])
+
+
 def test_a_batch_must_hold_the_longest_sequence(spark):
     with pytest.raises(ValueError, match="longest sequence"):
         bucket_batches(spark.range(1), max_length=100, token_budget=99)
