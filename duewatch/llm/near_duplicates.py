@@ -47,12 +47,18 @@ _TEXT_COST = 100
 class MinHash:
     """What counts as a near duplicate, and how it is searched for.
 
-    With the defaults, a pair right at the threshold shares no bucket once in 2,800 times, and a
-    pair of similarity 0.9 once in 57 million. The two sizes set the memory of a task only.
+    A shingle that `df` of `N` documents hold weighs `tf * (1 + ln((N + s) / (df + s)))`, where `s`
+    is `1 + smoothing * N`. The weight thus falls only for shingles as common as boilerplate.
+    Unsmoothed, the words that copies share would count less than their edits, and the more so
+    the more copies there are.
+
+    With the default bands, a pair right at the threshold shares no bucket once in 2,800 times, and
+    a pair of similarity 0.9 once in 57 million. The two sizes set the memory of a task only.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
+    smoothing: float = 0.01
     bands: int = 20
     samples_per_band: int = 5
     block_bytes: int = BLOCK_BYTES
@@ -63,9 +69,9 @@ def near_duplicate_classes(docs: DataFrame, settings: MinHash = MinHash()) -> Da
     """`doc_id`, `class_id` and `class_size` for every row of `docs`.
 
     A class is a connected group of similar texts, named by its smallest `doc_id`. Shingles are
-    runs of words, compared without case, and weigh `tf * (1 + ln((1 + N) / (1 + df)))`. A text too
-    short for a shingle is one shingle, so null and empty texts form one class. Repeated rows are
-    copies like any other. A null id names a class only if it has no other.
+    runs of words, compared without case. A text too short for a shingle is one shingle, so null
+    and empty texts form one class. Repeated rows are copies like any other. A null id names a
+    class only if it has no other, and further columns are ignored.
     """
     return _classes(docs, settings).select(
         "row.doc_id", F.col("keeper.doc_id").alias("class_id"), "class_size"
@@ -91,7 +97,7 @@ def _classes(docs: DataFrame, settings: MinHash) -> DataFrame:
     blocks = Blocks(hashed, settings.block_bytes)
     profiles = blocks.with_counts(
         partial(_shingles, settings.shingle_words),
-        partial(_weigh, settings.threshold, blocks.documents),
+        partial(_weigh, settings, blocks.documents),
         _PROFILES,
     )
     with Scratch() as scratch:
@@ -225,14 +231,15 @@ def _shingles(width: int, docs: pa.Table) -> tuple[tuple, np.ndarray]:
 
 
 def _weigh(
-    threshold: float, documents: int, _: int, docs: pa.Table, shingles: tuple, holders: np.ndarray
+    settings: MinHash, documents: int, _: int, docs: pa.Table, shingles: tuple, holders: np.ndarray
 ) -> pa.Table:
     """A profile of each text. Only one that can reach the threshold gets a `node` and shingles."""
     keys, counts, offsets = shingles
-    weights = (counts * (1 + np.log((1 + documents) / (1 + holders)))).astype(np.float32)
+    prior = 1 + settings.smoothing * documents
+    weights = (counts * (1 + np.log((documents + prior) / (holders + prior)))).astype(np.float32)
     total = arrays.row_sums(weights, offsets)
     shared = arrays.row_sums(weights * (holders > 1), offsets)
-    sizes = np.diff(offsets) * (shared / total >= threshold)
+    sizes = np.diff(offsets) * (shared / total >= settings.threshold)
     nodes = [
         xxh3_128_digest(keys[start:end].tobytes() + counts[start:end].tobytes()) if size else None
         for start, end, size in zip(offsets, offsets[1:], sizes)

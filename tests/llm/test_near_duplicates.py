@@ -20,7 +20,8 @@ def weighted_shingles(texts):
         words = (text or "").lower().encode().split()
         counted.append(Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))))
     holders = Counter(shingle for shingles in counted for shingle in shingles)
-    idf = {shingle: 1 + math.log((1 + len(texts)) / (1 + n)) for shingle, n in holders.items()}
+    prior = 1 + len(texts) / 100
+    idf = {key: 1 + math.log((len(texts) + prior) / (n + prior)) for key, n in holders.items()}
     return [Counter({shingle: n * idf[shingle] for shingle, n in own.items()}) for own in counted]
 
 
