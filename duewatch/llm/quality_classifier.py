@@ -1,7 +1,7 @@
 """Scoring the quality of documents with a factorisation machine.
 
-Its features are the hashed words of the whole text, statistics of its structure, and any metadata
-columns. Their pairwise interactions let it learn, say, that capitals mean little in a short text.
+Its features are the hashed words of the whole text, statistics of its structure, and any metadata.
+Their pairwise interactions let it learn, say, that capitals mean little in a short text.
 """
 
 from collections.abc import Sequence
@@ -17,7 +17,7 @@ from duewatch.llm import arrays
 from duewatch.llm.factorisation import FactorisationMachine
 from duewatch.llm.fingerprints import mix
 from duewatch.llm.learning import SPARSE_TYPE, SparseRows, sigmoid
-from duewatch.llm.tasks import batch_function, for_python, quoted, text_of
+from duewatch.llm.tasks import batch_function, for_python, text_of
 from duewatch.llm.words import Words
 
 THRESHOLD = 0.7
@@ -30,7 +30,7 @@ _LEVELS = 8
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A fitted machine, and the names of the metadata columns that it reads beside `text`."""
+    """A fitted machine, and the columns or SQL expressions that it reads as metadata."""
 
     machine: FactorisationMachine
     metadata: Sequence[str]
@@ -80,14 +80,14 @@ def _score(docs: DataFrame, model: QualityModel) -> Column:
     return batch_function(score, "double")(text_of(), _metadata_hashes(docs, model.metadata))
 
 
-def _metadata_hashes(docs: DataFrame, names: Sequence[str]) -> Column:
-    """A hash of each column's name and value. Of a number, only its order of magnitude counts."""
+def _metadata_hashes(docs: DataFrame, expressions: Sequence[str]) -> Column:
+    """A hash of each expression and its value. Of a number, only its order of magnitude counts."""
     hashes = []
-    for field in docs.select(*map(quoted, names)).schema:
-        value = F.col(quoted(field.name))
+    for expression, field in zip(expressions, docs.selectExpr(*expressions).schema):
+        value = F.expr(expression)
         if isinstance(field.dataType, NumericType):
             value = F.rint(F.asinh(value))
-        hashes.append(F.xxhash64(F.lit(field.name), value))
+        hashes.append(F.xxhash64(F.lit(expression), value))
     return F.array(*hashes).cast("array<long>")
 
 

@@ -22,6 +22,8 @@ from duewatch.llm.vocabulary import MULTILINGUAL, read_vocabulary
 
 _NEIGHBOURS = 20
 _QUERY_EVERY = 20
+# Size and number of lines. Language and source are left out, so that no text is judged by origin.
+_QUALITY_METADATA = ("octet_length(nvl(text, ''))", "size(split(nvl(text, ''), '\\n'))")
 
 
 def read_corpus(spark: SparkSession, sf_dir: str, table: str = "documents") -> DataFrame:
@@ -57,7 +59,7 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_model(spark: SparkSession, sf_dir: str) -> QualityModel:
     """The quality model of a corpus. A quarter of the labels is left out, to measure it by."""
     labels = read_corpus(spark, sf_dir, "labels").where(~_in_fold(2, of=4))
-    return train_quality_model(read_corpus(spark, sf_dir), labels, metadata=["n_chars"])
+    return train_quality_model(read_corpus(spark, sf_dir), labels, _QUALITY_METADATA)
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -122,4 +124,5 @@ def _in_fold(fold: int, of: int) -> Column:
 
 
 def _total_length(spans: str) -> Column:
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda sum_, span: sum_ + span.end - span.start)
+    none = F.lit(0).cast("long")
+    return F.aggregate(spans, none, lambda so_far, span: so_far + span["end"] - span["start"])
