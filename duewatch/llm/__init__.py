@@ -1,5 +1,9 @@
 """Preparing text corpora for the training of language models.
 
+The operators take a DataFrame with the columns that they name, usually `doc_id` and `text`. Each
+works on whole texts and on all rows, and gives an empty result for an empty table. What becomes of
+nulls, repeated rows and further columns is stated with each.
+
 Nothing else in the library imports this subpackage, so it can be left out of an installation.
 """
 

@@ -11,6 +11,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from duewatch.llm import arrays
 from duewatch.llm.learning import SPARSE_TYPE, SparseRows, descend
@@ -61,9 +62,11 @@ class ChainModel:
         return cls(fitted[:width], fitted[width:].reshape(2, 2))
 
     @classmethod
-    def fit_examples(cls, pieces: DataFrame, width: int) -> Self:
-        """Fit to a table of bounded size whose only column holds one piece of `Chains.examples`."""
-        column = pieces.toArrow().column(0).combine_chunks()
+    def fit_examples(cls, examples: DataFrame, width: int, max_pieces: int) -> Self:
+        """Fit to at most `max_pieces` pieces of a table whose one column is `Chains.examples`."""
+        pieces = examples.toDF("pieces").select(F.explode_outer("pieces").alias("piece"))
+        chosen = pieces.orderBy(F.isnull("piece"), F.xxhash64("piece")).limit(max_pieces)
+        column = chosen.toArrow()["piece"].combine_chunks().drop_null()
         features, labels = column.flatten().flatten()
         offsets = arrays.offsets_of(column.value_lengths().to_numpy())
         return cls.fit(Chains(SparseRows.from_arrow(features), offsets), labels.to_numpy(), width)

@@ -13,7 +13,6 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from duewatch.llm import arrays
 from duewatch.llm.crf import EXAMPLES_TYPE, ChainModel, Chains
@@ -40,8 +39,8 @@ def train_block_model(labelled: DataFrame, max_examples: int = 2000) -> ChainMod
     pages = labelled.dropna(subset=["html", "main_blocks"])
     pages = pages.select(text_of("html").alias("html"), "main_blocks")
     examples = batch_function(_examples, EXAMPLES_TYPE)("html", "main_blocks")
-    pieces = sample_by_content(pages, "html", max_examples).select(F.explode(examples).alias("run"))
-    return ChainModel.fit_examples(pieces.orderBy(F.xxhash64("run")).limit(max_examples), _SLOTS)
+    sample = sample_by_content(pages, "html", max_examples).select(examples)
+    return ChainModel.fit_examples(sample, _SLOTS, max_examples)
 
 
 def extract_main_text(pages: DataFrame, model: ChainModel, separator: str = " ") -> DataFrame:

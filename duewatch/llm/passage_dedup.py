@@ -22,16 +22,15 @@ from pyspark.sql import functions as F
 from duewatch.llm import arrays
 from duewatch.llm.blocks import BLOCK_BYTES, Blocks, parcels, receiver_of
 from duewatch.llm.fingerprints import Stretches, mix, stretches, window_hashes
-from duewatch.llm.tasks import Scratch
+from duewatch.llm.tasks import store
 from duewatch.llm.words import Words
 from duewatch.operators.joins import lookup
-from duewatch.sources.workspace import materialize
 
 _WINDOWS = {"fingerprint": np.uint64, "doc_id": np.int64, "position": np.int32, "flags": np.uint8}
 _ORIGINS = {"position": np.int32, "flags": np.uint8, "source": np.int32, "start": np.int32}
 _PASSAGE = "source long, start long, n_words long"
 _RESULT = "n_words long, removed array<struct<start: long, end: long>>, kept_text string"
-# Within its block, the window always comes right after the one before it, and that before it.
+# Within its block, neither the window nor the one before it ever occurs without the other.
 _INSEPARABLE = 1
 # A later document of the same block holds the window too.
 _RECURS_IN_BLOCK = 2
@@ -62,11 +61,10 @@ def remove_repeated_passages(
         f"receiver long, {_packed(_WINDOWS)}, block long",
     )
     origins = windows.groupBy("receiver").applyInArrow(_origins, f"block long, {_packed(_ORIGINS)}")
-    wanted = origins.groupBy("block").applyInArrow(
+    joined = origins.groupBy("block").applyInArrow(
         lambda mail: _join_windows(mail, window), f"block long, {_PASSAGE}"
     )
-    with Scratch() as scratch:
-        wanted = materialize(scratch.store(wanted))
+    wanted = store(joined)
     orders = wanted.select(F.col("source").alias("block"), "start", "n_words").distinct()
     passages = blocks.receive(orders, _quote, f"{_PASSAGE}, first_id long, passage string")
     mail = lookup(wanted, passages, ["source", "start", "n_words"], "inner")

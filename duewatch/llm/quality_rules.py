@@ -64,9 +64,8 @@ def train_line_model(docs: DataFrame, max_examples: int = 2000) -> ChainModel:
     With nothing to learn from, it takes every line for content.
     """
     texts = sample_by_content(docs.select(text_of().alias("text")), "text", max_examples)
-    pieces = texts.select(F.explode(batch_function(_examples, EXAMPLES_TYPE)("text")).alias("piece"))
-    chosen = pieces.orderBy(F.xxhash64("piece")).limit(max_examples)
-    return ChainModel.fit_examples(chosen, len(_LINE_FEATURES))
+    examples = texts.select(batch_function(_examples, EXAMPLES_TYPE)("text"))
+    return ChainModel.fit_examples(examples, len(_LINE_FEATURES), max_examples)
 
 
 def judge(docs: DataFrame, model: ChainModel, rules: Rules = Rules()) -> DataFrame:

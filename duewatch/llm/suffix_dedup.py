@@ -77,7 +77,7 @@ def remove_repeated_bytes(
 
 
 def without_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
-    """`docs` with each `text` reduced to the whole characters that `remove_repeated_bytes` keeps."""
+    """`docs` with each `text` cut to the whole characters that `remove_repeated_bytes` keeps."""
     rest = F.struct(*map(quoted, docs.drop("text").columns)).alias("rest")
     cut = remove_repeated_bytes(docs.select("doc_id", "text", rest), length, whole_characters=True)
     text = F.col("kept_bytes").cast("string").alias("text")

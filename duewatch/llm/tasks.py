@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from duewatch.session import session_settings
 from duewatch.sources.folders import Folder
-from duewatch.sources.workspace import new_path
+from duewatch.sources.workspace import materialize, new_path
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -57,11 +57,17 @@ def sample_by_content(rows: DataFrame, column: str, size: int) -> DataFrame:
     return likely.orderBy(draw, *rows.columns).limit(size)
 
 
-class Scratch:
-    """Tables in the cluster's shared folder that are needed only inside a `with` block.
+def store(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, into a table in the shared folder that lasts as long as the session.
 
-    Storing a table cuts its lineage, so the shuffle files that led to it are released at once.
+    This cuts the lineage, so the shuffle files that led to the table are released at once.
     """
+    with session_settings(rows.sparkSession, _FREE_SHUFFLES):
+        return materialize(rows)
+
+
+class Scratch:
+    """Tables like those of `store`, which are removed at the end of a `with` block."""
 
     def __init__(self) -> None:
         self._tables: list[Folder] = []
