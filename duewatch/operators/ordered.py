@@ -73,6 +73,23 @@ class _Sum:
         return F.coalesce(carried, within)
 
 
+@dataclass(frozen=True)
+class _Max:
+    value: Column | str
+
+    def within(self, rows: _Windows) -> Column:
+        return F.max(self.value).over(rows.so_far(True))
+
+    def summary(self, place: Column) -> Column:
+        return F.max(self.value)
+
+    def carried(self, summary: Column, ranges: _Windows) -> Column:
+        return F.max(summary).over(ranges.so_far(False))
+
+    def combine(self, within: Column, carried: Column) -> Column:
+        return F.greatest(within, carried)
+
+
 @dataclass(frozen=True)
 class _Nearest:
     value: Column | str
@@ -98,6 +115,11 @@ def running_total(value: Column | str) -> Measure:
     return _Sum(value, running=True)
 
 
+def running_max(value: Column | str) -> Measure:
+    """The greatest value in the group up to and including the row."""
+    return _Max(value)
+
+
 def row_number() -> Measure:
     """The row's place in its group, from 1."""
     return running_total(F.lit(1))

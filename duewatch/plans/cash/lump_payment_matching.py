@@ -1,12 +1,16 @@
 """Which open invoices and credit notes a payment that quotes none of them was meant to settle.
 
-A proposal always adds up to the payment exactly, from items issued by its value date. Two
-searches make proposals:
+A proposal always adds up to the payment exactly, from items issued by its value date. Among many
+items some combination adds up to nearly any amount by chance, so only the bundles in which firms
+really pay are proposed. A payer goes down the list of open items, by invoice date or by due date,
+and takes
 
-* Every account, whatever its size, is searched for the bundles in which firms pay: one item, all
-  items up to some point, or all items of one day or month.
-* An account with few open items is also searched for every other combination. With many items,
-  some combination adds up to nearly any amount by chance, so a hit would prove nothing.
+* one item, or some of a few neighbouring ones;
+* all items up to some point; or
+* all items of one day or month, perhaps less a disputed one.
+
+Each item gives rise to a fixed number of bundles, so every account is searched in the same way,
+in one join on customer and amount.
 """
 
 from functools import reduce
@@ -15,49 +19,56 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.config import DEFAULTS, Settings
-from duewatch.functions.money import AMOUNT, TOTAL, quotient
+from duewatch.functions.money import AMOUNT, TOTAL
 from duewatch.operators.books import open_items, unapplied_receipts
 from duewatch.operators.joins import lookup
-from duewatch.operators.ordered import row_number, running_total, scan_in_order
+from duewatch.operators.ordered import row_number, running_max, running_total, scan_in_order
 from duewatch.plans.cash.remittance_matching import remittance_matching
 from duewatch.plans.inputs import Inputs
 from duewatch.sources.workspace import materialize
 
-# 16 items have 65,535 combinations, about as many as there are cents in a usual payment.
-_FEW_ITEMS = 16
+# Each account is listed twice: by invoice date, and `by_due_date`.
+_LIST = ["customer_id", "by_due_date"]
+_PROPOSAL = (
+    "struct<items: long, by_due_date: boolean, last: long, skipped: array<long>, method: string, "
+    "first: long>"
+)
 _PLACES_PER_ROW = 10_000
 
 
-def lump_payment_matching(ledger: DataFrame, settlements: DataFrame) -> DataFrame:
+def lump_payment_matching(
+    ledger: DataFrame, settlements: DataFrame, neighbours: int = 5
+) -> DataFrame:
     """One row per payment and proposed item, or one with a null `invoice_id` if nothing fits.
 
-    Equal payments take equal items in turn. Otherwise the proposal with the fewest `items` wins,
-    then the one that ends on the older item; `method` names its kind. `combinations` is the number
-    of all sets of items that fit: 1 means certain, 0 that none exists, and null that the account
-    has too many items to tell. An item is `contested` if it is proposed for several payments, as
-    happens when it was paid twice.
+    Equal payments take equal items in turn. Otherwise each `method`, or kind of bundle, offers the
+    fitting one that was complete first, and that with the fewest `items` wins. `neighbours` is how
+    many items in a row a payer picks freely from. An item is `contested` if it is proposed for
+    several payments, as happens when it was paid twice.
     """
     quoting = remittance_matching(ledger, settlements).where(F.col("status") == "matched")
     payments = materialize(unapplied_receipts(settlements).join(quoting, "settlement_id", "anti"))
-    items = materialize(
-        scan_in_order(
-            open_items(ledger, settlements, payments).drop("due_date", "amount"),
-            ["customer_id"],
-            ["invoice_date", "invoice_id"],
-            place=row_number(),
-            reach=running_total("remainder"),
-        )
+    day = F.when(F.col("by_due_date"), F.col("due_date")).otherwise(F.col("invoice_date"))
+    listed = (
+        open_items(ledger, settlements, payments)
+        .withColumn("by_due_date", F.explode(F.lit([False, True])))
+        .select(*_LIST, day.alias("day"), "invoice_id", "invoice_date", "remainder")
     )
-    claims = materialize(_with_places(_best_proposals(payments, items)))
-    item = ["customer_id", "place"]
-    rivalry = claims.groupBy(*item).agg((F.count("*") > 1).alias("contested"))
-    return lookup(claims, items.join(rivalry, item), item).select(
+    measures = {
+        "place": row_number(),
+        "reach": running_total("remainder"),
+        "complete": running_max("invoice_date"),
+    }
+    items = materialize(scan_in_order(listed, _LIST, ["day", "invoice_id"], **measures))
+    places = materialize(_with_places(_best_proposals(payments, items, neighbours)))
+    claims = materialize(lookup(places, items, [*_LIST, "place"]))
+    rivalry = claims.groupBy("invoice_id").agg((F.count("*") > 1).alias("contested"))
+    return lookup(claims, rivalry, ["invoice_id"]).select(
         "settlement_id",
         "customer_id",
         F.col("amount").alias("payment_amount"),
         "method",
         "items",
-        "combinations",
         "invoice_id",
         F.col("remainder").alias("open_amount"),
         "contested",
@@ -69,21 +80,23 @@ def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Da
     return lump_payment_matching(*Inputs(spark, data_dir, settings).books())
 
 
-def _best_proposals(payments: DataFrame, items: DataFrame) -> DataFrame:
-    """Each payment with the fields of its winning `_proposal`, and its `combinations`."""
-    bundled = lookup(payments, _bundles(items), ["customer_id", "amount"], "inner")
-    searched = (
-        bundled.where(F.col("issued") <= F.col("value_date"))
-        .select("settlement_id", "proposal")
-        .unionByName(_combinations(payments, items), allowMissingColumns=True)
+def _best_proposals(payments: DataFrame, items: DataFrame, neighbours: int) -> DataFrame:
+    """Each payment with the fields of its winning `_proposal`."""
+    sums = ["customer_id", "amount"]
+    # Spark's size estimate doesn't see the bundles, and must not lead it to broadcast them.
+    bundles = _bundles(items, neighbours).hint("merge")
+    offers = materialize(bundles.join(payments.select(sums).distinct(), sums, "left_semi"))
+    smallest = (
+        lookup(payments, offers, sums, "inner")
+        .where(F.col("issued") <= F.col("value_date"))
         .groupBy("settlement_id")
-        .agg(F.min("proposal").alias("smallest"), F.max("combinations").alias("combinations"))
+        .agg(F.min("proposal").alias("smallest"))
     )
     return (
         payments.join(_items_in_turn(payments, items), "settlement_id", "left")
-        .join(searched, "settlement_id", "left")
+        .join(smallest, "settlement_id", "left")
         .withColumn("proposal", F.coalesce("in_turn", "smallest"))
-        .select(*payments.columns, "combinations", "proposal.*")
+        .select(*payments.columns, "proposal.*")
     )
 
 
@@ -93,81 +106,83 @@ def _items_in_turn(payments: DataFrame, items: DataFrame) -> DataFrame:
     def in_turns(rows: DataFrame, *order: str) -> DataFrame:
         return scan_in_order(rows, ["customer_id", "amount"], order, rows, turn=row_number())
 
-    owed = in_turns(items.withColumnRenamed("remainder", "amount"), "place")
-    place = F.col("place")
+    by_issue = items.where(~F.col("by_due_date"))
+    owed = in_turns(by_issue.withColumnRenamed("remainder", "amount"), "place")
     return (
         in_turns(payments, "value_date", "settlement_id")
         .join(owed, ["customer_id", "amount", "turn"])
         .where(F.col("invoice_date") <= F.col("value_date"))
-        .select("settlement_id", _proposal("item", place, place).alias("in_turn"))
+        .select("settlement_id", _proposal("item", "place", "place").alias("in_turn"))
     )
 
 
-def _proposal(method: str, first: Column, last: Column, mask: Column | None = None) -> Column:
-    """The items at the places `first` to `last`, or those of them whose bit is set in `mask`."""
-    items = last - first + 1 if mask is None else F.bit_count(mask)
-    proposal = F.struct(items, last, F.lit(mask), F.lit(method), first)
-    return proposal.cast("struct<items: long, last: long, mask: long, method: string, first: long>")
+def _proposal(method: str, first: str, last: str, skipped: Column | None = None) -> Column:
+    """The items of a list at the places `first` to `last`, less those at the `skipped` places."""
+    skipped = F.array() if skipped is None else skipped
+    items = F.col(last) - F.col(first) + 1 - F.size(skipped)
+    return F.struct(items, "by_due_date", last, skipped, F.lit(method), first).cast(_PROPOSAL)
 
 
-def _bundles(items: DataFrame) -> DataFrame:
-    """For each customer and amount, the usual bundle of that sum that was `issued` first."""
-    place, one = F.col("place"), F.lit(1)
+def _bundles(items: DataFrame, neighbours: int) -> DataFrame:
+    """For each customer, amount and kind of bundle, the `proposal` that was `issued` first."""
+    single, oldest = _proposal("item", "place", "place"), _proposal("oldest_items", "one", "place")
     kinds = [
-        items.select("customer_id", "remainder", "invoice_date", _proposal("item", place, place)),
-        items.select("customer_id", "reach", "invoice_date", _proposal("oldest_items", one, place)),
+        items.select("customer_id", "remainder", "invoice_date", single),
+        items.withColumn("one", F.lit(1)).select("customer_id", "reach", "complete", oldest),
+        _neighbourhoods(items, neighbours),
+        *_periods(items, "same_day", F.col("day")),
+        *_periods(items, "same_month", F.last_day("day")),
     ]
-    periods = {"same_day": F.col("invoice_date"), "same_month": F.last_day("invoice_date")}
-    for method, period in periods.items():
-        whole = items.groupBy("customer_id", period.alias("period")).agg(
-            F.sum("remainder"), F.max("invoice_date"), _proposal(method, F.min(place), F.max(place))
-        )
-        kinds.append(whole.drop("period"))
     return (
         reduce(DataFrame.union, kinds)
         .toDF("customer_id", "amount", "issued", "proposal")
-        .groupBy("customer_id", "amount")
+        .groupBy("customer_id", "amount", "proposal.method")
         .agg(F.min(F.struct("issued", "proposal")).alias("earliest"))
         .select("customer_id", F.col("amount").try_cast(AMOUNT), "earliest.*")
     )
 
 
-def _combinations(payments: DataFrame, items: DataFrame) -> DataFrame:
-    """For payments with few open items: the best of all fitting sets, and how many there are.
-
-    The sums of all subsets of the older half are joined to those of the newer half.
-    """
-    # One item more than allowed shows that a payment has too many.
-    oldest = F.sort_array(F.collect_list(F.struct("place", "invoice_date", "remainder")))
-    accounts = items.where(F.col("place") <= _FEW_ITEMS + 1).groupBy("customer_id").agg(oldest)
-    issued = F.filter("oldest", lambda item: item["invoice_date"] <= F.col("value_date"))
-    searched = materialize(
-        lookup(payments, accounts.toDF("customer_id", "oldest"), ["customer_id"])
-        .select("settlement_id", "amount", F.coalesce(issued["remainder"], F.array()).alias("open"))
-        .where(F.size("open") <= _FEW_ITEMS)
+def _periods(items: DataFrame, method: str, period: Column) -> tuple[DataFrame, DataFrame]:
+    """The bundles of all items of a period, and those of all but one."""
+    items, keys = items.withColumn("period", period), [*_LIST, "period"]
+    whole = items.groupBy(keys).agg(
+        F.sum("remainder").cast(TOTAL).alias("sum"),
+        F.max("invoice_date").alias("issued"),
+        F.min("place").alias("first"),
+        F.max("place").alias("last"),
     )
-    middle = quotient(F.size("open"), 2)
-    older = _subsets(searched, F.lit(0), middle).select("settlement_id", "sum", "mask")
-    newer = _subsets(searched, middle, F.size("open")).select(
-        "settlement_id", (F.col("amount") - F.col("sum")).alias("sum"), F.col("mask").alias("more")
-    )
-    mask = F.col("mask") + F.col("more")
-    proposal = F.when(mask > 0, _proposal("combination", F.lit(1), F.length(F.bin(mask)), mask))
-    # Spark's size estimate doesn't see the subsets, and must not lead it to broadcast them.
+    whole = whole.where(F.col("last") > F.col("first"))
+    less_one = _proposal(f"{method}_less_one", "first", "last", F.array("place"))
     return (
-        older.join(newer.hint("merge"), ["settlement_id", "sum"], "left")
-        .groupBy("settlement_id")
-        .agg(F.min(proposal).alias("proposal"), F.count(mask).alias("combinations"))
+        whole.select("customer_id", "sum", "issued", _proposal(method, "first", "last")),
+        lookup(items, whole, keys, "inner").select(
+            "customer_id", F.col("sum") - F.col("remainder"), "issued", less_one
+        ),
     )
 
 
-def _subsets(payments: DataFrame, start: Column, stop: Column) -> DataFrame:
-    """Add the `mask` and `sum` of every subset of the `open` amounts from `start` before `stop`."""
-    step, end = F.pow(2, start).cast("long"), F.pow(2, stop).cast("long")
-    chosen = F.filter("open", lambda _, index: F.bit_get("mask", index) == 1)
-    summed = F.aggregate(chosen, F.lit(0).cast(TOTAL), lambda so_far, a: (so_far + a).cast(TOTAL))
-    masks = F.explode(F.sequence(F.lit(0), end - step, step))
-    return payments.withColumn("mask", masks).withColumn("sum", summed)
+def _neighbourhoods(items: DataFrame, length: int) -> DataFrame:
+    """The bundles of an item and any others among the `length` items that end with it."""
+    last, nearby = F.col("last"), F.col("nearby")
+    item = F.struct("place", "invoice_date", "remainder")
+    chosen = F.filter(nearby, lambda other: F.bit_get("mask", last - other["place"]) == 1)
+    amounts = F.col("chosen.remainder")
+    return (
+        items.withColumn("last", F.explode(F.sequence("place", F.col("place") + length - 1)))
+        .groupBy(*_LIST, "last")
+        .agg(F.collect_list(item).alias("nearby"))
+        .where((F.array_max("nearby.place") == last) & (F.size(nearby) > 1))
+        .withColumn("mask", F.explode(F.expr("sequence(3, shiftleft(1, size(nearby)), 2)")))
+        .withColumn("chosen", chosen)
+        .withColumn("first", F.array_min("chosen.place"))
+        .withColumn("skipped", F.array_except(F.sequence("first", last), "chosen.place"))
+        .select(
+            "customer_id",
+            F.aggregate(amounts, F.lit(0).cast(TOTAL), lambda so_far, a: (so_far + a).cast(TOTAL)),
+            F.array_max("chosen.invoice_date"),
+            _proposal("neighbours", "first", "last", F.col("skipped")),
+        )
+    )
 
 
 def _with_places(proposed: DataFrame) -> DataFrame:
@@ -177,5 +192,5 @@ def _with_places(proposed: DataFrame) -> DataFrame:
     return (
         proposed.withColumn("start", F.explode_outer(starts))
         .withColumn("place", F.explode_outer(places))
-        .where(F.col("mask").isNull() | (F.bit_get("mask", F.col("place") - 1) == 1))
+        .where(F.col("place").isNull() | ~F.array_contains("skipped", F.col("place")))
     )

@@ -1,7 +1,8 @@
-"""Proposals for lump payments: by hand, against all subsets, and against hidden bank texts."""
+"""Proposals for lump payments: by hand, against all bundles, and against hidden bank texts."""
 
 from collections import defaultdict
-from itertools import combinations
+from datetime import date, timedelta
+from itertools import combinations, groupby
 from random import Random
 
 from pyspark.sql import functions as F
@@ -24,30 +25,64 @@ def proposals(spark, ledger, settlements):
     return lump_payment_matching(*books).collect()
 
 
-def test_usual_bundles_are_found_in_a_large_account(strained):
-    days = sorted([f"2021-{month:02}-{day:02}" for month in (1, 2, 3) for day in (5, 9, 20)] * 4)
-    ledger = [invoice(4_000_000_000 + n, 5, 2**n, issued=day) for n, day in enumerate(days)]
-    meant = {1: [30], 2: range(19), 3: range(12, 24), 4: range(28, 32), 5: [1, 33]}
-    paid = [settlement(k, 5, None, sum(2**n for n in ns), "2021-04-01") for k, ns in meant.items()]
+def all_bundles(items: list[tuple]):
+    """The sets of invoice numbers that may be proposed from these ledger rows."""
+    for dated in (2, 3):
+        listed = sorted(items, key=lambda item: (item[dated], item[0]))
+        numbers = [item[0] for item in listed]
+        for end in range(1, len(numbers) + 1):
+            yield set(numbers[:end])
+            nearby = numbers[max(end - 5, 0) : end]
+            yield from (set(some) for size in range(1, 6) for some in combinations(nearby, size))
+        for length in (len("2021-01"), len("2021-01-01")):
+            for _, period in groupby(listed, lambda item: item[dated][:length]):
+                whole = {item[0] for item in period}
+                yield from (whole - {left_out} for left_out in [None, *whole])
+
+
+def test_each_kind_of_bundle_is_found(strained):
+    days = sorted([f"2021-{month:02}-{day:02}" for month in (1, 2, 3) for day in (5, 20)] * 7)
+    due = dict.fromkeys([3, 17, 33], "2021-06-15")
+    ledger = [
+        invoice(4_000_000_000 + n, 5, 2**n, issued=day, due=due.get(n, day))
+        for n, day in enumerate(days)
+    ]
+    meant = {
+        "item": {30},
+        "neighbours": {12, 14, 16},
+        "oldest_items": set(range(19)),
+        "same_month": set(range(14, 28)),
+        "same_month_less_one": set(range(14, 28)) - {20},
+        "same_day": set(range(28, 35)),
+        "same_day_less_one": set(range(28, 35)) - {31},
+    }
+    wanted = [*meant.values(), set(due), {1, 40}]
+    sums = [sum(2**n for n in numbers) for numbers in wanted]
+    paid = [settlement(number, 5, None, total, "2021-04-01") for number, total in enumerate(sums)]
     paid += [
         paid[0],
-        settlement(6, 5, None, 2**30, day="2021-03-08"),
-        settlement(7, 5, None, 1, text="RE 4000000000"),
-        settlement(8, None, None, 1),
-        settlement(9, 6, None, 1, text="RE 4000000000"),
+        settlement(10, 5, None, 2**30, day="2021-03-04"),
+        settlement(11, 5, None, 1, text="RE 4000000000"),
+        settlement(12, None, None, 1),
+        settlement(13, 6, None, 1, text="RE 4000000000"),
     ]
     rows = proposals(strained, ledger + ledger[:3], paid)
-    assert {(row.settlement_id, row.method, row.combinations) for row in rows} == {
-        (1, "item", None),
-        (2, "oldest_items", None),
-        (3, "same_month", None),
-        (4, "same_day", None),
-        (5, None, None),
-        (6, None, None),
-        (9, None, 0),
-    }
+    methods = dict(enumerate([*meant, "neighbours", None])) | {10: None, 13: None}
+    assert {row.settlement_id: row.method for row in rows} == methods
     found = grouped((row.settlement_id, row.invoice_id % 100) for row in rows if row.invoice_id)
-    assert found == {payment: set(meant[payment]) for payment in (1, 2, 3, 4)}
+    assert found == dict(enumerate(wanted[:-1]))
+
+
+def test_the_size_of_an_account_does_not_change_a_proposal(strained):
+    sizes, amounts = (16, 17, 5000), {9: "10.01", 11: "20.02"}
+    ledger = [
+        invoice(size * 10_000 + n, size, amounts.get(n, 100), date(2021, 1, 1) + timedelta(n // 99))
+        for size in sizes
+        for n in range(size)
+    ]
+    rows = proposals(strained, ledger, [settlement(size, size, None, "30.03") for size in sizes])
+    found = grouped((row.customer_id, (row.method, row.invoice_id % 10_000)) for row in rows)
+    assert found == dict.fromkeys(sizes, {("neighbours", 9), ("neighbours", 11)})
 
 
 def test_equal_payments_take_equal_invoices_in_turn(spark):
@@ -62,28 +97,26 @@ def test_equal_payments_take_equal_invoices_in_turn(spark):
     ]
 
 
-def test_small_accounts_get_the_smallest_of_all_fitting_sets(spark):
+def test_a_payment_gets_a_proposal_exactly_if_some_bundle_fits(spark):
     random = Random(5)
-    ledger, paid, open_amounts = [], [], defaultdict(dict)
+    ledger, paid, remainders = [], [], {}
     for number in range(300):
-        customer, amount = random.randrange(40), random.choice([-7, 0, *range(1, 40)])
+        customer, amount = random.randrange(20), random.choice([-70, 0, *range(1, 900)])
         settled = random.choice([0, 0, 0, 3, amount])
-        ledger.append(invoice(number, customer, amount, issued=f"2021-0{random.randint(1, 3)}-15"))
+        issued, due = (f"2021-0{random.randint(1, 2)}-1{random.randint(0, 2)}" for _ in range(2))
+        ledger.append(invoice(number, customer, amount, issued, due))
         paid.append(settlement(1000 + number, customer, number, settled))
-        if amount != settled and ledger[-1][2] < "2021-03-01":
-            open_amounts[customer][number] = amount - settled
-    lumps = {number: (number % 41, random.randrange(1, 70)) for number in range(120)}
+        remainders[number] = amount - settled
+    lumps = {number: (number % 21, random.randrange(1, 3000)) for number in range(900)}
     paid += [settlement(number, payer, None, amount) for number, (payer, amount) in lumps.items()]
 
-    rows = grouped((row.settlement_id, row) for row in proposals(spark, ledger, paid))
-    assert rows.keys() == lumps.keys()
+    found = grouped((row.settlement_id, row.invoice_id) for row in proposals(spark, ledger, paid))
+    assert found.keys() == lumps.keys()
+    accounts = grouped((item[1], item) for item in ledger if remainders[item[0]])
+    bundles = {payer: list(all_bundles(accounts[payer])) for payer in range(21)}
     for number, (payer, amount) in lumps.items():
-        items = open_amounts[payer]
-        subsets = (set(s) for size in range(len(items) + 1) for s in combinations(items, size))
-        fitting = [subset for subset in subsets if sum(map(items.get, subset)) == amount]
-        smallest = [subset for subset in fitting if len(subset) == len(fitting[0])]
-        assert {row.combinations for row in rows[number]} == {len(fitting)}
-        assert {row.invoice_id for row in rows[number]} in (smallest or [{None}])
+        fitting = [some for some in bundles[payer] if sum(map(remainders.get, some)) == amount]
+        assert found[number] in (fitting or [{None}])
 
 
 def test_payments_with_hidden_bank_texts_find_their_invoices_again(spark, large_sample_dir):
