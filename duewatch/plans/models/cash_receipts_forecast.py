@@ -7,6 +7,7 @@ A segment's recent gap between real and expected receipts is then taken to persi
 Weeks are numbered from the cutoff: week 0 ends on it, and week 1 is the first one forecast.
 """
 
+import json
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,8 +22,6 @@ from duewatch.plans.inputs import Inputs
 from duewatch.sources.workspace import materialize
 
 _RECENT_WEEKS = 8
-# The shares are learned from the invoices of this many weeks, which bounds what is collected.
-_LEARNING_WEEKS = 39
 
 
 def cash_receipts_forecast(
@@ -36,7 +35,7 @@ def cash_receipts_forecast(
     is_recent = week.between(1 - _RECENT_WEEKS, 0)
     coming_weeks = F.explode(F.sequence(F.lit(1), F.lit(weeks)))
     sales = ledger.withColumn("week", _week("invoice_date", cutoff))
-    sales = sales.where((F.col("amount") > 0) & week.between(1 - _LEARNING_WEEKS, 0))
+    sales = sales.where((F.col("amount") > 0) & (week <= 0))
     payments = settlements.withColumn("week", _week("value_date", cutoff))
     payments = payments.where(F.col("kind") == "payment")
 
@@ -46,8 +45,8 @@ def cash_receipts_forecast(
     to_be_billed = billed.where(is_recent).groupBy("segment").agg(rate)
     expected = (
         billed.unionByName(to_be_billed.withColumn("week", coming_weeks))
-        .select("*", F.posexplode(F.lit(shares)).alias("lag", "share"))
-        .select("segment", week + F.col("lag"), (F.col("amount") * F.col("share")).cast(TOTAL))
+        .withColumn("target", F.explode(F.sequence(F.lit(1 - _RECENT_WEEKS), F.lit(weeks))))
+        .select("segment", target, (F.col("amount") * shares[target - week]).cast(TOTAL))
         .toDF("segment", "week", "expected")
     )
 
@@ -87,8 +86,11 @@ def _weekly(feed: DataFrame, key: str, debtors: DataFrame) -> DataFrame:
     return with_segment(by_customer, debtors).groupBy("segment", "week").agg(summed)
 
 
-def _collection_shares(sales: DataFrame, payments: DataFrame, billed: DataFrame) -> list[float]:
-    """For each lag in weeks, what came in that late over the billing that was old enough."""
+def _collection_shares(sales: DataFrame, payments: DataFrame, billed: DataFrame) -> Column:
+    """A map from each lag in weeks to what came in that late, over the billing that was old enough.
+
+    Both collected tables have a row per week, so the calendar bounds them.
+    """
     invoices = once(sales, "invoice_id", F.col("week").alias("billing_week"))
     applied = applied_settlements(payments, "week", "amount")
     matched = lookup(applied, invoices, ["invoice_id"], "inner", keys_like=payments)
@@ -98,6 +100,8 @@ def _collection_shares(sales: DataFrame, payments: DataFrame, billed: DataFrame)
 
     def share(lag: int) -> float:
         old_enough = sum(amount for week, amount in billed_in.items() if week <= -lag)
-        return float(paid_after.get(lag, 0) / old_enough) if old_enough else 0.0
+        return float(paid_after[lag] / old_enough) if old_enough else 0.0
 
-    return [share(lag) for lag in range(_LEARNING_WEEKS)]
+    # Handed over as one text, since a list would take a call into the JVM for each element.
+    entries = json.dumps([{"lag": lag, "share": share(lag)} for lag in paid_after])
+    return F.map_from_entries(F.from_json(F.lit(entries), "array<struct<lag long, share double>>"))

@@ -5,23 +5,22 @@ have made few payments. An invoice is expected to stray from the habit by the me
 deviations that are still possible, given that it is unpaid at the cutoff.
 """
 
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Mapping
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.config import DEFAULTS, Settings
 from duewatch.functions.dates import month_ends
-from duewatch.functions.scaling import clamp
 from duewatch.operators.books import dated_by, delay_histogram, ledger_invoices, with_segment
 from duewatch.operators.joins import lookup
 from duewatch.plans.inputs import Inputs
 from duewatch.sources.workspace import materialize
 
-# Deviations beyond two years are pooled, which bounds the histogram that is collected.
-_REACH = 730
 # The line of trade weighs as much as this many of the customer's own payments.
 _PRIOR_PAYMENTS = 0.5
 
@@ -39,29 +38,28 @@ def payment_delay_model(
     delays = materialize(delay_histogram(ledger, settlements).drop("amount"))
     habits = materialize(_habits(delays, ledger.select("customer_id").distinct(), debtors))
 
-    deviation = clamp(F.col("delay") - F.col("habit"), -_REACH, _REACH)
-    deviations = delays.join(habits, "customer_id").groupBy(deviation).agg(F.sum("count"))
-    # Handed over as one text, since a list would take a call into the JVM for each element.
-    medians = F.split(F.lit(",".join(map(str, medians_from(deviations.collect())))), ",")
-
-    soonest = F.datediff(F.lit(cutoff), "due_date") + 1
-    expected = medians.cast("array<int>")[clamp(soonest - F.col("habit"), -_REACH, _REACH) + _REACH]
-    predicted = F.greatest(F.col("habit") + expected, soonest).cast("double")
-    return lookup(unpaid, habits, ["customer_id"], keys_like=ledger).select(
-        "invoice_id", "customer_id", "due_date", predicted.alias("predicted_delay")
+    soonest = F.datediff(F.lit(cutoff), "due_date") + 1 - F.col("habit")
+    waiting = lookup(unpaid, habits, ["customer_id"], keys_like=ledger)
+    waiting = materialize(waiting.withColumn("soonest", soonest))
+
+    # Both collected tables have a row per number of days, so the calendar bounds them.
+    deviations = delays.join(habits, "customer_id").groupBy(F.col("delay") - F.col("habit"))
+    counts = dict(deviations.agg(F.sum("count")).collect())
+    starts = waiting.select("soonest").distinct().toArrow()["soonest"]
+    medians = pa.table({"soonest": starts, "expected": medians_from(counts, starts.to_numpy())})
+    predicted = (F.col("habit") + F.col("expected")).cast("double").alias("predicted_delay")
+    return lookup(waiting, ledger.sparkSession.createDataFrame(medians), ["soonest"]).select(
+        "invoice_id", "customer_id", "due_date", predicted
     )
 
 
-def medians_from(deviations: Iterable[tuple[int, int]]) -> list[int]:
-    """For each day within reach, the median of the counted deviations from that day on."""
-    counts = np.zeros(2 * _REACH + 1)
-    for deviation, count in deviations:
-        counts[deviation + _REACH] = count
+def medians_from(counts: Mapping[int, int], starts: np.ndarray) -> np.ndarray:
+    """For each start, the median of the counted deviations from there on, or else the start."""
     # One punctual payment is assumed, so that books without any payment predict the habit.
-    counts[_REACH] += 1
-    up_to = counts.cumsum()
-    halfway = (up_to - counts + up_to[-1]) / 2
-    return (np.searchsorted(up_to, halfway) - _REACH).tolist()
+    days, weights = np.array(sorted((Counter(counts) + Counter([0])).items())).T
+    up_to = weights.cumsum()
+    before = np.append(0, up_to)[np.searchsorted(days, starts)]
+    return np.maximum(days[np.searchsorted(up_to, (before + up_to[-1]) / 2)], starts)
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duewatch.functions.debtors import or_unknown
 from duewatch.functions.money import ratio, total
 from duewatch.functions.scaling import clamp, damped
 from duewatch.operators.books import is_receipt, ledger_invoices, posted_by
@@ -19,7 +20,6 @@ from duewatch.operators.metrics import merge_customer_metrics
 RECENT_DAYS = 120
 # Everyone is credited with this many uneventful invoices, so that one mishap brands nobody.
 _CLEAN_INVOICES = 5
-_SEGMENT_SLOTS = 32
 
 
 def customer_records(
@@ -57,18 +57,21 @@ def with_default_probability(
 ) -> DataFrame:
     """Add `default_probability`, from a logistic regression on `features` and the `segment`.
 
-    A null feature counts as 0. If `labels` don't hold both outcomes, everyone gets their smoothed
-    default rate. `customers` is read three times, so store it first.
+    A null feature counts as 0. Each segment with labels has its own coefficient, and any other
+    has none. If `labels` don't hold both outcomes, everyone gets their smoothed default rate.
+    `customers` is read three times, so store it first.
     """
-    # Hashing needs no list of segments, and keeps the model small however many there are.
-    slot = F.pmod(F.xxhash64("segment"), F.lit(_SEGMENT_SLOTS))
-    values = [*features.values(), *(slot == number for number in range(_SEGMENT_SLOTS))]
-    inputs = F.array(*(F.zeroifnull(value.cast("double")) for value in values))
-
     training = customers.join(labels, "customer_id")
-    examples, defaults = training.agg(F.count("*"), F.count_if(F.col("defaulted") == 1)).first()
+    # The lines of trade are a code list, which doesn't grow with the customers.
+    segment = or_unknown(F.col("segment"))
+    examples, defaults, segments = training.agg(
+        F.count("*"), F.count_if(F.col("defaulted") == 1), F.sort_array(F.collect_set(segment))
+    ).first()
     if defaults in (0, examples):
         return customers.withColumn("default_probability", F.lit((defaults + 1) / (examples + 2)))
+    values = F.array(*(F.zeroifnull(value.cast("double")) for value in features.values()))
+    trade = F.transform(F.lit(segments), lambda name: (name == segment).cast("double"))
+    inputs = F.concat(values, trade)
     # The penalty fades as examples come in.
     regression = LogisticRegression(labelCol="defaulted", regParam=10 / examples, tol=1e-4)
     model = regression.fit(training.withColumn("features", array_to_vector(inputs)))

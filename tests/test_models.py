@@ -1,6 +1,6 @@
 """The models are accurate on outcomes they haven't seen, and can't see them."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -16,7 +16,8 @@ from duewatch.plans.models import (
     default_risk_model,
     payment_delay_model,
 )
-from tests.builders import export, invoice, rows_of, settlement, write_warehouse
+from duewatch.plans.models.risk import with_default_probability
+from tests.builders import export, invoice, rows_of, settlement, table, write_warehouse
 from tests.comparison import connect
 
 # Each model with the column that it predicts.
@@ -83,6 +84,35 @@ def test_predicted_delays_beat_any_constant_without_seeing_later_entries(spark,
     assert error < 0.6 * (rows.delay.median() - rows.delay).abs().mean()
 
 
+def test_a_payment_900_days_late_tells_when_an_old_invoice_will_be_paid(spark):
+    due, cutoff = date(2018, 1, 1), date(2021, 3, 31)
+    ledger = [invoice(number, 5, 10, due, due) for number in range(3)]
+    ledger += [invoice(days, 5, 10, due, cutoff - timedelta(days)) for days in (800, 950)]
+    paid = [settlement(n, 5, n, 10, due + timedelta(days)) for n, days in enumerate([0, 0, 900])]
+    books = table(spark, "invoice_ledger", ledger), table(spark, "settlements", paid)
+    predicted = payment_delay_model.payment_delay_model(*books, table(spark, "debtors", []), cutoff)
+    assert rows_of(predicted, "invoice_id", "predicted_delay") == [(800, 900), (950, 951)]
+
+
+def test_a_payment_60_weeks_late_is_expected_again(spark):
+    cutoff = date(2021, 5, 2)
+    ledger = [invoice(age, 5, 700, cutoff - timedelta(weeks=age)) for age in (80, 57)]
+    paid = [settlement(1, 5, 80, 350, cutoff - timedelta(weeks=20))]
+    books = table(spark, "invoice_ledger", ledger), table(spark, "settlements", paid)
+    debtors = table(spark, "debtors", [])
+    forecast = cash_receipts_forecast.cash_receipts_forecast(*books, debtors, cutoff, weeks=4)
+    assert [row[2] for row in rows_of(forecast)] == [0, 0, 350, 0]
+
+
+def test_every_segment_has_its_own_risk(spark):
+    segments = ["public", "health", *(f"trade {number}" for number in range(38))]
+    rows = [(40 * k + n, name, int(n <= k)) for k, name in enumerate(segments) for n in range(40)]
+    known = spark.createDataFrame(rows, "customer_id long, segment string, defaulted int")
+    scored = with_default_probability(known.drop("defaulted"), {}, known.drop("segment"))
+    risks = dict(rows_of(scored, "segment", "default_probability"))
+    assert (np.diff([risks[name] for name in segments]) > 0).all()
+
+
 def test_the_cash_forecast_is_close_to_what_came_in(spark, large_sample_dir):
     rows = cash_receipts_forecast.run(spark, large_sample_dir).toPandas()
     actual = rows.actual_amount.astype(float)
