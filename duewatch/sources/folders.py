@@ -1,9 +1,13 @@
 """The few file operations that the library needs, on any file system that Spark can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+# What Spark leaves beside the files that it writes.
+_BOOKKEEPING = re.compile(r"/(_SUCCESS|\.[^/]*\.crc)$")
+
 
 class Folder:
     """A folder, existing or not, on one of the session's Hadoop file systems."""
@@ -34,6 +38,21 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self.file_system.listStatus(location))
 
+    def files(self, pattern: str = "", recursive: bool = False) -> dict[str, int]:
+        """The full path and size of each file that matches, other than markers and checksums.
+
+        Without a pattern, the folder's own path is one. With `recursive`, the files at any depth
+        in matching folders count too.
+        """
+        found, pending = {}, list(self.file_system.globStatus(self._entry(pattern)) or [])
+        while pending:
+            entry = pending.pop()
+            if entry.isFile():
+                found[entry.getPath().toString()] = entry.getLen()
+            elif recursive:
+                pending.extend(self.file_system.listStatus(entry.getPath()))
+        return {path: found[path] for path in sorted(found) if not _BOOKKEEPING.search(path)}
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self.file_system.open(self._entry(name))
@@ -44,14 +63,27 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file, which appears with its whole content or not at all."""
+        if not self.file_system.rename(self._draft(name, text), self._entry(name)):
+            raise OSError(f"could not create {self.path_of(name)}")
+
+    def update_text(self, name: str, text: str) -> None:
+        """Like `write_text`, for a file that may exist. No reader sees a part of either text."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        draft = self._draft(name, text)
+        hadoop.FileUtil.rename(self.file_system, draft, self._entry(name), options)
+        # On a local disk, this kind of renaming leaves the draft's checksum behind.
+        self.file_system.delete(draft, False)
+
+    def _draft(self, name: str, text: str):
         draft = self._entry(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self.file_system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self.file_system.rename(draft, self._entry(name)):
-            raise OSError(f"could not create {self.path_of(name)}")
+        return draft
 
     def _entry(self, name: str):
         return self.hadoop_path(self.path_of(name))

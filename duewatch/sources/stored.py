@@ -4,6 +4,9 @@ Spark's `overwrite` deletes the old files before the new ones exist. Here each w
 new subfolder `version=N` and counts from the moment its `_published` note is in place. Readers
 ignore unpublished folders, and a restart simply takes the next number. Nothing is ever deleted;
 `obsolete_paths` tells an operator what may go. A table takes one writer at a time.
+
+Other systems need none of this to read the result of a batch job. The file `_manifest` in the
+table's folder lists the files of the present content, one per line, relative to that folder.
 """
 
 import json
@@ -21,6 +24,8 @@ from pyspark.sql.types import StructType
 
 from duewatch.sources.folders import Folder
 
+MANIFEST = "_manifest"
+
 _NOTE = "_published"
 _DELETED = "is_deleted"
 
@@ -84,12 +89,27 @@ class _Table(ABC):
             return newest
         raise FileNotFoundError(f"nothing has been stored in {self._folder.path}")
 
-    def _publish(self, rows: DataFrame, partition_by: Sequence[str] = (), **note: Any) -> None:
-        name = _name(self._versions().stop)
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
+        """Write the files of a new version, and return its number."""
+        number = self._versions().stop
         writer = rows.write.format(self._format).options(**self._options)
-        writer.partitionBy(*partition_by).save(self._folder.path_of(name))
-        note["schema"] = rows.schema.jsonValue()
-        self._folder.write_text(f"{name}/{_NOTE}", json.dumps(note))
+        writer.partitionBy(*partition_by).save(self._folder.path_of(_name(number)))
+        return number
+
+    def _list_in_manifest(self, subfolders: Sequence[str]) -> None:
+        """Comes before `_publish`, so that a run which stops in between is repeated."""
+        paths = (path for name in subfolders for path in self._folder.files(f"{name}/[!_.]*"))
+        root = self._folder.path_of("")
+        self._folder.update_text(MANIFEST, "".join(f"{p.removeprefix(root)}\n" for p in paths))
+
+    def _publish(self, number: int, schema: StructType, **note: Any) -> None:
+        note["schema"] = schema.jsonValue()
+        self._folder.write_text(f"{_name(number)}/{_NOTE}", json.dumps(note))
+
+    def _noted(self, key: str, default: Any) -> Any:
+        """An entry of the newest note."""
+        newest = next(self._published(), None)
+        return newest.note[key] if newest else default
 
     def _load(self, subfolders: Sequence[str]) -> DataFrame:
         """The rows of some subfolders, followed by the column `version`."""
@@ -104,7 +124,9 @@ class SnapshotTable(_Table):
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content."""
-        self._publish(rows)
+        number = self._write(rows)
+        self._list_in_manifest([_name(number)])
+        self._publish(number, rows.schema)
 
     def current_path(self) -> str:
         """The folder with the present files, for systems that read them directly."""
@@ -130,12 +152,14 @@ class KeyedTable(_Table):
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content."""
-        self._publish(rows.withColumn(_DELETED, F.lit(False)), whole=True)
+        rows = rows.withColumn(_DELETED, F.lit(False))
+        self._publish(self._write(rows), rows.schema, whole=True)
 
     def merge(self, changes: DataFrame, delete_where: Column | None = None) -> None:
         """Insert, update or delete one row per key. Merging the same rows again is harmless."""
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        self._publish(changes.withColumn(_DELETED, deleted), whole=False)
+        changes = changes.withColumn(_DELETED, deleted)
+        self._publish(self._write(changes), changes.schema, whole=False)
         if len(self._live()) > self._compact_after:
             self.replace(self.read())
 
@@ -159,42 +183,57 @@ class KeyedTable(_Table):
 
 
 class BatchTable(_Table):
-    """Rows appended by the numbered batches of a stream, each batch exactly once."""
+    """Rows appended by the numbered batches of a stream, each batch exactly once.
+
+    The newest note names all complete versions, as ranges that only a failed write interrupts.
+    """
 
     def append(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
         """Add a batch, unless it was stored before the stream was stopped."""
-        if not self.exists() or self._newest().note["batch_id"] < batch_id:
-            self._publish(rows, partition_by, batch_id=batch_id)
+        if self._noted("batch_id", -1) >= batch_id:
+            return
+        live, number = self._noted("live", []), self._write(rows, partition_by)
+        first = live.pop()[0] if live and live[-1][1] == number else number
+        self._publish(number, rows.schema, batch_id=batch_id, live=[*live, [first, number + 1]])
 
     def read_last_batch(self) -> DataFrame:
         """The rows of the newest batch alone."""
         return self._load([self._newest().name]).drop("version")
 
     def _live(self) -> list[str]:
-        return [version.name for version in self._published()]
+        return [_name(number) for span in self._noted("live", []) for number in range(*span)]
 
 
 class DatedTable(_Table):
-    """A table divided by a date column, whose dates are replaced independently."""
+    """A table divided by a date column, whose dates are replaced or added to independently.
+
+    The newest note names the versions that make up each date.
+    """
 
     def __init__(self, spark: SparkSession, path: str, column: str):
         super().__init__(spark, path)
         self._column = column
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows of any dates. What is stored already isn't written again."""
+        self.replace_dates(rows, [])
+
     def replace_dates(self, rows: DataFrame, days: Sequence[date]) -> None:
-        """Make `rows` the content of `days`. A day without rows is stored as empty."""
-        self._publish(rows, [self._column], days=[day.isoformat() for day in days])
+        """Empty `days`, and add `rows` in the same step. A day without rows is stored as empty."""
+        versions = self._noted("days", {}) | {day.isoformat(): [] for day in days}
+        number = self._write(rows, [self._column])
+        for name in Folder(self._folder.spark, self._folder.path_of(_name(number))).names():
+            if day := name.partition("=")[2]:
+                versions.setdefault(day, []).append(number)
+        self._list_in_manifest(self._subfolders(versions))
+        self._publish(number, rows.schema, days=versions)
 
     def dates(self) -> set[date]:
         """The dates that have been stored, with or without rows."""
-        return {date.fromisoformat(day) for day in self._subfolders()}
+        return {date.fromisoformat(day) for day in self._noted("days", {})}
 
     def _live(self) -> list[str]:
-        return [name for name in self._subfolders().values() if self._folder.has(name)]
+        return self._subfolders(self._noted("days", {}))
 
-    def _subfolders(self) -> dict[str, str]:
-        newest: dict[str, str] = {}
-        for version in self._published():
-            for day in version.note["days"]:
-                newest.setdefault(day, f"{version.name}/{self._column}={day}")
-        return newest
+    def _subfolders(self, versions: dict[str, list[int]]) -> list[str]:
+        return [f"{_name(n)}/{self._column}={day}" for day in versions for n in versions[day]]

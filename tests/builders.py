@@ -90,7 +90,27 @@ def order(number, customer, amount, placed, received=None) -> tuple:
     return number, customer, amount, placed, received or placed
 
 
+def decision(customer, at, blocked=0, due=0.0, share=None, age=0, exhaustion=-10.0) -> tuple:
+    """A row of the report history."""
+    return customer, share, age, exhaustion, -10, due, due, at, blocked
+
+
+def limit_change(number, customer, limit, effective) -> tuple:
+    """A row of the limit changes, received when it took effect."""
+    return number, customer, limit, effective, effective
+
+
+def debtor(customer, parent=None, country=None, segment=None, collector=None) -> tuple:
+    """A row of the customer master."""
+    return customer, f"Firm {customer}", parent, country, segment, collector, None, None
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The result, or some of its columns, as sorted tuples with nulls first."""
     rows = (result.select(*columns) if columns else result).collect()
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
+def listed_files(folder: Path) -> list[str]:
+    """The files of a stored result, found as a system without this library would find them."""
+    return [str(folder / name) for name in (folder / "_manifest").read_text().splitlines()]

@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from duewatch.sources.folders import Folder
 from duewatch.sources.stored import BatchTable, DatedTable, KeyedTable, SnapshotTable
 from duewatch.sources.workspace import materialize, materialize_measured, shared_root
-from tests.builders import rows_of
+from tests.builders import listed_files, rows_of
 
 
 def pairs(spark, *rows):
@@ -34,7 +35,8 @@ def test_files_that_were_never_published_are_neither_read_nor_removed(spark, tmp
         stored.read()
     stored.replace(spark.range(0))
     assert rows_of(stored.read(), "id") == []
-    assert {entry.name for entry in tmp_path.iterdir()} == {"notes.txt", "version=1", "version=2"}
+    names = Folder(spark, str(tmp_path)).names()
+    assert names == ["_manifest", "notes.txt", "version=1", "version=2"]
     spark.range(5).write.parquet(f"{tmp_path}/version=3")
     assert stored.obsolete_paths() == [f"file:{tmp_path}/version=1"]
 
@@ -74,6 +76,24 @@ def test_dates_are_replaced_on_their_own_even_by_nothing(spark, tmp_path):
     assert rows_of(stored.read()) == [(days[0], "old"), (days[1], "new")]
     assert stored.dates() == set(days)
     assert stored.obsolete_paths() == []
+    assert rows_of(spark.read.parquet(*listed_files(tmp_path))) == [("new",), ("old",)]
+
+
+@pytest.mark.parametrize("is_dated", [False, True])
+def test_reading_opens_no_more_notes_as_writes_pile_up(spark, tmp_path, monkeypatch, is_dated):
+    stored = DatedTable(spark, str(tmp_path), "d") if is_dated else BatchTable(spark, str(tmp_path))
+    notes, opened, read_text = [], [], Folder.read_text
+    monkeypatch.setattr(Folder, "read_text", lambda *at: notes.append(at) or read_text(*at))
+    for number in range(5):
+        rows = spark.range(1).withColumn("d", F.lit(date(2021, 1, 1 + number % 3)))
+        stored.append(rows) if is_dated else stored.append(rows, number)
+        if number == 1:
+            # What a write leaves behind that failed before it was published.
+            rows.write.parquet(f"{tmp_path}/version=3")
+        notes.clear()
+        assert stored.read().count() == number + 1
+        opened.append(len(notes))
+    assert opened[-1] == opened[0]
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):

@@ -8,8 +8,8 @@ from duewatch.plans.history.report_backfill import DATE_COLUMN, backfill
 from duewatch.plans.history.report_history_compaction import daily_decisions
 from duewatch.plans.inputs import Inputs
 from duewatch.plans.limits import limit_changes_merge
-from duewatch.sources.stored import DatedTable, SnapshotTable
-from tests.builders import invoice, rows_of, settlement, write_warehouse
+from duewatch.sources.stored import DatedTable
+from tests.builders import invoice, listed_files, rows_of, settlement, write_warehouse
 
 
 def test_merging_the_same_report_again_changes_no_figure(spark, awkward_dir, tmp_path):
@@ -27,8 +27,8 @@ def test_applying_limit_changes_again_changes_nothing(spark, awkward_dir, tmp_pa
 def test_a_rerun_replaces_the_file_of_transitions(spark, sample_dir, awkward_dir, tmp_path):
     block_transitions.run(spark, sample_dir, output=str(tmp_path))
     changes = block_transitions.run(spark, awkward_dir, output=str(tmp_path))
-    current = Path(SnapshotTable(spark, str(tmp_path)).current_path().removeprefix("file:"))
-    header, *lines = next(current.glob("*.csv")).read_text().splitlines()
+    (current,) = listed_files(tmp_path)
+    header, *lines = Path(current).read_text().splitlines()
     assert header == "customer_id;limit_key;transition;previous_import_date;total_due"
     assert len(lines) == changes.count() == block_transitions.run(spark, awkward_dir).count()
 
