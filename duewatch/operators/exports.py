@@ -6,6 +6,7 @@ can never count towards a customer.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -126,12 +127,19 @@ def without_valid_text(parsed: DataFrame) -> DataFrame:
 
 
 def read_invoice_lines(
-    spark: SparkSession, path: str, layout: ExportLayout = ExportLayout(), encoding: str = "utf-8"
+    spark: SparkSession,
+    path: str,
+    layout: ExportLayout = ExportLayout(),
+    encoding: str = "utf-8",
+    without: Sequence[str] = (),
 ) -> DataFrame:
-    """The parsed content lines, valid or bad, of the invoice files at `path`."""
+    """The parsed content lines, valid or bad, of the invoice files at `path`.
+
+    The lines are stored to be numbered. Fields named in `without` are tested, but not kept.
+    """
 
     def parse(lines: DataFrame) -> DataFrame:
-        return without_valid_text(parse_invoice_lines(lines, layout))
+        return without_valid_text(parse_invoice_lines(lines, layout)).drop(*without)
 
     return content_lines(read_lines(spark, path, encoding, parse))
 

@@ -6,21 +6,17 @@ from pyspark.sql import functions as F
 from duewatch.config import ExportLayout
 from duewatch.functions.fields import field_at
 from duewatch.operators import exports
-from duewatch.sources.text_files import read_lines
+from duewatch.sources.text_files import read_lines, scan_lines, without_headers
 
 
 def read_invoice_export(
     spark: SparkSession, path: str, layout: ExportLayout = ExportLayout(), encoding: str = "utf-8"
 ) -> DataFrame:
     """The file name and the layout's five fields of every content line, in files of any width."""
-
-    def pick(lines: DataFrame) -> DataFrame:
-        picked = exports.pick_invoice_fields(lines, layout)
-        return picked.withColumn("line", F.when(exports.is_blank(), F.col("line")))
-
+    picked = exports.pick_invoice_fields(scan_lines(spark, path, encoding), layout)
+    lines = without_headers(picked.withColumn("is_blank", exports.is_blank()).drop("line"))
     texts = [_or_null(F.col(name)).alias(name) for name in exports.TEXT_COLUMNS.values()]
-    lines = exports.content_lines(read_lines(spark, path, encoding, pick))
-    return lines.select("file_name", *texts)
+    return lines.where(~F.col("is_blank")).select("file_name", *texts)
 
 
 def read_credit_limit_export(spark: SparkSession, path: str, encoding: str = "utf-8") -> DataFrame:

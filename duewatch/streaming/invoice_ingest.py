@@ -16,6 +16,7 @@ def start(run: StreamRun, encoding: str = "utf-8") -> list[StreamingQuery]:
     loaded, rejected = invoices(run), quarantine(run)
 
     def store(batch: DataFrame, batch_id: int) -> None:
+        text_files.warn_of_hidden_files(run.spark, folder)
         parsed = exports.parse_invoice_lines(text_files.mark_order(batch), run.settings.layout)
         scan = exports.without_valid_text(parsed)
         offsets = text_files.split_offsets(scan)
@@ -26,6 +27,7 @@ def start(run: StreamRun, encoding: str = "utf-8") -> list[StreamingQuery]:
             rejected.append(exports.bad_lines(lines, "invoices"), batch_id)
 
     folder = run.landing_of("invoice_export")
+    text_files.warn_of_hidden_files(run.spark, folder)
     arriving = text_files.watch_lines(run.spark, folder, encoding, run.files_per_batch)
     return [run.start(arriving.writeStream.foreachBatch(store))]
 

@@ -3,9 +3,11 @@
 import pytest
 
 from duewatch import ExportLayout
+from duewatch.plans.credit.export_intake import take_in
 from duewatch.plans.credit.raw_exports import read_credit_limit_export, read_invoice_export
 from duewatch.plans.limits.load_limits import load_limits
 from duewatch.session import session_settings
+from duewatch.sources.stored import SnapshotTable
 from duewatch.sources.text_files import read_lines
 from tests.builders import rows_of, write_export
 
@@ -19,6 +21,10 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path, spli
     (tmp_path / "plain.csv").write_text("\n".join(files["plain.csv"]) + "\n")
     (tmp_path / "a b+c%41.csv").write_bytes("\r\n".join(files["a b+c%41.csv"]).encode())
     (tmp_path / "empty.csv").touch()
+    for name, hidden in {"plain.csv": "_x.csv", "a b+c%41.csv": ".a b+c%41"}.items():
+        files[hidden] = files[name]
+        (tmp_path / hidden).write_bytes((tmp_path / name).read_bytes())
+    (tmp_path / "_SUCCESS").write_text("no export")
     packing = {
         "spark.sql.files.maxPartitionBytes": split_bytes,
         "spark.sql.files.maxPartitionNum": "6",
@@ -81,3 +87,37 @@ def test_limits_keep_the_order_of_files_and_lines(spark, tmp_path):
         (1, 3, 300, True, "b.csv"),
         (2, 1, 0, True, "a.csv"),
     ]
+
+
+def test_equal_names_in_two_folders_stay_apart_and_the_later_folder_wins(spark, tmp_path):
+    write_export(tmp_path / "a", ["C2;5", "C2;6", "C1;100"], "limits.csv")
+    write_export(tmp_path / "b", ["C1;900"], "limits.csv")
+    loaded = load_limits(spark, f"{tmp_path}/*")
+    assert loaded.bad_lines == 0
+    assert rows_of(loaded.limits.where("customer_id = 1")) == [
+        (1, 1, 100, False, "a/limits.csv"),
+        (1, 2, 900, True, "b/limits.csv"),
+    ]
+
+
+@pytest.mark.parametrize("name", ["x.csv", "_x.csv"])
+def test_a_file_is_read_by_its_name_and_only_a_line_feed_ends_a_line(spark, tmp_path, name):
+    (tmp_path / name).write_bytes(b"\xef\xbb\xbfKopf\r\nA\rB\r\r\n\r\n")
+    lines = rows_of(read_lines(spark, f"{tmp_path}/{name}"), "file_name", "line_no", "line")
+    assert lines == [(name, 1, "Kopf"), (name, 2, "A\rB\r"), (name, 3, "")]
+
+
+def test_the_intake_tells_each_files_encoding_and_lists_empty_ones(strained, tmp_path):
+    late_umlaut = ["plain"] * 5000 + ["Zürich – 5 €"]
+    write_export(tmp_path / "in/_a/b", late_umlaut, encoding="cp1252")
+    write_export(tmp_path / "in/c", late_umlaut, encoding="cp1252")
+    write_export(tmp_path / "in", late_umlaut, ".d", encoding="utf-8-sig")
+    (tmp_path / "in/e").touch()
+    lines = take_in(strained, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert rows_of(lines.where("line_no = 5002"), "line") == [(late_umlaut[-1],)] * 3
+    assert rows_of(SnapshotTable(strained, f"{tmp_path}/out/files").read()) == [
+        (".d", "utf-8", 5002),
+        ("_a/b/export.csv", "windows-1252", 5002),
+        ("c/export.csv", "windows-1252", 5002),
+        ("e", "utf-8", 0),
+    ]
