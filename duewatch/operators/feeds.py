@@ -6,6 +6,9 @@ import numpy as np
 from pyarrow import RecordBatch, Table
 from pyspark.sql import Column, DataFrame
 
+# A task passes its sums on, and starts anew, when it holds more than this many.
+_SUMS_HELD = 30_000
+
 
 def once(feed: DataFrame, key: str, *columns: Column | str) -> DataFrame:
     """One row per `key` with the given columns, from a table or a stream.
@@ -28,13 +31,18 @@ def merge_nearby_copies(stream: DataFrame, key: str) -> DataFrame:
 
 
 def sum_nearby(stream: DataFrame, amount: str) -> DataFrame:
-    """Sum a decimal within each chunk of rows, by all other columns, ahead of a join by key."""
+    """Sum a decimal within each task, by all other columns, ahead of a shuffle by key."""
     keys = [name for name in stream.columns if name != amount]
     widened = stream.select(*keys, stream[amount].cast("decimal(38,4)"))
 
     def summed(chunks: Iterable[RecordBatch]) -> Iterator[RecordBatch]:
+        held = []
         for chunk in chunks:
-            sums = Table.from_batches([chunk]).group_by(keys).aggregate([(amount, "sum")])
-            yield from sums.rename_columns(chunk.schema.names).to_batches()
+            sums = Table.from_batches([*held, chunk]).group_by(keys).aggregate([(amount, "sum")])
+            held = Table.from_arrays(sums.columns, schema=chunk.schema).to_batches()
+            if len(sums) > _SUMS_HELD:
+                yield from held
+                held = []
+        yield from held
 
     return widened.mapInArrow(summed, widened.schema)

@@ -1,9 +1,9 @@
 """Customers who order in quick succession, as when a purchase is split to slip past a credit run.
 
-Spark's session windows would send all orders of a customer to one task, and can't show a session
-that is still open. Here each batch is first summed into spans of time, which are then joined up
-with the bursts that the previous batch left open. A burst that no late order can reach any more
-is written one last time and forgotten.
+Spark's session windows would send all orders of a customer to one task, drop late ones, and hide a
+session that is still open. Here the stream sums orders by customer and short slot of time, and a
+batch stores the slots that it changes. Reading joins neighbouring slots up into bursts, so an order
+counts the same whenever it arrives.
 """
 
 from dataclasses import dataclass
@@ -14,94 +14,64 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from duewatch.functions.money import total
-from duewatch.operators.feeds import merge_nearby_copies
-from duewatch.sources.stored import BatchTable
-from duewatch.streaming.runner import StreamRun, held
+from duewatch.operators.feeds import once
+from duewatch.sources.stored import KeyedTable
+from duewatch.streaming.runner import StreamRun
 
 
 @dataclass(frozen=True)
 class BurstRule:
     """At least `min_orders` orders, each placed within `max_gap` of the one before.
 
-    Orders received more than `max_delay` after they were placed are ignored. The feed comes in
-    order of receipt, give or take `max_disorder`.
+    Orders received more than `max_delay` after they were placed are ignored.
     """
 
     min_orders: int = 3
     max_gap: timedelta = timedelta(minutes=30)
     max_delay: timedelta = timedelta(hours=24)
-    max_disorder: timedelta = timedelta(hours=24)
 
 
-def start(run: StreamRun, rule: BurstRule = BurstRule()) -> list[StreamingQuery]:
-    """Watch `order_requests`, and store with each batch the bursts it closed or left open."""
-    bursts = _bursts(run)
-
-    def store(orders: DataFrame, batch_id: int) -> None:
-        with held(orders) as count:
-            # An empty batch changes nothing, but the first one creates the table.
-            if count or batch_id == 0:
-                bursts.append(_advance(bursts, orders, rule), batch_id)
-
-    return [run.store_batches(_timely_orders(run.feed("order_requests"), rule), "append", store)]
-
-
-def result(run: StreamRun) -> DataFrame:
-    """All bursts so far, including those that may still grow."""
-    closed = _bursts(run).read().where(~F.col("is_open"))
-    growing = _bursts(run).read_last_batch().where("is_open")
-    return closed.union(growing).where("is_burst").drop("is_open", "is_burst")
-
-
-def _bursts(run: StreamRun) -> BatchTable:
-    return BatchTable(run.spark, run.path_of("bursts"))
-
-
-def _timely_orders(orders: DataFrame, rule: BurstRule) -> DataFrame:
+def order_slots(orders: DataFrame, rule: BurstRule = BurstRule()) -> DataFrame:
+    """A table or stream of orders, summed by customer and `slot`, which is surely one burst."""
     is_timely = F.col("received_at") <= F.col("placed_at") + F.lit(rule.max_delay)
-    # A watermark needs an instant. Read as UTC, local times have no gaps and no repeats.
-    arrival = F.concat(F.col("received_at").cast("string"), F.lit("Z")).cast("timestamp")
-    return (
-        merge_nearby_copies(orders.where(is_timely & F.col("customer_id").isNotNull()), "order_id")
-        .withColumn("arrival", arrival)
-        .withWatermark("arrival", _duration(rule.max_disorder))
-        .dropDuplicates(["order_id", "arrival"])
-    )
-
-
-def _advance(stored: BatchTable, orders: DataFrame, rule: BurstRule) -> DataFrame:
-    """The bursts that these orders close, and all runs of orders that stay open."""
-    spans = _spans(orders, rule.max_gap)
-    if stored.exists():
-        spans = spans.union(stored.read_last_batch().where("is_open").select(spans.columns))
-    reach = F.lit(rule.max_disorder + rule.max_delay + rule.max_gap)
-    earliest_reachable = orders.agg(F.max("received_at") - reach).scalar()
+    counted = orders.where(is_timely & F.col("customer_id").isNotNull())
+    slot = F.window("placed_at", f"{rule.max_gap // timedelta(seconds=1)} seconds")["start"]
     return (
-        _join_up(spans, rule.max_gap)
-        .withColumn("is_open", F.col("last_placed_at") >= earliest_reachable)
-        .withColumn("is_burst", F.col("order_count") >= rule.min_orders)
-        .where(F.col("is_open") | F.col("is_burst"))
+        once(counted, "order_id", "customer_id", "placed_at", "amount", slot.alias("slot"))
+        .groupBy("customer_id", "slot")
+        .agg(*_extent("placed_at", "placed_at", F.lit(1), "amount"))
     )
 
 
-def _spans(orders: DataFrame, max_gap: timedelta) -> DataFrame:
-    """Orders summed by customer and slot of time; one slot's orders are surely one burst."""
-    slots = orders.groupBy("customer_id", F.window("placed_at", _duration(max_gap)))
-    return slots.agg(*_extent("placed_at", "placed_at", F.lit(1), "amount")).drop("window")
-
-
-def _join_up(spans: DataFrame, max_gap: timedelta) -> DataFrame:
-    timeline = Window.partitionBy("customer_id").orderBy("first_placed_at")
-    reached = F.max("last_placed_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+def bursts(slots: DataFrame, rule: BurstRule = BurstRule()) -> DataFrame:
+    """The bursts in `order_slots`. The calendar bounds a customer's slots, and so this window."""
+    timeline = Window.partitionBy("customer_id").orderBy("slot")
+    reached = F.lag("last_placed_at").over(timeline) + F.lit(rule.max_gap)
     return (
-        spans.withColumn("follows_pause", F.col("first_placed_at") > reached + F.lit(max_gap))
+        slots.withColumn("follows_pause", F.col("first_placed_at") > reached)
         .withColumn("burst", F.count_if("follows_pause").over(timeline))
         .groupBy("customer_id", "burst")
         .agg(*_extent("first_placed_at", "last_placed_at", "order_count", "total_amount"))
+        .where(F.col("order_count") >= rule.min_orders)
         .drop("burst")
     )
 
 
+def start(run: StreamRun, rule: BurstRule = BurstRule()) -> list[StreamingQuery]:
+    """Watch `order_requests`, and merge the slots that each batch touches into the stored ones."""
+    slots, stored = order_slots(run.feed("order_requests"), rule), _slots(run)
+    return [run.store_batches(slots, "update", lambda changed, _: stored.merge(changed))]
+
+
+def result(run: StreamRun, rule: BurstRule = BurstRule()) -> DataFrame:
+    """All bursts so far, including those that may still grow. `rule` is that given to `start`."""
+    return bursts(_slots(run).read(), rule)
+
+
+def _slots(run: StreamRun) -> KeyedTable:
+    return KeyedTable(run.spark, run.path_of("slots"), ["customer_id", "slot"])
+
+
 def _extent(first: str, last: str, count: Column | str, amount: str) -> list[Column]:
     return [
         F.min(first).alias("first_placed_at"),
@@ -109,7 +79,3 @@ def _extent(first: str, last: str, count: Column | str, amount: str) -> list[Col
         F.sum(count).alias("order_count"),
         total(amount).alias("total_amount"),
     ]
-
-
-def _duration(length: timedelta) -> str:
-    return f"{length // timedelta(seconds=1)} seconds"

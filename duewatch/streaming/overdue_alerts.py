@@ -1,8 +1,7 @@
 """An alert for every invoice that was still unpaid when it had been overdue for too long.
 
-The job is two queries in a row, since Spark can't update an aggregate behind a join of two
-streams. The first matches settlements to invoices, whichever arrives first, and logs the
-movements. The second sums them for each invoice. Neither reads more than a batch has brought.
+Both feeds flow into one aggregation by invoice, so neither has to wait for the other. An invoice's
+entry keeps its settled sums with their value dates, since its deadline may arrive after them.
 """
 
 from pyspark.sql import DataFrame
@@ -10,52 +9,49 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from duewatch.config import Settings
-from duewatch.functions.money import TOTAL, total
+from duewatch.functions.money import TOTAL
 from duewatch.operators.books import applied_settlements
-from duewatch.operators.feeds import once, sum_nearby
+from duewatch.operators.feeds import sum_nearby
 from duewatch.sources.stored import KeyedTable
 from duewatch.streaming.runner import StreamRun
 
-_ALERT = ("invoice_id", "customer_id", "alert_date")
 
+def unpaid_at_deadline(ledger: DataFrame, settlements: DataFrame, settings: Settings) -> DataFrame:
+    """Each invoice whose `alert_date` has come, with its `unpaid_amount` on the eve of that day.
 
-def timely_movements(ledger: DataFrame, settlements: DataFrame, settings: Settings) -> DataFrame:
-    """What was `billed` on invoices whose `alert_date` has come, and `settled` before that date.
-
-    Each settlement counts once. An invoice gives a row whenever it is delivered.
+    Only settlements are deduplicated. A copy of an invoice changes nothing in its entry.
     """
     alert_date = F.date_add("due_date", settings.policy.max_age_days + 1)
     invoices = ledger.where((F.col("amount") > 0) & (alert_date <= settings.today)).select(
         "invoice_id", "customer_id", alert_date.alias("alert_date"), F.col("amount").alias("billed")
     )
     past = settlements.where(F.col("value_date") < settings.today)
-    credits = applied_settlements(past, "value_date", F.col("amount").alias("settled"))
-    credits = sum_nearby(credits.drop("settlement_id"), "settled")
-    # Each side ends in a renaming. Without it, its columns would count as nullable only in batches
-    # that bring nothing for it, and Spark would reject the saved state after a restart.
-    credits = credits.withColumnRenamed("invoice_id", "settles")
-    deadlines = once(invoices, *_ALERT).withColumnRenamed("alert_date", "deadline")
-    in_time = (
-        credits.join(deadlines, F.col("settles") == F.col("invoice_id"))
-        .where(F.col("value_date") < F.col("deadline"))
-        .select("invoice_id", "customer_id", F.col("deadline").alias("alert_date"), "settled")
+    credits = applied_settlements(past, "value_date", "amount").drop("settlement_id")
+    credit = F.struct("value_date", F.col("amount").cast(TOTAL).alias("amount")).alias("credit")
+    credits = sum_nearby(credits, "amount").select("invoice_id", credit)
+
+    known = [F.max(name).alias(name) for name in ("customer_id", "alert_date", "billed")]
+    in_time = F.filter("credits", lambda credit: credit["value_date"] < F.col("alert_date"))
+    billed = F.col("billed").cast(TOTAL)
+    unpaid = F.aggregate(in_time["amount"], billed, lambda owed, paid: (owed - paid).cast(TOTAL))
+    return (
+        invoices.unionByName(credits, allowMissingColumns=True)
+        .groupBy("invoice_id")
+        .agg(*known, F.collect_list("credit").alias("credits"))
+        .where(F.col("billed").isNotNull())
+        .select("invoice_id", "customer_id", "alert_date", unpaid.alias("unpaid_amount"))
     )
-    return invoices.unionByName(in_time, allowMissingColumns=True)
 
 
 def start(run: StreamRun) -> list[StreamingQuery]:
     """Raise, correct and withdraw alerts as invoices and settlements arrive, however late."""
-    movements = timely_movements(run.feed("invoice_ledger"), run.feed("settlements"), run.settings)
-    log, alerts = run.path_of("movements"), _alerts(run)
-    matching = run.start(movements.writeStream.format("parquet").option("path", log), "matching")
+    unpaid = unpaid_at_deadline(run.feed("invoice_ledger"), run.feed("settlements"), run.settings)
+    alerts = _alerts(run)
 
     def store(changed: DataFrame, _batch_id: int) -> None:
         alerts.merge(changed, delete_where=F.col("unpaid_amount") <= 0)
 
-    logged = run.spark.readStream.schema(movements.schema).parquet(log)
-    unpaid_amount = (F.max("billed") - total("settled")).cast(TOTAL).alias("unpaid_amount")
-    unpaid = logged.groupBy(*_ALERT).agg(unpaid_amount)
-    return [matching, run.store_batches(unpaid, "update", store)]
+    return [run.store_batches(unpaid, "update", store)]
 
 
 def result(run: StreamRun) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -31,7 +32,8 @@ class StreamRun:
     The files of each feed land in `<landing>/<table>`, and `inputs` supplies the fixed tables.
     `output` holds both the job's tables and its saved progress, which belong together: starting
     the job on the same folder resumes it. With `catch_up`, the job processes what has arrived
-    and stops; otherwise it keeps running in the background.
+    and stops; otherwise it keeps running in the background, and begins a batch at most once per
+    `interval`. Each batch adds a folder to the job's tables.
     """
 
     inputs: Inputs
@@ -39,6 +41,7 @@ class StreamRun:
     output: str
     catch_up: bool = False
     files_per_batch: int = 1000
+    interval: timedelta = timedelta(minutes=1)
 
     @property
     def spark(self) -> SparkSession:
@@ -66,8 +69,12 @@ class StreamRun:
         self._check_settings()
         writer = writer.option("checkpointLocation", self.path_of(f"progress/{step}"))
         conf = {name: self.spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+        if self.catch_up:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{self.interval.total_seconds():f} seconds")
         with session_settings(self.spark, conf):
-            query = (writer.trigger(availableNow=True) if self.catch_up else writer).start()
+            query = writer.start()
         if self.catch_up:
             query.awaitTermination()
         return query

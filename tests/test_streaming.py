@@ -3,7 +3,7 @@
 import os
 import uuid
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -93,6 +93,16 @@ def test_each_line_of_a_landed_file_is_stored_once(run):
     assert rows_of(quarantined, "file_name", "line_no") == [("a.csv", 2), ("b.csv", 5)]
 
 
+def test_landed_files_stay_apart_and_hidden_ones_are_reported(run, caplog):
+    landing = Path(run.landing, "invoice_export")
+    write_export(landing / "north", [invoice_line(1, 10, name="A\rB")])
+    write_export(landing / "south", [invoice_line(2, 20), invoice_line(3, 30)])
+    write_export(landing, [invoice_line(4, 40)], "_x.csv")
+    files = deliver(invoice_ingest, run)
+    assert [row[:3] for row in files] == [("north/export.csv", 1, 0), ("south/export.csv", 2, 0)]
+    assert "_x.csv is not loaded" in caplog.text
+
+
 def test_a_later_credit_note_lifts_a_block(run):
     lines = export([invoice_line(1, 130), invoice_line(2, 5), "bad", invoice_line(1, -20), "bad"])
     assert [row[-1] for row in deliver(credit_report, run, invoice_export=lines[:4])] == [1, 0]
@@ -151,7 +161,7 @@ def test_a_job_resumes_when_only_one_of_its_feeds_has_news(run, job):
 
 
 def test_a_running_job_picks_up_files_as_they_land(run):
-    queries = overdue_alerts.start(replace(run, catch_up=False))
+    queries = overdue_alerts.start(replace(run, catch_up=False, interval=timedelta(seconds=0.2)))
     try:
         land(run, invoice_ledger=[invoice(1, 5, 100)])
         for query in queries:
@@ -165,13 +175,21 @@ def test_a_running_job_picks_up_files_as_they_land(run):
 def test_a_flood_of_copies_or_of_payments_for_one_invoice_is_thinned_out_before_the_state(run):
     paid = [settlement(number, 5, 1, "0.01") for number in range(2000)]
     land(run, invoice_ledger=[invoice(1, 5, 100)] * 2000, settlements=paid)
-    matching, _ = overdue_alerts.start(run)
-    join, *filters = matching.lastProgress.stateOperators
-    assert join.numRowsUpdated < 10
-    assert [step.customMetrics["numDroppedDuplicateRows"] for step in filters] == [0, 0]
+    (query,) = overdue_alerts.start(run)
+    entries, ids = query.lastProgress.stateOperators
+    assert entries.numRowsUpdated == 1
+    assert entries.customMetrics["rocksdbTotalBytesWritten"] < 1000
+    assert ids.customMetrics["numDroppedDuplicateRows"] == 0
     assert rows_of(overdue_alerts.result(run), "unpaid_amount") == [(80,)]
 
 
+def test_a_crash_neither_loses_nor_doubles_a_settlement(run):
+    deliver(overdue_alerts, run, invoice_ledger=[invoice(1, 5, 100)])
+    crash_after_first_write(overdue_alerts, run, settlements=[settlement(1, 5, 1, 30)])
+    alerts = deliver(overdue_alerts, run, settlements=[settlement(2, 5, 1, 5)])
+    assert alerts == [(1, 5, date(2021, 3, 6), 65)]
+
+
 def test_a_late_payment_corrects_past_windows(run):
     on_time = settlement(1, 5, 1, 100, "2021-03-10")
     deliver(cash_receipts, run, settlements=[on_time, settlement(2, 5, 1, 9, kind="cancel")])
@@ -202,3 +220,14 @@ def test_a_late_order_joins_two_bursts(run):
     assert deliver(order_bursts, run) == joined
     assert deliver(order_bursts, run, order_requests=[order(12, 5, 1, "2021-05-01")]) == joined
     assert deliver(order_bursts, run, order_requests=[order(13, 5, 1, "2021-06-01")]) == joined
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 1000])
+def test_bursts_do_not_depend_on_the_order_or_batching_of_files(run, files_per_batch):
+    march, june = datetime(2021, 3, 1, 8), datetime(2021, 6, 1, 8)
+    for minutes in (40, 0, 20):
+        placed = [start + timedelta(minutes=minutes) for start in (june, march)]
+        orders = [order(minutes + number, 5, 10, at) for number, at in enumerate(placed)]
+        land(run, order_requests=[*orders, order(1, 5, 10, march)])
+    found = deliver(order_bursts, replace(run, files_per_batch=files_per_batch))
+    assert found == [(5, start, start + timedelta(minutes=40), 3, 30) for start in (march, june)]
