@@ -18,18 +18,20 @@ def invoices_on_days(ledger: DataFrame, settlements: DataFrame, days: Sequence[d
     `next_remainder` and `next_written_off` look ahead to the following one of the `days`.
     """
     days = sorted(days)
-    number = F.col("day_number")
+    number, step = F.col("day_number"), F.col("step")
 
     def sum_by(day_number: Column, amount: str) -> Column:
-        still_to_come = F.when(day_number < F.col("step"), F.col(amount))
+        still_to_come = F.when(day_number < step, F.col(amount))
         return F.zeroifnull(f"{amount}_so_far") - F.zeroifnull(still_to_come)
 
     # A step speaks for the days since the previous step, and the last one for all later days too.
-    speaks = (number >= F.col("previous_step")) & ((number < F.col("step")) | F.col("is_last"))
+    first, stop = F.col("previous_step"), F.when(F.col("is_last"), len(days)).otherwise(step)
     return (
         _settlement_steps(ledger, settlements, days)
-        .select("*", F.posexplode(date_array(days)).alias("day_number", "day"))
-        .where(speaks & (F.col("invoice_date") <= F.col("day")))
+        .withColumn("first", F.greatest(first, _first_day_from("invoice_date", days)))
+        .where(F.col("first") < stop)
+        .withColumn("day_number", F.explode(F.sequence("first", stop - 1)))
+        .withColumn("day", date_array(days)[number])
         .select(
             "invoice_id",
             "customer_id",
@@ -61,6 +63,11 @@ def monthly_moves(ledger: DataFrame, settlements: DataFrame, ends: Sequence[date
     )
 
 
+def _first_day_from(column: str, days: list[date]) -> Column:
+    """The number of the first of the days that isn't before a date."""
+    return F.coalesce(*(F.when(F.col(column) <= day, number) for number, day in enumerate(days)))
+
+
 def _settlement_steps(ledger: DataFrame, settlements: DataFrame, days: list[date]) -> DataFrame:
     """Each invoice with what was `settled` and `written_off` at each `step`, and so far.
 
@@ -68,7 +75,7 @@ def _settlement_steps(ledger: DataFrame, settlements: DataFrame, days: list[date
     without settlements has one row with a null step.
     """
     ledger, settlements = dated_by(ledger, settlements, days[-1])
-    step = F.coalesce(*(F.when(F.col("value_date") <= day, n) for n, day in enumerate(days)))
+    step = _first_day_from("value_date", days)
     written_off = F.when(F.col("kind") == "write_off", F.col("amount")).alias("written_off")
     steps = (
         applied_settlements(settlements, step.alias("step"), "amount", written_off)

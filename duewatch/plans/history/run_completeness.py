@@ -1,6 +1,6 @@
 """Which past credit runs stopped halfway or wrote twice, judged by what they left in the table."""
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duewatch.config import DEFAULTS, Settings
@@ -8,45 +8,32 @@ from duewatch.functions.money import ratio
 from duewatch.plans.inputs import Inputs
 
 
-def run_completeness(history: DataFrame, min_coverage: float = 0.75) -> DataFrame:
+def run_completeness(
+    history: DataFrame, min_coverage: float = 0.75, nearby_runs: int = 6
+) -> DataFrame:
     """One row per day with a run.
 
-    `coverage` is the share of the previous such day's customers who have a row again. Only those
-    who paid everything should drop out, so a day below `min_coverage` `looks_stopped`.
-    `repeated_rows` are exact copies left by retried writes; customers `decided_again` have rows
-    of different times.
+    `coverage` is the day's customers over those of the fullest day among it and the `nearby_runs`
+    on either side. The number of customers changes slowly, so a day below `min_coverage`
+    `looks_stopped`. `repeated_rows` are exact copies left by retried writes; customers
+    `decided_again` have rows of different times.
     """
-    run_date, seen_before = F.col("import_date").cast("date"), F.col("seen_before")
-    # Both windows run over days, so the calendar bounds them.
-    returns = (
-        history.groupBy("kdnr", run_date.alias("run_date"))
+    # There is one row per day, so the calendar bounds this window.
+    nearby = Window.orderBy("run_date").rowsBetween(-nearby_runs, nearby_runs)
+    return (
+        history.groupBy("kdnr", F.col("import_date").cast("date").alias("run_date"))
         .agg(F.count("*").alias("rows"), F.count_distinct("import_date").alias("decisions"))
-        .withColumn("seen_before", F.lag("run_date").over(_by_day("kdnr")))
-        .groupBy("run_date", seen_before)
+        .groupBy("run_date")
         .agg(
             F.count("*").alias("customers"),
             F.sum(F.col("rows") - F.col("decisions")).alias("repeated_rows"),
             F.count_if(F.col("decisions") > 1).alias("decided_again"),
         )
-    )
-    counts = ("customers", "repeated_rows", "decided_again")
-    days = returns.groupBy("run_date").agg(
-        *(F.sum(name).alias(name) for name in counts),
-        F.max(F.struct(seen_before, "customers")).alias("latest"),
-    )
-    from_last_run = F.col("latest.seen_before") == F.lag("run_date").over(_by_day())
-    carried_over = F.when(from_last_run, F.col("latest.customers")).otherwise(0)
-    return (
-        days.withColumn("coverage", ratio(carried_over, F.lag("customers").over(_by_day())))
-        .withColumn("looks_stopped", (F.col("coverage") < min_coverage).eqNullSafe(True))
-        .drop("latest")
+        .withColumn("coverage", ratio("customers", F.max("customers").over(nearby)))
+        .withColumn("looks_stopped", F.col("coverage") < min_coverage)
     )
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Judge the runs in `report_history`."""
     return run_completeness(Inputs(spark, data_dir, settings).table("report_history"))
-
-
-def _by_day(*keys: str) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy("run_date")

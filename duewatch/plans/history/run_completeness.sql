@@ -1,15 +1,16 @@
 WITH decided AS (
     SELECT kdnr, import_date::DATE AS run_date, count(*) AS row_count,
-           count(DISTINCT import_date) AS decisions, dense_rank() OVER (ORDER BY run_date) AS run_no
+           count(DISTINCT import_date) AS decisions
     FROM report_history
     GROUP BY kdnr, run_date
+), runs AS (
+    SELECT run_date, count(*) AS customers, sum(row_count - decisions)::BIGINT AS repeated_rows,
+           count(*) FILTER (decisions > 1) AS decided_again,
+           rank() OVER (ORDER BY run_date) AS run_no
+    FROM decided
+    GROUP BY run_date
 )
-SELECT d.run_date, count(*) AS customers, sum(d.row_count - d.decisions)::BIGINT AS repeated_rows,
-       count(*) FILTER (d.decisions > 1) AS decided_again,
-       count(earlier.kdnr) / (SELECT nullif(count(*), 0) FROM decided WHERE run_no = d.run_no - 1)
-           AS coverage,
-       coalesce(4 * count(earlier.kdnr)
-                < 3 * (SELECT count(*) FROM decided WHERE run_no = d.run_no - 1), false)
-           AS looks_stopped
-FROM decided d LEFT JOIN decided earlier ON earlier.kdnr = d.kdnr AND earlier.run_no = d.run_no - 1
-GROUP BY d.run_date, d.run_no
+SELECT r.run_date, r.customers, r.repeated_rows, r.decided_again,
+       r.customers / max(nearby.customers) AS coverage, coverage < 0.75 AS looks_stopped
+FROM runs r JOIN runs nearby ON abs(nearby.run_no - r.run_no) <= 6
+GROUP BY r.run_date, r.customers, r.repeated_rows, r.decided_again

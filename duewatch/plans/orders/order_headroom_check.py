@@ -1,20 +1,20 @@
 """New orders accepted or refused one by one, as they use up each customer's remaining credit.
 
 A refused order uses up nothing, so each decision depends on all earlier ones and no running total
-gives it. A customer with few orders is walked through in one row. The orders of the others are
-settled a stretch at a time by scans that spread over the cluster.
+gives it unless all orders fit. A customer with few orders is walked through in one row. The
+orders of the others are settled a stretch at a time by scans that spread over the cluster.
 """
 
 from functools import reduce
 from itertools import cycle
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duewatch.config import DEFAULTS, Settings
 from duewatch.functions.credit import tolerated_balance
 from duewatch.functions.dates import local_time
-from duewatch.functions.money import TOTAL
+from duewatch.functions.money import TOTAL, total
 from duewatch.operators.feeds import once
 from duewatch.operators.joins import lookup
 from duewatch.operators.limits import current_limits
@@ -43,13 +43,15 @@ def order_headroom_check(
     is_new = (F.col("placed_at") >= local_time(settings.as_of)) & (F.col("amount") > 0)
     delivered = orders.where(is_new & F.col("customer_id").isNotNull())
     new = once(delivered, "order_id", "customer_id", "placed_at", "amount")
-    is_long = F.col("count") > max_walk
+    demand = new.groupBy(_CUSTOMER).agg(F.count("*").alias("count"), total("amount").alias("sum"))
+    is_long, all_fit = F.col("count") > max_walk, _fits(F.col("sum"))
     accounts, measured = materialize_measured(
-        _accounts(new.groupBy("customer_id").count(), invoices, limits, settings),
-        long=F.count_if(is_long),
+        _accounts(demand, invoices, limits, settings), long=F.count_if(is_long)
     )
     queued = lookup(new, accounts, _CUSTOMER, "inner", keys_like=delivered)
-    decided = _walk(queued.where(~is_long))
+    short = queued.where(~is_long)
+    used = F.sum("amount").over(Window.partitionBy(_CUSTOMER).orderBy(_TURN))
+    decided = _result(short.where(all_fit), F.lit(True), used).union(_walk(short.where(~all_fit)))
     if measured["long"]:
         decided = decided.unionByName(_settle_in_stretches(queued.where(is_long)))
     return decided
