@@ -7,7 +7,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from dataclasses import fields
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
@@ -15,8 +15,11 @@ from pyspark.sql import SparkSession
 
 from duewatch.catalog import batch_jobs, streaming_jobs
 from duewatch.config import CreditPolicy, ExportLayout, Settings
+from duewatch.plans.books.ledger_archive import Books
 from duewatch.plans.credit.credit_control import run_credit_control
+from duewatch.plans.credit.export_intake import take_in
 from duewatch.plans.history import report_backfill
+from duewatch.plans.history.report_append import MiscountError
 from duewatch.plans.inputs import Inputs
 from duewatch.session import build_session
 from duewatch.sources.report_tables import JdbcReportTable, ParquetReportTable, ReportTable
@@ -42,7 +45,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("duewatch").setLevel(logging.INFO)
     try:
         args.handler(build_session(args.master), settings, args)
-    except (AnalysisException, FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, MiscountError, ValueError) as error:
         print(f"{parser.prog}: {error}", file=sys.stderr)
         return 1
     return 0
@@ -87,8 +90,20 @@ def _backfill(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     log.info("dates written: %s", ", ".join(map(str, written)) or "none")
 
 
+def _intake(spark: SparkSession, _settings: Settings, args: Namespace) -> None:
+    log.info("lines taken in: %d", take_in(spark, args.deliveries, args.output).count())
+
+
+def _archive(spark: SparkSession, settings: Settings, args: Namespace) -> None:
+    books = Books(spark, args.output)
+    books.start_with(*Inputs(spark, args.data, settings).books())
+    books.close(args.cutoff)
+    books.control_totals().show()
+
+
 def _stream(spark: SparkSession, settings: Settings, args: Namespace) -> None:
-    run = StreamRun(Inputs(spark, args.data, settings), args.landing, args.output, args.catch_up)
+    inputs, interval = Inputs(spark, args.data, settings), timedelta(seconds=args.interval)
+    run = StreamRun(inputs, args.landing, args.output, args.catch_up, interval=interval)
     streaming_jobs()[args.name].start(run)
     if not args.catch_up:
         spark.streams.awaitAnyTermination()
@@ -147,11 +162,21 @@ def _parser() -> ArgumentParser:
     backfill.add_argument("dates", nargs="+", type=date.fromisoformat)
     backfill.add_argument("--recompute", action="store_true", help="replace finished dates too")
 
+    intake = commands.add_parser("intake", parents=[common], help="load delivered export files")
+    intake.set_defaults(handler=_intake)
+    intake.add_argument("deliveries", help="folder with the files, at any depth")
+    intake.add_argument("--output", required=True, help="folder for the lines and the manifest")
+
+    archive = commands.add_parser("archive", parents=[warehouse], help="close a year of the books")
+    archive.set_defaults(handler=_archive)
+    archive.add_argument("cutoff", type=date.fromisoformat)
+
     stream = commands.add_parser("stream", parents=[warehouse], help="start or resume a stream")
     stream.set_defaults(handler=_stream)
     stream.add_argument("name", choices=streaming_jobs(), metavar="name")
     stream.add_argument("--landing", required=True, help="folder with a subfolder for each feed")
     stream.add_argument("--catch-up", action="store_true", help="stop when nothing is left to do")
+    stream.add_argument("--interval", type=float, default=60, help="seconds a batch (default: 60)")
     return parser
 
 

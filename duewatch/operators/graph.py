@@ -32,6 +32,22 @@ def follow_links(links: DataFrame) -> DataFrame:
     return rooted.union(below.union(roots).withColumn("cyclic", F.lit(True)))
 
 
+def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """Each `node` that is among the `starts`, or that `links` lead to from one, however many.
+
+    `links` pairs each node with at most one other. Every pass doubles the length of the links.
+    """
+    links = links.toDF("node", "target")
+    reached, before = materialize_measured(starts.toDF("node").distinct(), count=F.count("*"))
+    while True:
+        further = links.join(reached, "node", "left_semi").select("target")
+        reached, after = materialize_measured(reached.union(further).distinct(), count=F.count("*"))
+        if after == before:
+            return reached
+        doubled = lookup(links, links.toDF("target", "beyond"), ["target"], "inner")
+        links, before = materialize(doubled.select("node", F.col("beyond").alias("target"))), after
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component` for both ends of two-column `edges`; a component is named by a member.
 
