@@ -54,12 +54,12 @@ def hot_keys_in_small_tables():
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -70,3 +70,9 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_warehouse(tmp_path_factory.mktemp("empty"))
+
+
+def _sample(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample {size}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], size))
