@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from duewatch.llm import arrays
 from duewatch.llm.multi_index import Codebooks
 from duewatch.llm.tasks import batch_function, for_python, sample_by_content
+from duewatch.operators.joins import lookup
 from duewatch.sources.workspace import materialize, materialize_measured
 
 _MAX_CENTROIDS = 256
 _ENTRIES_PER_CELL = 16
-_QUERIES_PER_TILE = 512
+_QUERIES_PER_TASK = 500
+_VISITS = "vec_id long, vector array<double>, query long, shard long, cells binary"
 _HITS = "query long, query_id long, vec_id long, cell long, score double"
 
 
@@ -42,7 +44,7 @@ class VectorIndex:
 
 
 def build_index(
-    vectors: DataFrame, sample_size: int = 20_000, shard_rows: int = 16_384
+    vectors: DataFrame, sample_size: int = 20_000, shard_rows: int = 8192
 ) -> VectorIndex:
     """Index every usable row of `vectors` (`vec_id`, `embedding`).
 
@@ -123,19 +125,21 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
 
 
 def _search(index: VectorIndex, queries: DataFrame, k: int, cells: int) -> DataFrame:
-    """Rank in tiles, each with one shard and one slice of the queries, and merge their best."""
+    """Rank in tiles, each with one shard and a slice of its visitors, and merge their best."""
     queries = queries.distinct().withColumn("query", _query_key())
     queries, measured = materialize_measured(queries, count=F.count("*"))
-    slices = max(1, math.ceil(measured["count"] / _QUERIES_PER_TILE))
     plan = partial(_plan_visits, index.codebooks, index.cell_offsets, index.shard_rows, k, cells)
-    visits = queries.repartition(slices, "query").mapInArrow(
-        plan, "vec_id long, vector array<double>, query long, shard long, cells binary"
-    )
-    visits = visits.withColumn("slice", F.pmod("query", F.lit(slices)))
-    every_slice = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slices - 1)))
-    entries = index.entries.withColumn("slice", every_slice)
+    dealt = queries.repartition(measured["count"] // _QUERIES_PER_TASK + 1)
+    visits = materialize(dealt.mapInArrow(plan, _VISITS))
+    # A shard is copied only as often as it has visitors to fill tiles with.
+    slices = F.ceil(F.count("*") / index.shard_rows).alias("slices")
+    demand = materialize(visits.groupBy("shard").agg(slices))
+    visits = lookup(visits, demand, ["shard"]).withColumn("slice", F.pmod("query", "slices"))
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    entries = lookup(index.entries, demand, ["shard"], "inner").withColumn("slice", every_slice)
     dimension = index.codebooks.dimension
-    tiles = visits.groupBy("shard", "slice").cogroup(entries.groupBy("shard", "slice"))
+    visits, entries = (side.drop("slices").groupBy("shard", "slice") for side in (visits, entries))
+    tiles = visits.cogroup(entries)
     hits = tiles.applyInArrow(lambda asked, held: _rerank(asked, held, dimension, k), _HITS)
     nearest_first = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id")
     return hits.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
