@@ -48,7 +48,9 @@ class ChainModel:
     transitions: np.ndarray
 
     @classmethod
-    def fit(cls, chains: Chains, labels: np.ndarray, width: int, penalty: float = 1e-4) -> Self:
+    def fit(
+        cls, chains: Chains, labels: np.ndarray, width: int, penalty: float = 1e-4, steps: int = 60
+    ) -> Self:
         """Maximise the probability of the known labels, less a `penalty` on squared parameters."""
         allowed = np.column_stack([labels != CONTENT, labels != BOILERPLATE])
         known = max(np.count_nonzero(labels != UNLABELLED), 1)
@@ -58,18 +60,19 @@ class ChainModel:
             expected = model.expectations(chains) - model.expectations(chains, allowed)
             return expected / known + penalty * parameters
 
-        fitted = descend(np.zeros(width + 4), gradient, steps=60, rate=0.5)
+        fitted = descend(np.zeros(width + 4), gradient, steps, rate=0.5)
         return cls(fitted[:width], fitted[width:].reshape(2, 2))
 
     @classmethod
-    def fit_examples(cls, examples: DataFrame, width: int, max_pieces: int) -> Self:
+    def fit_examples(cls, examples: DataFrame, width: int, max_pieces: int, **fitting) -> Self:
         """Fit to at most `max_pieces` pieces of a table whose one column is `Chains.examples`."""
         pieces = examples.toDF("pieces").select(F.explode_outer("pieces").alias("piece"))
         chosen = pieces.orderBy(F.isnull("piece"), F.xxhash64("piece")).limit(max_pieces)
         column = chosen.toArrow()["piece"].combine_chunks().drop_null()
         features, labels = column.flatten().flatten()
         offsets = arrays.offsets_of(column.value_lengths().to_numpy())
-        return cls.fit(Chains(SparseRows.from_arrow(features), offsets), labels.to_numpy(), width)
+        chains = Chains(SparseRows.from_arrow(features), offsets)
+        return cls.fit(chains, labels.to_numpy(), width, **fitting)
 
     def expectations(self, chains: Chains, allowed: np.ndarray | bool = True) -> np.ndarray:
         """The expected count of each parameter over the `allowed` labellings, by forward-backward.

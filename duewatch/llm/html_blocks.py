@@ -31,19 +31,20 @@ _ENDED_BY = {
 _TEXTUAL = _HEADINGS | frozenset(
     "blockquote caption dd dl dt figcaption figure li ol p pre table tbody thead tr ul".split()
 )
+_NEAREST_CONTAINERS = 4
 
 # What authors call the parts of a page, in tags, classes, ids and ARIA roles.
 PART_NAMES = {
     "article": "article articlebody entry post story",
     "main": "main content",
-    "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar",
+    "menu": "nav navbar navigation topnav subnav menu menubar breadcrumb breadcrumbs pagination",
     "header": "header masthead topbar banner hdr",
     "footer": "footer foot contentinfo colophon copyright legal ftr",
     "sidebar": "aside sidebar side complementary widget related recommended trending popular rail",
     "notice": "dialog alert cookie cookies consent gdpr notice popup modal disclaimer paywall",
     "advert": "ad ads advert advertisement advertising adsense promo sponsor sponsored",
-    "form": "form button label fieldset search newsletter subscribe signup login share social",
-    "comments": "comment comments reply replies respond responses discussion disqus",
+    "form": "form button label fieldset search newsletter subscribe signup share sharing social",
+    "comments": "comment comments commentlist reply replies respond responses discussion disqus",
 }
 CONTENT_PARTS = frozenset({"article", "main"})
 
@@ -56,14 +57,13 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element with what it inherits: the `tags` above it and the `parts` that it lies in."""
+    """An element with the `tags`, the `parts` and, nearest first, the `containers` it lies in."""
 
     tag: str = "html"
     tags: frozenset[str] = frozenset()
     parts: frozenset[str] = frozenset()
     block_tag: str = "html"
-    container: int = 0
-    outer_container: int = 0
+    containers: tuple[int, ...] = (0,)
     unseen: bool = False
 
 
@@ -154,16 +154,16 @@ class _BlockParser(HTMLParser):
     def _child(self, parent: Element, tag: str, attributes: dict[str, str | None]) -> Element:
         parts = _parts(tag, attributes)
         unseen = parent.unseen or tag in _UNSEEN or _is_hidden(tag, attributes)
-        containers = parent.container, parent.outer_container
+        containers = parent.containers
         if tag in _INLINE:
             parts = parent.parts | (parts - CONTENT_PARTS) if parts and tag != "a" else parent.parts
-            return Element(tag, parent.tags, parts, parent.block_tag, *containers, unseen)
+            return Element(tag, parent.tags, parts, parent.block_tag, containers, unseen)
         self._elements += 1
         if tag not in _TEXTUAL:
-            containers = self._elements, parent.container
+            containers = (self._elements, *containers)[:_NEAREST_CONTAINERS]
         # Whatever holds the page's main element is a mere wrapper, however it is named.
         inherited = frozenset() if "main" in (tag, attributes.get("role")) else parent.parts
-        return Element(tag, parent.tags | {tag}, inherited | parts, tag, *containers, unseen)
+        return Element(tag, parent.tags | {tag}, inherited | parts, tag, containers, unseen)
 
 
 def _parts(tag: str, attributes: dict[str, str | None]) -> set[str]:

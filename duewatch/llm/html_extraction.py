@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -22,9 +23,14 @@ from duewatch.llm.page_layouts import labelled_page
 from duewatch.llm.tasks import batch_function, for_python, sample_by_content, text_of
 
 _SLOTS = 2**16
+# How much prose counts for a container one level further out, and for that of the headline.
+_NESTED = 0.45
+_UNDER_HEADLINE = 4
+# A heading with no more characters under it may be the name of the site.
+_LONGEST_MOTTO = 100
 
 
-def layout_examples(spark: SparkSession, count: int = 800) -> DataFrame:
+def layout_examples(spark: SparkSession, count: int = 1200) -> DataFrame:
     """Labelled pages in common layouts, to train on instead of or beside one's own."""
     html, main_blocks = zip(*map(labelled_page, range(count)))
     return spark.createDataFrame(pa.table({"html": html, "main_blocks": main_blocks}))
@@ -40,7 +46,7 @@ def train_block_model(labelled: DataFrame, max_examples: int = 2000) -> ChainMod
     pages = pages.select(text_of("html").alias("html"), "main_blocks")
     examples = batch_function(_examples, EXAMPLES_TYPE)("html", "main_blocks")
     sample = sample_by_content(pages, "html", max_examples).select(examples)
-    return ChainModel.fit_examples(sample, _SLOTS, max_examples)
+    return ChainModel.fit_examples(sample, _SLOTS, max_examples, penalty=2e-5, steps=100)
 
 
 def extract_main_text(pages: DataFrame, model: ChainModel, separator: str = " ") -> DataFrame:
@@ -79,10 +85,11 @@ def _features(page: Sequence[Block]) -> Iterator[list[str]]:
     """The names of the features of each block of a page."""
     ignored = CONTENT_PARTS | _wrappers(page)
     unnamed = [block for block in page if block.element.parts <= ignored]
-    titled = {block.element.container for block in unnamed if block.element.block_tag == "h1"}
-    prose = _prose_by_container(unnamed, titled)
-    densest, most = max(prose.items(), key=itemgetter(1), default=(None, 0))
-    dense = [at for at, block in enumerate(page) if densest in _containers(block)] or [0]
+    prose = _prose_by_container(unnamed)
+    titled = _titled_container(unnamed, prose)
+    prose[titled] *= _UNDER_HEADLINE
+    densest, most = max(prose.items(), key=itemgetter(1))
+    inside = [at for at, block in enumerate(page) if densest in block.element.containers] or [0]
     # The narrowest marking of content that the page uses for anything but links.
     marked = [block.element.parts for block in unnamed if block.linked < len(block.text)]
     marking = next((part for part in ("article", "main") if part in set().union(*marked)), None)
@@ -93,15 +100,19 @@ def _features(page: Sequence[Block]) -> Iterator[list[str]]:
         place = f"{marking}:{marking in element.parts}"
         is_title = parts == ["header"] and element.block_tag == "h1"
         context = f"title {place}" if is_title else "named" if parts else place
-        distance = max(-3, min(at - dense[0], 0)) + min(3, max(at - dense[-1], 0))
-        shape = [
-            f"length {len(text).bit_length() // 2}",
-            f"links {-(-4 * block.linked // len(text))} {element.container == densest}",
-            f"prose {int(4 * prose[element.container] / (most or 1))}",
-            f"densest {densest in _containers(block)}",
-            f"titled {not titled.isdisjoint(_containers(block))} {bool(titled)}",
-            f"distance {distance} {element.block_tag in ('h1', 'h2')}",
-        ]
+        distance = max(-3, min(at - inside[0], 0)) + min(3, max(at - inside[-1], 0))
+        leads_in = at + 1 < len(page) and marking in page[at + 1].element.parts
+        length, links = len(text).bit_length() // 2, -(-4 * block.linked // len(text))
+        shape = [f"links {links} {_depth_in(densest, block) == 0}", f"{links > 2} length {length}"]
+        # Within marked content, it doesn't matter where a block stands.
+        if marking not in element.parts:
+            shape += [
+                f"prose {int(4 * prose[element.containers[0]] / (most or 1))} {titled is None}",
+                f"densest {_depth_in(densest, block)} {titled is None}",
+                f"titled {_depth_in(titled, block)} {titled is None} {titled == 0}",
+                f"distance {distance} {element.block_tag in ('h1', 'h2')} {titled is None}",
+                f"headline {element.block_tag == 'h1'} {leads_in}",
+            ]
         yield [
             "bias",
             context,
@@ -121,16 +132,26 @@ def _wrappers(page: Sequence[Block]) -> frozenset[str]:
     return frozenset.intersection(*(block.element.parts for block in page)) - {"header"}
 
 
-def _prose_by_container(blocks: Sequence[Block], titled: set[int]) -> Counter:
-    """Characters outside links. Nested ones count less, and those under a headline more."""
+def _prose_by_container(blocks: Sequence[Block]) -> Counter:
+    """Characters outside links and headlines. The deeper they are nested, the less they count."""
     prose = Counter()
     for block in blocks:
-        for container, weight in zip(_containers(block), (1, 0.55)):
-            prose[container] += weight * (len(block.text) - block.linked)
-    for container in titled:
-        prose[container] *= 4
+        if block.element.block_tag != "h1":
+            for depth, container in enumerate(block.element.containers):
+                prose[container] += _NESTED**depth * (len(block.text) - block.linked)
     return prose
 
 
-def _containers(block: Block) -> tuple[int, int]:
-    return block.element.container, block.element.outer_container
+def _titled_container(blocks: Sequence[Block], prose: Counter) -> int | None:
+    """The fullest container that holds a headline together with the text right after it."""
+    shared = [
+        next((own for own in title.element.containers if own in text.element.containers), None)
+        for title, text in pairwise(blocks)
+        if title.element.block_tag == "h1" and 2 * text.linked < len(text.text)
+    ]
+    return max((own for own in shared if prose[own] > _LONGEST_MOTTO), key=prose.get, default=None)
+
+
+def _depth_in(container: int | None, block: Block) -> int | None:
+    around = block.element.containers
+    return around.index(container) if container in around else None

@@ -67,7 +67,10 @@ class _Page:
             body = self._box.format(body)
         if self._naming != "none" and self._chance(0.3):
             body += self._some(self._footer, self._comments)
-        return self._part(self._random.choice(["article", "article", "main"]), title + body)
+        part = self._random.choice(["article", "article", "main"])
+        if title.startswith("<h1>") and self._chance(0.15):
+            return title + self._part(part, body)
+        return self._part(part, title + body)
 
     def _insert(self) -> str:
         if self._naming == "none" or self._chance(0.15):
@@ -126,7 +129,8 @@ class _Page:
         tag = self._random.choice(["div", "div", "li", "article"][: 3 + self._is_named_content()])
         for _ in range(self._random.randint(1, 4)):
             author = f"<div><a>{self._text(1, 2)}</a></div>" * is_signed
-            comments += f"<{tag}>{author}{self._paragraphs(1, 70)}</{tag}>"
+            longest = self._random.choice([20, 20, 50, 150])
+            comments += f"<{tag}>{author}{self._paragraphs(1, longest)}</{tag}>"
         return self._part("comments", f"<h2>{self._text(1, 2)}</h2>" * self._chance(0.5) + comments)
 
     def _is_named_content(self) -> bool:

@@ -19,6 +19,7 @@ BODY = f"<h1>High water</h1><p>{FIRST}<p>Wait.<p>{SECOND}</p>"
 ARTICLE = f"High water {FIRST} Wait. {SECOND}"
 LINKS = '<ul><li><a href="/">Home</a><li><a href="/a">About us</a><li><a href="/b">Shop</a></ul>'
 REMARK = "I drove across it only yesterday, and it looked perfectly sound to me. " * 8
+FRAGMENTS = "< </ > /> <! <![ -- & &# ; a p b li td div head svg = ' x".split()
 
 LAYOUTS = {
     "landmarks": f"""<header><h1>The Daily</h1><nav>{LINKS}</nav></header><main><article>{BODY}
@@ -32,6 +33,10 @@ LAYOUTS = {
         <p>{SECOND}</p><div class="comments"><p>{REMARK}</p></div></article>""",
     "nameless": f"<div>{LINKS}</div><div>{BODY}</div><div>{LINKS}</div><div>&copy; 2021 Us</div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>&copy; 2021 The Daily</table>",
+    "headline apart": f"""<div class="x1">{LINKS}</div><h1>High water</h1><div id="content">
+        {FIRST}<br><br>Wait.<br><br>{SECOND}</div><div class="x2"><p>{REMARK}</div>""",
+    "within a form": f'<form><div class="menu">{LINKS}</div><div class="story">{BODY}</div></form>',
+    "nameless comments": f"<div>{BODY}</div><div><div><p>{REMARK}</div><div><p>No!</div></div>",
     "bare": BODY,
 }
 
@@ -61,7 +66,7 @@ def test_blocks_are_the_visible_runs_of_text(html, blocks):
     assert [block.text for block in leaf_blocks(html)] == blocks
 
 
-@given(st.lists(st.sampled_from("< </ > /> <! <![ -- & &# ; a p b li td div head svg = ' x".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_can_be_parsed(pieces):
     assert all(block.text for block in leaf_blocks("".join(pieces)))
 
