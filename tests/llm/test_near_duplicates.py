@@ -75,7 +75,7 @@ def test_one_whole_row_of_each_class_stays(spark):
     first, second, third, fourth = (prose(Random(seed), 100) for seed in range(4))
     rows = [(7, first), (5, f"{first} more"), (None, first), (2, second), (2, second), (2, third)]
     rows += [(None, fourth), (None, fourth), (8, None), (9, "")]
-    docs = with_namesakes(documents(spark, rows), "node", "row", "keeper", "text_hash", "_text_hash")
+    docs = with_namesakes(documents(spark, rows), "node", "row", "keeper", "text_hash", "_" * 10)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     expected = [(5, f"{first} more"), (2, second), (2, third), (None, fourth), (8, None)]

@@ -37,7 +37,7 @@ def assert_exact(session, rows, window, **sizes):
 def test_odd_rows_lose_exactly_the_words_that_earlier_ones_hold(spark):
     long, twice, unnamed = (prose(Random(length), length) for length in (3000, 60, 70))
     texts = [*patchwork(1, 40, 120), *ODD_TEXTS, *ODD_TEXTS, long, long.replace(" ", "\t\n")]
-    rows = [*enumerate(texts), (-1, twice), (-1, twice), (3, unnamed), (None, unnamed), (None, None)]
+    rows = [*enumerate(texts), *[(-1, twice)] * 2, (3, unnamed), (None, unnamed), (None, None)]
     assert_exact(spark, rows, 50)
 
 

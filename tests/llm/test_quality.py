@@ -90,5 +90,5 @@ def test_the_classifier_learns_from_words_and_metadata_among_odd_rows(spark):
 
 def test_without_labels_every_score_is_one_half(spark):
     docs = documents(spark, [(1, "some text"), (2, None)])
-    model = train_quality_model(docs, docs.select("doc_id", F.lit(None).cast("int").alias("quality")))
+    model = train_quality_model(docs, docs.selectExpr("doc_id", "int(NULL) AS quality"))
     assert [row.score for row in score_quality(docs, model).collect()] == [0.5, 0.5]

@@ -1,4 +1,4 @@
-"""The queries and the pipeline, on a corpus with planted cases and odd rows, and on an empty one."""
+"""The queries and the pipeline, on a corpus with known cases and odd rows, and on an empty one."""
 
 import struct
 import zlib
@@ -103,7 +103,8 @@ def test_tokens_are_reported_by_their_digests(rows_of):
 def test_folds_follow_the_checksum_of_the_id(rows_of):
     checksums = [zlib.crc32(str(doc_id).encode()) for doc_id in range(len(TEXTS))]
     for query, folds, held_out in ((queries.languages, 3, 1), (queries.quality_scores, 4, 2)):
-        assert [row.held_out for row in rows_of(query)] == [n % folds == held_out for n in checksums]
+        expected = [checksum % folds == held_out for checksum in checksums]
+        assert [row.held_out for row in rows_of(query)] == expected
 
 
 def test_a_shared_passage_is_counted_in_words_and_in_bytes(rows_of):

@@ -59,7 +59,7 @@ def test_merging_finds_the_strings_that_several_runs_hold(runs):
 def test_odd_rows_lose_exactly_their_repeated_bytes(spark):
     texts = [*patchwork(1, 40, 80), *ODD_TEXTS]
     twice, unnamed = (prose(Random(seed), 60) for seed in (1, 2))
-    rows = [*enumerate(texts), (-1, twice), (-1, twice), (3, unnamed), (None, unnamed), (None, None)]
+    rows = [*enumerate(texts), *[(-1, twice)] * 2, (3, unnamed), (None, unnamed), (None, None)]
     assert_exact(spark, rows, 200)
 
 
@@ -88,4 +88,5 @@ def test_texts_lose_whole_characters_and_keep_their_other_columns(spark):
     docs = with_namesakes(documents(spark, [(1, "1éabcdä1"), (2, "2ũabcdö2"), (3, None)]), *names)
     cut = without_repeated_bytes(docs, 5)
     assert cut.columns == docs.columns
-    assert sorted(cut.collect()) == [(n + 1, t, *["mine"] * 6) for n, t in enumerate(["11", "22", ""])]
+    expected = [(1, "11"), (2, "22"), (3, "")]
+    assert sorted(cut.collect()) == [(*row, *["mine"] * 6) for row in expected]
