@@ -1,7 +1,8 @@
 """Closing a year: settled invoices move from the live books to an archive, with their settlements.
 
 Entries are added to the archive first and leave the live tables last, and whatever the archive
-holds leaves them. A run can therefore stop at any point and simply be started again.
+holds leaves them. A run can therefore stop at any point and simply be started again. Until then,
+the live settlements may still hold some whose invoices have left.
 """
 
 from datetime import date

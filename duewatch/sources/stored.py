@@ -196,10 +196,6 @@ class BatchTable(_Table):
         first = live.pop()[0] if live and live[-1][1] == number else number
         self._publish(number, rows.schema, batch_id=batch_id, live=[*live, [first, number + 1]])
 
-    def read_last_batch(self) -> DataFrame:
-        """The rows of the newest batch alone."""
-        return self._load([self._newest().name]).drop("version")
-
     def _live(self) -> list[str]:
         return [_name(number) for span in self._noted("live", []) for number in range(*span)]
 

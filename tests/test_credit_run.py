@@ -111,6 +111,13 @@ def test_the_backfill_command_takes_any_date(spark, awkward_dir, tmp_path):
     assert DatedTable(spark, str(tmp_path), "report_date").dates() == {date(2021, 2, 14)}
 
 
+def test_the_intake_and_archive_commands_store_their_tables(spark, folders, empty_dir, tmp_path):
+    assert main(["intake", folders[1], "--output", f"{tmp_path}/out"]) == 0
+    assert SnapshotTable(spark, f"{tmp_path}/out/lines").read().count() == 3
+    assert main(["archive", "2020-12-31", "--data", empty_dir, "--output", f"{tmp_path}/out"]) == 0
+    assert SnapshotTable(spark, f"{tmp_path}/out/live/invoices").exists()
+
+
 def test_the_stream_command_catches_up(spark, empty_dir, tmp_path):
     changes = table(spark, "limit_changes", [(1, 5, 900, "2021-01-01", "2021-01-01")])
     changes.write.parquet(f"{tmp_path}/landing/limit_changes")

@@ -68,6 +68,7 @@ def test_a_scan_equals_the_window_functions(strained, keys):
         ["value", "id"],
         place=ordered.row_number(),
         so_far=ordered.running_total("value"),
+        highest=ordered.running_max("rare"),
         size=ordered.group_size(),
         overall=ordered.group_total("value"),
         before=ordered.previous("rare"),
@@ -82,6 +83,7 @@ def test_a_scan_equals_the_window_functions(strained, keys):
         "*",
         F.row_number().over(line),
         F.sum("value").over(line),
+        F.max("rare").over(line),
         F.count("*").over(group),
         F.sum("value").over(group),
         F.last("rare", ignorenulls=True).over(line.rowsBetween(start, -1)),

@@ -65,7 +65,6 @@ def test_a_repeated_batch_is_stored_once(spark, tmp_path):
     for batch_id, rows in [(0, []), (1, [(1, "a"), (2, "b")]), (1, [(1, "a")]), (2, [(1, "a")])]:
         stored.append(pairs(spark, *rows), batch_id, partition_by=["key"])
     assert rows_of(stored.read()) == [(1, "a"), (1, "a"), (2, "b")]
-    assert rows_of(stored.read_last_batch()) == [(1, "a")]
 
 
 def test_dates_are_replaced_on_their_own_even_by_nothing(spark, tmp_path):
