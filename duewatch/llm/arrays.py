@@ -1,5 +1,9 @@
 """Ragged data inside a task: one flat array of values, and offsets at which its rows begin."""
 
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from itertools import count, islice
+
 import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike, DTypeLike
@@ -97,3 +101,19 @@ def unpack(column: pa.Array | pa.ChunkedArray, dtype: DTypeLike) -> tuple[np.nda
     offsets = np.frombuffer(offsets, np.int64, len(column) + 1, column.offset * 8)
     values = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]].view(dtype)
     return values, (offsets - offsets[0]) // values.itemsize
+
+
+class Numbering:
+    """Numbers strings in the order in which they are first seen, over any number of batches."""
+
+    def __init__(self) -> None:
+        self._numbers: dict[str, int] = defaultdict()
+
+    def number(self, rows: Iterable[Sequence[str]]) -> tuple[np.ndarray, np.ndarray, list[str]]:
+        """The numbers of the strings in all rows, the rows' offsets, and the new strings."""
+        known = len(self._numbers)
+        self._numbers.default_factory = count(known).__next__
+        numbers = [np.fromiter(map(self._numbers.__getitem__, row), int, len(row)) for row in rows]
+        offsets = offsets_of([len(row) for row in numbers])
+        new = list(islice(self._numbers, known, None))
+        return np.concatenate([np.empty(0, int), *numbers]), offsets, new

@@ -1,13 +1,7 @@
-"""Byte-level BPE encoding and decoding, in time linear in the text.
+"""Byte-level BPE encoding and decoding of whole tables, by the ranks of a public vocabulary."""
 
-The encoding of a byte string is its only division into tokens in which every two neighbours,
-merged on their own, would come out as those same two. So no merges are replayed: the encoder
-takes the longest token that fits the one before, and backtracks where none does.
-"""
-
-from collections.abc import Callable, Hashable, Sequence
+from collections.abc import Sequence
 from functools import cached_property
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +10,14 @@ import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 
-from duewatch.llm.arrays import list_array, offsets_of, pack, unpack
+from duewatch.llm.arrays import Numbering, list_array, offsets_of, pack
+from duewatch.llm.bpe_search import Backtracker
 from duewatch.llm.tasks import batch_function, for_python, text_of
-from duewatch.llm.vocabulary import token_automaton
 
 # The pattern by which the public 50k vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_MEMO_ENTRIES = 200_000
-_LONGEST_MEMO_KEY = 64
+_REMEMBERED_TOKENS = 2_000_000
 _LONG_TEXT_BYTES = 2**16
 
 
@@ -35,6 +28,8 @@ def encode(docs: DataFrame, tokens: Sequence[bytes], pattern: str = SPLIT_PATTER
     text has no ids. Rows are independent, so repeated rows and other nulls simply pass through.
     """
     to_ids = batch_function(Encoder(tokens, pattern).encode_all, "array<int>")
+    # Spark would otherwise encode again inside each Python function that reads the ids.
+    to_ids = to_ids.asNondeterministic()
     return for_python(docs).withColumn("token_ids", to_ids(text_of()))
 
 
@@ -90,109 +85,27 @@ def _offsets(lists: pa.ListArray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes texts inside a task. Its tables are built where it is first used."""
+    """Encodes batches of texts inside a task, and remembers the ids of the pieces that it met."""
 
     def __init__(self, tokens: Sequence[bytes], pattern: str = SPLIT_PATTERN):
         self._tokens = tokens
         self._pattern = regex.compile(pattern)
+        self._forget()
 
     def encode_all(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        ids_of = self._search.pieces.__getitem__
-        packed = [b"".join(map(ids_of, self._pattern.findall(text))) for text in texts.to_pylist()]
-        return list_array(*unpack(pa.array(packed, pa.large_binary()), np.int32))
+        if len(self._ids.values) > _REMEMBERED_TOKENS:
+            self._forget()
+        split = (self._pattern.findall(text, concurrent=False) for text in texts.to_pylist())
+        pieces, offsets, new_pieces = self._pieces.number(split)
+        self._ids = pa.concat_arrays([self._ids, self._backtracker.encode(new_pieces)])
+        ids = self._ids.take(pieces)
+        return list_array(ids.flatten(), _offsets(ids)[offsets])
 
     @cached_property
-    def _search(self) -> "_Search":
-        return _Search(self._tokens)
-
-
-class _Memo(dict):
-    """Computes missing values, and forgets all when it is full. Long keys aren't kept."""
-
-    def __init__(self, compute: Callable[[Any], Any]):
-        self._compute = compute
+    def _backtracker(self) -> Backtracker:
+        return Backtracker(self._tokens)
 
-    def __missing__(self, key: Hashable) -> Any:
-        value = self._compute(key)
-        if len(self) >= _MEMO_ENTRIES:
-            self.clear()
-        if not isinstance(key, str) or len(key) <= _LONGEST_MEMO_KEY:
-            self[key] = value
-        return value
-
-
-class _Search:
-    """The backtracking search, with what it has learnt about tokens, pairs and pieces of text."""
-
-    def __init__(self, tokens: Sequence[bytes]):
-        self._tokens = tokens
-        self._ranks = {token: rank for rank, token in enumerate(tokens)}
-        self._lengths = [len(token) for token in tokens]
-        self._automaton = token_automaton(tokens)
-        self._shorter = _Memo(self._longest_prefix)
-        self._halves = _Memo(self._last_merge)
-        self._compatible = _Memo(self._stay_apart)
-        self.pieces = _Memo(self._encode_piece)
-
-    def _encode_piece(self, piece: str) -> bytes:
-        data, lengths = piece.encode().decode("latin-1"), self._lengths
-        longest: list[int | None] = [None] * (len(data) + 1)
-        for last, token in self._automaton.iter(data):
-            longest[last + 1 - lengths[token]] = token
-
-        # Only one valid sequence ends at each position, so a dead end stays one.
-        dead_end = bytearray(len(data) + 1)
-        chosen, position, token = [], 0, longest[0]
-        while position < len(data):
-            if token is None:
-                dead_end[position] = True
-                token = chosen.pop()
-                position -= lengths[token]
-                token = self._shorter[token]
-            elif dead_end[position + lengths[token]] or (
-                chosen and not self._compatible[chosen[-1], token]
-            ):
-                token = self._shorter[token]
-            else:
-                chosen.append(token)
-                position += lengths[token]
-                token = longest[position]
-        return np.array(chosen, np.int32).tobytes()
-
-    def _longest_prefix(self, token: int) -> int | None:
-        spelling = self._tokens[token]
-        prefixes = (spelling[:size] for size in range(len(spelling) - 1, 0, -1))
-        return next((self._ranks[prefix] for prefix in prefixes if prefix in self._ranks), None)
-
-    def _last_merge(self, token: int) -> list[int]:
-        """The two tokens that a token of several bytes is merged from."""
-        parts = [bytes([byte]) for byte in self._tokens[token]]
-        while len(parts) > 2:
-            merges = [self._ranks.get(left + right, token) for left, right in zip(parts, parts[1:])]
-            at = merges.index(min(merges))
-            if merges[at] >= token:
-                raise ValueError(f"token {token} doesn't arise from merges of earlier tokens")
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return [self._ranks[part] for part in parts]
-
-    def _stay_apart(self, pair: tuple[int, int]) -> bool:
-        """Whether merging the bytes of two tokens gives these tokens.
-
-        The merges at their common border are undone, latest first. They fail to stay apart if
-        two parts that faced each other would have merged before one of them grew.
-        """
-        left, right = pair
-        next_merge = len(self._tokens)
-        while True:
-            if self._ranks.get(self._tokens[left] + self._tokens[right], next_merge) < next_merge:
-                return False
-            left_made = left if self._lengths[left] > 1 else -1
-            right_made = right if self._lengths[right] > 1 else -1
-            if left_made > right_made:
-                next_merge, left = left, self._halves[left][1]
-            elif right_made >= 0:
-                # Of equal merges the leftmost comes first, which is the one across the border.
-                next_merge, right = right + 1, self._halves[right][0]
-            else:
-                return True
+    def _forget(self) -> None:
+        self._pieces = Numbering()
+        self._ids = pa.array([], pa.list_(pa.int32()))

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, islice
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.llm import arrays
-from duewatch.llm.lattices import Pieces
+from duewatch.llm.lattices import Lattice
 from duewatch.llm.tasks import Scratch, batch_function, for_python, text_of
+from duewatch.llm.vocabulary import TokenFinder
 
 UNDETERMINED = "und"
 
@@ -28,7 +29,8 @@ UNDETERMINED = "und"
 _MAX_LANGUAGES = 500
 # A longer run of letters, as in scripts without spaces, goes on as the next word.
 _WORD = regex.compile(r"\p{L}[\p{L}\p{M}]{0,63}")
-_WORDS_AT_ONCE = 4000
+# So many pairs of a word and a language are scored at a time.
+_SCORES_AT_ONCE = 8000
 _REMEMBERED_WORDS = 400_000
 # The probability that every language spreads evenly over all pieces.
 _SMOOTHING = 0.01
@@ -63,7 +65,7 @@ def train_language_model(
     with Scratch() as scratch:
         words = scratch.store(words.groupBy("lang", "word").agg(F.sum("count").alias("count")))
         for _ in range(iterations):
-            expect = partial(_expect_pieces, Pieces(tokens), languages, log_probabilities)
+            expect = partial(_expect_pieces, TokenFinder(tokens), languages, log_probabilities)
             expected = for_python(words).mapInArrow(expect, "cell long, count double")
             table = expected.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
             counts = np.zeros(log_probabilities.shape)
@@ -86,7 +88,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _words(text: str) -> list[str]:
-    return _WORD.findall(text.lower())
+    return _WORD.findall(text.lower(), concurrent=False)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +110,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _expect_pieces(
-    pieces: Pieces,
+    pieces: TokenFinder,
     languages: Sequence[str],
     log_probabilities: np.ndarray,
     batches: Iterator[pa.RecordBatch],
@@ -116,7 +118,7 @@ def _expect_pieces(
     """How often a task's words use each piece, by its cell in the table of probabilities."""
     current, expected = log_probabilities.ravel(), np.zeros(log_probabilities.size)
     for batch in batches:
-        lattice = pieces.lattice(batch["word"].to_pylist())
+        lattice = Lattice(pieces, batch["word"].to_pylist())
         language = pc.index_in(batch["lang"], pa.array(languages, pa.string())).to_numpy()
         cell = lattice.piece * len(languages) + language[lattice.word]
         uses = lattice.posteriors(current[cell]) * batch["count"].to_numpy()[lattice.word]
@@ -130,37 +132,30 @@ class _Identifier:
 
     def __init__(self, model: LanguageModel):
         self._model = model
-        self._pieces = Pieces(model.tokens)
+        self._pieces = TokenFinder(model.tokens)
         self._forget()
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         languages = self._model.languages
-        if len(self._rows) * max(len(languages), 10) > 10 * _REMEMBERED_WORDS:
+        if len(self._likelihoods) * max(len(languages), 10) > 10 * _REMEMBERED_WORDS:
             self._forget()
-        row_of = self._rows.__getitem__
-        texts = [np.fromiter(map(row_of, _words(text)), np.int32) for text in texts.to_pylist()]
-        new_words = batched(islice(self._rows, len(self._likelihoods), None), _WORDS_AT_ONCE)
-        self._likelihoods = np.concatenate([self._likelihoods, *map(self._score, new_words)])
+        words, offsets, new_words = self._words.number(map(_words, texts.to_pylist()))
+        scored = map(self._score, batched(new_words, _SCORES_AT_ONCE // max(len(languages), 1)))
+        self._likelihoods = np.concatenate([self._likelihoods, *scored])
 
         names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        for number, words in enumerate(texts):
-            if len(words) and languages:
-                joint = self._model.log_priors + self._likelihoods.take(words, axis=0).sum(axis=0)
+        for number, (start, end) in enumerate(pairwise(offsets)):
+            if end > start and languages:
+                joint = self._likelihoods.take(words[start:end], axis=0).sum(axis=0)
+                joint += self._model.log_priors
                 names[number] = languages[joint.argmax()]
                 scores[number] = 1 / np.exp(joint - joint.max()).sum()
         return arrays.struct_array(lang_pred=pa.array(names, pa.string()), score=scores)
 
     def _score(self, words: Sequence[str]) -> np.ndarray:
-        lattice = self._pieces.lattice(words)
-        return lattice.log_likelihoods(self._model.log_probabilities[lattice.piece])
+        lattice = Lattice(self._pieces, words)
+        return lattice.log_likelihoods(self._model.log_probabilities.take(lattice.piece, axis=0))
 
     def _forget(self) -> None:
-        self._rows = _Numbering()
+        self._words = arrays.Numbering()
         self._likelihoods = np.empty((0, len(self._model.languages)))
-
-
-class _Numbering(dict):
-    """Numbers keys in the order in which they are first looked up."""
-
-    def __missing__(self, key: str) -> int:
-        return self.setdefault(key, len(self))

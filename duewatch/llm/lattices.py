@@ -1,49 +1,23 @@
 """All the ways to spell some words with the pieces of a vocabulary, summed without listing them."""
 
 from collections.abc import Sequence
-from functools import cached_property
-from itertools import chain, pairwise
+from itertools import pairwise
 
-import ahocorasick
 import numpy as np
 
 from duewatch.llm import arrays
-from duewatch.llm.vocabulary import token_automaton
-
-# Stands between two words. It is no byte, so no piece can reach across it.
-_GAP = chr(256)
-
-
-class Pieces:
-    """A vocabulary of byte strings with a piece for every byte. It is indexed where it is used."""
-
-    def __init__(self, tokens: Sequence[bytes]):
-        self.tokens = tokens
-
-    def lattice(self, words: Sequence[str]) -> "Lattice":
-        """The segmentations of the UTF-8 bytes of `words`, each taken with a leading space."""
-        spelt = [f" {word}".encode().decode("latin-1") + _GAP for word in words]
-        matches = chain.from_iterable(self._automaton.iter("".join(spelt)))
-        last, piece = np.fromiter(matches, np.int64).reshape(-1, 2).T
-        offsets = arrays.offsets_of([len(word) for word in spelt])
-        return Lattice(offsets, last + 1 - self._lengths[piece], last + 1, piece)
-
-    @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        return token_automaton(self.tokens)
-
-    @cached_property
-    def _lengths(self) -> np.ndarray:
-        return np.array([len(token) for token in self.tokens])
+from duewatch.llm.vocabulary import TokenFinder
 
 
 class Lattice:
-    """Nodes between the bytes of words, and an edge from `tail` to `head` for each `piece` found.
+    """Nodes between the bytes of words, and an edge for each `piece` that is found in a `word`.
 
-    The edges come in the order of their heads. All words are walked together, one byte at a time.
+    Each word is taken with a leading space. All words are walked together, one byte at a time.
     """
 
-    def __init__(self, offsets: np.ndarray, tail: np.ndarray, head: np.ndarray, piece: np.ndarray):
+    def __init__(self, pieces: TokenFinder, words: Sequence[str]):
+        offsets, *matches = pieces.find([f" {word}" for word in words])
+        tail, head, piece = (column.astype(np.int64) for column in matches)
         word = arrays.owners(offsets)[head]
         depth = (head - offsets[word]).astype(np.int16)
         order = np.argsort(depth, kind="stable")

@@ -3,13 +3,21 @@
 import os
 from base64 import b64decode
 from collections.abc import Sequence
+from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import ahocorasick
+import numpy as np
+
+from duewatch.llm.arrays import offsets_of
 
 ENGLISH = "byte_bpe_50k.tiktoken"
 MULTILINGUAL = "byte_bpe_multi_50k.tiktoken"
 
+# Stands between two pieces of text. It is no byte, so no token can reach across it.
+_GAP = chr(256)
+
 
 def read_vocabulary(name: str = ENGLISH, folder: str | None = None) -> list[bytes]:
     """The tokens of a rank file, in order of rank. `folder` defaults to `$TOKENIZER_DIR`."""
@@ -22,10 +30,35 @@ def read_vocabulary(name: str = ENGLISH, folder: str | None = None) -> list[byte
     return [by_rank[rank] for rank in range(len(by_rank))]
 
 
-def token_automaton(tokens: Sequence[bytes]) -> ahocorasick.Automaton:
-    """Finds the ranks of all tokens in bytes that are given as Latin-1 characters."""
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for rank, token in enumerate(tokens):
-        automaton.add_word(token.decode("latin-1"), rank)
-    automaton.make_automaton()
-    return automaton
+class TokenFinder:
+    """Finds all tokens in pieces of text, with an Aho-Corasick automaton built on first use.
+
+    The automaton reads characters, so bytes are given to it as their Latin-1 namesakes.
+    """
+
+    def __init__(self, tokens: Sequence[bytes]):
+        self._tokens = tokens
+
+    def find(self, pieces: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The offsets of the pieces, and the start, end and rank of each match, ordered by end.
+
+        Positions count the UTF-8 bytes of all pieces, with one more after each piece.
+        """
+        spelt = [piece.encode().decode("latin-1") for piece in pieces]
+        matches = chain.from_iterable(self._automaton.iter(_GAP.join(spelt)))
+        last, rank = np.fromiter(matches, np.int32).reshape(-1, 2).T
+        offsets = offsets_of(np.fromiter(map(len, spelt), np.int64) + 1)
+        return offsets, last + 1 - self.lengths[rank], last + 1, rank
+
+    @cached_property
+    def lengths(self) -> np.ndarray:
+        """The bytes of each token."""
+        return np.fromiter(map(len, self._tokens), np.int32)
+
+    @cached_property
+    def _automaton(self) -> ahocorasick.Automaton:
+        automaton = ahocorasick.Automaton()
+        for rank, token in enumerate(self._tokens):
+            automaton.add_word(token.decode("latin-1"), rank)
+        automaton.make_automaton()
+        return automaton

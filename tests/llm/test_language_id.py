@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from duewatch.llm import language_id, queries
 from duewatch.llm.language_id import identify_language, train_language_model
-from duewatch.llm.lattices import Pieces
+from duewatch.llm.lattices import Lattice
+from duewatch.llm.vocabulary import TokenFinder
 from tests.llm.corpora import documents, with_namesakes
 
 TOKENS = [bytes([byte]) for byte in range(256)] + [b" a", b"ab", b"ba", b"aba", "é".encode(), b"b "]
@@ -34,7 +35,7 @@ def test_the_lattice_sums_over_all_segmentations():
         for way, weight in zip(ways, weights):
             np.add.at(uses, way, weight / totals[-1])
 
-    lattice = Pieces(TOKENS).lattice(words)
+    lattice = Lattice(TokenFinder(TOKENS), words)
     scores = np.log(probabilities)[lattice.piece]
     np.testing.assert_allclose(lattice.log_likelihoods(scores), np.log(totals), atol=1e-5)
     expected = np.bincount(lattice.piece, lattice.posteriors(scores), len(TOKENS))
