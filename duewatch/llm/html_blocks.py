@@ -51,7 +51,7 @@ CONTENT_PARTS = frozenset({"article", "main"})
 _PART_OF = {name: part for part, names in PART_NAMES.items() for name in names.split()}
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # A class like `has-sidebar` or `tag-social` says something about an element, not what it is.
-_REMARK = re.compile(r"(?:^|\s)(?:has|with|no|tag|category)[-_]\S*")
+_REMARK = re.compile(r"(?:^|[\s_-])(?:has|with|no|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 

@@ -5,11 +5,8 @@ much of the page's prose its container holds. Viterbi decoding then labels all b
 """
 
 import zlib
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
-from itertools import pairwise
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duewatch.llm import arrays
 from duewatch.llm.crf import EXAMPLES_TYPE, ChainModel, Chains
-from duewatch.llm.html_blocks import CONTENT_PARTS, Block, leaf_blocks
+from duewatch.llm.html_blocks import Block, leaf_blocks
+from duewatch.llm.html_features import block_features
 from duewatch.llm.learning import SparseRows
 from duewatch.llm.page_layouts import labelled_page
 from duewatch.llm.tasks import batch_function, for_python, sample_by_content, text_of
 
 _SLOTS = 2**16
-# How much prose counts for a container one level further out, and for that of the headline.
-_NESTED = 0.45
-_UNDER_HEADLINE = 4
-# A heading with no more characters under it may be the name of the site.
-_LONGEST_MOTTO = 100
 
 
 def layout_examples(spark: SparkSession, count: int = 1200) -> DataFrame:
@@ -75,83 +68,7 @@ def _extract(model: ChainModel, separator: str, html: pa.Array) -> pa.Array:
 
 
 def _chains(pages: Sequence[Sequence[Block]]) -> Chains:
-    blocks = [names for page in pages for names in _features(page)]
+    blocks = [names for page in pages for names in block_features(page)]
     slot_of = {name: zlib.crc32(name.encode()) % _SLOTS for name in set().union(*blocks)}
     rows = SparseRows.from_sets([list(map(slot_of.get, names)) for names in blocks])
     return Chains(rows, arrays.offsets_of([len(page) for page in pages]))
-
-
-def _features(page: Sequence[Block]) -> Iterator[list[str]]:
-    """The names of the features of each block of a page."""
-    ignored = CONTENT_PARTS | _wrappers(page)
-    unnamed = [block for block in page if block.element.parts <= ignored]
-    prose = _prose_by_container(unnamed)
-    titled = _titled_container(unnamed, prose)
-    prose[titled] *= _UNDER_HEADLINE
-    densest, most = max(prose.items(), key=itemgetter(1))
-    inside = [at for at, block in enumerate(page) if densest in block.element.containers] or [0]
-    # The narrowest marking of content that the page uses for anything but links.
-    marked = [block.element.parts for block in unnamed if block.linked < len(block.text)]
-    marking = next((part for part in ("article", "main") if part in set().union(*marked)), None)
-
-    for at, block in enumerate(page):
-        element, text = block.element, block.text
-        parts = sorted(element.parts - ignored)
-        place = f"{marking}:{marking in element.parts}"
-        is_title = parts == ["header"] and element.block_tag == "h1"
-        context = f"title {place}" if is_title else "named" if parts else place
-        distance = max(-3, min(at - inside[0], 0)) + min(3, max(at - inside[-1], 0))
-        leads_in = at + 1 < len(page) and marking in page[at + 1].element.parts
-        length, links = len(text).bit_length() // 2, -(-4 * block.linked // len(text))
-        shape = [f"links {links} {_depth_in(densest, block) == 0}", f"{links > 2} length {length}"]
-        # Within marked content, it doesn't matter where a block stands.
-        if marking not in element.parts:
-            shape += [
-                f"prose {int(4 * prose[element.containers[0]] / (most or 1))} {titled is None}",
-                f"densest {_depth_in(densest, block)} {titled is None}",
-                f"titled {_depth_in(titled, block)} {titled is None} {titled == 0}",
-                f"distance {distance} {element.block_tag in ('h1', 'h2')} {titled is None}",
-                f"headline {element.block_tag == 'h1'} {leads_in}",
-            ]
-        yield [
-            "bias",
-            context,
-            f"block {element.block_tag}",
-            f"sentence {text[-1] in '.!?。'}",
-            f"copyright {'©' in text}",
-            *(f"under {tag}" for tag in sorted(element.tags)),
-            *(f"part {part}" for part in parts),
-            *(f"{context} {name}" for name in shape),
-        ]
-
-
-def _wrappers(page: Sequence[Block]) -> frozenset[str]:
-    """The parts that hold all of a page with a headline, as a form around everything does."""
-    if not any(block.element.block_tag == "h1" for block in page):
-        return frozenset()
-    return frozenset.intersection(*(block.element.parts for block in page)) - {"header"}
-
-
-def _prose_by_container(blocks: Sequence[Block]) -> Counter:
-    """Characters outside links and headlines. The deeper they are nested, the less they count."""
-    prose = Counter()
-    for block in blocks:
-        if block.element.block_tag != "h1":
-            for depth, container in enumerate(block.element.containers):
-                prose[container] += _NESTED**depth * (len(block.text) - block.linked)
-    return prose
-
-
-def _titled_container(blocks: Sequence[Block], prose: Counter) -> int | None:
-    """The fullest container that holds a headline together with the text right after it."""
-    shared = [
-        next((own for own in title.element.containers if own in text.element.containers), None)
-        for title, text in pairwise(blocks)
-        if title.element.block_tag == "h1" and 2 * text.linked < len(text.text)
-    ]
-    return max((own for own in shared if prose[own] > _LONGEST_MOTTO), key=prose.get, default=None)
-
-
-def _depth_in(container: int | None, block: Block) -> int | None:
-    around = block.element.containers
-    return around.index(container) if container in around else None

@@ -35,7 +35,7 @@ class SparseRows:
     def from_arrow(cls, column: pa.StructArray) -> Self:
         slots, values = column.flatten()
         offsets = arrays.offsets_of(slots.value_lengths().to_numpy())
-        return cls(slots.flatten().to_numpy(), values.flatten().to_numpy(), offsets)
+        return cls(slots.flatten().to_numpy().astype(int), values.flatten().to_numpy(), offsets)
 
     def to_arrow(self) -> pa.StructArray:
         """One value of `SPARSE_TYPE` per row."""

@@ -37,6 +37,7 @@ LAYOUTS = {
         {FIRST}<br><br>Wait.<br><br>{SECOND}</div><div class="x2"><p>{REMARK}</div>""",
     "within a form": f'<form><div class="menu">{LINKS}</div><div class="story">{BODY}</div></form>',
     "nameless comments": f"<div>{BODY}</div><div><div><p>{REMARK}</div><div><p>No!</div></div>",
+    "misnamed wrapper": f'<nav>{LINKS}</nav><div class="sidebar-right"><article>{BODY}</div>Us',
     "bare": BODY,
 }
 
