@@ -25,7 +25,7 @@ _NOTICE = r"(?i)©|copyright|all rights reserved|licen[sc]e|cookie|privacy polic
 _LINE_FEATURES = (
     "bias",
     "length",
-    "letterless",
+    "separator",
     "symbolic",
     "numeric",
     "capitals",
@@ -38,6 +38,8 @@ _LINE_FEATURES = (
     "notice",
     "sentence",
 )
+# Shares are small numbers. Unscaled, they would lose against the pull of a line's neighbours.
+_FEATURE_SCALE = 4
 _MEASURES = {
     "n_words": "long",
     "word_chars": "long",
@@ -141,21 +143,15 @@ class _Lines:
 
     def chains(self, features: dict[str, np.ndarray]) -> Chains:
         matrix = np.column_stack([features[name] for name in _LINE_FEATURES])
-        return Chains(SparseRows.from_dense(matrix), self.offsets)
+        return Chains(SparseRows.from_dense(_FEATURE_SCALE * matrix), self.offsets)
 
 
 def _seed_labels(line: dict[str, np.ndarray]) -> np.ndarray:
     """Labels for the lines that are clear cases."""
-    noise = np.maximum.reduce(
-        [
-            line["letterless"] - line["numeric"],
-            line["symbolic"],
-            line["stuttered"],
-            (line["capitals"] + line["exclaimed"]) / 2,
-        ]
-    )
+    shouting = (line["capitals"] + line["exclaimed"]) / 2
+    noise = np.maximum.reduce([line["separator"], line["symbolic"], line["stuttered"], shouting])
     is_boilerplate = (noise >= 0.4) | line["duplicate"] | line["notice"]
-    is_content = (noise <= 0.1) & (line["repeated"] <= 0.2) & (line["letterless"] <= 0.3)
+    is_content = (noise <= 0.1) & (line["repeated"] <= 0.2)
     return np.select([is_boilerplate, is_content], [BOILERPLATE, CONTENT], UNLABELLED)
 
 

@@ -53,7 +53,7 @@ class Words:
     def traits(self) -> dict[str, np.ndarray]:
         """Flags for each word that tell prose from menus, markup and spam in any language."""
         return {
-            "letterless": ~self._matches(r"\pL"),
+            "separator": ~self._matches(r"[\pL\pN]"),
             "symbolic": self._matches(_SYMBOL),
             "numeric": self._matches(r"\pN"),
             "capitals": self._per_word(pc.utf8_is_upper(self.vocabulary)),

@@ -58,11 +58,16 @@ def test_the_share_of_content_lines_decides(spark, line_model):
     assert keep_by_rules(docs, line_model).collect() == docs.where("doc_id != 2").collect()
 
 
+def test_clean_lines_around_junk_do_not_make_it_content(spark, line_model):
+    text = f"A heading of a few words.\n{' | '.join(WORDS[:8])}\nAnd a closing line."
+    assert judge(documents(spark, [(1, text)]), line_model).first().boilerplate_lines == [1]
+
+
 def test_rules_keep_clean_documents_and_reject_junk(spark, large_sample_dir, line_model):
     judged = judge(queries.read_corpus(spark, large_sample_dir), line_model).drop("text")
     rows = labelled(spark, large_sample_dir, judged)
     kept = rows[~rows.base_failed].groupby("quality").kept.mean()
-    assert kept[1] > 0.995 and kept[0] < 0.05
+    assert kept[1] > 0.995 and kept[0] < 0.03
 
 
 def test_the_classifier_predicts_held_out_labels(spark, sample_dir):
