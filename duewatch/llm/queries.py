@@ -4,6 +4,9 @@ A corpus folder holds `documents`, `labels`, `pages` and `embeddings` as `<table
 results are reported as SHA-256 digests, which makes two runs cheap to compare.
 """
 
+from collections.abc import Callable
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,6 +121,11 @@ def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def statement_of(query: Callable) -> str:
+    """A query's result stated again in plain DuckDB SQL, where a file of its name lies here."""
+    return Path(__file__).with_name(f"{query.__name__}.sql").read_text(encoding="utf-8")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a document falls into one of several even folds. A null id falls into none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha256
 from random import Random
 
+import duckdb
 import pytest
 
 import corpus_pipeline
@@ -118,6 +119,13 @@ def test_a_shared_passage_is_counted_in_words_and_in_bytes(rows_of):
     assert in_bytes[NULL] == (NULL, 0, 0, 0, digest(""))
 
 
+@pytest.mark.parametrize("query", [queries.repeated_passages, queries.repeated_bytes])
+def test_query_equals_its_statement(rows_of, corpus_dir, query):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{corpus_dir}/documents.parquet").create_view("documents")
+        assert rows_of(query) == sorted(connection.sql(queries.statement_of(query)).fetchall())
+
+
 def test_copies_pages_vectors_and_verdicts(rows_of):
     classes = rows_of(queries.near_duplicates)
     assert [row.class_id for row in classes[COPY : QUOTING + 1]] == [0, 1, QUOTED, QUOTING]
