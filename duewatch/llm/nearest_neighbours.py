@@ -25,6 +25,7 @@ from duewatch.sources.workspace import materialize, materialize_measured
 _MAX_CENTROIDS = 256
 _ENTRIES_PER_CELL = 16
 _QUERIES_PER_TASK = 500
+_SMALLEST_SHARD = 256
 _VISITS = "vec_id long, vector array<double>, query long, shard long, cells binary"
 _HITS = "query long, query_id long, vec_id long, cell long, score double"
 
@@ -50,7 +51,8 @@ def build_index(
 
     Only the centroids are fitted on a sample, of at most `sample_size` vectors. A row takes no part
     if its id is null, or its vector is null, all zero or has a null or non-finite component.
-    Shorter vectors count as padded with zeros, and repeated rows count once.
+    Shorter vectors count as padded with zeros, and repeated rows count once. Shards have about
+    `shard_rows` entries, or fewer if that would leave tasks idle.
     """
     usable = _usable(vectors)
     count, longest = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
@@ -66,6 +68,8 @@ def build_index(
     filled = entries.groupBy("cell").count().toArrow()
     sizes[filled["cell"].to_numpy()] = filled["count"].to_numpy()
     offsets = arrays.offsets_of(sizes)
+    even_share = count // int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shard_rows = min(shard_rows, max(even_share, _SMALLEST_SHARD))
 
     def shard_of(cells: pa.Array, draws: pa.Array) -> pa.Array:
         cells = cells.to_numpy()
