@@ -41,6 +41,8 @@ _PROFILES = (
 )
 # What a text costs a tile apart from its shingles, counted in shingles.
 _TEXT_COST = 100
+# With finer slices, copying them would take longer than comparing them.
+_SMALLEST_SLICE = 16_000
 
 
 @dataclass(frozen=True)
@@ -80,7 +82,8 @@ def near_duplicate_classes(docs: DataFrame, settings: MinHash = MinHash()) -> Da
 
 def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
     """One whole row of each class of `near_duplicate_classes`: that with the smallest `doc_id`."""
-    key = "_" + max(docs.columns, key=len)
+    # Longer than any of the caller's names, and so different from them.
+    key = "_" * (max(map(len, docs.columns)) + 1)
     keepers = _classes(docs, settings).where("row = keeper").select(F.col("row").alias(key))
     keyed = docs.withColumn(key, _row_key(F.xxhash64("text")))
     return keyed.join(keepers, [key], "left_semi").dropDuplicates([key]).drop(key)
@@ -130,7 +133,7 @@ def _components(texts: DataFrame, settings: MinHash, scratch: Scratch) -> DataFr
     followed = texts.join(followers.select(F.col("group").alias("node")).distinct(), "node")
     probes = followed.select("node", "size", F.col("node").alias("group"))
     seats = _seats(probes, followers).withColumn("component", F.col("node"))
-    links = scratch.store(_verify(scratch.store(seats), texts, settings))
+    links = scratch.store(_verify(seats, texts, settings, scratch))
     # A leader ranks before its followers, so these links form trees.
     roots = scratch.store(follow_links(links).select("node", "root"))
 
@@ -142,7 +145,7 @@ def _components(texts: DataFrame, settings: MinHash, scratch: Scratch) -> DataFr
     if strays:
         divided = scratch.store(members.where(is_stray).select("bucket").distinct())
         around = lookup(members, divided, ["bucket"], "left_semi").drop("bucket").distinct()
-        links = _verify(scratch.store(_seats(around.where(is_stray), around)), texts, settings)
+        links = _verify(_seats(around.where(is_stray), around), texts, settings, scratch)
         joined = scratch.store(connected_components(links))
         components = _relabel(components, "component", joined)
     return scratch.store(components)
@@ -159,19 +162,22 @@ def _seats(probes: DataFrame, members: DataFrame) -> DataFrame:
     return probes.withColumn("is_probe", F.lit(True)).unionByName(as_member)
 
 
-def _verify(seats: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
+def _verify(seats: DataFrame, texts: DataFrame, settings: MinHash, scratch: Scratch) -> DataFrame:
     """Compare the probes of each `group` with its members, and link the components that match.
 
-    Both sides of a large group are cut into slices, and a tile holds one slice of each.
+    Both sides of a large group are cut into slices, and a tile holds one slice of each. Where
+    there is too little to give every task a full slice, slices are smaller.
     """
-    is_probe = F.col("is_probe")
-    load = (F.col("size") + _TEXT_COST) / settings.tile_shingles
+    is_probe, load = F.col("is_probe"), F.col("size") + _TEXT_COST
+    seats, total = scratch.store_measured(seats, F.zeroifnull(F.sum(load)))
+    even_share = total / int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    capacity = min(max(even_share, _SMALLEST_SLICE), settings.tile_shingles)
     slices = seats.groupBy("group").agg(
-        F.ceil(F.sum(F.when(is_probe, load).cast("decimal(28,9)"))).alias("probe_slices"),
-        F.ceil(F.sum(F.when(~is_probe, load).cast("decimal(28,9)"))).alias("member_slices"),
+        F.ceil(F.sum(F.when(is_probe, load)) / capacity).alias("probe_slices"),
+        F.ceil(F.sum(F.when(~is_probe, load)) / capacity).alias("member_slices"),
     )
-    own = F.when(is_probe, F.col("probe_slices")).otherwise(F.col("member_slices")).cast("long")
-    facing = F.when(is_probe, F.col("member_slices")).otherwise(F.col("probe_slices")).cast("long")
+    own = F.when(is_probe, F.col("probe_slices")).otherwise(F.col("member_slices"))
+    facing = F.when(is_probe, F.col("member_slices")).otherwise(F.col("probe_slices"))
     seated = lookup(seats, slices, ["group"], "inner")
     seated = seated.join(texts.select("node", "shared", "keys", "weights"), "node")
     seated = seated.withColumn("own", F.pmod(F.xxhash64("node"), own))
