@@ -1,9 +1,4 @@
-"""A corpus dealt into blocks of a few megabytes, which exchange packed arrays through shuffles.
-
-Deduplication counts about as many keys as the corpus has words. As Spark rows these would take
-many times the space of the text, so a block adds up its own keys first, and sends one row, a
-parcel, to each receiver. However frequent a key is, it travels once per block.
-"""
+"""A corpus dealt into blocks of a few megabytes, which exchange packed arrays through shuffles."""
 
 import math
 from collections.abc import Callable
@@ -16,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duewatch.llm.arrays import changes, pack, run_offsets, unpack
+from duewatch.llm.exchange import Exchange, Tally, parcels
 from duewatch.llm.tasks import quoted
 
 BLOCK_BYTES = 4 * 2**20
@@ -24,6 +20,7 @@ BLOCK_BYTES = 4 * 2**20
 _ROW_BYTES = 64
 # A key's high bits choose its receiver, so only its low six bytes are sent.
 _SENT_KEY = np.dtype([("low", "<u4"), ("middle", "<u2")])
+_COUNT = np.dtype([("key", "<u8"), ("count", "<i8")])
 
 
 class Blocks:
@@ -41,6 +38,7 @@ class Blocks:
         total = text_bytes + self.documents * _ROW_BYTES
         cores = docs.sparkSession.sparkContext.defaultParallelism
         self.count = max(1, math.ceil(total / block_bytes), min(cores, total * 16 // block_bytes))
+        self.exchange = Exchange.among(self.count)
         self._columns = docs.columns
         self._rows = docs.select(
             F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).alias("block"),
@@ -85,10 +83,11 @@ class Blocks:
         """The rows of `work(block, documents, description, counts)`.
 
         `describe(documents)` returns a description and evenly spread 64-bit keys. `counts` tells
-        for each of these keys how often all blocks together named it. About one key in 400
-        million is counted together with another; no count is ever too low.
+        for each of these keys how often all blocks together named it. No count is ever too low.
+        Within one team of the exchange, about one key in 400 million is counted together with
+        another; at 100 TB, it is one in 80,000.
         """
-        receivers = self.count
+        exchange = self.exchange
 
         def send(key, docs):
             keys = np.sort(describe(_in_order(docs))[1])
@@ -97,7 +96,8 @@ class Blocks:
             sent = np.empty(len(keys), _SENT_KEY)
             sent["low"], sent["middle"] = keys, keys >> 32
             counts = np.diff(runs).astype(np.uint32)
-            mail = parcels("receiver", receiver_of(keys, receivers), keys=sent, counts=counts)
+            receivers = exchange.receivers(key[0].as_py(), keys)
+            mail = parcels("receiver", receivers, keys=sent, counts=counts)
             return mail.append_column("block", pa.repeat(key[0], len(mail)))
 
         def apply(block, docs, replies):
@@ -108,9 +108,8 @@ class Blocks:
         mail = self._grouped().applyInArrow(
             send, "receiver long, keys binary, counts binary, block long"
         )
-        replies = mail.groupBy("receiver").applyInArrow(
-            _add_up, "receiver long, block long, totals binary"
-        )
+        reply = "receiver long, block long, totals binary"
+        replies = exchange.replies(mail, Tally(_COUNT, _sent_counts, _add_up, _totals, reply))
         return self.receive(replies, apply, schema)
 
     def _grouped(self) -> GroupedData:
@@ -118,26 +117,24 @@ class Blocks:
         return self._rows.toDF(*self._rows.columns).groupBy("block")
 
 
-def receiver_of(keys: np.ndarray, receivers: int) -> np.ndarray:
-    """Which of `receivers` equal ranges each 64-bit key falls into."""
-    return ((keys >> 32) * np.uint64(receivers) >> 32).astype(np.int64)
+def _in_order(docs: pa.Table) -> pa.Table:
+    return docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
-def parcels(name: str, address: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    """One row per address, under `name`, with its entries of each column packed in their order."""
-    order = np.argsort(address, kind="stable")
-    offsets = run_offsets(changes(address[order]))
-    packed = {column: pack(values[order], offsets) for column, values in columns.items()}
-    return pa.table({name: address[order[offsets[:-1]]].astype(np.int64), **packed})
+def _sent_counts(mail: pa.Table) -> np.ndarray:
+    sent, _ = unpack(mail["keys"], _SENT_KEY)
+    entries = np.empty(len(sent), _COUNT)
+    entries["key"] = sent["middle"].astype(np.uint64) << 32 | sent["low"]
+    entries["count"], _ = unpack(mail["counts"], np.uint32)
+    return entries
 
 
-def _in_order(docs: pa.Table) -> pa.Table:
-    return docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+def _add_up(entries: np.ndarray, kind: np.ndarray) -> np.ndarray:
+    sums = np.empty(kind.max() + 1, _COUNT)
+    sums["count"] = np.bincount(kind, entries["count"])
+    return sums
 
 
-def _add_up(mail: pa.Table) -> pa.Table:
-    sent, offsets = unpack(mail["keys"], _SENT_KEY)
-    counts, _ = unpack(mail["counts"], np.uint32)
-    key = np.unique_inverse(sent["middle"].astype(np.uint64) << 32 | sent["low"]).inverse_indices
-    totals = np.bincount(key, counts).astype(np.int64)[key]
-    return mail.select(["receiver", "block"]).append_column("totals", pack(totals, offsets))
+def _totals(mail: pa.Table, overall: np.ndarray) -> pa.Table:
+    totals = pack(overall["count"], unpack(mail["counts"], np.uint32)[1])
+    return mail.select(["receiver", "block"]).append_column("totals", totals)

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.llm import arrays
-from duewatch.llm.blocks import BLOCK_BYTES, Blocks, parcels, receiver_of
+from duewatch.llm.blocks import BLOCK_BYTES, Blocks
+from duewatch.llm.exchange import Exchange, Tally, parcels
 from duewatch.llm.fingerprints import Stretches, mix, stretches, window_hashes
 from duewatch.llm.tasks import store
 from duewatch.llm.words import Words
@@ -28,6 +29,7 @@ from duewatch.operators.joins import lookup
 
 _WINDOWS = {"fingerprint": np.uint64, "doc_id": np.int64, "position": np.int32, "flags": np.uint8}
 _ORIGINS = {"position": np.int32, "flags": np.uint8, "source": np.int32, "start": np.int32}
+_PLACE = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("block", "<i4"), ("position", "<i4")])
 _PASSAGE = "source long, start long, n_words long"
 _RESULT = "n_words long, removed array<struct<start: long, end: long>>, kept_text string"
 # Within its block, neither the window nor the one before it ever occurs without the other.
@@ -57,10 +59,11 @@ def remove_repeated_passages(
     blocks = Blocks(docs, block_bytes)
     windows = blocks.with_counts(
         partial(_anchors, window),
-        partial(_fingerprints, window, blocks.count),
+        partial(_fingerprints, window, blocks.exchange),
         f"receiver long, {_packed(_WINDOWS)}, block long",
     )
-    origins = windows.groupBy("receiver").applyInArrow(_origins, f"block long, {_packed(_ORIGINS)}")
+    first_places = Tally(_PLACE, _places, _earliest, _origins, f"block long, {_packed(_ORIGINS)}")
+    origins = blocks.exchange.replies(windows, first_places)
     joined = origins.groupBy("block").applyInArrow(
         lambda mail: _join_windows(mail, window), f"block long, {_PASSAGE}"
     )
@@ -92,7 +95,7 @@ def _anchors(window: int, docs: pa.Table) -> tuple[tuple, np.ndarray]:
 
 def _fingerprints(
     window: int,
-    receivers: int,
+    exchange: Exchange,
     block: int,
     docs: pa.Table,
     description: tuple[np.ndarray, np.ndarray, Stretches],
@@ -113,11 +116,11 @@ def _fingerprints(
     flags[kind[ids > ids[first][kind]]] |= _RECURS_IN_BLOCK
 
     first = np.sort(first)
-    # A second hash picks the receiver, so a larger corpus doesn't make collisions likelier.
-    address = receiver_of(mix(window_hashes(mix(hashes), window)[positions[first]]), receivers)
+    # A second hash picks the receiver, so that windows collide only if they agree in both.
+    second_hashes = mix(window_hashes(mix(hashes), window)[positions[first]])
     mail = parcels(
         "receiver",
-        address,
+        exchange.receivers(block, second_hashes),
         fingerprint=fingerprints[first],
         doc_id=ids[first],
         position=positions[first].astype(np.int32),
@@ -126,25 +129,32 @@ def _fingerprints(
     return mail.append_column("block", pa.array(np.full(len(mail), block)))
 
 
-def _origins(mail: pa.Table) -> pa.Table:
-    """Tell each block where its windows first occur, if that is in an earlier document."""
-    fingerprint, doc_id, position, flags = _unpacked(mail, _WINDOWS)
+def _places(mail: pa.Table) -> np.ndarray:
     sender = arrays.owners(arrays.unpack(mail["flags"], np.uint8)[1])
-    block = mail["block"].to_numpy().astype(np.int32)[sender]
-    by_age = np.lexsort([block, doc_id])
-    kinds, kind = np.unique_inverse(fingerprint[by_age])
-    oldest = np.full(len(kinds), len(by_age))
-    np.minimum.at(oldest, kind, np.arange(len(by_age)))
-    origin = by_age[oldest[kind]]
-    recurs = (doc_id[by_age] > doc_id[origin]) | (flags[by_age] & _RECURS_IN_BLOCK > 0)
-    later, origin = by_age[recurs], origin[recurs]
+    places = np.empty(len(sender), _PLACE)
+    places["key"], places["doc_id"], places["position"], _ = _unpacked(mail, _WINDOWS)
+    places["block"] = mail["block"].to_numpy()[sender]
+    return places
+
+
+def _earliest(places: np.ndarray, kind: np.ndarray) -> np.ndarray:
+    by_age = np.lexsort([places["block"], places["doc_id"]])
+    oldest = np.full(kind.max() + 1, len(by_age))
+    np.minimum.at(oldest, kind[by_age], np.arange(len(by_age)))
+    return places.take(by_age[oldest])
+
+
+def _origins(mail: pa.Table, first: np.ndarray) -> pa.Table:
+    """Tell each block where its windows first occur, if that is in an earlier document."""
+    own, (flags, _) = _places(mail), arrays.unpack(mail["flags"], np.uint8)
+    later = np.flatnonzero((own["doc_id"] > first["doc_id"]) | (flags & _RECURS_IN_BLOCK > 0))
     return parcels(
         "block",
-        block[later],
-        position=position[later],
+        own["block"][later],
+        position=own["position"][later],
         flags=flags[later],
-        source=block[origin],
-        start=position[origin],
+        source=first["block"][later],
+        start=first["position"][later],
     )
 
 

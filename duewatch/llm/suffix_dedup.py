@@ -8,29 +8,34 @@ formed by content:
 2. The others go to the shard of their anchor. There, neighbours in the suffix array that have a
    whole window as their common prefix are the repeats.
 3. An anchor too frequent for one shard is spread over several. Each of these passes on its sorted
-   run of distinct windows, and the runs are merged by binary search.
+   run of distinct windows, and the runs are merged by binary search: among very many shards,
+   first within teams of them and then across the teams.
 
 Hashes decide only where bytes are compared, so the result is exact.
 """
 
 import math
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from duewatch.llm import arrays
-from duewatch.llm.blocks import BLOCK_BYTES, Blocks, parcels, receiver_of
+from duewatch.llm.blocks import BLOCK_BYTES, Blocks
+from duewatch.llm.exchange import Exchange, parcels
 from duewatch.llm.fingerprints import Stretches, mix, stretches, window_hashes, window_starts
 from duewatch.llm.suffix_arrays import common_prefixes, merge_runs, suffix_array
 from duewatch.llm.tasks import Scratch, quoted
 from duewatch.sources.workspace import materialize
 
 _SEGMENTS = "home long, spread boolean, place long, bytes binary"
-_FINDINGS = "start long, end long, merger long, windows binary, places binary"
+_SPANS = "start long, end long"
+_FINDINGS = f"{_SPANS}, merger long, windows binary, places binary"
 _RESULT = "removed array<struct<start: long, end: long>>, kept_bytes binary"
 # A place is a byte of the corpus: its block in the high bits, its position there in these low ones.
 _POSITION_BITS = 32
@@ -65,13 +70,7 @@ def remove_repeated_bytes(
     with Scratch() as scratch:
         segments, size = scratch.store_measured(segments, F.sum(F.octet_length("bytes")))
         shards = math.ceil((size or 1) / shard_bytes)
-        sharded = segments.withColumn("home", F.pmod("home", F.lit(shards))).groupBy("home")
-        findings = scratch.store(
-            sharded.applyInArrow(lambda shard: _search_shard(shard, length, shards), _FINDINGS)
-        )
-        runs = findings.where(F.isnotnull("merger")).drop("start", "end").groupBy("merger")
-        across = runs.applyInArrow(lambda sent: _merge_shards(sent, length), "start long, end long")
-        spans = materialize(findings.where(F.isnull("merger")).select("start", "end").union(across))
+        spans = materialize(_repeated_spans(segments, length, shards, scratch))
     mail = spans.withColumn("block", F.shiftright("start", _POSITION_BITS))
     return blocks.annotate(mail, partial(_cut, whole_characters), _RESULT)
 
@@ -84,6 +83,22 @@ def without_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
     return cut.select("rest.*", text).select(*map(quoted, docs.columns))
 
 
+def _repeated_spans(segments: DataFrame, length: int, shards: int, scratch: Scratch) -> DataFrame:
+    def spans_and_runs(groups: GroupedData, step: Callable) -> tuple[DataFrame, GroupedData]:
+        findings = groups.applyInArrow(lambda group: step(group, length, exchange), _FINDINGS)
+        findings = scratch.store(findings)
+        runs = findings.where(F.isnotnull("merger")).drop("start", "end").groupBy("merger")
+        return findings.where(F.isnull("merger")).select("start", "end"), runs
+
+    exchange = Exchange.among(shards)
+    sharded = segments.withColumn("home", F.pmod("home", F.lit(shards))).groupBy("home")
+    spans, runs = spans_and_runs(sharded, _search_shard)
+    if exchange.teams > 1:
+        within_teams, runs = spans_and_runs(runs, _merge_team)
+        spans = spans.union(within_teams)
+    return spans.union(runs.applyInArrow(lambda sent: _merge(sent, length)[0], _SPANS))
+
+
 def _anchors(length: int, docs: pa.Table) -> tuple[Stretches, np.ndarray]:
     found = stretches(*arrays.unpack(docs["text"], np.uint8), length)
     return found, found.occurrences()
@@ -110,7 +125,7 @@ def _segments(
     )
 
 
-def _search_shard(shard: pa.Table, length: int, mergers: int) -> pa.Table:
+def _search_shard(shard: pa.Table, length: int, exchange: Exchange) -> pa.Table:
     """The spans that repeat within a shard, and its sorted runs for the merge with others."""
     distinct = shard["bytes"].combine_chunks().dictionary_encode()
     data, offsets = arrays.unpack(distinct.dictionary, np.uint8)
@@ -138,20 +153,32 @@ def _search_shard(shard: pa.Table, length: int, mergers: int) -> pa.Table:
     hashes = window_hashes(data[: sent.max(initial=0) + length], length)[sent]
     sorted_runs = parcels(
         "merger",
-        receiver_of(mix(hashes), mergers),
+        exchange.receivers(shard["home"][0].as_py(), mix(hashes)),
         windows=sliding_window_view(data, length)[sent].view(f"S{length}").ravel(),
         places=np.where(repeated[sent], _SETTLED, places[row_of[owner]] + sent - offsets[owner]),
     )
     return pa.concat_tables([spans, sorted_runs], promote_options="default")
 
 
-def _merge_shards(sorted_runs: pa.Table, length: int) -> pa.Table:
-    """The windows that are alone in their own shard, but occur in another."""
+def _merge(sorted_runs: pa.Table, length: int) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """The spans that are alone in their own run but occur in another, and the merged run."""
     windows, offsets = arrays.unpack(sorted_runs["windows"], f"S{length}")
     places, _ = arrays.unpack(sorted_runs["places"], np.int64)
     merged, shared = merge_runs(np.split(windows, offsets[1:-1]))
-    starts = places[shared[np.searchsorted(merged, windows)] & (places != _SETTLED)]
-    return pa.table({"start": starts, "end": starts + length})
+    at = np.searchsorted(merged, windows)
+    starts = places[shared[at] & (places != _SETTLED)]
+    merged_places = np.empty(len(merged), np.int64)
+    merged_places[at] = np.where(shared[at], _SETTLED, places)
+    return pa.table({"start": starts, "end": starts + length}), merged, merged_places
+
+
+def _merge_team(sorted_runs: pa.Table, length: int, exchange: Exchange) -> pa.Table:
+    """The spans that repeat within a team of shards, and its runs for the merge with others."""
+    spans, windows, places = _merge(sorted_runs, length)
+    hashes = np.fromiter(map(xxh3_64_intdigest, windows.tolist()), np.uint64)
+    hubs = exchange.hubs(sorted_runs["merger"][0].as_py(), hashes)
+    onward = parcels("merger", hubs, windows=windows, places=places)
+    return pa.concat_tables([spans, onward], promote_options="default")
 
 
 def _cut(whole_characters: bool, docs: pa.Table, spans: pa.Table) -> dict[str, pa.Array]:
