@@ -15,7 +15,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
-from itertools import takewhile
+from itertools import count, takewhile
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -185,19 +185,36 @@ class KeyedTable(_Table):
 class BatchTable(_Table):
     """Rows appended by the numbered batches of a stream, each batch exactly once.
 
-    The newest note names all complete versions, as ranges that only a failed write interrupts.
+    Every `compact_after` batches are rewritten as one version with files of a good size, every
+    `compact_after` of those again as one, and so on. How often a row is rewritten, and how many
+    versions a reader opens, thus grow only with the logarithm of the number of batches. The
+    newest note names the versions of each such tier.
     """
 
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = 50):
+        if compact_after < 2:
+            raise ValueError("it takes at least two versions to compact")
+        super().__init__(spark, path)
+        self._compact_after = compact_after
+
     def append(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
         """Add a batch, unless it was stored before the stream was stopped."""
         if self._noted("batch_id", -1) >= batch_id:
             return
-        live, number = self._noted("live", []), self._write(rows, partition_by)
-        first = live.pop()[0] if live and live[-1][1] == number else number
-        self._publish(number, rows.schema, batch_id=batch_id, live=[*live, [first, number + 1]])
+        tiers = self._noted("tiers", [])
+        for level in count():
+            if level == len(tiers):
+                tiers.append([])
+            number = self._write(rows, partition_by)
+            tiers[level].append(number)
+            self._publish(number, rows.schema, batch_id=batch_id, tiers=tiers)
+            if len(tiers[level]) < self._compact_after:
+                return
+            full, tiers[level] = list(map(_name, tiers[level])), []
+            rows = self._load(full).drop("version").hint("rebalance", *partition_by)
 
     def _live(self) -> list[str]:
-        return [_name(number) for span in self._noted("live", []) for number in range(*span)]
+        return [_name(number) for tier in self._noted("tiers", []) for number in tier]
 
 
 class DatedTable(_Table):

@@ -33,7 +33,7 @@ class StreamRun:
     `output` holds both the job's tables and its saved progress, which belong together: starting
     the job on the same folder resumes it. With `catch_up`, the job processes what has arrived
     and stops; otherwise it keeps running in the background, and begins a batch at most once per
-    `interval`. Each batch adds a folder to the job's tables.
+    `interval`. Each batch adds a folder to the job's tables, which compact themselves.
     """
 
     inputs: Inputs

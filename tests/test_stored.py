@@ -67,6 +67,32 @@ def test_a_repeated_batch_is_stored_once(spark, tmp_path):
     assert rows_of(stored.read()) == [(1, "a"), (1, "a"), (2, "b")]
 
 
+@pytest.mark.parametrize("partition_by", [[], ["key"]])
+def test_batches_are_compacted_in_tiers(spark, tmp_path, partition_by):
+    batches = [[], [], [(1, "a"), (1, "a")], [(2, "b")], [(1, "c")], [], [(3, None)]]
+    for batch_id, rows in enumerate(batches):
+        stored = BatchTable(spark, str(tmp_path), compact_after=2)
+        stored.append(pairs(spark, *rows).coalesce(1), batch_id, partition_by)
+    assert rows_of(stored.read()) == [(1, "a"), (1, "a"), (1, "c"), (2, "b"), (3, None)]
+    # Of seven batches and four compactions, the versions of four, two and one batches are left.
+    assert len(list(tmp_path.glob("version=*"))) == 11
+    assert len(stored.obsolete_paths()) == 8
+
+
+def test_a_failed_compaction_loses_nothing_and_is_made_up_for(spark, tmp_path, monkeypatch):
+    stored = BatchTable(spark, str(tmp_path), compact_after=2)
+    stored.append(spark.range(0, 1), 0)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made to fail"):
+        fails = F.assert_true(F.col("id") < 0, "made to fail").isNull()
+        patch.setattr(stored, "_load", lambda _: spark.range(1).where(fails))
+        stored.append(spark.range(1, 2), 1)
+    stored.append(spark.range(1, 2), 1)
+    assert rows_of(stored.read()) == [(0,), (1,)]
+    stored.append(spark.range(2, 3), 2)
+    assert rows_of(stored.read()) == [(0,), (1,), (2,)]
+    assert len(stored.read().inputFiles()) == 1
+
+
 def test_dates_are_replaced_on_their_own_even_by_nothing(spark, tmp_path):
     days = [date(2021, month, 1) for month in (1, 2, 3)]
     stored = DatedTable(spark, str(tmp_path), "day")
