@@ -21,7 +21,9 @@ _GAP = chr(256)
 
 def read_vocabulary(name: str = ENGLISH, folder: str | None = None) -> list[bytes]:
     """The tokens of a rank file, in order of rank. `folder` defaults to `$TOKENIZER_DIR`."""
-    lines = Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes().splitlines()
+    if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"name the folder that holds {name}, or set TOKENIZER_DIR to it")
+    lines = Path(folder, name).read_bytes().splitlines()
     by_rank = {int(rank): b64decode(token) for token, rank in map(bytes.split, filter(None, lines))}
     if by_rank.keys() != set(range(len(by_rank))):
         raise ValueError(f"the ranks in {name} don't run from 0 without gaps")

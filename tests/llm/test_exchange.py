@@ -63,4 +63,5 @@ def test_repeated_bytes_are_found_within_teams_and_across_them(strained, in_team
     ]
     docs = documents(strained, enumerate(texts))
     cut = remove_repeated_bytes(docs, length, shard_bytes=200, block_bytes=1000).orderBy("doc_id")
-    assert [{at for span in row.removed for at in range(*span)} for row in cut.collect()] == expected
+    found = [{at for span in row.removed for at in range(*span)} for row in cut.collect()]
+    assert found == expected
