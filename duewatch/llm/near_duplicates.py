@@ -7,16 +7,14 @@
 3. Each text is compared with the most typical text that it shares a bucket with. This joins a
    group of copies, however large, with one comparison per member.
 4. Where a bucket still spans several classes, the texts outside its leading class are compared
-   with all its members, so no candidate link is lost.
+   with its members, so no candidate link is lost. In a crowd, exact bounds first narrow down
+   which members each of them could match.
 
 Every link is verified by the exact weighted Jaccard similarity, in tiles of bounded size.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +25,11 @@ from xxhash import xxh3_128_digest
 
 from duewatch.llm import arrays
 from duewatch.llm.blocks import BLOCK_BYTES, Blocks
+from duewatch.llm.crowds import split_crowds
 from duewatch.llm.fingerprints import mix, window_hashes, window_starts
 from duewatch.llm.tasks import Scratch, batch_function, for_python
-from duewatch.llm.weighted_sets import WeightedSets, band_keys, consistent_samples
+from duewatch.llm.tiles import seats_of, verify
+from duewatch.llm.weighted_sets import band_keys, consistent_samples
 from duewatch.llm.words import Words
 from duewatch.operators.graph import connected_components, follow_links
 from duewatch.operators.joins import lookup
@@ -39,10 +39,6 @@ _PROFILES = (
     "doc_id long, text_hash long, node binary, rarity double, shared double, size long, "
     "keys binary, weights binary"
 )
-# What a text costs a tile apart from its shingles, counted in shingles.
-_TEXT_COST = 100
-# With finer slices, copying them would take longer than comparing them.
-_SMALLEST_SLICE = 16_000
 
 
 @dataclass(frozen=True)
@@ -122,6 +118,7 @@ def _classes(docs: DataFrame, settings: MinHash) -> DataFrame:
 
 def _components(texts: DataFrame, settings: MinHash, scratch: Scratch) -> DataFrame:
     """Each `node` that shares a bucket, with its `component`."""
+    threshold, capacity = settings.threshold, settings.tile_shingles
     rank = F.struct("rarity", "node").alias("rank")
     members = texts.select("node", "size", rank, F.explode("buckets").alias("bucket"))
     leaders = members.groupBy("bucket").agg(F.min("rank").alias("leader"), F.count("*").alias("n"))
@@ -132,8 +129,8 @@ def _components(texts: DataFrame, settings: MinHash, scratch: Scratch) -> DataFr
     followers = followers.where("node != group")
     followed = texts.join(followers.select(F.col("group").alias("node")).distinct(), "node")
     probes = followed.select("node", "size", F.col("node").alias("group"))
-    seats = _seats(probes, followers).withColumn("component", F.col("node"))
-    links = scratch.store(_verify(seats, texts, settings, scratch))
+    seats = seats_of(probes, followers).withColumn("component", F.col("node"))
+    links = scratch.store(verify(seats, texts, threshold, capacity, scratch))
     # A leader ranks before its followers, so these links form trees.
     roots = scratch.store(follow_links(links).select("node", "root"))
 
@@ -145,7 +142,9 @@ def _components(texts: DataFrame, settings: MinHash, scratch: Scratch) -> DataFr
     if strays:
         divided = scratch.store(members.where(is_stray).select("bucket").distinct())
         around = lookup(members, divided, ["bucket"], "left_semi").drop("bucket").distinct()
-        links = _verify(_seats(around.where(is_stray), around), texts, settings, scratch)
+        seats = scratch.store(seats_of(around.where(is_stray), around))
+        seats = split_crowds(seats, texts, threshold, capacity, scratch)
+        links = verify(seats, texts, threshold, capacity, scratch)
         joined = scratch.store(connected_components(links))
         components = _relabel(components, "component", joined)
     return scratch.store(components)
@@ -157,70 +156,6 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return found.withColumn(column, F.coalesce("label", column)).select(rows.columns)
 
 
-def _seats(probes: DataFrame, members: DataFrame) -> DataFrame:
-    as_member = members.withColumn("is_probe", F.lit(False))
-    return probes.withColumn("is_probe", F.lit(True)).unionByName(as_member)
-
-
-def _verify(seats: DataFrame, texts: DataFrame, settings: MinHash, scratch: Scratch) -> DataFrame:
-    """Compare the probes of each `group` with its members, and link the components that match.
-
-    Both sides of a large group are cut into slices, and a tile holds one slice of each. Where
-    there is too little to give every task a full slice, slices are smaller.
-    """
-    is_probe, load = F.col("is_probe"), F.col("size") + _TEXT_COST
-    seats, total = scratch.store_measured(seats, F.zeroifnull(F.sum(load)))
-    even_share = total / int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    capacity = min(max(even_share, _SMALLEST_SLICE), settings.tile_shingles)
-    slices = seats.groupBy("group").agg(
-        F.ceil(F.sum(F.when(is_probe, load)) / capacity).alias("probe_slices"),
-        F.ceil(F.sum(F.when(~is_probe, load)) / capacity).alias("member_slices"),
-    )
-    own = F.when(is_probe, F.col("probe_slices")).otherwise(F.col("member_slices"))
-    facing = F.when(is_probe, F.col("member_slices")).otherwise(F.col("probe_slices"))
-    seated = lookup(seats, slices, ["group"], "inner")
-    seated = seated.join(texts.select("node", "shared", "keys", "weights"), "node")
-    seated = seated.withColumn("own", F.pmod(F.xxhash64("node"), own))
-    seated = seated.withColumn("facing", F.explode(F.sequence(F.lit(0), facing - 1)))
-    corner = F.when(is_probe, F.array("own", "facing")).otherwise(F.array("facing", "own"))
-    tile = F.xxhash64("group", corner).alias("tile")
-    tiles = seated.select(tile, "component", "is_probe", "shared", "keys", "weights")
-    tiles = tiles.repartition("tile").sortWithinPartitions("tile")
-    return tiles.mapInArrow(partial(_link_tiles, settings.threshold), "node binary, parent binary")
-
-
-def _link_tiles(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in batch.to_pylist())
-    links = []
-    for _, tile in groupby(rows, itemgetter("tile")):
-        links.extend(_link_tile(list(tile), threshold))
-        if len(links) >= 10_000:
-            yield pa.RecordBatch.from_pylist(links)
-            links = []
-    if links:
-        yield pa.RecordBatch.from_pylist(links)
-
-
-def _link_tile(tile: list[dict], threshold: float) -> Iterator[dict[str, bytes]]:
-    """Just enough links to connect a tile's components as all its similar pairs would."""
-    sets = WeightedSets(
-        [np.frombuffer(row["keys"], np.uint64) for row in tile],
-        [np.frombuffer(row["weights"], np.float32) for row in tile],
-    )
-    seat_of = {row["component"]: seat for seat, row in enumerate(tile)}
-    label = np.array([seat_of[row["component"]] for row in tile])
-    is_probe, shared = (np.array([row[name] for row in tile]) for name in ("is_probe", "shared"))
-    for probe in np.flatnonzero(is_probe):
-        # Two texts overlap by no more than either has in common with the whole corpus.
-        most = np.minimum(shared, shared[probe])
-        in_reach = most / (sets.totals + sets.totals[probe] - most) >= threshold
-        others = np.flatnonzero(in_reach & ~is_probe & (label != label[probe]))
-        matched = np.unique(label[others[sets.similarity(probe, others) >= threshold]])
-        for seat in matched:
-            yield {"node": tile[seat]["component"], "parent": tile[probe]["component"]}
-        label[np.isin(label, matched)] = label[probe]
-
-
 def _shingles(width: int, docs: pa.Table) -> tuple[tuple, np.ndarray]:
     """Each text's distinct shingles in ascending order, their counts, and the offsets of texts."""
     words = Words.of(pc.utf8_lower(docs["text"]))
@@ -251,12 +186,16 @@ def _weigh(
         for start, end, size in zip(offsets, offsets[1:], sizes)
     ]
     kept = arrays.ranges(offsets[:-1], sizes)
+    # Inverse to the cosine with the whole corpus, so an original ranks before its copies whether
+    # they were edited, cut short or added to.
+    length = np.sqrt(arrays.row_sums(counts**2, offsets))
+    rarity = length / arrays.row_sums(counts * holders, offsets)
     return pa.table(
         {
             "doc_id": docs["doc_id"],
             "text_hash": pc.struct_field(docs["rest"], "text_hash"),
             "node": pa.array(nodes, pa.binary()),
-            "rarity": total / arrays.row_sums(counts, offsets),
+            "rarity": rarity,
             "shared": shared,
             "size": sizes,
             "keys": arrays.pack(keys[kept], arrays.offsets_of(sizes)),

@@ -2,14 +2,17 @@
 
 import math
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, permutations
 from random import Random
 
 import numpy as np
 import pytest
 
+from duewatch.llm import near_duplicates
+from duewatch.llm.crowds import split_crowds
 from duewatch.llm.fingerprints import mix
 from duewatch.llm.near_duplicates import MinHash, drop_near_duplicates, near_duplicate_classes
+from duewatch.llm.tasks import Scratch
 from duewatch.llm.weighted_sets import WeightedSets, consistent_samples
 from tests.llm.corpora import ODD_TEXTS, WORDS, documents, prose, with_namesakes
 
@@ -71,6 +74,55 @@ def test_classes_are_those_of_all_pairs_in_crowds_chains_and_odd_rows(strained):
     assert expected[texts.index(chain[0])][1:] == expected[texts.index(chain[-1])][1:]
 
 
+def pairs_seated(seats):
+    probes, members = (seats.where(side) for side in ("is_probe", "NOT is_probe"))
+    pairs = probes.select("group", "node").join(members.select("group", "node"), "group")
+    return {(probe, member) for _, probe, member in pairs.collect()}
+
+
+def test_a_split_crowd_keeps_all_its_similar_pairs_and_few_others(strained):
+    random, centre = Random(6), set(range(100))
+    sets = [centre, set(range(80)), set(range(75)), set(range(99)) | {1000}]
+    for _ in range(150):
+        edits = [random.randrange(400) for _ in range(random.randint(1, 3))]
+        gone = {edit % 20 * 5 + at for edit in edits for at in range(5)}
+        sets.append(centre - gone | {2000 + edit * 5 + at for edit in edits for at in range(5)})
+    texts = [
+        (node, np.array(sorted(keys), np.uint64).tobytes(), np.ones(len(keys), "f4").tobytes())
+        for node, keys in enumerate(sets)
+    ]
+    texts = strained.createDataFrame(texts, "node long, keys binary, weights binary")
+    seats = [(node, 100, node, 0, side) for node in range(len(sets)) for side in (False, True)]
+    schema = "node long, size long, component long, group long, is_probe boolean"
+    with Scratch() as scratch:
+        seats = scratch.store(strained.createDataFrame(seats, schema))
+        seated = pairs_seated(split_crowds(seats, scratch.store(texts), 0.8, 1000, scratch))
+    pairs = list(permutations(range(len(sets)), 2))
+    similar = {(a, b) for a, b in pairs if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8}
+    assert similar <= seated
+    far = {node for node in range(1, len(sets)) if (node, 0) not in similar}
+    assert any(probe in far for probe, _ in similar)
+    assert sum(probe in far for probe, _ in seated) < len(far) * len(sets) / 10
+
+
+def test_classes_are_those_of_all_pairs_where_a_crowd_is_split(spark, monkeypatch):
+    def spy(seats, *rest):
+        split = split_crowds(seats, *rest)
+        shares.append(len(pairs_seated(split)) / len(pairs_seated(seats)))
+        return split
+
+    random, shares = Random(7), []
+    original = prose(random, 200)
+    texts = [edited(random, original, random.randrange(6)) for _ in range(150)]
+    texts += [edited(random, text, 1) for text in texts[:15]]
+    texts += [" ".join(original.split()[:length]) for length in (170, 150, 130)]
+    texts += [prose(random, 10) for _ in range(300)]
+    monkeypatch.setattr(near_duplicates, "split_crowds", spy)
+    found = near_duplicate_classes(documents(spark, enumerate(texts)), MinHash(tile_shingles=2000))
+    assert sorted(found.collect()) == by_brute_force(texts)
+    assert max(shares) < 0.1
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     first, second, third, fourth = (prose(Random(seed), 100) for seed in range(4))
     rows = [(7, first), (5, f"{first} more"), (None, first), (2, second), (2, second), (2, third)]
