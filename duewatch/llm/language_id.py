@@ -5,7 +5,6 @@ segmentations into pieces, so each language may cut the text in the way that sui
 probabilities are fitted by expectation maximisation (Kudo, "Subword regularization", ACL 2018).
 """
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -22,16 +21,18 @@ from duewatch.llm import arrays
 from duewatch.llm.lattices import Lattice
 from duewatch.llm.tasks import Scratch, batch_function, for_python, text_of
 from duewatch.llm.vocabulary import TokenFinder
+from duewatch.llm.words import Words
 
 UNDETERMINED = "und"
 
 # A model holds a number per language and piece, and goes to every task.
 _MAX_LANGUAGES = 500
 # A longer run of letters, as in scripts without spaces, goes on as the next word.
-_WORD = regex.compile(r"\p{L}[\p{L}\p{M}]{0,63}")
+_WORD_OR_END = regex.compile(r"\p{L}[\p{L}\p{M}]{0,63}|\n")
 # So many pairs of a word and a language are scored at a time.
 _SCORES_AT_ONCE = 8000
 _REMEMBERED_WORDS = 400_000
+_COUNTED = ["lang", "word", "count"]
 # The probability that every language spreads evenly over all pieces.
 _SMOOTHING = 0.01
 
@@ -87,26 +88,32 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return for_python(docs).withColumns({name: result[name] for name in ("lang_pred", "score")})
 
 
-def _words(text: str) -> list[str]:
-    return _WORD.findall(text.lower(), concurrent=False)
+def _words(texts: pa.Array) -> Words:
+    """The runs of letters, in lower case. What stands between spaces is searched only once."""
+    spaced = Words.of(texts)
+    lines = "\n".join([*spaced.vocabulary.to_numpy(zero_copy_only=False), ""]).lower()
+    found = pa.array(_WORD_OR_END.findall(lines, concurrent=False), pa.string())
+    is_word = pc.not_equal(found, "\n").to_numpy(zero_copy_only=False)
+    first = np.append(0, np.cumsum(is_word)[~is_word])
+    sizes, runs = np.diff(first)[spaced.ids], found.filter(is_word).dictionary_encode()
+    ids = runs.indices.to_numpy()[arrays.ranges(first[spaced.ids], sizes)]
+    return Words(runs.dictionary, ids, arrays.offsets_of(sizes)[spaced.offsets])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counters: dict[str, Counter] = defaultdict(Counter)
-
-    def flush() -> Iterator[pa.RecordBatch]:
-        while counters:
-            lang, seen = counters.popitem()
-            columns = {"lang": [lang] * len(seen), "word": list(seen), "count": list(seen.values())}
-            if seen:
-                yield pa.RecordBatch.from_pydict(columns)
-
+    counted = []
     for batch in batches:
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-            counters[lang].update(_words(text))
-        if sum(map(len, counters.values())) > _REMEMBERED_WORDS:
-            yield from flush()
-    yield from flush()
+        words, langs = _words(batch["text"]), batch["lang"].dictionary_encode()
+        lang = langs.indices.to_numpy().astype(np.int64).repeat(np.diff(words.offsets))
+        pairs, counts = np.unique_counts(lang << 32 | words.ids)
+        columns = [langs.dictionary.take(pairs >> 32), words.vocabulary.take(pairs % 2**32), counts]
+        table = pa.Table.from_batches([*counted, pa.record_batch(columns, _COUNTED)])
+        summed = table.group_by(["lang", "word"], use_threads=False).aggregate([("count", "sum")])
+        counted = summed.rename_columns(_COUNTED).to_batches()
+        if len(summed) > _REMEMBERED_WORDS:
+            yield from counted
+            counted = []
+    yield from counted
 
 
 def _expect_pieces(
@@ -139,7 +146,10 @@ class _Identifier:
         languages = self._model.languages
         if len(self._likelihoods) * max(len(languages), 10) > 10 * _REMEMBERED_WORDS:
             self._forget()
-        words, offsets, new_words = self._words.number(map(_words, texts.to_pylist()))
+        found = _words(texts)
+        spellings = found.vocabulary.to_numpy(zero_copy_only=False)
+        numbers, _, new_words = self._words.number([spellings])
+        words, offsets = numbers[found.ids], found.offsets
         scored = map(self._score, batched(new_words, _SCORES_AT_ONCE // max(len(languages), 1)))
         self._likelihoods = np.concatenate([self._likelihoods, *scored])
 

@@ -4,14 +4,16 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from duewatch.llm import language_id, queries
 from duewatch.llm.language_id import identify_language, train_language_model
 from duewatch.llm.lattices import Lattice
 from duewatch.llm.vocabulary import TokenFinder
-from tests.llm.corpora import documents, with_namesakes
+from tests.llm.corpora import ODD_TEXTS, documents, with_namesakes
 
 TOKENS = [bytes([byte]) for byte in range(256)] + [b" a", b"ab", b"ba", b"aba", "é".encode(), b"b "]
 
@@ -74,3 +76,18 @@ def test_without_labelled_rows_no_language_is_known(spark):
     docs = documents(spark, [(1, "abc")]).withColumn("lang", F.lit(None))
     (row,) = identify_language(docs, train_language_model(docs, TOKENS)).collect()
     assert (row.lang_pred, row.score) == ("und", 0)
+
+
+@pytest.mark.parametrize("remembered", [3, 1000])
+def test_words_are_counted_as_a_search_of_each_text_would(monkeypatch, remembered):
+    monkeypatch.setattr(language_id, "_REMEMBERED_WORDS", remembered)
+    texts = [*(text or "" for text in ODD_TEXTS), "L'été, l'ÉTÉ!\nΟΔΟΣ Σ a1b İ", "ab 1 ab,"] * 2
+    rows = [{"lang": "xy"[number % 3 % 2], "text": text} for number, text in enumerate(texts)]
+    batches = (pa.RecordBatch.from_pylist(rows[at : at + 2]) for at in range(0, len(rows), 2))
+    counted = Counter()
+    for row in pa.Table.from_batches(language_id._count_words(batches)).to_pylist():
+        counted[row["lang"], row["word"]] += row["count"]
+    letters = regex.compile(r"\p{L}[\p{L}\p{M}]{0,63}")
+    assert counted == Counter(
+        (row["lang"], word) for row in rows for word in letters.findall(row["text"].lower())
+    )
