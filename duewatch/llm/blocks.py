@@ -29,10 +29,12 @@ class Blocks:
     Copies of a text and documents of one source are thus spread evenly. A block always presents
     its rows in the same order, by `doc_id` with nulls last, so that a position within a block
     means the same in every step and every retry. `docs` is read more than once.
+
+    Texts are made valid UTF-8, unless they are `raw` bytes.
     """
 
-    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
-        text = F.make_valid_utf8(F.col("text").cast("string"))
+    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, raw: bool = False):
+        text = F.col("text") if raw else F.make_valid_utf8(F.col("text").cast("string"))
         size = F.zeroifnull(F.sum(F.octet_length(F.col("text").cast("string"))))
         self.documents, text_bytes = docs.agg(F.count("*"), size).first()
         total = text_bytes + self.documents * _ROW_BYTES

@@ -11,6 +11,31 @@ from duewatch.llm.arrays import changes
 _FIRST_DEPTH = 7
 _LANE_LENGTH = 64
 _COMPARED_BYTES = (8, 64, 512)
+# Where windows cover the average byte more often than this, they aren't compared one by one.
+_DENSEST_COVER = 100
+# Most groups split up within these first bytes, so it doesn't pay to measure what they share.
+_SHALLOW = 16
+# So many bytes of windows are compared at a time, which keeps them within the processor's cache.
+_BYTES_AT_ONCE = 2**17
+# More runs than this, with fewer strings on average, are sorted faster than merged in pairs.
+_SHORT_RUN = 32
+
+
+def sparse_suffix_array(
+    data: np.ndarray, is_window: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The flagged suffixes in the order of their first `width` bytes, which they all must have.
+
+    Also returns how many of these bytes each shares with the one before. Windows that overlap
+    heavily are picked from the whole suffix array, whose cost doesn't depend on their width.
+    """
+    if np.count_nonzero(is_window) * width <= _DENSEST_COVER * len(data):
+        suffixes = _sort_windows(data, np.flatnonzero(is_window), width)
+        return suffixes, _compare_windows(data, suffixes, width)
+    suffixes = suffix_array(data)
+    at = np.flatnonzero(is_window[suffixes])
+    shared = common_prefixes(data, suffixes, width)[: at[-1] + 1]
+    return suffixes[at], np.minimum.reduceat(shared, np.append(0, at[:-1] + 1))
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
@@ -80,9 +105,55 @@ def merge_runs(runs: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """
     if len(runs) == 1:
         return runs[0], np.zeros(len(runs[0]), bool)
+    if len(runs) > _SHORT_RUN > sum(map(len, runs)) / len(runs):
+        merged, holders = np.unique(np.concatenate(runs), return_counts=True)
+        return merged, holders > 1
     left, left_shared = merge_runs(runs[: len(runs) // 2])
     right, right_shared = merge_runs(runs[len(runs) // 2 :])
     at = np.searchsorted(left, right)
     new = left[np.minimum(at, len(left) - 1)] != right
     left_shared[at[~new]] = True
     return np.insert(left, at[new], right[new]), np.insert(left_shared, at[new], right_shared[new])
+
+
+def _sort_windows(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """`starts` in the order of the `width` bytes from each.
+
+    Windows with a common prefix form a group. Each pass sorts only the groups that still have
+    several members, by the bytes after that prefix, and then skips what all members share.
+    """
+    eights, starts, unsorted = _windows(data, 8).view(">u8"), starts.copy(), np.arange(len(starts))
+    group, depth = np.zeros(len(starts), np.uint64), np.zeros(len(starts), np.int64)
+    while len(unsorted):
+        members = starts[unsorted]
+        step = (63 - int(group[-1]).bit_length()) // 8
+        keys = group << 8 * step | eights[members + depth] >> 64 - 8 * step
+        order = np.argsort(keys)
+        starts[unsorted] = members = members[order]
+        begins = changes(keys[order])
+        tied = np.flatnonzero(~(begins & np.roll(begins, -1)))
+        begins, depth = begins[tied], depth[tied] + step
+        group = np.cumsum(begins, dtype=np.uint64) - 1
+        if len(tied) and depth.min() >= _SHALLOW:
+            shared = np.where(begins, width, _compare_windows(data, members[tied], width))
+            depth = np.minimum.reduceat(shared, np.flatnonzero(begins))[group]
+        undecided = np.flatnonzero(depth < width)
+        unsorted, group, depth = unsorted[tied[undecided]], group[undecided], depth[undecided]
+    return starts
+
+
+def _compare_windows(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """How many of its `width` bytes each window shares with the one before."""
+    windows, at_once = _windows(data, width + 1), max(1, _BYTES_AT_ONCE // width)
+    shared = np.zeros(len(starts), np.int64)
+    for at in range(1, len(starts), at_once):
+        spelt = windows[starts[at - 1 : at + at_once]].view(np.uint8).reshape(-1, width + 1)
+        differs = spelt[1:] != spelt[:-1]
+        differs[:, width] = True
+        shared[at : at + at_once] = differs.argmax(axis=1)
+    return shared
+
+
+def _windows(data: np.ndarray, width: int) -> np.ndarray:
+    """The `width` bytes from each position on, as one item, with zeros past the end."""
+    return np.ndarray(len(data), f"V{width}", np.pad(data, (0, width)), strides=1)

@@ -6,12 +6,16 @@ from os.path import commonprefix
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 
+from duewatch.llm import suffix_arrays, suffix_dedup
+from duewatch.llm.exchange import Exchange
 from duewatch.llm.suffix_arrays import common_prefixes, merge_runs, suffix_array
 from duewatch.llm.suffix_dedup import remove_repeated_bytes, without_repeated_bytes
+from duewatch.llm.tasks import Scratch
 from tests.llm.corpora import ODD_TEXTS, documents, patchwork, prose, with_namesakes
 
 REPETITIVE = st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 9]), max_size=90).map(b"".join)
@@ -56,6 +60,66 @@ def test_merging_finds_the_strings_that_several_runs_hold(runs):
     assert shared.tolist() == [counts[string] > 1 for string in sorted(counts)]
 
 
+@pytest.mark.parametrize("densest_cover", [0, 5000])
+@given(REPETITIVE, st.sampled_from([1, 9, 40, 200]), st.sampled_from([0.2, 1]))
+@example(b"a" * 700 + b"\0" + b"a" * 700, 200, 1)
+def test_chosen_suffixes_are_sorted_however_dense_they_lie(densest_cover, text, width, share):
+    random = Random(1)
+    flags = [at + width <= len(text) and random.random() < share for at in range(len(text))]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(suffix_arrays, "_DENSEST_COVER", densest_cover)
+        suffixes, shared = suffix_arrays.sparse_suffix_array(
+            np.frombuffer(text, np.uint8), np.array(flags, bool), width
+        )
+    spelt = [text[at : at + width] for at in suffixes]
+    assert sorted(suffixes) == np.flatnonzero(flags).tolist()
+    assert spelt == sorted(spelt)
+    assert shared.tolist() == [len(commonprefix(pair)) for pair in zip([b"", *spelt], spelt)]
+
+
+def test_a_shard_sorts_its_windows_and_not_all_its_bytes(monkeypatch):
+    random, argsort, sorted_keys = Random(7), np.argsort, []
+    passages = [prose(random, 80).encode()[:205] for _ in range(50)]
+    segments = [edge + passage + edge for passage in passages for edge in (b"<", b">")]
+    places = 1000 * np.arange(100)
+    shard = {"home": [0] * 100, "spread": [False] * 100, "place": places, "bytes": segments}
+
+    def counting(keys, **options):
+        sorted_keys.append(len(keys))
+        return argsort(keys, **options)
+
+    monkeypatch.setattr(np, "argsort", counting)
+    spans = suffix_dedup._search_shard(pa.table(shard), 200, Exchange.among(1)).to_pydict()
+    assert (spans["start"], spans["end"]) == (list(places + 1), list(places + 206))
+    assert 0 < sum(sorted_keys) < sum(map(len, segments))
+
+
+def test_many_short_runs_merge_with_a_long_one():
+    random = Random(4)
+    runs = [sorted(random.sample(range(10_000), size)) for size in [3] * 100 + [5000]]
+    merged, shared = merge_runs([np.array([b"%04d" % n for n in run]) for run in runs])
+    counts = Counter(n for run in runs for n in run)
+    assert merged.tolist() == [b"%04d" % n for n in sorted(counts)]
+    assert shared.tolist() == [counts[n] > 1 for n in sorted(counts)]
+
+
+def test_the_text_around_a_frequent_passage_is_not_spelt_out_for_the_merge(strained, monkeypatch):
+    random, store, sent = Random(6), Scratch.store, []
+    notice = "語é" * 3 + prose(random, 60)[:205] + "語é" * 3
+    # Random digits, made up for the test, stand for what each document has to itself.
+    rows = [(n, notice.join(random.randbytes(80).hex() for _ in range(2))) for n in range(300)]
+
+    def measuring(scratch, table):
+        stored = store(scratch, table)
+        if "windows" in stored.columns:
+            sent.append(stored.selectExpr("sum(octet_length(windows))").first()[0])
+        return stored
+
+    monkeypatch.setattr(Scratch, "store", measuring)
+    assert_exact(strained, rows, 200, shard_bytes=80_000)
+    assert 0 < sum(sent) < sum(len(text) for _, text in rows)
+
+
 def test_odd_rows_lose_exactly_their_repeated_bytes(spark):
     texts = [*patchwork(1, 40, 80), *ODD_TEXTS]
     twice, unnamed = (prose(Random(seed), 60) for seed in (1, 2))
