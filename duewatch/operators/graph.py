@@ -4,6 +4,7 @@ Each pass is stored in the shared folder, which keeps plans short and survives l
 """
 
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from duewatch.operators.skew import is_small
 from duewatch.sources.workspace import materialize, materialize_measured
 
 _JUMPS_IF_SMALL = 5
+# Fewer for `reachable`, where each jump takes two joins.
+_REACH_IF_SMALL = 3
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -35,17 +38,19 @@ def follow_links(links: DataFrame) -> DataFrame:
 def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
     """Each `node` that is among the `starts`, or that `links` lead to from one, however many.
 
-    `links` pairs each node with at most one other. Every pass doubles the length of the links.
+    `links` pairs each node with at most one other. Every pass at least doubles their length.
     """
     links = links.toDF("node", "target")
     reached, before = materialize_measured(starts.toDF("node").distinct(), count=F.count("*"))
     while True:
-        further = links.join(reached, "node", "left_semi").select("target")
-        reached, after = materialize_measured(reached.union(further).distinct(), count=F.count("*"))
+        jumps = _REACH_IF_SMALL if is_small(links) else 1
+        reached, after = materialize_measured(_within(reached, links, jumps), count=F.count("*"))
         if after == before:
             return reached
-        doubled = lookup(links, links.toDF("target", "beyond"), ["target"], "inner")
-        links, before = materialize(doubled.select("node", F.col("beyond").alias("target"))), after
+        links, left = materialize_measured(_lengthened(links, jumps), count=F.count("*"))
+        if not left["count"]:
+            return reached
+        before = after
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -75,6 +80,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components.toDF("node", "component")
 
 
+def _within(nodes: DataFrame, links: DataFrame, jumps: int) -> DataFrame:
+    """Each `node` that lies no more than `jumps` links from one of the `nodes`."""
+    stops = [f"stop_{number}" for number in range(jumps + 1)]
+    walks = nodes.toDF(stops[0])
+    for here, there in pairwise(stops):
+        walks = walks.join(links.toDF(here, there), here, "left")
+        walks = walks.withColumn(there, F.coalesce(there, here))
+    return walks.select(F.explode(F.array(*stops)).alias("node")).distinct()
+
+
+def _lengthened(links: DataFrame, jumps: int) -> DataFrame:
+    """Each link extended by `jumps` more, unless its chain ends sooner or leads back to it."""
+    longer = links
+    for _ in range(jumps):
+        joined = lookup(longer, links.toDF("target", "beyond"), ["target"], "inner")
+        longer = joined.select("node", F.col("beyond").alias("target"))
+    return longer.where(F.col("node") != F.col("target"))
+
+
 def _jump_ahead(links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """Lengthen every node's jump until it has arrived at a root or is seen to go in circles."""
     moving = materialize(

@@ -7,7 +7,7 @@ the live settlements may still hold some whose invoices have left.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.functions.money import TOTAL, total
@@ -16,7 +16,7 @@ from duewatch.operators.graph import reachable
 from duewatch.operators.joins import lookup
 from duewatch.operators.metrics import merge_customer_metrics
 from duewatch.sources.stored import DatedTable, SnapshotTable
-from duewatch.sources.workspace import materialize
+from duewatch.sources.workspace import materialize, materialize_measured
 
 _MONTH = "month"
 
@@ -51,6 +51,10 @@ class Book:
         """The live entries that aren't in the archive."""
         return self._unarchived(self.live.read())
 
+    def has_leftovers(self) -> bool:
+        """Whether any entry of the archive is still live."""
+        return not self.archived().join(self.live.read(), self._key, "left_semi").isEmpty()
+
     def _unarchived(self, entries: DataFrame) -> DataFrame:
         return entries.join(self.archived(), self._key, "anti").select(self._none().columns)
 
@@ -76,7 +80,12 @@ class Books:
         Raises `BalanceChangedError`, and leaves the live tables, if a balance would change.
         """
         ledger, settlements = self.invoices.live.read(), self.settlements.live.read()
-        moving = materialize(archivable_invoices(ledger, settlements, cutoff))
+        archivable = archivable_invoices(ledger, settlements, cutoff)
+        moving, measured = materialize_measured(archivable, count=F.count("*"))
+        # Nothing later than the cutoff moves, and the books needn't be read if nothing does.
+        any_moves = measured["count"] > 0
+        ledger = ledger.where(_not_after("invoice_date", cutoff) & any_moves)
+        settlements = settlements.where(_not_after("value_date", cutoff) & any_moves)
         self.settlements.add_to_archive(lookup(settlements, moving, ["invoice_id"], "left_semi"))
         self.invoices.add_to_archive(ledger.join(moving, "invoice_id", "left_semi"))
 
@@ -85,8 +94,10 @@ class Books:
         changes = leaving.groupBy("customer_id").agg(total("amount").alias("change"))
         if found := changes.where(F.col("change") != 0).first():
             raise BalanceChangedError(f"the archive doesn't balance for customer {found[0]}")
-        for book in (self.invoices, self.settlements):
-            book.live.replace(book.remaining())
+        # A run that stopped may have got as far as replacing the live invoices.
+        if any_moves or self.invoices.has_leftovers():
+            self.invoices.live.replace(self.invoices.remaining())
+        self.settlements.live.replace(self.settlements.remaining())
 
     def control_totals(self) -> DataFrame:
         """For each customer, null included: entries in each table, and the live balance."""
@@ -128,9 +139,21 @@ def archivable_invoices(ledger: DataFrame, settlements: DataFrame, cutoff: date)
         & (F.zeroifnull("settled") == F.col("amount"))
         & (F.col("settled").isNull() | ((F.col("lowest") == own) & (F.col("highest") == own)))
     )
-    invoices = ledger.join(settled, "invoice_id", "left")
-    invoices = materialize(invoices.select("invoice_id", "replaces_id", is_closed.alias("closed")))
-    links = invoices.where(F.col("replaces_id").isNotNull())
+    # An invoice matters only if it can move, or can keep another from moving.
+    is_reissue = F.col("replaces_id").isNotNull()
+    invoices = materialize(
+        ledger.where(_not_after("invoice_date", cutoff) | is_reissue)
+        .join(settled, "invoice_id", "left")
+        .select("invoice_id", "replaces_id", is_closed.alias("closed"))
+        .where(F.col("closed") | is_reissue)
+    )
+    # Following the links reads them several times, so they are stored apart.
+    links = materialize(invoices.where(is_reissue))
     needed = reachable(links.where(~F.col("closed")).select("replaces_id"), links.drop("closed"))
     closed = invoices.where("closed").select("invoice_id")
     return closed.join(needed.toDF("invoice_id"), "invoice_id", "anti")
+
+
+def _not_after(dated: str, cutoff: date) -> Column:
+    """Whether an entry is dated up to `cutoff`, or not at all."""
+    return F.col(dated).isNull() | (F.col(dated) <= cutoff)

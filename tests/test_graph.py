@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from duewatch.operators.graph import connected_components, follow_links
+from duewatch.operators.graph import connected_components, follow_links, reachable
 from tests.builders import rows_of
 
 
@@ -35,6 +35,17 @@ def test_links_are_followed_through_long_chains_and_cycles(request, session):
     assert rows_of(follow_links(links)) == sorted(walked(parents, node) for node in parents)
 
 
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_all_that_lies_beyond_a_start_is_reached_and_nothing_else(request, session):
+    spark = request.getfixturevalue(session)
+    chain = [(node, node + 1) for node in range(22)]
+    rings = [(30, 31), (31, 32), (32, 33), (33, 30), (40, 41), (41, 42), (42, 40)]
+    links = spark.createDataFrame([*chain, *rings, (50, 51), (51, 51), (None, 60)])
+    starts = spark.createDataFrame([(4,), (4,), (31,), (50,), (70,), (None,)])
+    found = [node for (node,) in rows_of(reachable(starts, links))]
+    assert found == [None, *range(4, 23), 30, 31, 32, 33, 50, 51, 70]
+
+
 def test_components_of_a_long_path_a_star_and_random_edges(spark):
     random = Random(4)
     edges = [(node, node + 1) for node in range(300)]

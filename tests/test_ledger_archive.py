@@ -2,9 +2,11 @@
 
 from datetime import date
 from itertools import count
+from unittest.mock import Mock
 
 import pytest
 
+from duewatch.plans.books import ledger_archive
 from duewatch.plans.books.ledger_archive import BalanceChangedError, Books, archivable_invoices
 from duewatch.sources.folders import Folder
 from tests.builders import invoice, rows_of, settlement, table
@@ -70,3 +72,49 @@ def test_the_live_books_stay_if_a_balance_would_change(books):
     with pytest.raises(BalanceChangedError, match="customer 5"):
         books.close(CUTOFF)
     assert books.invoices.live.read().count() == 2
+
+
+def test_following_reissues_reads_no_other_invoices(spark, monkeypatch):
+    monkeypatch.setattr(ledger_archive, "reachable", Mock(wraps=ledger_archive.reachable))
+    ledger = [old_invoice(number, number % 2) for number in range(10)] + [old_invoice(10, 1, 0)]
+    both = table(spark, "invoice_ledger", ledger), table(spark, "settlements", [])
+    assert rows_of(archivable_invoices(*both, CUTOFF)) == [(2,), (4,), (6,), (8,)]
+    for given in ledger_archive.reachable.call_args.args:
+        assert spark.read.parquet(*given.inputFiles()).count() == 1
+
+
+def close_and_fail_to_replace(books: Books, live) -> None:
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="made to fail"):
+        patch.setattr(live, "replace", Mock(side_effect=OSError("made to fail")))
+        books.close(CUTOFF)
+
+
+def test_a_restart_copies_nothing_that_the_stopped_close_had_moved(books):
+    close_and_fail_to_replace(books, books.settlements.live)
+    replaced = books.invoices.live.current_path()
+    books.settlements.add_to_archive = Mock(wraps=books.settlements.add_to_archive)
+    books.close(CUTOFF)
+    assert books.invoices.live.current_path() == replaced
+    assert books.settlements.add_to_archive.call_args.args[0].inputFiles() == []
+    assert rows_of(books.control_totals()) == [(None, 0, 0, 1, 0, 0, -7), (5, 1, 1, 1, 1, 100, 25)]
+
+
+def test_a_restart_with_an_earlier_cutoff_still_removes_what_was_archived(books):
+    close_and_fail_to_replace(books, books.invoices.live)
+    books.close(date(2019, 12, 31))
+    assert rows_of(books.control_totals()) == [(None, 0, 0, 1, 0, 0, -7), (5, 1, 1, 1, 1, 100, 25)]
+
+
+def test_a_close_with_missing_values_and_repeated_rows(strained, tmp_path):
+    # Made up for the test: entries that lack a date, an amount or an id.
+    ledger = [old_invoice(1, 10, issued=None), old_invoice(2, 20), old_invoice(3, 0, issued=None)]
+    ledger += [old_invoice(4, 0), old_invoice(5, None, 4), old_invoice(6, 7, 5, "2021-02-01")]
+    ledger += [old_invoice(7, 0), old_invoice(8, None, 7), old_invoice(None, 0)]
+    paid = [settlement(1, 5, 1, 10, "2020-12-01"), settlement(2, 5, 2, 20, None)]
+    books = Books(strained, str(tmp_path))
+    books.start_with(
+        table(strained, "invoice_ledger", ledger * 2), table(strained, "settlements", paid * 2)
+    )
+    books.close(CUTOFF)
+    assert rows_of(books.invoices.archived(), "invoice_id") == [(1,), (2,), (7,)]
+    assert rows_of(books.control_totals()) == [(5, 6, 3, 0, 2, 30, 7)]
