@@ -9,8 +9,11 @@ from duewatch.functions.money import TOTAL, ratio
 from duewatch.operators.books import account_entries, ledger_invoices
 from duewatch.operators.joins import lookup
 from duewatch.operators.limits import daily_limits
+from duewatch.operators.skew import find_hot_keys
 from duewatch.plans.inputs import Inputs
 
+_COLUMNS = ["invoice_id", "customer_id", "invoice_date", "amount", "balance", "credit_limit"]
+
 
 def invoices_over_limit(
     ledger: DataFrame,
@@ -19,19 +22,13 @@ def invoices_over_limit(
     policy: CreditPolicy = CreditPolicy(),
 ) -> DataFrame:
     """Each such invoice with its day's balance, limit and exhaustion, if the limit was positive."""
-    breaches = _days_over_limit(account_entries(ledger, settlements), changes, policy)
-    billed = ledger.where(F.col("amount") > 0)
-    flagged = lookup(
-        ledger_invoices(billed),
-        breaches.withColumnRenamed("day", "invoice_date"),
-        ["customer_id", "invoice_date"],
-        "inner",
-        keys_like=billed,
-    )
-    exhaustion = ratio("balance", "credit_limit").alias("exhaustion")
-    return flagged.select(
-        "invoice_id", "customer_id", "invoice_date", "amount", "balance", "credit_limit", exhaustion
-    )
+    customers = ledger.select("customer_id").union(settlements.select("customer_id")).dropna()
+    is_hot = find_hot_keys(customers, ["customer_id"]).is_hot()
+    is_usual = ~is_hot & F.col("customer_id").isNotNull()
+    feeds = (ledger, settlements, changes)
+    usual = _audit_by_entry(*(feed.where(is_usual) for feed in feeds), policy)
+    hot = _audit_by_day(*(feed.where(is_hot) for feed in feeds), policy)
+    return usual.unionByName(hot).withColumn("exhaustion", ratio("balance", "credit_limit"))
 
 
 def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -40,22 +37,59 @@ def run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Da
     return invoices_over_limit(*inputs.books(), inputs.table("limit_changes"), settings.policy)
 
 
-def _days_over_limit(entries: DataFrame, changes: DataFrame, policy: CreditPolicy) -> DataFrame:
-    movements = entries.select("customer_id", F.col("entry_date").alias("day"), "amount")
-    # From here on, a null limit means that the day left it unchanged.
-    new_limits = daily_limits(changes).fillna(0, subset=["credit_limit"])
-    # One row per customer and day is left, so the calendar bounds this window.
-    so_far = Window.partitionBy("customer_id").orderBy("day")
-    limit = F.col("credit_limit")
+def _audit_by_entry(
+    ledger: DataFrame, settlements: DataFrame, changes: DataFrame, policy: CreditPolicy
+) -> DataFrame:
+    """Judge the invoices in the pass that sums the balance. Each account must fit into a task."""
+    is_billed = (F.col("entry_type") == "invoice") & (F.col("amount") > 0)
+    movements = account_entries(ledger, settlements).select(
+        "customer_id",
+        F.col("entry_date").alias("day"),
+        "amount",
+        is_billed.alias("is_billed"),
+        F.when(is_billed, F.col("entry_id")).alias("invoice_id"),
+    )
     return (
-        movements.unionByName(new_limits, allowMissingColumns=True)
-        .groupBy("customer_id", "day")
-        .agg(F.sum("amount").alias("moved"), F.max(limit).alias("new_limit"))
-        .select(
-            "customer_id",
-            "day",
-            F.sum("moved").over(so_far).cast(TOTAL).alias("balance"),
-            F.last("new_limit", ignorenulls=True).over(so_far).alias("credit_limit"),
-        )
-        .where((limit > 0) & (F.col("balance") > tolerated_balance(limit, policy)))
+        _over_limit(movements, changes, policy)
+        .where(F.col("is_billed") & F.col("day").isNotNull())
+        .withColumnRenamed("day", "invoice_date")
+        .select(_COLUMNS)
+    )
+
+
+def _audit_by_day(
+    ledger: DataFrame, settlements: DataFrame, changes: DataFrame, policy: CreditPolicy
+) -> DataFrame:
+    """Judge each day and look up its invoices. The calendar bounds the window of any account."""
+    movements = (
+        account_entries(ledger, settlements)
+        .groupBy("customer_id", F.col("entry_date").alias("day"))
+        .agg(F.sum("amount").alias("amount"))
+    )
+    breaches = _over_limit(movements, changes, policy).drop("amount")
+    # Filtered only after copies are merged, so that this shares its shuffle with the entries.
+    billed = ledger_invoices(ledger).where(F.col("amount") > 0)
+    flagged = lookup(
+        billed,
+        breaches.withColumnRenamed("day", "invoice_date"),
+        ["customer_id", "invoice_date"],
+        "inner",
+        keys_like=ledger,
     )
+    return flagged.select(_COLUMNS)
+
+
+def _over_limit(movements: DataFrame, changes: DataFrame, policy: CreditPolicy) -> DataFrame:
+    """The movements on whose `day` the `balance` ended too far over the `credit_limit`."""
+    # From here on, a null limit means that the row left it unchanged.
+    new_limits = daily_limits(changes).fillna(0, subset=["credit_limit"])
+    # The frame takes in all rows of the same day, so each of them sees how the day ended.
+    so_far = Window.partitionBy("customer_id").orderBy("day")
+    amount, limit = F.col("amount"), F.col("credit_limit")
+    day_end = {
+        "balance": F.sum(amount).over(so_far).cast(TOTAL),
+        "credit_limit": F.last(limit, ignorenulls=True).over(so_far),
+    }
+    is_over = (limit > 0) & (F.col("balance") > tolerated_balance(limit, policy))
+    rows = movements.unionByName(new_limits, allowMissingColumns=True)
+    return rows.withColumns(day_end).where(amount.isNotNull() & is_over)
