@@ -10,6 +10,7 @@ from duewatch.functions.aging import aging_bucket
 from duewatch.functions.dates import date_array
 from duewatch.functions.money import TOTAL
 from duewatch.operators.books import applied_settlements, dated_by, ledger_invoices
+from duewatch.operators.skew import find_hot_keys
 
 
 def invoices_on_days(ledger: DataFrame, settlements: DataFrame, days: Sequence[date]) -> DataFrame:
@@ -21,10 +22,10 @@ def invoices_on_days(ledger: DataFrame, settlements: DataFrame, days: Sequence[d
     number, step = F.col("day_number"), F.col("step")
 
     def sum_by(day_number: Column, amount: str) -> Column:
-        still_to_come = F.when(day_number < step, F.col(amount))
-        return F.zeroifnull(f"{amount}_so_far") - F.zeroifnull(still_to_come)
+        before, so_far = F.col(f"{amount}_before"), F.col(f"{amount}_so_far")
+        return F.zeroifnull(F.when(day_number < step, before).otherwise(so_far))
 
-    # A step speaks for the days since the previous step, and the last one for all later days too.
+    # A row speaks for any days since the previous row's step, and the last for all later days too.
     first, stop = F.col("previous_step"), F.when(F.col("is_last"), len(days)).otherwise(step)
     return (
         _settlement_steps(ledger, settlements, days)
@@ -69,27 +70,44 @@ def _first_day_from(column: str, days: list[date]) -> Column:
 
 
 def _settlement_steps(ledger: DataFrame, settlements: DataFrame, days: list[date]) -> DataFrame:
-    """Each invoice with what was `settled` and `written_off` at each `step`, and so far.
+    """Each invoice with what was `settled` and `written_off` before each `step`, and so far.
 
-    A settlement's step is the number of the first day that isn't before its value date. An invoice
-    without settlements has one row with a null step.
+    A settlement's step is the number of the first day that isn't before its value date, and a step
+    may have several rows. An invoice without settlements has one row with a null step.
     """
     ledger, settlements = dated_by(ledger, settlements, days[-1])
-    step = _first_day_from("value_date", days)
-    written_off = F.when(F.col("kind") == "write_off", F.col("amount")).alias("written_off")
-    steps = (
-        applied_settlements(settlements, step.alias("step"), "amount", written_off)
-        .groupBy("invoice_id", "step")
-        .agg(F.sum("amount").alias("settled"), F.sum("written_off").alias("written_off"))
-    )
-    # An invoice has at most one row for each of the days, which bounds this window.
     history = Window.partitionBy("invoice_id").orderBy("step")
-    invoices = ledger_invoices(ledger).join(steps, "invoice_id", "left")
+    earlier = history.rangeBetween(Window.unboundedPreceding, -1)
+    invoices = ledger_invoices(ledger).join(_with_steps(settlements, days), "invoice_id", "left")
     return invoices.withColumns(
         {
             "previous_step": F.lag("step", default=0).over(history),
             "is_last": F.lead("step").over(history).isNull(),
+            "settled_before": F.sum("settled").over(earlier),
             "settled_so_far": F.sum("settled").over(history),
+            "written_off_before": F.sum("written_off").over(earlier),
             "written_off_so_far": F.sum("written_off").over(history),
         }
     )
+
+
+def _with_steps(settlements: DataFrame, days: list[date]) -> DataFrame:
+    """The `invoice_id`, `step` and the amounts `settled` and `written_off` of applied settlements.
+
+    Summing them by step takes a shuffle. That is done only for hot invoices, which would otherwise
+    overfill a task.
+    """
+    columns = (
+        _first_day_from("value_date", days).alias("step"),
+        F.col("amount").alias("settled"),
+        F.when(F.col("kind") == "write_off", F.col("amount")).alias("written_off"),
+    )
+    hot = find_hot_keys(settlements.where(F.col("invoice_id").isNotNull()), ["invoice_id"])
+    single = applied_settlements(settlements.where(~hot.is_hot()), *columns).drop("settlement_id")
+    if not hot:
+        return single
+    return single.unionByName(
+        applied_settlements(settlements.where(hot.is_hot()), *columns)
+        .groupBy("invoice_id", "step")
+        .agg(F.sum("settled").alias("settled"), F.sum("written_off").alias("written_off"))
+    )
