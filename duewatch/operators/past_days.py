@@ -13,36 +13,45 @@ from duewatch.operators.books import applied_settlements, dated_by, ledger_invoi
 from duewatch.operators.skew import find_hot_keys
 
 
-def invoices_on_days(ledger: DataFrame, settlements: DataFrame, days: Sequence[date]) -> DataFrame:
+def invoices_on_days(
+    ledger: DataFrame, settlements: DataFrame, days: Sequence[date], open_by_customer: bool = False
+) -> DataFrame:
     """Each invoice on each `day` from its issue on, with its `remainder` at the end of that day.
 
     `next_remainder` and `next_written_off` look ahead to the following one of the `days`.
+
+    `open_by_customer` keeps only the rows with a remainder, partitioned by `customer_id` and by a
+    further column `piece` that divides hot customers. An invoice is then shuffled once for all the
+    days between two settlements, instead of once for each.
     """
     days = sorted(days)
-    number, step = F.col("day_number"), F.col("step")
+    number, step, first, stop = map(F.col, ("day_number", "step", "first", "stop"))
 
     def sum_by(day_number: Column, amount: str) -> Column:
         before, so_far = F.col(f"{amount}_before"), F.col(f"{amount}_so_far")
         return F.zeroifnull(F.when(day_number < step, before).otherwise(so_far))
 
     # A row speaks for any days since the previous row's step, and the last for all later days too.
-    first, stop = F.col("previous_step"), F.when(F.col("is_last"), len(days)).otherwise(step)
-    return (
+    earlier, later = ("previous_step", step), (step, F.when(F.col("is_last"), len(days)))
+    spans = (
         _settlement_steps(ledger, settlements, days)
+        .select("*", F.stack(F.lit(2), *earlier, *later).alias("first", "stop"))
         .withColumn("first", F.greatest(first, _first_day_from("invoice_date", days)))
-        .where(F.col("first") < stop)
-        .withColumn("day_number", F.explode(F.sequence("first", stop - 1)))
-        .withColumn("day", date_array(days)[number])
-        .select(
-            "invoice_id",
-            "customer_id",
-            "due_date",
-            "amount",
-            "day",
-            (F.col("amount") - sum_by(number, "settled")).cast(TOTAL).alias("remainder"),
-            (F.col("amount") - sum_by(number + 1, "settled")).cast(TOTAL).alias("next_remainder"),
-            sum_by(number + 1, "written_off").alias("next_written_off"),
-        )
+        .where(first < stop)
+        .withColumn("remainder", (F.col("amount") - sum_by(first, "settled")).cast(TOTAL))
+    )
+    if open_by_customer:
+        spans = _dealt_by_customer(spans.where(F.col("remainder") != 0), keys_like=ledger)
+    return spans.withColumn("day_number", F.explode(F.sequence(first, stop - 1))).select(
+        "invoice_id",
+        "customer_id",
+        *(["piece"] if open_by_customer else []),
+        "due_date",
+        "amount",
+        date_array(days)[number].alias("day"),
+        "remainder",
+        (F.col("amount") - sum_by(number + 1, "settled")).cast(TOTAL).alias("next_remainder"),
+        sum_by(number + 1, "written_off").alias("next_written_off"),
     )
 
 
@@ -64,6 +73,15 @@ def monthly_moves(ledger: DataFrame, settlements: DataFrame, ends: Sequence[date
     )
 
 
+def _dealt_by_customer(invoices: DataFrame, keys_like: DataFrame) -> DataFrame:
+    """Partition by `customer_id` and `piece`. Only hot customers have more than one piece."""
+    hot = find_hot_keys(keys_like, ["customer_id"])
+    if not hot:
+        return invoices.repartition("customer_id").withColumn("piece", F.lit(0))
+    piece = F.pmod(F.xxhash64("invoice_id"), hot.pieces()).cast("int")
+    return invoices.withColumn("piece", piece).repartition("customer_id", "piece")
+
+
 def _first_day_from(column: str, days: list[date]) -> Column:
     """The number of the first of the days that isn't before a date."""
     return F.coalesce(*(F.when(F.col(column) <= day, number) for number, day in enumerate(days)))

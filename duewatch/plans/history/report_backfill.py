@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duewatch.config import DEFAULTS, Settings
@@ -28,11 +28,10 @@ def past_reports(
     settings: Settings,
 ) -> DataFrame:
     """The reports for all `days` at once, each stamped with the time of day of `settings.as_of`."""
-    sums = (
-        invoices_on_days(ledger, settlements, days)
-        .where(F.col("remainder") != 0)
+    sums = _add_up_pieces(
+        invoices_on_days(ledger, settlements, days, open_by_customer=True)
         .withColumn("amount", F.col("remainder"))
-        .groupBy("customer_id", "day")
+        .groupBy("customer_id", "piece", "day")
         .agg(*position_sums(F.col("day")))
     )
     # At most one entry for each calendar day, however often a limit was changed.
@@ -75,3 +74,17 @@ def run(
     past_ends = month_ends(settings.today - timedelta(days=1), months=11)
     backfill(Inputs(spark, data_dir, settings), target, past_ends)
     return target.read().drop(DATE_COLUMN)
+
+
+def _add_up_pieces(pieces: DataFrame) -> DataFrame:
+    """One row of sums for each customer and day."""
+    # Unlike an aggregation, a window needs only the shuffle and sort that a join by customer does.
+    whole = Window.partitionBy("customer_id", "day")
+    totals = {
+        "open_sum": F.sum("open_sum").over(whole),
+        "due_sum": F.sum("due_sum").over(whole),
+        "first_due": F.min("first_due").over(whole),
+        "is_first": F.col("piece") == F.min("piece").over(whole),
+    }
+    added = pieces.repartition("customer_id").withColumns(totals)
+    return added.where("is_first").drop("piece", "is_first")

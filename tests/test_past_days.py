@@ -4,7 +4,9 @@ from datetime import date
 
 import pytest
 
+from duewatch.config import DEFAULTS
 from duewatch.operators.past_days import invoices_on_days
+from duewatch.plans.history.report_backfill import past_reports
 from duewatch.plans.inputs import Inputs
 from tests.builders import invoice, rows_of, settlement, write_warehouse
 
@@ -47,3 +49,24 @@ def test_settlements_are_summed_ahead_of_the_join_only_if_an_invoice_is_hot(
     ]
     stood.explain()
     assert capsys.readouterr().out.count("Exchange") == (5 if hot else 3)
+
+
+@pytest.mark.parametrize("more", [0, 100])
+def test_past_reports_deal_out_invoices_before_repeating_them_for_each_day(
+    strained, tmp_path, capsys, more
+):
+    crowd = [invoice(100 + n, 5, 1, "2021-02-01", "2021-02-20") for n in range(more)]
+    folder = write_warehouse(tmp_path, invoice_ledger=LEDGER * 2 + crowd, settlements=PAID * 2)
+    inputs = Inputs(strained, folder)
+    reports = past_reports(*inputs.books(), inputs.table("limit_changes"), DAYS, DEFAULTS)
+    assert rows_of(reports, "KdNr", "Oldest_Invoice", "Total_Open", "Total_Due") == [
+        (None, 25, 35, 35),
+        (None, 56, 35, 35),
+        (5, 0, 70, 0),
+        (5, 25, 70 + more, 70 + more),
+        *([(5, 39, more, more)] if more else []),
+    ]
+    reports.explain()
+    after, _, before = capsys.readouterr().out.partition("Generate explode(sequence")
+    assert "Exchange hashpartitioning(customer_id" in before.splitlines()[1]
+    assert after.count("Exchange") == (1 if more else 0)
